@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starloom.analytics.terms import order_count
 from starloom.functions.dates import completed_years, month_index, month_start
 from starloom.functions.measures import ratio_to_positive, total
+from starloom.operators.shaping import where_computed
 from starloom.plans.gold import with_products
 
 
@@ -82,11 +83,10 @@ def shipping_lead_times(mart: DataFrame) -> DataFrame:
     """Days from order to dispatch per country and year. The quantiles are exact, read off a histogram of the days."""
     group = ["country", "order_year"]
     days, lines = F.col("days"), F.col("lines")
-    histogram = (
-        mart.groupBy(*group, F.datediff("shipping_date", "order_date").alias("days"))
-        .agg(F.count("*").alias("lines"), F.count_if(F.col("shipping_date") > F.col("due_date")).alias("late"))
-        .where(days >= 0)
+    histogram = mart.groupBy(*group, F.datediff("shipping_date", "order_date").alias("days")).agg(
+        F.count("*").alias("lines"), F.count_if(F.col("shipping_date") > F.col("due_date")).alias("late")
     )
+    histogram = where_computed(histogram, days >= 0)
     in_group = Window.partitionBy(*group)
     histogram = histogram.withColumns({"through": total(lines, in_group.orderBy(days)), "of": total(lines, in_group)})
 
@@ -109,11 +109,10 @@ def open_order_backlog(sales: DataFrame) -> DataFrame:
     A line adds to the backlog on one day and leaves it on another, so a running sum replaces a range join. Lines
     without a ship date are left out, since unknown and unshipped can't be told apart.
     """
-    spans = (
-        sales.groupBy("sls_order_dt", "sls_ship_dt")
-        .agg(F.count("*").alias("lines"), total("sls_sales").alias("amount"))
-        .where("sls_order_dt <= sls_ship_dt")
+    spans = sales.groupBy("sls_order_dt", "sls_ship_dt").agg(
+        F.count("*").alias("lines"), total("sls_sales").alias("amount")
     )
+    spans = where_computed(spans, F.col("sls_order_dt") <= F.col("sls_ship_dt"))
     moves = spans.unpivot(["lines", "amount"], ["sls_order_dt", "sls_ship_dt"], "event", "calendar_date")
     ordered = F.col("event") == "sls_order_dt"
     days = moves.groupBy("calendar_date").agg(

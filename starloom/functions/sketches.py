@@ -14,9 +14,10 @@ def distinct_sketch(value: Column | str) -> Column:
 def distinct_estimate(sketch: Column, other: Column | None = None) -> Column:
     """The number of distinct values in a sketch, together with those in `other` if it is given.
 
-    The estimate of a sketch that was never merged depends on the order in which it saw its values. Merging it, if
-    need be with itself, makes the estimate depend on the set of values alone.
+    A sketch's estimate may depend on the order in which it saw its values. Merging it with itself makes the
+    estimate depend on the set of values alone.
     """
-    # An empty sketch may have fewer registers, and merging with it would cost accuracy.
-    partner = sketch if other is None else F.when(F.hll_sketch_estimate(other) > 0, other).otherwise(sketch)
-    return F.hll_sketch_estimate(F.hll_union(sketch, partner))
+    if other is not None:
+        # An empty sketch may have fewer registers, and merging with it would cost accuracy.
+        sketch = F.when(F.hll_sketch_estimate(other) > 0, F.hll_union(sketch, other)).otherwise(sketch)
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -17,7 +17,8 @@ from starloom.sources.scratch import materialize_observed
 
 PERIOD_MONTHS = 6
 RECENT_DAYS = (90, 365)
-FEATURES = ("recency", "tenure", "purchase_days", *(f"purchase_days_{days}" for days in RECENT_DAYS))
+# The wait between orders that is assumed for a buyer who has ordered only once.
+USUAL_GAP_DAYS = 90
 REGULARIZATION = 1e-3
 # Sums of doubles vary in their last bits with the order of the tasks; cutting those off makes reruns identical.
 _DECIMALS = 5
@@ -52,11 +53,21 @@ def repurchase_scores(sales: DataFrame, cutoff: date, period_months: int = PERIO
 
 
 def _habits(before: date) -> Column:
-    """Aggregate: the `FEATURES` of a buyer's purchase days before a date, on a logarithmic scale."""
+    """Aggregate: the model's inputs, from a buyer's purchase days before a date.
+
+    A long silence says more about a buyer who used to order often, so it is also counted in orders missed.
+    """
     today = date_literal(before)
     age = F.when(F.col("order_date") < today, F.datediff(today, "order_date"))
-    values = [F.min(age), F.max(age), F.count(age), *(F.count_if(age <= days) for days in RECENT_DAYS)]
-    return F.struct(*(F.log1p(value).alias(name) for name, value in zip(FEATURES, values)))
+    silence, tenure, days = F.min(age), F.max(age), F.count(age)
+    habits = {
+        "recency": F.sqrt(silence),
+        "tenure": F.log1p(tenure),
+        "purchase_days": F.log1p(days),
+        "orders_missed": F.log1p(silence * days / (tenure - silence + USUAL_GAP_DAYS)),
+        **{f"purchase_days_{span}": F.log1p(F.count_if(age <= span)) for span in RECENT_DAYS},
+    }
+    return F.struct(*(value.alias(name) for name, value in habits.items()))
 
 
 def _ordered_between(start: date, end: date) -> Column:
@@ -65,7 +76,8 @@ def _ordered_between(start: date, end: date) -> Column:
 
 def _fit(examples: DataFrame) -> Column:
     """The fitted model as an expression over the feature columns, so that scoring is a plain projection."""
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
+    features = [name for name in examples.columns if name != "label"]
+    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
     model = GeneralizedLinearRegression(family="binomial", regParam=REGULARIZATION, tol=1e-3).fit(vectors)
-    terms = (F.col(name) * round(float(weight), _DECIMALS) for name, weight in zip(FEATURES, model.coefficients))
+    terms = (F.col(name) * round(float(weight), _DECIMALS) for name, weight in zip(features, model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, _DECIMALS)))))

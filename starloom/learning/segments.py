@@ -1,11 +1,11 @@
 """Groups of buyers with similar recency, frequency and spending, by k-means.
 
 A good k-means result takes many restarts, and each would cost dozens of passes over all buyers. MLlib's estimator
-can't be given starting centres. So the restarts run on a small weighted sample, and a few passes over all buyers
-then move the best centres to where the whole data puts them.
+can't be given starting centres. So Spark condenses the buyers into a fixed number of weighted points, the restarts
+run on those, and a few passes over all buyers then move the best centres to where the whole data puts them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,8 @@ from starloom.sources.scratch import materialize_observed
 
 MEASURES = ("recency_days", "frequency", "monetary")
 SEGMENTS = 5
-SAMPLE_POINTS = 2_000
+SUMMARY_POINTS = 4_000
+CELLS_PER_DEVIATION = 8
 RESTARTS = 20
 # Centres have settled when none moves by more than this many standard deviations.
 TOLERANCE = 0.01
@@ -35,7 +36,9 @@ def customer_segments(measures: DataFrame, segments: int = SEGMENTS, seed: int =
     axes = {f"z_{name}": (logs[name] - moments[f"mean_{name}"]) / (moments[f"spread_{name}"] or 1.0) for name in MEASURES}
     points = buyers.withColumns(axes)
 
-    sample = _weighted_sample(points, list(axes), seed)
+    sample = _summarize(points, list(axes), [F.floor(F.col(axis) * CELLS_PER_DEVIATION) for axis in axes], seed)
+    if len(sample) < 10 * segments:
+        sample = _summarize(points, list(axes), [F.col(axis) for axis in axes], seed)
     if not len(sample):
         return buyers.withColumn("segment", F.lit(1))
     centres = _starting_centres(sample[:, :-1], sample[:, -1], min(segments, len(sample)), np.random.default_rng(seed))
@@ -44,17 +47,20 @@ def customer_segments(measures: DataFrame, segments: int = SEGMENTS, seed: int =
     return points.select(*measures.columns, _nearest(list(axes), by_spending).alias("segment"))
 
 
-def _weighted_sample(points: DataFrame, axes: Sequence[str], seed: int) -> np.ndarray:
-    """At most `SAMPLE_POINTS` distinct points, each followed by the number of buyers that it stands for.
+def _summarize(points: DataFrame, axes: Sequence[str], cell: Sequence[Column], seed: int) -> np.ndarray:
+    """The mean points of at most `SUMMARY_POINTS` cells, each followed by the number of buyers that it stands for.
 
-    This is priority sampling (Duffield, Lund and Thorup, 2007): a point that many buyers share is always drawn.
+    Cells are drawn by priority sampling (Duffield, Lund and Thorup, 2007), which always takes the crowded ones.
     """
-    lot = (F.pmod(F.xxhash64(F.lit(seed), *axes), F.lit(2**52)) + 1) / 2**52
-    counted = points.groupBy(*axes).count().withColumn("priority", F.col("count") / lot)
-    drawn = np.array(counted.orderBy(F.desc("priority"), *axes).limit(SAMPLE_POINTS + 1).collect(), dtype=float)
-    if len(drawn) > SAMPLE_POINTS:
-        drawn[:, -2] = np.maximum(drawn[:, -2], drawn[-1, -1])
-    return drawn[:SAMPLE_POINTS, :-1] if len(drawn) else drawn
+    lot = (F.pmod(F.xxhash64(F.lit(seed), "cell"), F.lit(2**52)) + 1) / 2**52
+    cells = points.groupBy(F.struct(*cell).alias("cell")).agg(
+        *(F.avg(axis) for axis in axes), F.count("*"), (F.count("*") / lot).alias("priority")
+    )
+    drawn = cells.orderBy(F.desc("priority"), "cell").limit(SUMMARY_POINTS + 1).drop("cell").collect()
+    summary = np.array(drawn, dtype=float).reshape(-1, len(axes) + 2).round(_DECIMALS)
+    if len(summary) > SUMMARY_POINTS:
+        summary[:, -2] = np.maximum(summary[:, -2], summary[-1, -1])
+    return summary[:SUMMARY_POINTS, :-1]
 
 
 def _starting_centres(sample: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
@@ -89,7 +95,7 @@ def _settle(points: DataFrame, axes: Sequence[str], centres: np.ndarray) -> np.n
     return _iterate(means, centres)
 
 
-def _iterate(means, centres: np.ndarray) -> np.ndarray:
+def _iterate(means: Callable[[np.ndarray], np.ndarray], centres: np.ndarray) -> np.ndarray:
     """Lloyd's iteration, until the centres settle or another step would leave one of them without points."""
     moved = means(centres)
     while len(moved) == len(centres) and np.abs(moved - centres).max() > TOLERANCE:

@@ -11,7 +11,7 @@ from starloom.functions.dates import date_literal
 from starloom.functions.measures import measures_are_sound
 from starloom.functions.text import strip_line_breaks, visible_length
 from starloom.operators.joins import comparable, key_set
-from starloom.operators.shaping import any_of
+from starloom.operators.shaping import any_of, where_computed
 
 
 def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -60,7 +60,7 @@ def out_of_order(first: str, later: Sequence[str]) -> Column:
 
 def check_date_order(df: DataFrame, first: str, later: Sequence[str]) -> DataFrame:
     """Rows in which the date `first` lies after one that should follow it. Nulls prove nothing."""
-    return df.where(out_of_order(first, later))
+    return where_computed(df, out_of_order(first, later))
 
 
 def check_date_range(df: DataFrame, column: str, earliest: date, latest: date) -> DataFrame:

@@ -44,6 +44,15 @@ def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.where(all_of(F.isnotnull(key) for key in keys))
 
 
+def where_computed(df: DataFrame, condition: Column) -> DataFrame:
+    """A filter on columns that are costly to compute, such as parsed dates.
+
+    Spark pushes a plain filter down by copying the columns' expressions into it. That computes them twice, and can
+    make the generated method too long for the JVM to compile. It cannot push a filter past an explode.
+    """
+    return df.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep")
+
+
 def current_rows(df: DataFrame, end: str) -> DataFrame:
     """The versions whose validity has not ended."""
     return df.where(F.isnull(end))

@@ -7,12 +7,12 @@ then judged by built-in expressions, without a shuffle.
 """
 
 from collections.abc import Iterable
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
+from starloom.operators.shaping import union_all, where_computed
 from starloom.schemas import BIGINT, DATE, EXTRACT_FILES, EXTRACT_LINES, INT, SOURCES, TEXT, TEXT_WIDTH, TIMESTAMP
 from starloom.sources.files import Location
 from starloom.sources.scratch import materialize
@@ -53,7 +53,7 @@ def read_numbered_lines(spark: SparkSession, folder: str, source_files: Iterable
     ]
     if not scans:
         return small_table(spark, [], SOURCES[EXTRACT_LINES])
-    lines = materialize(reduce(DataFrame.unionByName, scans))
+    lines = materialize(union_all(scans))
 
     split = ["source_file", "path", "split_start"]
     lines_so_far = F.sum("lines").over(Window.partitionBy("source_file", "path").orderBy("split_start"))
@@ -80,48 +80,42 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     text = F.col("line_text")
     content = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    # Exploding a one-element array keeps Spark from copying the split into every filter that it pushes down.
-    split = lines.where((F.col("line_no") != 1) & ~text.isin("", "\r")).select(
-        "*", F.explode(F.array(F.split(content, ","))).alias("_fields")
-    )
-    fields = {column.name: F.get("_fields", position) for position, column in enumerate(schema)}
-    typed = split.withColumns({column.name: _convert(fields[column.name], column.dataType) for column in schema})
-
-    faults = []
-    for column in schema:
-        field = fields[column.name]
-        fails = F.length(field) > TEXT_WIDTH if column.dataType == TEXT else F.isnull(column.name) & (field != "")
-        faults.append(F.when(fails, column.name))
-    complete = F.size("_fields") == len(schema)
-    culprit = F.col("column_name")
+    split = lines.where((F.col("line_no") != 1) & ~text.isin("", "\r")).withColumn("_fields", F.split(content, ","))
+
+    values, faults = {}, []
+    for position, column in enumerate(schema):
+        field = f"get(_fields, {position})"
+        if column.dataType == TEXT:
+            value, fails = f"nullif({field}, '')", f"length({field}) > {TEXT_WIDTH}"
+        else:
+            well_formed = f"{field} RLIKE r'\\A *{_FORMATS.get(column.dataType, '.+')} *\\z'"
+            value = f"if({well_formed}, try_cast({field} AS {column.dataType.simpleString()}), NULL)"
+            fails = f"`{column.name}` IS NULL AND {field} != ''"
+        values[column.name] = F.expr(value)
+        faults.append(F.when(F.expr(fails), column.name))
+
+    complete, culprit = F.size("_fields") == len(schema), F.col("column_name")
     reason = (
         F.when(~complete, "field_count")
         .when(culprit.isin([column.name for column in schema if column.dataType == TEXT]), "too_long")
         .when(culprit.isNotNull(), "bad_value")
     )
     return (
-        typed.withColumn("column_name", F.when(complete, F.coalesce(*faults)))
+        split.withColumns(values)
+        .withColumn("column_name", F.when(complete, F.coalesce(*faults)))
         .withColumn("reason", reason)
         .drop("_fields")
     )
 
 
-def _convert(field: Column, data_type: DataType) -> Column:
-    if data_type == TEXT:
-        return F.when(field != "", field)
-    if data_type not in _FORMATS:
-        return field.try_cast(data_type)
-    return F.when(field.rlike(rf"\A *{_FORMATS[data_type]} *\z"), field.try_cast(data_type))
-
-
 def accepted_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """The sound lines as typed rows, each with its chunk and line number."""
-    return parse_lines(lines, schema).where(F.isnull("reason")).select("chunk_no", "line_no", *schema.names)
+    return where_computed(parse_lines(lines, schema), F.isnull("reason")).select("chunk_no", "line_no", *schema.names)
 
 
 def rejected_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """The lines that don't fit the schema, uncut, each with its place and the reason."""
-    return parse_lines(lines, schema).where(F.isnotnull("reason")).select(*REJECT_COLUMNS)
+    return where_computed(parse_lines(lines, schema), F.isnotnull("reason")).select(*REJECT_COLUMNS)
 
 
 def lines_of(delivery: DataFrame, table: str) -> DataFrame:
