@@ -67,7 +67,9 @@ def customer_rfm_scores(sales: DataFrame, as_of: date) -> DataFrame:
 def cohort_retention(sales: DataFrame) -> DataFrame:
     """Buyers grouped by the month of their first order, and how many of them ordered in each later month."""
     active_months = (
-        purchases(sales).groupBy("customer_id", month_start("order_date").alias("month")).agg(total("amount").alias("spent"))
+        purchases(sales)
+        .groupBy("customer_id", month_start("order_date").alias("month"))
+        .agg(total("amount").alias("spent"))
     )
     months_since = month_index("month") - month_index("cohort_month")
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_month"))

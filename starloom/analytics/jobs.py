@@ -77,7 +77,8 @@ def top_customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """All raw lines of a repeatable 5% sample of buyers, for audits and trial loads."""
-    return Layers.open(spark, data_dir).bronze(SALES).where(customers.in_sample("sls_cust_id", SAMPLE_SHARE, SAMPLE_SEED))
+    drawn = customers.in_sample("sls_cust_id", SAMPLE_SHARE, SAMPLE_SEED)
+    return Layers.open(spark, data_dir).bronze(SALES).where(drawn)
 
 
 def product_report(spark: SparkSession, data_dir: str) -> DataFrame:

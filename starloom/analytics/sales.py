@@ -1,5 +1,7 @@
 """Sales by category, place, time and kind of buyer. `sales` means clean order lines, `mart` the wide fact."""
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,20 +30,26 @@ def sales_by_category(sales: DataFrame, products: DataFrame) -> DataFrame:
 def sales_cube(mart: DataFrame) -> DataFrame:
     """Sales by every subset of order year, country and category. The bits of `rolled_up` mark the columns left out.
 
-    A cube copies each input row eight times, so lines are first added up per customer.
+    A cube copies each input row eight times, and an exact distinct count would then shuffle every customer in every
+    cell. So lines are first added up per run of 64 customer ids, with one bit for each id that occurs.
     """
     axes = ["order_year", "country", "category"]
-    per_customer = mart.groupBy(*axes, "customer_id").agg(
-        F.count("*").alias("lines"), total("sales_quantity").alias("units"), total("sales_amount").alias("amount")
-    )
-    cells = per_customer.cube(*axes).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("lines").alias("line_count"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.sum("units").alias("quantity"),
-        F.sum("amount").alias("revenue"),
+    sums = [F.sum(name).alias(name) for name in ("line_count", "quantity", "revenue")]
+    subsets = [[*subset, "id_run"] for size in range(len(axes) + 1) for subset in combinations(axes, size)]
+    return (
+        mart.groupBy(*axes, F.shiftright("customer_id", 6).alias("id_run"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.bit_or(F.expr("shiftleft(1L, int(customer_id & 63))")).alias("ids"),
+            total("sales_quantity").alias("quantity"),
+            total("sales_amount").alias("revenue"),
+        )
+        .groupingSets(subsets, "id_run", *axes)
+        .agg(F.grouping_id().cast("int").alias("rolled_up"), F.bit_or("ids").alias("ids"), *sums)
+        .groupBy("rolled_up", *axes)
+        .agg(total(F.bit_count("ids")).alias("customers"), *sums)
+        .select("rolled_up", *axes, "line_count", "customers", "quantity", "revenue")
     )
-    return cells.select("rolled_up", *axes, "line_count", "customers", "quantity", "revenue")
 
 
 def monthly_sales_trend(sales: DataFrame) -> DataFrame:
@@ -73,7 +81,8 @@ def monthly_sales_trend(sales: DataFrame) -> DataFrame:
 
 def rolling_category_sales(mart: DataFrame) -> DataFrame:
     """Each category's daily revenue, with its totals over the trailing 7 and 28 calendar days."""
-    daily = mart.dropna(subset="order_date").groupBy("category", "order_date").agg(total("sales_amount").alias("revenue"))
+    dated = mart.dropna(subset="order_date")
+    daily = dated.groupBy("category", "order_date").agg(total("sales_amount").alias("revenue"))
     calendar = Window.partitionBy("category").orderBy(F.unix_date("order_date"))
     trailing = {f"revenue_{days}d": total("revenue", calendar.rangeBetween(1 - days, 0)) for days in (7, 28)}
     return daily.withColumns(trailing).withColumn("daily_average_28d", F.col("revenue_28d") / 28)

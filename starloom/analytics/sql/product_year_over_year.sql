@@ -11,4 +11,5 @@ SELECT
     ['down', 'flat', 'up'][sign(this.revenue - previous.revenue) + 2] AS trend,
     avg(this.revenue) OVER (PARTITION BY this.product_number) AS average_revenue
 FROM yearly AS this
-LEFT JOIN yearly AS previous ON previous.product_number = this.product_number AND previous.order_year = this.order_year - 1
+LEFT JOIN yearly AS previous ON previous.product_number = this.product_number
+    AND previous.order_year = this.order_year - 1

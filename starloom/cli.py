@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.operators.shaping import stack
 from starloom.plans.layers import LAYERS
 from starloom.plans.load_report import LoadFailed
-from starloom.plans.loads import MAX_REJECTS_PER_CHUNK
 from starloom.plans.refresh import refresh_warehouse
 from starloom.registry import jobs, stores_tables
 from starloom.session import LOAD_TIME_SETTING, build_session
-from starloom.sources.extracts import read_delivery
+from starloom.sources.extracts import MAX_REJECTS_PER_CHUNK, read_delivery
 from starloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -48,11 +48,8 @@ def customer_profiles(customers: DataFrame, demographics: DataFrame, locations:
         _known(rules.decode_marital_status("cst_material_status")).alias("marital_status"),
         _known(rules.decode_erp_gender("cst_gndr")).alias("crm_gender"),
     )
-    latest_known = [
-        F.max(F.when(F.isnotnull(name), F.struct("day", F.col(name).alias("value")))).alias(name) for name in _CRM_VALUES
-    ]
     crm = records.groupBy("customer_id").agg(
-        *latest_known, F.min("day").alias("first_seen"), F.count("*").alias("crm_records")
+        *map(_latest_known, _CRM_VALUES), F.min("day").alias("first_seen"), F.count("*").alias("crm_records")
     )
     erp = materialize(_erp_consensus(demographics, locations, as_of))
     return crm.join(erp, F.col("customer_number.value") == F.col("erp_number"), "left").drop("erp_number")
@@ -98,10 +95,18 @@ def golden_records(profiles: DataFrame) -> DataFrame:
         F.concat_ws(",", *(F.when(disagree, name) for name, disagree in disagreements.items())).alias("conflicts"),
     )
     return people.select(
-        *("master_id", "customer_number", "first_name", "last_name"),
+        "master_id",
+        "customer_number",
+        "first_name",
+        "last_name",
         source_precedence("crm_gender", "erp_gender").alias("gender"),
         F.coalesce("marital_status", F.lit(UNKNOWN)).alias("marital_status"),
-        *("birthdate", "country", "first_seen", "crm_ids", "crm_records", "conflicts"),
+        "birthdate",
+        "country",
+        "first_seen",
+        "crm_ids",
+        "crm_records",
+        "conflicts",
     )
 
 
@@ -119,6 +124,10 @@ def _erp_consensus(demographics: DataFrame, locations: DataFrame, as_of: date) -
     )
 
 
+def _latest_known(name: str) -> Column:
+    return F.max(F.when(F.isnotnull(name), F.struct("day", F.col(name).alias("value")))).alias(name)
+
+
 def _tidy(text: str) -> Column:
     """Text with every run of white space as one space, and none outside; null if nothing is left."""
     return F.nullif(F.trim(F.regexp_replace(text, r"[\s\p{Z}]+", " ")), F.lit(""))

@@ -43,7 +43,8 @@ def match_duplicate_customers(customers: DataFrame) -> DataFrame:
     namesakes = people.groupBy("birthdate", "name").count().where("count > 1").select("birthdate", "name", "name")
     spellings = one_edit_pairs(people, ["birthdate"], "name").union(namesakes)
     for side in "ab":
-        spellings = spellings.join(people.toDF("birthdate", f"text_{side}", f"id_{side}"), ["birthdate", f"text_{side}"])
+        bearers = people.toDF("birthdate", f"text_{side}", f"id_{side}")
+        spellings = spellings.join(bearers, ["birthdate", f"text_{side}"])
     return (
         spellings.where("id_a < id_b OR (id_a > id_b AND text_a != text_b)")
         .groupBy(F.least("id_a", "id_b").alias("customer_id_a"), F.greatest("id_a", "id_b").alias("customer_id_b"))

@@ -1 +1 @@
-"""Models learned from the warehouse. Those that predict learn only from rows before a cut-off, so they can be tested."""
+"""Models learned from the warehouse. Each that predicts holds some rows out, so that its accuracy can be measured."""

@@ -29,7 +29,8 @@ def repurchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's daily order lines of the last two months, as forecast beforehand and as they came."""
     layers = Layers.open(spark, data_dir)
-    products, cutoff = layers.lookup_table(DIM_PRODUCTS, ["category"]), months_before(layers.load_time, demand.HORIZON_MONTHS)
+    products = layers.lookup_table(DIM_PRODUCTS, ["category"])
+    cutoff = months_before(layers.load_time, demand.HORIZON_MONTHS)
     return demand.forecast_category_demand(layers.silver(SALES), products, cutoff)
 
 

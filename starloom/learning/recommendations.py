@@ -42,9 +42,8 @@ def recommend_products(sales: DataFrame, cutoff: date, offers: int = OFFERS) ->
     )
     catalogue, buyers = counts["products"], counts["buyers"]
     hand = F.pmod(F.xxhash64("customer_id", "rank"), F.ceil(F.col("owned") / HAND_SIZE))
-    owned = materialize(
-        bought.join(catalogue, "product_number").join(buyers, "customer_id").select("customer_id", "rank", hand.alias("hand"))
-    )
+    ranked = bought.join(catalogue, "product_number").join(buyers, "customer_id")
+    owned = materialize(ranked.select("customer_id", "rank", hand.alias("hand")))
 
     votes = union_all(
         [
@@ -83,6 +82,7 @@ def _best_sellers(buyers: DataFrame, products: int, offers: int) -> DataFrame:
     first = F.col("first")
     return (
         buyers.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
+        .repartition("customer_id", "first")
         .select("customer_id", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, last))).alias("rank"))
         .withColumn("vote", BEST_SELLER_VOTE / F.col("rank"))
     )

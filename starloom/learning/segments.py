@@ -26,25 +26,30 @@ _DECIMALS = 8
 
 def customer_segments(measures: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
     """Add a `segment` to each buyer's measures, numbered from 1 for the group that spends most."""
+    points, axes = _standardized(measures), [f"z_{name}" for name in MEASURES]
+    sample = _summarize(points, axes, [F.floor(F.col(axis) * CELLS_PER_DEVIATION) for axis in axes], seed)
+    if len(sample) < 10 * segments:
+        sample = _summarize(points, axes, [F.col(axis) for axis in axes], seed)
+    if not len(sample):
+        return points.drop(*axes).withColumn("segment", F.lit(1))
+    centres = _starting_centres(sample[:, :-1], sample[:, -1], min(segments, len(sample)), np.random.default_rng(seed))
+    centres = _settle(points, axes, centres)
+    by_spending = centres[np.argsort(-centres[:, MEASURES.index("monetary")], kind="stable")]
+    return points.select(*measures.columns, _nearest(axes, by_spending).alias("segment"))
+
+
+def _standardized(measures: DataFrame) -> DataFrame:
+    """Store the measures, and add each one's logarithm with mean 0 and variance 1 as `z_<measure>`."""
     logs = {name: F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES}
-    buyers, moments = materialize_observed(
+    points, moments = materialize_observed(
         measures,
         **{f"mean_{name}": F.avg(value) for name, value in logs.items()},
         **{f"spread_{name}": F.stddev_pop(value) for name, value in logs.items()},
     )
-    moments = {name: round(value or 0.0, _DECIMALS) for name, value in moments.items()}
-    axes = {f"z_{name}": (logs[name] - moments[f"mean_{name}"]) / (moments[f"spread_{name}"] or 1.0) for name in MEASURES}
-    points = buyers.withColumns(axes)
-
-    sample = _summarize(points, list(axes), [F.floor(F.col(axis) * CELLS_PER_DEVIATION) for axis in axes], seed)
-    if len(sample) < 10 * segments:
-        sample = _summarize(points, list(axes), [F.col(axis) for axis in axes], seed)
-    if not len(sample):
-        return buyers.withColumn("segment", F.lit(1))
-    centres = _starting_centres(sample[:, :-1], sample[:, -1], min(segments, len(sample)), np.random.default_rng(seed))
-    centres = _settle(points, list(axes), centres)
-    by_spending = centres[np.argsort(-centres[:, MEASURES.index("monetary")], kind="stable")]
-    return points.select(*measures.columns, _nearest(list(axes), by_spending).alias("segment"))
+    for name, value in logs.items():
+        mean, spread = (round(moments[f"{moment}_{name}"] or 0.0, _DECIMALS) for moment in ("mean", "spread"))
+        points = points.withColumn(f"z_{name}", (value - mean) / spread if spread else F.lit(0.0))
+    return points
 
 
 def _summarize(points: DataFrame, axes: Sequence[str], cell: Sequence[Column], seed: int) -> np.ndarray:

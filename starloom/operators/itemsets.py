@@ -136,7 +136,7 @@ def _pairs_within(lists: DataFrame, *keep: str) -> DataFrame:
 
 
 def _tiled_pairs(members: DataFrame, tile_size: int) -> DataFrame:
-    """The pairs within large baskets. Each is hashed into blocks, and every two blocks meet under a key of their own."""
+    """The pairs within large baskets. Each is hashed into blocks, and every two blocks meet under their own key."""
     blocks = materialize(members.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("blocks")))
     hashed = members.join(blocks, "basket").withColumn("block", F.pmod(F.xxhash64("item"), "blocks"))
     lists = materialize(_item_lists(hashed, "basket", "blocks", "block"))

@@ -78,7 +78,8 @@ def quantile_scores(df: DataFrame, merits: Mapping[str, Column], levels: int) ->
     Equal values get equal scores. Only the distinct values are sorted, to find the exact `levels - 1` values at which
     each score steps up; the rows are then compared with those. `df` is read twice.
     """
-    values = df.select(F.posexplode(F.array(*(merit.cast("bigint") for merit in merits.values()))).alias("merit", "value"))
+    side_by_side = F.array(*(merit.cast("bigint") for merit in merits.values()))
+    values = df.select(F.posexplode(side_by_side).alias("merit", "value"))
     counts = values.groupBy("merit", "value").agg(F.count("*").alias("rows"))
     counts, totals = running_totals(counts, ["merit", "value"], through=F.col("rows"))
     rows = totals["through"] // len(merits)

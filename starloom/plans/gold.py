@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.functions.codes import source_precedence
 from starloom.functions.text import fold
@@ -66,9 +67,11 @@ def with_demographics(customers: DataFrame, demographics: DataFrame) -> DataFram
 
 
 def enrich_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """Add the ERP's `bdate`, `gen` and `cntry`. Both joins share one shuffle of the customers."""
-    people = with_demographics(customers, demographics)
-    return lookup(people, locations.select("cid", "cntry"), "cst_key", "cid").drop("cid")
+    """Add the ERP's `bdate`, `gen` and `cntry` to clean customers."""
+    # The trimmed number matches the same rows, but gives the second join a shuffle of its own. If it shared that of
+    # the first, adaptive execution would split neither, and all customers with a blank number would meet in one task.
+    people = with_demographics(customers, demographics).withColumn("number", F.rtrim("cst_key"))
+    return lookup(people, locations.select("cid", "cntry"), "number", "cid").drop("number", "cid")
 
 
 def enrich_products(products: DataFrame, categories: DataFrame) -> DataFrame:

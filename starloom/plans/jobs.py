@@ -31,15 +31,21 @@ from starloom.schemas import (
     SALES,
     SALES_INCREMENTS,
 )
-from starloom.sources.extracts import accepted_lines, lines_of, read_delivery, rejected_lines
+from starloom.sources.extracts import (
+    MAX_REJECTS_PER_CHUNK,
+    MissingExtract,
+    accepted_lines,
+    lines_of,
+    read_delivery,
+    rejected_lines,
+)
 from starloom.sources.tables import read_source, small_table
 from starloom.sources.warehouse import Warehouse
 
 STAR_DETAILS = ("customer_id", "country", "gender", "birthdate", "product_number", "category", "product_cost")
-MART_DETAILS = (
-    *("customer_id", "country", "marital_status", "gender", "birthdate"),
-    *("product_number", "product_name", "category", "sub_category", "product_line", "product_cost"),
-)
+MART_CUSTOMER = ("customer_id", "country", "marital_status", "gender", "birthdate")
+MART_PRODUCT = ("product_number", "product_name", "category", "sub_category", "product_line", "product_cost")
+MART_DETAILS = MART_CUSTOMER + MART_PRODUCT
 STRICT_REJECT_LIMIT = 5
 
 
@@ -142,7 +148,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     try:
         layers = refresh.refresh_warehouse(warehouse or Warehouse.trial(spark), delivery, max_rejects=None)
     except LoadFailed as failure:
-        if not isinstance(failure.__cause__, loads.MissingExtract):
+        if not isinstance(failure.__cause__, MissingExtract):
             raise
         declared = {column.name: column for schema in GOLD.values() for column in schema}
         return small_table(spark, [], StructType([declared[name] for name in (*gold.FACT_COLUMNS, *STAR_DETAILS)]))
@@ -158,7 +164,7 @@ def resume_failed_load(spark: SparkSession, data_dir: str, warehouse: Warehouse
     loads.adopt_bronze(warehouse, Layers.open(spark, data_dir)).raise_on_failure()
     delivery, delivery_id = read_delivery(spark, data_dir), uuid.uuid4().hex
     outcomes = []
-    for run_no, limit in enumerate([STRICT_REJECT_LIMIT, loads.MAX_REJECTS_PER_CHUNK], start=1):
+    for run_no, limit in enumerate([STRICT_REJECT_LIMIT, MAX_REJECTS_PER_CHUNK], start=1):
         report = loads.load_bronze(warehouse, delivery, limit, delivery_id)
         outcomes += [
             warehouse.table_scan(f"bronze.{table}").select(

@@ -8,27 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
-from starloom.plans import gold, silver
-from starloom.schemas import (
-    CATEGORIES,
-    CUSTOMERS,
-    DEMOGRAPHICS,
-    DIM_CUSTOMERS,
-    DIM_PRODUCTS,
-    FACT_SALES,
-    GOLD,
-    LOAD_STAMP,
-    LOCATIONS,
-    PRODUCTS,
-    SALES,
-)
+from starloom.plans.gold import DIMENSIONS, SALES_NAMES, fact_sales, wide_sales
+from starloom.plans.silver import clean_table
+from starloom.schemas import CATEGORIES, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD, LOAD_STAMP, SALES
 from starloom.session import load_time
 from starloom.sources.scratch import materialize
 from starloom.sources.tables import read_source
 from starloom.sources.warehouse import Warehouse
 
 LAYERS = ("bronze", "silver", "gold")
-_LOADED_LAST = {"bronze": CATEGORIES, "silver": CATEGORIES, "gold": FACT_SALES}
+
+# A layer has been loaded if the table that its load commits last exists.
+_LAST_TABLES = {"bronze": CATEGORIES, "silver": CATEGORIES, "gold": FACT_SALES}
 
 
 class Layers:
@@ -36,7 +27,7 @@ class Layers:
 
     Stored layers are read, and the layers above them are derived. So the same checks and reports run on raw
     tables before anything is loaded, and on a warehouse afterwards. A derived dimension is numbered only once,
-    which keeps its keys the same for everything that one `Layers` hands out.
+    however many threads ask for it.
     """
 
     def __init__(self, spark: SparkSession, read: Callable[[str, str], DataFrame], stored: Collection[str]):
@@ -44,8 +35,8 @@ class Layers:
         self.load_time = load_time(spark)
         self._read = read
         self._stored = stored
-        self._computed: dict[str, DataFrame] = {}
-        self._numbering = {table: threading.Lock() for table in gold.DIMENSIONS}
+        self._kept: dict[tuple[str, str], DataFrame] = {}
+        self._numbering = {table: threading.Lock() for table in DIMENSIONS}
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, through: str = "gold") -> "Layers":
@@ -54,82 +45,57 @@ class Layers:
         Of a warehouse, the layers that have been loaded are read as stored, but none above `through`.
         """
         warehouse = Warehouse(spark, data_dir)
-        for layer in reversed(LAYERS[: LAYERS.index(through) + 1]):
-            if warehouse.exists(f"{layer}.{_LOADED_LAST[layer]}"):
-                return cls.stored_in(warehouse, layer)
+        loaded = [layer for layer in _layers_through(through) if warehouse.exists(f"{layer}.{_LAST_TABLES[layer]}")]
+        if loaded:
+            return cls(spark, _warehouse_reader(warehouse), stored=loaded)
         return cls(spark, lambda _, table: read_source(spark, data_dir, table), stored=["bronze"])
 
     @classmethod
     def stored_in(cls, warehouse: Warehouse, through: str = "gold") -> "Layers":
-        """The layers of a warehouse, of which those up to and including `through` are read as stored.
-
-        The dimensions are those that were published with the fact, even while a newer star is being published.
-        """
-        publication = warehouse.label(f"gold.{FACT_SALES}") if through == "gold" else None
-
-        def read(layer: str, table: str) -> DataFrame:
-            label = publication if layer == "gold" else None
-            return warehouse.table_scan(f"{layer}.{table}", label=label).drop(LOAD_STAMP)
-
-        return cls(warehouse.spark, read, stored=LAYERS[: LAYERS.index(through) + 1])
-
-    def table(self, name: str) -> DataFrame:
-        """A table by its name, `layer.table`."""
-        layer, _, table = name.partition(".")
-        return {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}[layer](table)
-
-    def keep(self, *names: str) -> None:
-        """Compute derived tables now, side by side, because several jobs are about to read them."""
-        derived = [name for name in names if name.partition(".")[0] not in self._stored]
-        tasks = {name: lambda name=name: materialize(self.table(name)) for name in derived}
-        self._computed.update(run_together(self.spark, tasks))
+        """The layers of a warehouse, of which those up to and including `through` are read as stored."""
+        return cls(warehouse.spark, _warehouse_reader(warehouse), stored=_layers_through(through))
+
+    def table(self, layer: str, table: str) -> DataFrame:
+        """A table of any layer, without the load stamp."""
+        if layer == "bronze" or layer in self._stored:
+            return self._read(layer, table)
+        if (layer, table) in self._kept:
+            return self._kept[layer, table]
+        if layer == "silver":
+            return clean_table(table, self.bronze(table), self.load_time)
+        if table in DIMENSIONS:
+            return self._numbered(table)
+        dimensions = run_together(self.spark, {name: partial(self.gold, name) for name in DIMENSIONS})
+        return fact_sales(self.silver(SALES), dimensions[DIM_PRODUCTS], dimensions[DIM_CUSTOMERS])
 
     def bronze(self, table: str) -> DataFrame:
-        return self._read("bronze", table)
+        return self.table("bronze", table)
 
     def silver(self, table: str) -> DataFrame:
-        if "silver" in self._stored:
-            return self._read("silver", table)
-        if f"silver.{table}" in self._computed:
-            return self._computed[f"silver.{table}"]
-        clean = {
-            CUSTOMERS: silver.silver_customers,
-            PRODUCTS: silver.silver_products,
-            SALES: silver.silver_sales,
-            DEMOGRAPHICS: partial(silver.silver_demographics, as_of=self.load_time),
-            LOCATIONS: silver.silver_locations,
-            CATEGORIES: silver.silver_categories,
-        }[table]
-        return clean(self.bronze(table))
+        return self.table("silver", table)
 
     def gold(self, table: str) -> DataFrame:
-        if "gold" in self._stored:
-            return self._read("gold", table)
-        if f"gold.{table}" in self._computed:
-            return self._computed[f"gold.{table}"]
-        if table == FACT_SALES:
-            dimensions = self.dimensions()
-            return gold.fact_sales(self.silver(SALES), dimensions[DIM_PRODUCTS], dimensions[DIM_CUSTOMERS])
-        with self._numbering[table]:
-            if f"gold.{table}" not in self._computed:
-                dimension = gold.DIMENSIONS[table]
-                self._computed[f"gold.{table}"] = dimension.numbered(*map(self.silver, dimension.sources))
-        return self._computed[f"gold.{table}"]
+        return self.table("gold", table)
 
-    def dimensions(self) -> dict[str, DataFrame]:
-        """Both dimensions by name, built side by side."""
-        return run_together(self.spark, {name: partial(self.gold, name) for name in gold.DIMENSIONS})
+    def keep(self, layer: str, *tables: str) -> None:
+        """Compute derived tables now, side by side, because several jobs are about to read them."""
+
+        def compute(table: str) -> DataFrame:
+            return materialize(self.table(layer, table))
+
+        if layer not in self._stored:
+            self._kept |= run_together(self.spark, {(layer, table): partial(compute, table) for table in tables})
 
     def members(self, table: str) -> DataFrame:
         """The rows of a dimension without their surrogate keys, which spares a derived one the global sort."""
-        dimension = gold.DIMENSIONS[table]
-        if "gold" in self._stored or f"gold.{table}" in self._computed:
+        dimension = DIMENSIONS[table]
+        if "gold" in self._stored or ("gold", table) in self._kept:
             return self.gold(table).drop(dimension.surrogate_key)
         return dimension.members(*map(self.silver, dimension.sources))
 
     def lookup_table(self, table: str, columns: Sequence[str]) -> DataFrame:
         """A dimension's natural key and those of `columns` that it has, as a scan whose size Spark knows."""
-        dimension = gold.DIMENSIONS[table]
+        dimension = DIMENSIONS[table]
         wanted = [name for name in GOLD[table].names if name in (dimension.natural_key, *columns)]
         if "gold" in self._stored or dimension.surrogate_key in wanted:
             return self.gold(table).select(*wanted)
@@ -138,16 +104,38 @@ class Layers:
     def mart(self, *columns: str) -> DataFrame:
         """The rows of the fact, with `order_year` and the named dimension columns.
 
-        Surrogate keys count as dimension columns here: a derived dimension is numbered only if its key is named.
+        Surrogate keys count as dimension columns here: a derived dimension is numbered only if its key is named,
+        and a stored one is joined only if one of its other columns is.
         """
         if "gold" in self._stored:
             rows = self.gold(FACT_SALES)
-            for table, dimension in gold.DIMENSIONS.items():
-                if details := [name for name in GOLD[table].names if name in columns and name not in rows.columns]:
-                    key = dimension.surrogate_key
+            for table, dimension in DIMENSIONS.items():
+                key = dimension.surrogate_key
+                if details := [name for name in GOLD[table].names if name in columns and name != key]:
                     rows = rows.join(self.gold(table).select(key, *details), key, "left")
         else:
-            tasks = {table: partial(self.lookup_table, table, columns) for table in gold.DIMENSIONS}
+            tasks = {table: partial(self.lookup_table, table, columns) for table in DIMENSIONS}
             parts = run_together(self.spark, {**tasks, SALES: partial(self.silver, SALES)})
-            rows = gold.wide_sales(parts[SALES], parts[DIM_PRODUCTS], parts[DIM_CUSTOMERS])
-        return rows.select(*gold.SALES_NAMES.values(), F.year("order_date").alias("order_year"), *columns)
+            rows = wide_sales(parts[SALES], parts[DIM_PRODUCTS], parts[DIM_CUSTOMERS])
+        return rows.select(*SALES_NAMES.values(), F.year("order_date").alias("order_year"), *columns)
+
+    def _numbered(self, table: str) -> DataFrame:
+        with self._numbering[table]:
+            if ("gold", table) not in self._kept:
+                dimension = DIMENSIONS[table]
+                self._kept["gold", table] = dimension.numbered(*map(self.silver, dimension.sources))
+        return self._kept["gold", table]
+
+
+def _layers_through(last: str) -> Sequence[str]:
+    return LAYERS[: LAYERS.index(last) + 1]
+
+
+def _warehouse_reader(warehouse: Warehouse) -> Callable[[str, str], DataFrame]:
+    """Reads the dimensions that were published with the current fact, even while a newer star is being published."""
+    publication = warehouse.label(f"gold.{FACT_SALES}")
+
+    def read(layer: str, table: str) -> DataFrame:
+        return warehouse.table_scan(f"{layer}.{table}", label=publication if layer == "gold" else None).drop(LOAD_STAMP)
+
+    return read

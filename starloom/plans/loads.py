@@ -11,23 +11,21 @@ from starloom.plans.layers import Layers
 from starloom.plans.load_report import LoadReport, TableLoad, run_load
 from starloom.schemas import BIGINT, BRONZE, EXTRACT_FILES, GOLD, LOAD_STAMP, SILVER, TEXT, columns
 from starloom.sources.catalog import publish_view
-from starloom.sources.extracts import REJECT_COLUMNS, lines_of, parse_lines
+from starloom.sources.extracts import (
+    MAX_REJECTS_PER_CHUNK,
+    REJECT_COLUMNS,
+    MissingExtract,
+    TooManyRejects,
+    enforce_reject_limit,
+    lines_of,
+    parse_lines,
+)
 from starloom.sources.tables import small_table
 from starloom.sources.warehouse import Warehouse
 
-MAX_REJECTS_PER_CHUNK = 10
-
 CATALOGUE = columns(relation_name=TEXT, column_name=TEXT, row_count=BIGINT, null_count=BIGINT, description=TEXT)
 
 
-class MissingExtract(ValueError):
-    """A delivery lacks one of its files."""
-
-
-class TooManyRejects(ValueError):
-    """So many lines of an extract are broken that the rest can't be trusted."""
-
-
 def load_bronze(
     warehouse: Warehouse,
     delivery: DataFrame,
@@ -56,12 +54,10 @@ def _stage_extract(warehouse: Warehouse, delivery: DataFrame, table: str, max_re
     if accepted.rows + rejected.rows == 0 and lines.isEmpty():
         load.error = MissingExtract(f"{EXTRACT_FILES[table]} has no lines")
     elif max_rejects is not None and rejected.rows > max_rejects:
-        per_chunk = warehouse.scan(rejected).groupBy("chunk_no").count()
-        chunk_no, count = per_chunk.orderBy(F.desc("count"), "chunk_no").first()
-        if count > max_rejects:
-            load.error = TooManyRejects(
-                f"chunk {chunk_no} of {EXTRACT_FILES[table]} has {count} rejected lines; the limit is {max_rejects}"
-            )
+        try:
+            enforce_reject_limit(warehouse.scan(rejected), max_rejects)
+        except TooManyRejects as error:
+            load.error = error
     return load
 
 

@@ -16,7 +16,7 @@ from starloom.operators.versions import latest_per_key
 from starloom.plans import silver
 from starloom.schemas import BRONZE, PRODUCTS, TIMESTAMP
 from starloom.sources.scratch import materialize
-from starloom.sources.warehouse import BATCH_COLUMN, Warehouse, in_partitions, partition_values
+from starloom.sources.warehouse import BATCH_COLUMN, Warehouse, gathered, in_partitions, partition_values
 
 LIVE_CUSTOMERS = "live.customers"
 LIVE_PRODUCTS = "live.product_versions"
@@ -37,7 +37,8 @@ def with_customer_bucket(customers: DataFrame) -> DataFrame:
 
 def start_customers(warehouse: Warehouse, clean_customers: DataFrame) -> None:
     """Store the table that `upsert_customers` maintains."""
-    warehouse.full_refresh(LIVE_CUSTOMERS, with_customer_bucket(clean_customers), CUSTOMER_BUCKET)
+    customers = gathered(with_customer_bucket(clean_customers), CUSTOMER_BUCKET)
+    warehouse.full_refresh(LIVE_CUSTOMERS, customers, CUSTOMER_BUCKET)
 
 
 def live_customers(warehouse: Warehouse) -> DataFrame:
@@ -92,7 +93,7 @@ def _versions_with_source(raw: DataFrame) -> DataFrame:
 def start_sales(warehouse: Warehouse, clean_sales: DataFrame) -> None:
     """Store the table that `merge_sales_orders` maintains, by order month."""
     lines = clean_sales.withColumn("delivered_at", F.lit(None).cast(TIMESTAMP))
-    warehouse.full_refresh(LIVE_SALES, _with_order_month(lines), "order_month")
+    warehouse.full_refresh(LIVE_SALES, gathered(_with_order_month(lines), "order_month"), "order_month")
 
 
 def live_sales(warehouse: Warehouse) -> DataFrame:
@@ -129,7 +130,8 @@ def merge_sales_orders(warehouse: Warehouse, increments: DataFrame) -> None:
     months = arriving.select("order_month").union(changed.where("is_stored").select("order_month"))
     if touched := partition_values(months, "order_month"):
         staying = stored.where(in_partitions("order_month", touched)).join(changed, is_changed, "left_anti")
-        warehouse.replace_partitions(LIVE_SALES, staying.unionByName(arriving), "order_month", touched)
+        lines = gathered(staying.unionByName(arriving), "order_month")
+        warehouse.replace_partitions(LIVE_SALES, lines, "order_month", touched)
 
 
 def _with_order_month(lines: DataFrame) -> DataFrame:

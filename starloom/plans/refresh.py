@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from starloom.concurrency import run_together
 from starloom.plans.layers import LAYERS, Layers
-from starloom.plans.loads import MAX_REJECTS_PER_CHUNK, load_bronze, load_silver, publish_gold
+from starloom.plans.loads import load_bronze, load_silver, publish_gold
 from starloom.quality.reports import quality_report
+from starloom.sources.extracts import MAX_REJECTS_PER_CHUNK
 from starloom.sources.warehouse import Warehouse
 
 
@@ -25,7 +26,11 @@ def refresh_warehouse(
     """
     load_bronze(warehouse, delivery, max_rejects, delivery_id).raise_on_failure()
     load_silver(warehouse).raise_on_failure()
-    publish_gold(warehouse)
-    layers = Layers.stored_in(warehouse)
-    run_together(warehouse.spark, {layer: partial(quality_report, warehouse, layers, layer) for layer in LAYERS})
-    return layers
+
+    def finish(layer: str) -> None:
+        if layer == "gold":
+            publish_gold(warehouse)
+        quality_report(warehouse, Layers.stored_in(warehouse, through="gold" if layer == "gold" else "silver"), layer)
+
+    run_together(warehouse.spark, {layer: partial(finish, layer) for layer in LAYERS})
+    return Layers.stored_in(warehouse)

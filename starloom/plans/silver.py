@@ -1,6 +1,7 @@
 """The clean layer: one function per table, from its raw rows. Only customers and products need a shuffle."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,26 @@ from starloom.functions.measures import differs, repair_amount, repair_price
 from starloom.operators.shaping import drop_null_keys, trim_text
 from starloom.operators.versions import change_history, latest_per_key, validity_end_date
 from starloom.plans import rules
+from starloom.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 
 CUSTOMER_ATTRIBUTES = ("cst_key", "cst_firstname", "cst_lastname", "cst_material_status", "cst_gndr")
 SALES_DATES = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
 SALES_MEASURES = ("sls_sales", "sls_quantity", "sls_price")
 
 
+def clean_table(table: str, raw: DataFrame, as_of: date) -> DataFrame:
+    """The clean form of any of the six raw tables."""
+    cleansers = {
+        CUSTOMERS: silver_customers,
+        PRODUCTS: silver_products,
+        SALES: silver_sales,
+        DEMOGRAPHICS: partial(silver_demographics, as_of=as_of),
+        LOCATIONS: silver_locations,
+        CATEGORIES: silver_categories,
+    }
+    return cleansers[table](raw)
+
+
 def silver_customers(raw: DataFrame) -> DataFrame:
     """One trimmed and decoded record per customer id: the most recent, with ties settled on the raw values."""
     return clean_customer_records(latest_per_key(drop_null_keys(raw, ["cst_id"]), ["cst_id"], ["cst_create_date"]))

@@ -4,7 +4,8 @@ SELECT
     cst_key,
     trim(r.cst_firstname, ' ') AS cst_firstname,
     trim(r.cst_lastname, ' ') AS cst_lastname,
-    coalesce(MAP {'S': 'Single', 'M': 'Married'}[upper(trim(r.cst_material_status, ' '))], 'n/a') AS cst_material_status,
+    coalesce(MAP {'S': 'Single', 'M': 'Married'}[upper(trim(r.cst_material_status, ' '))], 'n/a')
+        AS cst_material_status,
     coalesce(MAP {'F': 'Female', 'M': 'Male'}[upper(trim(r.cst_gndr, ' '))], 'n/a') AS cst_gndr,
     cst_create_date,
     delivered_at,

@@ -1,4 +1,5 @@
 SELECT chunk_no, line_no, fields[1]::BIGINT AS cst_id, fields[2] AS cst_key, fields[3] AS cst_firstname,
-    fields[4] AS cst_lastname, fields[5] AS cst_material_status, fields[6] AS cst_gndr, fields[7]::DATE AS cst_create_date
-FROM judged_lines
+    fields[4] AS cst_lastname, fields[5] AS cst_material_status, fields[6] AS cst_gndr,
+    fields[7]::DATE AS cst_create_date
+FROM parsed_lines
 WHERE source_file = 'source_crm/cust_info.csv' AND reason IS NULL

@@ -1 +1 @@
-SELECT * EXCLUDE (fields) FROM judged_lines WHERE reason IS NOT NULL
+SELECT * EXCLUDE (fields) FROM parsed_lines WHERE reason IS NOT NULL

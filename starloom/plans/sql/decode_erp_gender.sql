@@ -1,4 +1,3 @@
 SELECT cid, gen, coalesce(label, 'n/a') AS gender
 FROM erp_cust_az12
-LEFT JOIN (VALUES ('F', 'Female'), ('FEMALE', 'Female'), ('M', 'Male'), ('MALE', 'Male')) AS genders(code, label)
-    ON code = upper(trim(translate(gen, e'\r\n', ''), ' '))
+LEFT JOIN erp_gender_codes ON code = upper(trim(translate(gen, e'\r\n', ''), ' '))

@@ -3,4 +3,6 @@ FROM (
     SELECT cst_id, cst_key, cst_firstname, cst_lastname, cntry, cst_material_status,
         coalesce(nullif(cst_gndr, 'n/a'), gen, 'n/a'), bdate, cst_create_date
     FROM enrich_customers
-) AS members(customer_id, customer_number, first_name, last_name, country, marital_status, gender, birthdate, create_date)
+) AS members(
+    customer_id, customer_number, first_name, last_name, country, marital_status, gender, birthdate, create_date
+)

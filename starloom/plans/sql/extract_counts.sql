@@ -9,7 +9,7 @@ SELECT
 FROM extract_layouts
 LEFT JOIN (
     SELECT source_file, chunk_no, count(*) - count(reason) AS accepted, count(reason) AS rejected
-    FROM judged_lines
+    FROM parsed_lines
     GROUP BY ALL
 ) USING (source_file)
 GROUP BY load_order, table_name, source_file

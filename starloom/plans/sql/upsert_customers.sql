@@ -5,7 +5,10 @@ WITH final AS (
 )
 SELECT
     final.*,
-    CASE WHEN initial.cst_id IS NULL THEN 'inserted' WHEN final IS DISTINCT FROM initial THEN 'updated' ELSE 'unchanged' END
-        AS action
+    CASE
+        WHEN initial.cst_id IS NULL THEN 'inserted'
+        WHEN final IS DISTINCT FROM initial THEN 'updated'
+        ELSE 'unchanged'
+    END AS action
 FROM final
 LEFT JOIN silver_customers AS initial ON initial.cst_id = final.cst_id

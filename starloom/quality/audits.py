@@ -9,7 +9,7 @@ from starloom.functions.measures import measures_are_sound, total
 from starloom.functions.text import fold
 from starloom.operators.checks import out_of_order
 from starloom.operators.joins import comparable, flag_known, join_null_safe, key_set
-from starloom.operators.shaping import current_rows, drop_null_keys
+from starloom.operators.shaping import any_of, current_rows, drop_null_keys
 from starloom.plans import rules, silver
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import Warehouse
@@ -78,9 +78,9 @@ def with_hold_reasons(sales: DataFrame, products: DataFrame, customers: DataFram
 
 def quarantine_sales(warehouse: Warehouse, sales: DataFrame, products: DataFrame, customers: DataFrame) -> None:
     """Replace the tables of sound and of held order lines, in one pass over the clean sales."""
-    judged = with_hold_reasons(sales, products, customers)
+    checked = with_hold_reasons(sales, products, customers)
     held = F.col("reasons") != ""
-    warehouse.commit(*warehouse.stage_split(judged, held, (PASSED_SALES, sales.columns), (HELD_SALES, judged.columns)))
+    warehouse.commit(*warehouse.stage_split(checked, held, (PASSED_SALES, sales.columns), (HELD_SALES, checked.columns)))
 
 
 def reconcile_layers(raw_sales: DataFrame, fact: DataFrame) -> DataFrame:
@@ -106,27 +106,28 @@ def relink_orphan_sales(
     sales: DataFrame, customers: DataFrame, products: DataFrame, new_customers: DataFrame, new_products: DataFrame
 ) -> DataFrame:
     """Raw order lines whose customer or product the raw snapshot lacks, and when a later delivery brought it."""
-    short_key = {"prd_key": rules.split_product_key("prd_key")[1]}
+    _, short_key = rules.split_product_key("prd_key")
+    products, new_products = (table.withColumn("prd_key", short_key) for table in (products, new_products))
     arrivals = run_together(
         sales.sparkSession,
         {
             "customer": lambda: _arrivals(customers, new_customers, "cst_id"),
-            "product": lambda: _arrivals(products.withColumns(short_key), new_products.withColumns(short_key), "prd_key"),
+            "product": lambda: _arrivals(products, new_products, "prd_key"),
         },
     )
-    lines = sales.select("sls_ord_num", "sls_prd_key", "sls_cust_id")
-    for side, key in (("customer", "sls_cust_id"), ("product", "sls_prd_key")):
-        missing = F.isnotnull(key) & ~F.equal_null("in_snapshot", F.lit(True))
-        lines = lines.join(arrivals[side], comparable(lines, key) == F.col("key"), "left").select(
-            *lines.columns, missing.alias(f"missing_{side}"), F.when(missing, F.col("arrived_at")).alias(f"{side}_found_at")
+    keys = {"customer": "sls_cust_id", "product": "sls_prd_key"}
+    line = ["sls_ord_num", "sls_prd_key", "sls_cust_id"]
+    traced = sales.select(*line)
+    for side, key in keys.items():
+        missing = F.isnotnull(key) & ~F.coalesce("in_snapshot", F.lit(False))
+        traced = (
+            traced.join(arrivals[side], comparable(traced, key) == F.col("key"), "left")
+            .withColumns({f"missing_{side}": missing, f"{side}_found_at": F.when(missing, F.col("arrived_at"))})
+            .drop(*arrivals[side].columns)
         )
-    resolved = (F.col("missing_customer") == F.isnotnull("customer_found_at")) & (
-        F.col("missing_product") == F.isnotnull("product_found_at")
-    )
-    return lines.where("missing_customer OR missing_product").select(
-        *("sls_ord_num", "sls_prd_key", "sls_cust_id", "missing_customer", "missing_product"),
-        *("customer_found_at", "product_found_at", resolved.alias("resolved")),
-    )
+    flags, found = [f"missing_{side}" for side in keys], [f"{side}_found_at" for side in keys]
+    waiting = any_of(F.col(flag) & F.isnull(found_at) for flag, found_at in zip(flags, found))
+    return traced.where(any_of(map(F.col, flags))).select(*line, *flags, *found, (~waiting).alias("resolved"))
 
 
 def _arrivals(snapshot: DataFrame, increments: DataFrame, key: str) -> DataFrame:

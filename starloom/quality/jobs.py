@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators import checks, profiles
-from starloom.operators.shaping import stack, union_all
+from starloom.operators.shaping import stack
 from starloom.plans.gold import DIMENSIONS
 from starloom.plans.layers import Layers
 from starloom.quality import audits, suite
@@ -84,10 +84,11 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_untrimmed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys, names and labels that start with a space."""
     layers = Layers.open(spark, data_dir)
-    return union_all(
-        check.run(layers).select(F.concat(F.lit(f"{check.layer}.{check.table}."), "column_name").alias("target"), "value")
+    findings = {
+        f"{check.layer}.{check.table}": check.run(layers).select("column_name", "value")
         for check in suite.uses_of(suite.check_untrimmed)
-    )
+    }
+    return stack(findings, "table").select(F.concat_ws(".", "table", "column_name").alias("target"), "value")
 
 
 def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,9 @@ REPORT = columns(check_name=TEXT, table_name=TEXT, rows_checked=BIGINT, findings
 
 # Tables that several inspections of a layer read, and that take a shuffle to derive.
 _SHARED_TABLES = {
-    "bronze": [f"silver.{CUSTOMERS}"],
-    "silver": [f"silver.{CUSTOMERS}", f"silver.{PRODUCTS}"],
-    "gold": [f"gold.{FACT_SALES}"],
+    "bronze": ("silver", CUSTOMERS),
+    "silver": ("silver", CUSTOMERS, PRODUCTS),
+    "gold": ("gold", FACT_SALES),
 }
 
 

@@ -5,7 +5,8 @@ FROM (
     UNION ALL SELECT 'bronze.erp_cust_az12.gen', gen, NULL, NULL FROM erp_cust_az12
     UNION ALL SELECT 'bronze.erp_loc_a101.cntry', cntry, NULL, NULL FROM erp_loc_a101
     UNION ALL
-    SELECT 'silver.crm_cust_info.cst_material_status+cst_gndr', cst_material_status, cst_gndr, NULL FROM silver_customers
+    SELECT 'silver.crm_cust_info.cst_material_status+cst_gndr', cst_material_status, cst_gndr, NULL
+    FROM silver_customers
     UNION ALL SELECT 'silver.erp_cust_az12.gen', gen, NULL, NULL FROM silver_demographics
     UNION ALL SELECT 'silver.erp_loc_a101.cntry', cntry, NULL, NULL FROM silver_locations
     UNION ALL SELECT 'gold.dim_customers.gender', gender, NULL, NULL FROM dim_customers

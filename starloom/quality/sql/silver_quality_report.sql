@@ -1,7 +1,8 @@
 SELECT check_name, table_name, rows_loaded AS rows_checked, findings, findings = 0 AS passed
 FROM (
     SELECT 'check_primary_key', 'crm_cust_info', count(*) FROM check_primary_key WHERE target ^@ 'silver.crm_cust'
-    UNION ALL SELECT 'check_primary_key', 'crm_prd_info', count(*) FROM check_primary_key WHERE target ^@ 'silver.crm_prd'
+    UNION ALL SELECT 'check_primary_key', 'crm_prd_info', count(*)
+    FROM check_primary_key WHERE target ^@ 'silver.crm_prd'
     UNION ALL SELECT 'check_untrimmed', 'crm_cust_info', count(*) FROM check_untrimmed WHERE target ^@ 'silver.crm_cust'
     UNION ALL SELECT 'check_untrimmed', 'crm_prd_info', count(*) FROM check_untrimmed WHERE target ^@ 'silver.crm_prd'
     UNION ALL SELECT 'check_non_negative', 'crm_prd_info', count(*) FROM check_non_negative

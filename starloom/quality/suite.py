@@ -48,12 +48,13 @@ class Inspection:
             return gender_sources(layers)
         if self.table in gold.DIMENSIONS:
             return layers.members(self.table)
-        return layers.table(f"{self.layer}.{self.table}")
+        return layers.table(self.layer, self.table)
 
     def run(self, layers: Layers) -> DataFrame:
         return self.function(self, layers)
 
 
+# The kinds of inspection follow. Each binds a general operator to the warehouse's bounds and rules.
 Kind = Callable[[Inspection, Layers], DataFrame]
 
 

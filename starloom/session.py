@@ -8,12 +8,17 @@ from pyspark.sql import SparkSession
 LOAD_TIME_SETTING = "spark.starloom.loadTime"
 DEFAULT_LOAD_TIME = "2025-01-01 00:00:00"
 
-# No result depends on these; they only make the jobs faster.
+# No result depends on these; they only help the jobs to run fast and at any size.
 RECOMMENDED_SETTINGS = {
     # Split the partitions of hot join keys even where that costs one more shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The feeds remember every customer and every distinct line, which must not have to fit in the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Order lines compress to about ten bytes, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
     # Recording the Python call site of every Column triples the time it takes to build a plan.

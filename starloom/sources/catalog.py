@@ -62,8 +62,8 @@ def point_table(spark: SparkSession, name: str, contents: Contents) -> None:
 def _can_move(spark: SparkSession, name: str, contents: Contents) -> bool:
     if contents.partition_by:
         return False
-    layout = spark.sql(f"SHOW TBLPROPERTIES {name} ('layout')").first()["value"]
-    return layout == _layout(contents)
+    [recorded] = spark.sql(f"SHOW TBLPROPERTIES {name} ('layout')").collect()
+    return recorded["value"] == _layout(contents)
 
 
 def _create_table(spark: SparkSession, name: str, contents: Contents) -> None:

@@ -3,7 +3,7 @@
 The extracts use no quoting, so every comma separates and quotes are ordinary text. Spark's CSV reader can't say
 where in a file a bad line stood or which field spoiled it, and an operator needs both to get the extract mended.
 So a delivery is first seen as numbered lines (`source_file`, `chunk_no`, `line_no`, `line_text`), and each line is
-then judged by built-in expressions, without a shuffle.
+then validated by built-in expressions, without a shuffle.
 """
 
 from collections.abc import Iterable
@@ -18,6 +18,7 @@ from starloom.sources.files import Location
 from starloom.sources.scratch import materialize
 from starloom.sources.tables import read_source, small_table
 
+MAX_REJECTS_PER_CHUNK = 10
 REJECT_COLUMNS = ("source_file", "chunk_no", "line_no", "reason", "column_name", "line_text")
 
 # What a field must look like. Spark's casts alone would also take tabs, bare years, time zones and the year 0.
@@ -27,6 +28,14 @@ _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _FORMATS = {INT: _INTEGER, BIGINT: _INTEGER, DATE: _DAY, TIMESTAMP: f"{_DAY}(?: {_TIME})?"}
 
 
+class MissingExtract(ValueError):
+    """An extract is absent, or has not even a header."""
+
+
+class TooManyRejects(ValueError):
+    """So many lines of an extract are broken that the rest can't be trusted."""
+
+
 def read_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of the delivery in `data_dir`: its table of lines if it has one, else its CSV files."""
     if Location(spark, f"{data_dir}/{EXTRACT_LINES}.parquet").exists():
@@ -73,7 +82,7 @@ def read_numbered_lines(spark: SparkSession, folder: str, source_files: Iterable
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Judge every data line: its place and text, one typed column per field, and why it is rejected, if it is.
+    """Every data line with its place and text, one typed column per field, and why it is rejected, if it is.
 
     Headers and empty lines are skipped. `reason` is null for a sound line, else `field_count`, `too_long` or
     `bad_value`, with the leftmost failing column in `column_name`. Works on streams too.
@@ -123,10 +132,23 @@ def lines_of(delivery: DataFrame, table: str) -> DataFrame:
     return delivery.where(F.col("source_file") == EXTRACT_FILES[table])
 
 
-def csv_ingest(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def enforce_reject_limit(rejects: DataFrame, max_rejects: int) -> None:
+    """Raise `TooManyRejects` if any one chunk has more than `max_rejects` rejected lines."""
+    excess = rejects.groupBy("source_file", "chunk_no").count().where(F.col("count") > max_rejects)
+    if worst := excess.orderBy(F.desc("count"), "chunk_no").first():
+        source_file, chunk_no, count = worst
+        raise TooManyRejects(f"chunk {chunk_no} of {source_file} has {count} rejected lines, more than {max_rejects}")
+
+
+def csv_ingest(
+    spark: SparkSession, path: str, schema: StructType, max_rejects: int | None = MAX_REJECTS_PER_CHUNK
+) -> DataFrame:
     """The sound lines of one CSV file, or folder of chunks, bound by position to `schema`."""
     location = Location(spark, path)
     if not location.exists():
-        raise FileNotFoundError(path)
+        raise MissingExtract(f"{path} does not exist")
     folder, _, name = str(location).rpartition("/")
-    return accepted_lines(read_numbered_lines(spark, folder, [name]), schema)
+    lines = read_numbered_lines(spark, folder, [name])
+    if max_rejects is not None:
+        enforce_reject_limit(rejected_lines(lines, schema), max_rejects)
+    return accepted_lines(lines, schema)

@@ -6,10 +6,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.sources.files import Location
+from starloom.sources.tables import write_observed
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -44,9 +45,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def materialize_observed(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """`materialize`, also returning the named aggregates, which are gathered while the rows are written."""
-    observation = Observation()
-    stored = materialize(df.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return stored, observation.get
+    path = scratch_path(df.sparkSession)
+    observed = write_observed(df, path, aggregates)
+    return df.sparkSession.read.schema(df.schema).parquet(path), observed
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:

@@ -1,10 +1,10 @@
-"""Typed source tables: one Parquet file or folder, `<table>.parquet`, per table of a data folder."""
+"""Reading and writing Parquet. A data folder holds each source table as a file or folder, `<table>.parquet`."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,14 @@ def stream_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.readStream.schema(SOURCES[table]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
+def write_observed(df: DataFrame, path: str, aggregates: Mapping[str, Column], partition_by: str | None = None) -> dict:
+    """Write to a new folder, and return the named aggregates, which are gathered on the way without a second pass."""
+    observation = Observation()
+    observed = df.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+    observed.write.parquet(path, partitionBy=partition_by)
+    return dict(observation.get)
+
+
 def small_table(spark: SparkSession, rows: Sequence[dict], schema: StructType) -> DataFrame:
     """A handful of report rows as a DataFrame. Arrow puts them in the plan, so no Python worker is started."""
     return spark.createDataFrame(pyarrow.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

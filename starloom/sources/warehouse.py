@@ -13,16 +13,17 @@ Nothing is deleted; `superseded_folders` tells a retention job what it may remov
 import json
 import re
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from starloom.sources.catalog import NULL_PARTITION, Contents, create_namespace, point_table
 from starloom.sources.files import Location
 from starloom.sources.scratch import scratch_path
+from starloom.sources.tables import write_observed
 
 TRIAL_PREFIX = "trial_"
 BATCH_COLUMN = "batch_no"
@@ -80,7 +81,7 @@ class Warehouse:
         return rows.select(*columns) if columns else rows
 
     def scan(self, staged: Staged) -> DataFrame:
-        """Read staged rows, to judge them before they are committed."""
+        """Read staged rows, to check them before they are committed."""
         return self._scan(staged.table, staged.contents)
 
     def full_refresh(self, table: str, df: DataFrame, partition_by: str | None = None, label: str | None = None) -> int:
@@ -109,7 +110,7 @@ class Warehouse:
                 return
             stored = self.table_scan(table).where(in_partitions(partition_by, touched))
             changes = stored.join(changes, list(keys), "left_anti").select(*stored.columns).unionByName(changes)
-        self.replace_partitions(table, changes, partition_by, touched)
+        self.replace_partitions(table, gathered(changes, partition_by), partition_by, touched)
 
     def append(self, table: str, df: DataFrame, batch_no: int | None = None) -> int:
         """Add rows as a new partition of the column `batch_no`, without a shuffle. Returns their number.
@@ -119,7 +120,7 @@ class Warehouse:
         if batch_no is None:
             batch_no = max(map(int, self._partitions(table)), default=-1) + 1
         folder = f"{self._new_folder(table)}/{BATCH_COLUMN}={batch_no}"
-        rows = _write(df, folder, None, {"rows": F.count("*")})["rows"]
+        rows = write_observed(df, folder, {"rows": F.count("*")})["rows"]
         schema = StructType([*df.schema, StructField(BATCH_COLUMN, LongType())])
         batches = {**self._partitions(table), str(batch_no): folder}
         self.commit(Staged(table, Contents(schema, folder.rpartition("/")[0], BATCH_COLUMN, batches), rows))
@@ -135,11 +136,8 @@ class Warehouse:
     def stage(self, table: str, df: DataFrame, partition_by: str | None = None, **aggregates: Column) -> Staged:
         """Write the next version of a table without showing it to readers yet."""
         folder = self._new_folder(table)
+        observed = write_observed(df, folder, {"rows": F.count("*"), **aggregates}, partition_by)
         partitions = {}
-        if partition_by:
-            # Rebalancing gathers each partition's rows into full-size files and spreads a large one over many tasks.
-            df = df.hint("rebalance", partition_by)
-        observed = _write(df, folder, partition_by, {"rows": F.count("*"), **aggregates})
         if partition_by:
             names = Location(self.spark, folder).child_names()
             partitions = {name.partition("=")[2]: f"{folder}/{name}" for name in names if "=" in name}
@@ -157,7 +155,8 @@ class Warehouse:
         only_held = {name: F.when(held, df[name]) for name in held_to[1] if name not in passed_to[1]}
         rows = df.withColumns({"is_held": held, **only_passed, **only_held})
         rows = rows.select("is_held", *dict.fromkeys([*passed_to[1], *held_to[1]]))
-        counts = _write(rows, folder, "is_held", {"false": F.count_if(~F.col("is_held")), "true": F.count_if("is_held")})
+        sizes = {"false": F.count_if(~F.col("is_held")), "true": F.count_if("is_held")}
+        counts = write_observed(rows, folder, sizes, partition_by="is_held")
 
         def side(flag: str, table: str, columns: Sequence[str]) -> Staged:
             contents = Contents(StructType([df.schema[name] for name in columns]), f"{folder}/is_held={flag}")
@@ -204,7 +203,8 @@ class Warehouse:
         reader = self.spark.read.schema(contents.schema)
         if not contents.partition_by:
             return reader.parquet(contents.folder)
-        return reader.option("basePath", self.folder(table)).parquet(*contents.data_folders).select(contents.schema.names)
+        partitions = reader.option("basePath", self.folder(table)).parquet(*contents.data_folders)
+        return partitions.select(*contents.schema.names)
 
     def _new_folder(self, table: str) -> str:
         self.sql_name(table)
@@ -221,7 +221,8 @@ class Warehouse:
             record = json.loads(self._version_file(table, name).read_text())
             if label in (None, record["label"]):
                 return record
-        raise LookupError(f"The warehouse at {self.root} has no table {table}" + (f" labelled {label}" if label else ""))
+        wanted = f"{table} labelled {label}" if label else table
+        raise LookupError(f"The warehouse at {self.root} has no table {wanted}")
 
     def _partitions(self, table: str) -> dict[str, str]:
         return self.contents(table).partitions if self.exists(table) else {}
@@ -232,6 +233,14 @@ class Warehouse:
         point_table(self.spark, self.sql_name(table), contents)
 
 
+def gathered(df: DataFrame, partition_by: str) -> DataFrame:
+    """Bring each partition's rows together before a write, so that no task leaves a small file in every folder.
+
+    A large partition is spread over as many tasks as it needs. With few partitions, this shuffle isn't worth it.
+    """
+    return df.hint("rebalance", partition_by)
+
+
 def in_partitions(column: str, values: Collection[int | None]) -> Column:
     """A filter that Spark answers by pruning partitions. Null is a value like any other."""
     listed = F.col(column).isin([value for value in values if value is not None])
@@ -241,10 +250,3 @@ def in_partitions(column: str, values: Collection[int | None]) -> Column:
 def partition_values(df: DataFrame, column: str) -> list[int | None]:
     """The partitions that the rows of `df` fall in. There are never more of them than the table has folders."""
     return [row[0] for row in df.select(column).distinct().collect()]
-
-
-def _write(df: DataFrame, folder: str, partition_by: str | None, aggregates: Mapping[str, Column]) -> dict:
-    observation = Observation()
-    observed = df.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
-    observed.write.parquet(folder, partitionBy=partition_by)
-    return dict(observation.get)

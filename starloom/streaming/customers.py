@@ -8,7 +8,7 @@ from starloom.operators.shaping import drop_null_keys
 from starloom.plans import silver
 from starloom.plans.merges import CUSTOMER_BUCKET, with_customer_bucket
 from starloom.sources.scratch import materialized
-from starloom.sources.warehouse import BATCH_COLUMN, Warehouse, partition_values
+from starloom.sources.warehouse import BATCH_COLUMN, Warehouse, gathered, partition_values
 from starloom.streaming.sinks import each_batch
 
 LATEST_CUSTOMERS = "stream.customers"
@@ -47,7 +47,7 @@ def latest_customers(raw_customers: DataFrame, warehouse: Warehouse) -> DataStre
 def late_customer_matches(
     raw_sales: DataFrame, raw_customers: DataFrame, known_customers: DataFrame, warehouse: Warehouse
 ) -> DataStreamWriter:
-    """Pair the lines of unknown buyers with that id's records delivered up to a week before or after, in `LATE_MATCHES`.
+    """In `LATE_MATCHES`, pair the lines of unknown buyers with that id's records delivered within a week of them.
 
     A line without such a record is stored too. An outer join of two streams could say so only after a watermark, and
     could never take it back. So both sides are logged, and each batch rewrites the weeks that it can affect.
@@ -58,14 +58,15 @@ def late_customer_matches(
     arrivals = drop_null_keys(sales.unionByName(records, allowMissingColumns=True), ["id"]).withColumn("week", week)
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        warehouse.append(ARRIVALS, batch.join(known_customers, F.col("id") == F.col("known_key"), "left_anti"), batch_no)
+        unknown = batch.join(known_customers, F.col("id") == F.col("known_key"), "left_anti")
+        warehouse.append(ARRIVALS, unknown, batch_no)
         logged = warehouse.table_scan(ARRIVALS)
         affected = _with_neighbours(partition_values(logged.where(F.col(BATCH_COLUMN) == batch_no), "week"))
         matches = _match(
             logged.where(F.col("is_sale") & F.col("week").isin(affected)),
             logged.where(~F.col("is_sale") & F.col("week").isin(_with_neighbours(affected))),
         )
-        warehouse.replace_partitions(LATE_MATCHES, matches, "week", affected)
+        warehouse.replace_partitions(LATE_MATCHES, gathered(matches, "week"), "week", affected)
 
     return each_batch(arrivals, warehouse, LATE_MATCHES, store)
 
@@ -76,7 +77,9 @@ def _with_neighbours(weeks: list[int]) -> list[int]:
 
 def _match(sales: DataFrame, records: DataFrame) -> DataFrame:
     """The week is part of the join key, so that a line only ever meets the records of three weeks."""
-    lines = sales.selectExpr("sls_ord_num", "sls_prd_key", "id AS sls_cust_id", "delivered_at AS sale_delivered_at", "week")
+    lines = sales.selectExpr(
+        "sls_ord_num", "sls_prd_key", "id AS sls_cust_id", "delivered_at AS sale_delivered_at", "week"
+    )
     offers = records.selectExpr(
         "id", "cst_key", "delivered_at AS customer_delivered_at", "explode(sequence(week - 1, week + 1)) AS reach"
     )

@@ -26,14 +26,14 @@ LATE_AFTER_DAYS = 7
 def bronze_sales(extract_lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append the sound lines of the sales extract to `RAW_LINES` and the others to `REJECTED_LINES`."""
 
-    def store(judged: DataFrame, batch_no: int) -> None:
-        judged.persist()
+    def store(checked: DataFrame, batch_no: int) -> None:
+        checked.persist()
         try:
-            accepted = judged.where(F.isnull("reason")).select("chunk_no", "line_no", *BRONZE[SALES].names)
+            accepted = checked.where(F.isnull("reason")).select("chunk_no", "line_no", *BRONZE[SALES].names)
             warehouse.append(RAW_LINES, accepted, batch_no)
-            warehouse.append(REJECTED_LINES, judged.where(F.isnotnull("reason")).select(*REJECT_COLUMNS), batch_no)
+            warehouse.append(REJECTED_LINES, checked.where(F.isnotnull("reason")).select(*REJECT_COLUMNS), batch_no)
         finally:
-            judged.unpersist()
+            checked.unpersist()
 
     return each_batch(parse_lines(lines_of(extract_lines, SALES), BRONZE[SALES]), warehouse, RAW_LINES, store)
 
@@ -55,7 +55,9 @@ def distinct_sales(raw_sales: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     return each_batch(new_lines, warehouse, DISTINCT_LINES, lambda rows, no: warehouse.append(DISTINCT_LINES, rows, no))
 
 
-def fact_sales(raw_sales: DataFrame, products: DataFrame, customers: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def fact_sales(
+    raw_sales: DataFrame, products: DataFrame, customers: DataFrame, warehouse: Warehouse
+) -> DataStreamWriter:
     """Clean each line, look up its keys in two fixed dimensions, and append it to `FACT`."""
     return append_rows(gold.fact_sales(silver.silver_sales(raw_sales), products, customers), warehouse, FACT)
 
@@ -81,7 +83,7 @@ def daily_sales(raw_sales: DataFrame, products: DataFrame, warehouse: Warehouse)
 def feed_quality(raw_sales: DataFrame, known_customers: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Count in `FEED_QUALITY`, per day of delivery, the lines that are undated, repaired, late or of unknown buyers."""
     delivery_date = F.col("delivered_at").cast("date")
-    judged = silver.sales_with_repairs(raw_sales).select(
+    checked = silver.sales_with_repairs(raw_sales).select(
         "sls_cust_id",
         delivery_date.alias("delivery_date"),
         any_of(F.isnull(name) for name in silver.SALES_DATES).alias("bad_dates"),
@@ -100,4 +102,4 @@ def feed_quality(raw_sales: DataFrame, known_customers: DataFrame, warehouse: Wa
             )
         )
 
-    return add_to_totals(judged, warehouse, FEED_QUALITY, ["delivery_date"], summarize)
+    return add_to_totals(checked, warehouse, FEED_QUALITY, ["delivery_date"], summarize)

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.sources.warehouse import Warehouse
 
+_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
+
 
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the last run, and stop."""
@@ -34,14 +36,18 @@ def each_batch(
 
     def store_adaptively(batch: DataFrame, batch_no: int) -> None:
         # Streaming turns adaptive execution off in its session, but it is what splits hot keys in a batch's joins.
-        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", warehouse.spark.conf.get("spark.sql.adaptive.enabled"))
+        batch.sparkSession.conf.set(_ADAPTIVE_SETTING, warehouse.spark.conf.get(_ADAPTIVE_SETTING))
         store(batch, batch_no)
 
     return _writer(stream, warehouse, table).outputMode("update").foreachBatch(store_adaptively)
 
 
 def add_to_totals(
-    stream: DataFrame, warehouse: Warehouse, table: str, keys: Sequence[str], summarize: Callable[[DataFrame], DataFrame]
+    stream: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    keys: Sequence[str],
+    summarize: Callable[[DataFrame], DataFrame],
 ) -> DataStreamWriter:
     """Keep a small table of sums by `keys`, adding to it what `summarize` makes of each batch.
 

@@ -7,5 +7,6 @@ FROM (
     LEFT JOIN dim_customers ON customer_id = sls_cust_id
     WHERE delivered_at IS NOT NULL
 ) AS fact(
-    order_number, product_key, customer_key, order_date, shipping_date, due_date, sales_amount, sales_quantity, sales_price
+    order_number, product_key, customer_key, order_date, shipping_date, due_date,
+    sales_amount, sales_quantity, sales_price
 )

@@ -10,7 +10,7 @@ from starloom import schemas
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
-IDS = [None, -1, 0, 2**40, *range(1, 22)]
+IDS = [None, -1, 0, 2**40, 63, 64, *range(1, 20)]
 NUMBERS = [f"CU{n:02}" for n in range(30)]
 FIRST_NAMES = [None, "", " ", "Ada", " Ada", "ADA ", "Adá", "Ida", "Adda", "\tAda", "A\U0001d4b9a"]
 LAST_NAMES = [None, "", "Oak", "Oak", "Oak", " oak", "Oaks", "Oak "]
@@ -29,15 +29,14 @@ SALES_DATES = [
 DELIVERIES = [datetime(2025, 3, 1) + timedelta(hours=hours) for hours in (0, 6, 168, 169, 194, 362, 363, 1000)]
 
 # Deliberately corrupted CSV fields, beside a few sound ones.
+DAY_FIELDS = ["", " ", " 2024-02-29 ", "2023-02-29", "0000-01-01", "0001-01-01", "2024-1-1", "2024"]
+TIME_FIELDS = [" 02:30:00 ", " 24:00:00", " 23:59:60", "T10:00:00", " 10:00", " 10:00:00.5", " 10:00:00Z"]
 FIELDS = {
     schemas.TEXT: ["", " ", '"x"', "a\rb", "é" * 50, "é" * 51, "\U0001d4b9" * 50, "x" * 50 + " "],
-    schemas.INT: ["", " ", " 7 ", "+7", "-0", "007", "\t7", "7\r", "1.0", "1e3", "٣", "--1", "-2147483649", "2147483648"],
-    schemas.BIGINT: ["", " ", " +7", "7 7", "-", "-9223372036854775808", "9223372036854775808"],
-    schemas.DATE: ["", " ", " 2024-02-29 ", "2023-02-29", "0000-01-01", "0001-01-01", "2024-1-1", "2024", "2024-01-01T"],
-    schemas.TIMESTAMP: [
-        *("", " 2024-03-10 02:30:00 ", "2024-01-01 24:00:00", "2024-01-01 23:59:60", "2024-01-01T10:00:00"),
-        *("2024-01-01 10:00", "2024-01-01 10:00:00.5", "2024-01-01 10:00:00Z", "2024-02-30", "2024-01-01"),
-    ],
+    schemas.INT: ["", " ", " 7 ", "+7", "-0", "007", "\t7", "7\r", "1.0", "1e3", "٣", "-2147483649", "2147483648"],
+    schemas.BIGINT: ["", " ", " +7", "7 7", "-", "--1", "-9223372036854775808", "9223372036854775808"],
+    schemas.DATE: [*DAY_FIELDS, "2024-01-01T"],
+    schemas.TIMESTAMP: [*DAY_FIELDS, *(f"2024-03-10{time}" for time in TIME_FIELDS)],
 }
 
 
@@ -56,8 +55,8 @@ def awkward_tables(seed):
 
     def product():
         key = pick([None, "AA", *[f"{pick(CATEGORY_KEYS)}-{pick(SHORT_KEYS)}"] * 10])
-        details = pick([None, "Bell", " Bell", "Lamp 2"]), pick([None, -3, 0, 5, 9]), pick([None, "M", "r ", " T", "S", "X"])
-        return pick(IDS), key, *details, pick(STARTS), pick(STARTS)
+        name, cost = pick([None, "Bell", " Bell", "Lamp 2"]), pick([None, -3, 0, 5, 9])
+        return pick(IDS), key, name, cost, pick([None, "M", "r ", " T", "S", "X"]), pick(STARTS), pick(STARTS)
 
     def sale():
         order = pick([None, *[pick(["SO{}", "SO{}", "so{}", "SO{} ", " SO{}"]).format(dice.randrange(25))] * 15])

@@ -1,5 +1,4 @@
 from collections import Counter
-from datetime import date
 
 import pytest
 
@@ -15,7 +14,8 @@ def keys(spark, values):
 
 
 def test_one_null_key_is_a_finding_and_text_keys_are_folded(spark):
-    assert rows(checks.check_primary_key(keys(spark, ["a", "A ", "b", None]), ["key"])) == Counter([("A", 2), (None, 1)])
+    findings = checks.check_primary_key(keys(spark, ["a", "A ", "b", None]), ["key"])
+    assert rows(findings) == Counter([("A", 2), (None, 1)])
 
 
 @pytest.mark.parametrize("side, found", [("leading", [" a"]), ("both", [" a", "a ", " "])])

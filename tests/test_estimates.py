@@ -33,7 +33,8 @@ def test_active_customers(spark, data_dir):
         if line["sls_cust_id"] is not None and line["sls_order_dt"]:
             buyers[line["sls_order_dt"].toordinal()].append(line["sls_cust_id"])
     result = ordered_rows(jobs.approx_active_customers(spark, data_dir))
-    assert sorted((day.toordinal(), lines) for day, lines, *_ in result) == sorted((day, len(ids)) for day, ids in buyers.items())
+    lines_per_day = sorted((day, len(ids)) for day, ids in buyers.items())
+    assert sorted((day.toordinal(), lines) for day, lines, *_ in result) == lines_per_day
     for day, _, *found in result:
         for span, estimate in zip((1, 30, 365), found):
             exact = set().union(*(buyers.get(day.toordinal() - back, ()) for back in range(span)))

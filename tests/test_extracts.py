@@ -38,8 +38,8 @@ def lines(spark, texts):
 def test_fields_convert_strictly(spark, data_type):
     cases = CONVERSIONS[data_type]
     schema = schemas.columns(value=data_type, last=schemas.TEXT)
-    judged = extracts.parse_lines(lines(spark, ["header", *(f"{field},x" for field in cases)]), schema)
-    outcomes = ordered_rows(judged.orderBy("line_no").select("value", "reason"))
+    checked = extracts.parse_lines(lines(spark, ["header", *(f"{field},x" for field in cases)]), schema)
+    outcomes = ordered_rows(checked.orderBy("line_no").select("value", "reason"))
     assert dict(zip(cases, (REFUSED if reason else value for value, reason in outcomes))) == cases
 
 
@@ -63,7 +63,8 @@ def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, settings,
     settings({"spark.sql.files.maxPartitionBytes": "1000"})
     path = tmp_path / "pairs.csv"
     path.write_bytes("\r\n".join(["id,name", *(f"{n},é{n}" if n % 9 else "" for n in range(2, 1000))]).encode())
-    assert rows(extracts.csv_ingest(spark, str(path), PAIR)) == Counter((1, n, n, f"é{n}") for n in range(2, 1000) if n % 9)
+    pairs = extracts.csv_ingest(spark, str(path), PAIR)
+    assert rows(pairs) == Counter((1, n, n, f"é{n}") for n in range(2, 1000) if n % 9)
 
 
 def test_a_folder_is_read_as_chunks_that_may_be_compressed(spark, tmp_path):
@@ -71,9 +72,18 @@ def test_a_folder_is_read_as_chunks_that_may_be_compressed(spark, tmp_path):
     chunks.mkdir()
     (chunks / "a.csv").write_text("id,name\n1,a\n")
     (chunks / "b.csv.gz").write_bytes(gzip.compress(b"id,name\n2,b\n3,c\n"))
-    assert rows(extracts.csv_ingest(spark, str(chunks), PAIR)) == Counter([(1, 2, 1, "a"), (2, 2, 2, "b"), (2, 3, 3, "c")])
+    pairs = extracts.csv_ingest(spark, str(chunks), PAIR)
+    assert rows(pairs) == Counter([(1, 2, 1, "a"), (2, 2, 2, "b"), (2, 3, 3, "c")])
 
 
 def test_an_absent_file_is_an_error(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(extracts.MissingExtract):
         extracts.csv_ingest(spark, str(tmp_path / "absent.csv"), PAIR)
+
+
+def test_a_file_with_too_many_broken_lines_is_refused_unless_the_limit_is_lifted(spark, tmp_path):
+    path = tmp_path / "pairs.csv"
+    path.write_text("id,name\n1,a\n" + "broken\n" * 11)
+    with pytest.raises(extracts.TooManyRejects, match="11 rejected lines"):
+        extracts.csv_ingest(spark, str(path), PAIR)
+    assert extracts.csv_ingest(spark, str(path), PAIR, max_rejects=None).count() == 1

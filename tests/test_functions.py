@@ -24,7 +24,13 @@ TEXT_RULES = {
         " Spain\r": " Spain\r",
         "UK": "UK",
     },
-    rules.demographics_customer_number: {"NASCU1": "CU1", "nasCU1": "CU1", "NASNAS1": "NAS1", " NAS1": " NAS1", None: None},
+    rules.demographics_customer_number: {
+        "NASCU1": "CU1",
+        "nasCU1": "CU1",
+        "NASNAS1": "NAS1",
+        " NAS1": " NAS1",
+        None: None,
+    },
     rules.location_customer_number: {"CU-00-1": "CU001", "cu–1 ": "cu–1 ", None: None},
     text.fold: {" ab ": " AB", "ab\t": "AB\t", "  ": "", None: None},
     text.strip_line_breaks: {" a\r\nb \r": "ab", "\ta ": "\ta ", None: None},

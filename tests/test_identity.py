@@ -75,6 +75,8 @@ def test_golden_records_mend_keys_chain_slips_and_distrust_placeholders(spark, p
 
 def test_every_id_leads_to_exactly_one_golden_record(spark, awkward_dir):
     links = rows(jobs.customer_master_ids(spark, awkward_dir))
-    assert Counter((customer,) for customer, _ in links.elements()) == rows(expected(awkward_dir, "silver_customers").select([0]))
+    ids = expected(awkward_dir, "silver_customers").select(["cst_id"])
+    assert Counter((customer,) for customer, _ in links.elements()) == rows(ids)
     sizes = Counter(master for _, master in links)
-    assert rows(jobs.customer_golden_records(spark, awkward_dir).select("master_id", "crm_ids")) == Counter(sizes.items())
+    records = jobs.customer_golden_records(spark, awkward_dir)
+    assert rows(records.select("master_id", "crm_ids")) == Counter(sizes.items())

@@ -33,7 +33,8 @@ def test_pairs_are_exact_with_and_without_bulk_baskets(spark, tile_size, min_cou
 def test_a_basket_that_holds_the_whole_catalogue_is_counted_without_being_paired(spark):
     items = 30_000
     contents = [range(items), *([item, item + 1] for item in range(0, items, 2) for _ in range(2))]
-    assert rows(frequent_pairs(baskets_of(spark, contents), 3)) == Counter((item, item + 1, 3) for item in range(0, items, 2))
+    pairs = frequent_pairs(baskets_of(spark, contents), 3)
+    assert rows(pairs) == Counter((item, item + 1, 3) for item in range(0, items, 2))
 
 
 def test_sets_of_every_size_are_found(spark):

@@ -36,7 +36,7 @@ def test_a_hot_key_of_the_input_is_split_by_adaptive_execution(spark, settings,
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
-    lines = spark.range(30_000, numPartitions=8).withColumn("buyer", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
+    lines = spark.range(30_000, numPartitions=8).withColumn("buyer", F.col("id") % 2 * F.col("id"))
     flagged = joins.flag_known(lines, "buyer", joins.key_set(spark.range(500), "id"), "known")
     assert "skew=true" in final_plan(flagged)
 

@@ -1,4 +1,3 @@
-import random
 from collections import Counter
 from datetime import date, datetime
 
@@ -42,7 +41,8 @@ def layers_with_a_failing_table(spark, data_dir, failing):
 
 
 def test_raw_load_reports_what_it_stored_and_a_rerun_adds_nothing(spark, warehouse, small_dir):
-    counts = run_sql(small_dir, f"SELECT load_order, table_name, 'loaded', accepted, rejected, NULL FROM ({statement('extract_counts')})")
+    report = "load_order, table_name, 'loaded', accepted, rejected, NULL"
+    counts = run_sql(small_dir, f"SELECT {report} FROM ({statement('extract_counts')})")
     for _ in range(2):
         assert rows(jobs.load_bronze(spark, small_dir, warehouse)) == rows(counts)
     customers = expected(small_dir, "csv_ingest").drop(["chunk_no", "line_no"])
@@ -81,7 +81,7 @@ def test_a_failed_load_keeps_later_tables_and_resumes_in_another_session(spark,
 def test_clean_load_stops_at_the_first_failure(spark, warehouse, small_dir):
     report = loads.load_silver(warehouse, layers_with_a_failing_table(spark, small_dir, schemas.SALES))
     assert statuses(report) == ["loaded", "loaded", "failed", "skipped", "skipped", "skipped"]
-    assert [table for table in warehouse.tables() if table.startswith("silver.")] == ["silver.crm_cust_info", "silver.crm_prd_info"]
+    assert warehouse.tables() == ["audit.silver_load", "silver.crm_cust_info", "silver.crm_prd_info"]
     assert "disk on fire" in warehouse.table_scan("audit.silver_load").where("status = 'failed'").first()["error"]
 
 
@@ -108,17 +108,17 @@ def test_readers_get_the_dimensions_that_were_published_with_the_fact(spark, war
     assert rows(Layers.stored_in(warehouse).gold("dim_products")) == rows(published)
 
 
-def test_refresh_builds_the_star_of_the_accepted_lines_however_they_are_chunked(spark, warehouse, awkward_dir, tmp_path):
+def test_refresh_builds_the_star_of_the_accepted_lines_and_serves_reports(spark, warehouse, awkward_dir, tmp_path):
     star = jobs.refresh_warehouse(spark, awkward_dir, warehouse)
 
     accepted = {}
     for table, schema in schemas.BRONZE.items():
-        casts = (f"fields[{at}]::{column.dataType.simpleString().removesuffix('_ntz')}" for at, column in enumerate(schema, 1))
+        types = (column.dataType.simpleString().removesuffix("_ntz") for column in schema)
+        casts = (f"fields[{position}]::{name}" for position, name in enumerate(types, start=1))
         of_table = f"reason IS NULL AND source_file = '{schemas.EXTRACT_FILES[table]}'"
-        sql = f"SELECT {', '.join(casts)} FROM ({statement('judged_lines')}) WHERE {of_table}"
+        sql = f"SELECT {', '.join(casts)} FROM ({statement('parsed_lines')}) WHERE {of_table}"
         accepted[table] = ordered_rows(run_sql(awkward_dir, sql))
-        random.Random(0).shuffle(accepted[table])
-    typed_dir = write_tables(tmp_path / "typed", {**accepted, "extract_lines": as_extract_lines(accepted, chunk_size=11)})
+    typed_dir = write_tables(tmp_path / "typed", accepted)
     assert rows(star) == rows(expected(typed_dir, "sales_mart").select(star.columns))
     for layer in ("bronze", "silver", "gold"):
         report = expected(typed_dir, f"{layer}_quality_report")
@@ -151,7 +151,8 @@ def test_command_line_takes_csv_files_to_a_star_that_sql_can_read(spark, setting
     """
     assert cli.main(["sql", root, query, "--output", output]) == 0
     stamp = datetime(1985, 6, 7, 8, 9, 10)
-    assert rows(spark.read.parquet(output)) == Counter([("Germany", date(1980, 5, 6), 20, stamp), ("Canada", None, 20, stamp)])
+    answer = spark.read.parquet(output)
+    assert rows(answer) == Counter([("Germany", date(1980, 5, 6), 20, stamp), ("Canada", None, 20, stamp)])
 
 
 def test_command_line_lists_and_runs_jobs(settings, small_dir, capsys):

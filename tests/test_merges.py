@@ -66,7 +66,7 @@ def test_a_delivery_that_is_no_newer_writes_nothing(spark, warehouse, stored_sal
     assert warehouse.contents(merges.LIVE_SALES) == before
 
 
-def test_a_merge_that_stops_before_its_commit_changes_nothing_and_can_be_rerun(spark, warehouse, stored_sales, monkeypatch):
+def test_a_stopped_merge_changes_nothing_and_can_be_rerun(spark, warehouse, stored_sales, monkeypatch):
     before, commit = order_dates(warehouse), Warehouse.commit
 
     def stop_at_sales(self, *staged, label=None):

@@ -54,7 +54,8 @@ def test_feed_survives_shuffled_arrival_and_a_replayed_batch(spark, warehouse, s
 
 def test_broken_lines_of_the_feed_are_quarantined(spark, warehouse, awkward_dir):
     jobs.stream_bronze_sales(spark, awkward_dir, warehouse)
-    rejects = {row for row in rows(expected(awkward_dir, "csv_rejects")) if row[0] == schemas.EXTRACT_FILES[schemas.SALES]}
+    sales_file = schemas.EXTRACT_FILES[schemas.SALES]
+    rejects = {row for row in rows(expected(awkward_dir, "csv_rejects")) if row[0] == sales_file}
     assert rejects and set(rows(warehouse.table_scan(sales.REJECTED_LINES).drop("batch_no"))) == rejects
 
 

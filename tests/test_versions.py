@@ -32,7 +32,8 @@ def test_a_version_replaced_on_its_first_day_ends_before_it_starts(spark):
 def test_salted_end_dates_equal_those_of_one_window_per_key(spark, as_on_a_cluster):
     dice = random.Random(3)
     starts = [None, *(datetime(2020, 1, 1) + timedelta(hours=7 * step) for step in range(12))]
-    records = [(dice.choice(["hot", "HOT ", "hot", None, "a", "b"]), dice.choice(starts), dice.randrange(4)) for _ in range(3000)]
+    keys = ["hot", "HOT ", "hot", None, "a", "b"]
+    records = [(dice.choice(keys), dice.choice(starts), dice.randrange(4)) for _ in range(3000)]
     versions = frame(spark, "key string, start timestamp_ntz, cost int", records)
     following = F.lead("start").over(Window.partitionBy(fold("key")).orderBy("start", "key", "cost"))
     plain = versions.withColumn("end", F.date_sub(following.cast("date"), 1))
@@ -49,7 +50,8 @@ def test_a_repeated_state_opens_no_version_but_a_return_to_it_does(spark):
 
 def test_as_of_join_takes_the_version_of_the_day_itself_and_never_matches_null(spark):
     events = frame(spark, "key string, day date", [("a", JAN), ("a", FEB), ("a", MAR), ("b", MAR), (None, MAR)])
-    versions = frame(spark, "key string, day date, cost int", [("a", FEB, 1), ("a", MAR, None), (None, JAN, 9), ("b", None, 9)])
+    costs = [("a", FEB, 1), ("a", MAR, None), (None, JAN, 9), ("b", None, 9)]
+    versions = frame(spark, "key string, day date, cost int", costs)
     assert rows(as_of_join(events, versions, ["key"], "day")) == Counter(
         [("a", JAN, None), ("a", FEB, 1), ("a", MAR, None), ("b", MAR, None), (None, MAR, None)]
     )

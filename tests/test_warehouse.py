@@ -72,7 +72,8 @@ def test_appending_a_batch_again_doubles_nothing(spark, warehouse):
 
 
 def test_one_pass_fills_two_tables_even_if_one_stays_empty(spark, warehouse):
-    staged = warehouse.stage_split(things(spark, (1, 1)), F.col("part") > 1, (TABLE, ["id"]), ("layer.held", ["id", "part"]))
+    destinations = (TABLE, ["id"]), ("layer.held", ["id", "part"])
+    staged = warehouse.stage_split(things(spark, (1, 1)), F.col("part") > 1, *destinations)
     assert not warehouse.exists(TABLE)
     warehouse.commit(*staged)
     assert seen(spark, warehouse) == Counter([(1,)])
