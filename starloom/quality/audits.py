@@ -78,9 +78,9 @@ def with_hold_reasons(sales: DataFrame, products: DataFrame, customers: DataFram
 
 def quarantine_sales(warehouse: Warehouse, sales: DataFrame, products: DataFrame, customers: DataFrame) -> None:
     """Replace the tables of sound and of held order lines, in one pass over the clean sales."""
-    checked = with_hold_reasons(sales, products, customers)
+    lines = with_hold_reasons(sales, products, customers)
     held = F.col("reasons") != ""
-    warehouse.commit(*warehouse.stage_split(checked, held, (PASSED_SALES, sales.columns), (HELD_SALES, checked.columns)))
+    warehouse.commit(*warehouse.stage_split(lines, held, (PASSED_SALES, sales.columns), (HELD_SALES, lines.columns)))
 
 
 def reconcile_layers(raw_sales: DataFrame, fact: DataFrame) -> DataFrame:
