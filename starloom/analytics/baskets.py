@@ -5,7 +5,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.text import fold
 from starloom.operators.itemsets import Baskets, frequent_pairs, frequent_sets
 
 MIN_SHARED_ORDERS = 3
@@ -15,8 +14,7 @@ BUNDLE_ONE_ORDER_IN = 2_000
 
 def order_baskets(sales: DataFrame) -> Baskets:
     """The orders among raw or clean lines, as baskets of product numbers."""
-    keys = sales.select(fold("sls_ord_num").alias("order_number"), fold("sls_prd_key").alias("product_number"))
-    return Baskets.of(keys, "order_number", "product_number")
+    return Baskets.of(sales, "sls_ord_num", "sls_prd_key")
 
 
 def products_bought_together(orders: Baskets, min_orders: int = MIN_SHARED_ORDERS) -> DataFrame:

@@ -16,23 +16,23 @@ RFM_LEVELS = 5
 TOP_CUSTOMERS = 10
 
 
-def customer_report(fact: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
-    """One row on the buying of each row of the customer dimension, including those who never bought."""
-    buying = (
-        fact.dropna(subset="customer_key")
-        .groupBy("customer_key")
-        .agg(
-            order_count("order_number").alias("orders"),
-            F.count_distinct("product_key").alias("products"),
-            F.sum("sales_quantity").alias("quantity"),
-            F.sum("sales_amount").alias("revenue"),
-            F.min("order_date").alias("first_order"),
-            F.max("order_date").alias("last_order"),
-        )
+def customer_report(lines: DataFrame, customers: DataFrame, as_of: date) -> DataFrame:
+    """One row on the buying of each row of the customer dimension, including those who never bought.
+
+    A customer's fact rows are the `lines` with the same `member`, as `Layers.sales_by_member` gives them.
+    """
+    buying = lines.groupBy("member").agg(
+        order_count("order_number").alias("orders"),
+        F.count_distinct("product_key").alias("products"),
+        F.sum("sales_quantity").alias("quantity"),
+        F.sum("sales_amount").alias("revenue"),
+        F.min("order_date").alias("first_order"),
+        F.max("order_date").alias("last_order"),
     )
     return (
-        customers.select("customer_key", "customer_id", "country")
-        .join(buying, "customer_key", "left")
+        customers.select("member", "customer_key", "customer_id", "country")
+        .join(materialize(buying), "member", "left")
+        .drop("member")
         .fillna(0, ["orders", "products", "quantity", "revenue"])
         .withColumns(
             {
@@ -45,13 +45,11 @@ def customer_report(fact: DataFrame, customers: DataFrame, as_of: date) -> DataF
 
 def buyer_measures(sales: DataFrame, as_of: date) -> DataFrame:
     """Each buyer's days since the last order, number of orders and money spent, from the lines before `as_of`."""
-    today = date_literal(as_of)
     return (
-        purchases(sales)
-        .where(F.col("order_date") < today)
+        purchases(sales, before=as_of)
         .groupBy("customer_id")
         .agg(
-            F.datediff(today, F.max("order_date")).alias("recency_days"),
+            F.datediff(date_literal(as_of), F.max("order_date")).alias("recency_days"),
             F.count_distinct("order_number").alias("frequency"),
             total("amount").alias("monetary"),
         )

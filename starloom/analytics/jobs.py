@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.analytics import baskets, customers, estimates, products, sales
 from starloom.plans.layers import Layers
-from starloom.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, PRODUCTS, SALES
+from starloom.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, PRODUCTS, SALES
 
 SAMPLE_SHARE = 0.05
 SAMPLE_SEED = 42
@@ -50,7 +50,7 @@ def sales_by_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's buying in one row, including customers who never bought."""
     layers = Layers.open(spark, data_dir)
-    return customers.customer_report(layers.gold(FACT_SALES), layers.gold(DIM_CUSTOMERS), layers.load_time)
+    return customers.customer_report(*layers.sales_by_member(DIM_CUSTOMERS), layers.load_time)
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +83,7 @@ def sample_customer_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current product's sales and its rank in its category, including products that never sold."""
-    layers = Layers.open(spark, data_dir)
-    return products.product_report(layers.gold(FACT_SALES), layers.gold(DIM_PRODUCTS))
+    return products.product_report(*Layers.open(spark, data_dir).sales_by_member(DIM_PRODUCTS))
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,26 +16,26 @@ ABC_LIMITS = {"A": 80, "B": 95}
 ABC_REST = "C"
 
 
-def product_report(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """One row on the sales of each row of the product dimension, including those never sold, ranked by category."""
-    selling = (
-        fact.dropna(subset="product_key")
-        .groupBy("product_key")
-        .agg(
-            order_count("order_number").alias("orders"),
-            F.count_distinct("customer_key").alias("customers"),
-            F.sum("sales_quantity").alias("quantity"),
-            F.sum("sales_amount").alias("revenue"),
-            F.max("order_date").alias("last_order"),
-        )
+def product_report(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """One row on the sales of each row of the product dimension, including those never sold, ranked by category.
+
+    A product's fact rows are the `lines` with the same `member`, as `Layers.sales_by_member` gives them.
+    """
+    selling = lines.groupBy("member").agg(
+        order_count("order_number").alias("orders"),
+        F.count_distinct("customer_key").alias("customers"),
+        F.sum("sales_quantity").alias("quantity"),
+        F.sum("sales_amount").alias("revenue"),
+        F.max("order_date").alias("last_order"),
     )
     report = (
-        products.select("product_key", "product_number", "category")
-        .join(selling, "product_key", "left")
+        products.select("member", "product_key", "product_number", "category")
+        .join(materialize(selling), "member", "left")
+        .drop("member")
         .fillna(0, ["orders", "customers", "quantity", "revenue"])
         .withColumn("average_price", ratio_to_positive(F.col("revenue"), F.col("quantity")))
     )
-    return rank_in_group(materialize(report), ["category"], "revenue", "category_rank")
+    return rank_in_group(report, ["category"], "revenue", "category_rank")
 
 
 def product_abc_classes(sales: DataFrame) -> DataFrame:

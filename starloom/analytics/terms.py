@@ -1,9 +1,13 @@
 """Definitions that several reports share."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import date_literal
 from starloom.functions.text import fold
+from starloom.operators.shaping import drop_null_keys, where_computed
 
 
 def order_count(order_number: str) -> Column:
@@ -11,12 +15,14 @@ def order_count(order_number: str) -> Column:
     return F.count_distinct(fold(order_number))
 
 
-def purchases(sales: DataFrame) -> DataFrame:
+def purchases(sales: DataFrame, before: date | None = None) -> DataFrame:
     """The clean lines that say who ordered and when, whether or not the CRM knows the buyer or the product."""
-    return sales.select(
+    lines = drop_null_keys(sales, ["sls_cust_id"]).select(
         F.col("sls_cust_id").alias("customer_id"),
         F.col("sls_order_dt").alias("order_date"),
         fold("sls_ord_num").alias("order_number"),
         fold("sls_prd_key").alias("product_number"),
         F.col("sls_sales").alias("amount"),
-    ).dropna(subset=["customer_id", "order_date"])
+    )
+    day = F.col("order_date")
+    return where_computed(lines, day < date_literal(before) if before else day.isNotNull())

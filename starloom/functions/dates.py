@@ -19,7 +19,9 @@ def parse_int_date(number: Column, strict: bool = False) -> Column:
     days_in_month = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
     parsed = F.when(names_a_month, F.when(day.between(1, days_in_month), F.make_date(year, month, day)))
     if not strict:
-        return parsed
+        # An expression that occurs twice gets a generated method of its own. Inlined, three dates and a join make
+        # one method that the JVM's optimising compiler gives up on.
+        return F.greatest(parsed, parsed)
     digits = number.cast("string")
     refusal = F.raise_error(F.concat(F.lit("Not a yyyyMMdd date: "), digits))
     return F.when(parsed.isNull() & (F.length(digits) == 8), refusal).otherwise(parsed)

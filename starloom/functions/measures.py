@@ -43,3 +43,8 @@ def ratio_to_positive(value: Column, base: Column) -> Column:
 def differs(old: Column | str, new: Column | str) -> Column:
     """Whether two values differ, where null equals null and differs from everything else."""
     return ~F.equal_null(old, new)
+
+
+def varies(value: Column | str) -> Column:
+    """Aggregate: whether a group has more than one non-null value, without collecting them. Null if it has none."""
+    return F.min(value) != F.max(value)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.codes import UNKNOWN, source_precedence
 from starloom.functions.dates import date_literal
+from starloom.functions.measures import varies
 from starloom.operators.components import connected_components
 from starloom.operators.shaping import drop_null_keys
 from starloom.operators.similarity import one_edit_pairs
@@ -80,11 +81,11 @@ def with_master_ids(profiles: DataFrame) -> DataFrame:
 def golden_records(profiles: DataFrame) -> DataFrame:
     """One row per `master_id`. `conflicts` lists the attributes on which the person's ids or sources disagree."""
     disagreements = {
-        "name": _varies(F.lower("first_name.value")) | _varies(F.lower("last_name.value")),
+        "name": varies(F.lower("first_name.value")) | varies(F.lower("last_name.value")),
         "gender": F.bool_or("erp_gender_varies")
         | (F.min(F.least("crm_gender.value", "erp_gender")) != F.max(F.greatest("crm_gender.value", "erp_gender"))),
-        "birthdate": F.bool_or("birthdate_varies") | _varies("birthdate"),
-        "country": F.bool_or("country_varies") | _varies("country"),
+        "birthdate": F.bool_or("birthdate_varies") | varies("birthdate"),
+        "country": F.bool_or("country_varies") | varies("country"),
     }
     people = profiles.groupBy("master_id").agg(
         *(F.max(name)["value"].alias(name) for name in _CRM_VALUES),
@@ -120,7 +121,7 @@ def _erp_consensus(demographics: DataFrame, locations: DataFrame, as_of: date) -
     )
     return rows.groupBy("erp_number").agg(
         *(F.mode(name, deterministic=True).alias(name) for name in _ERP_VALUES),
-        *(_varies(name).alias(f"{name}_varies") for name in _ERP_VALUES),
+        *(varies(name).alias(f"{name}_varies") for name in _ERP_VALUES),
     )
 
 
@@ -135,7 +136,3 @@ def _tidy(text: str) -> Column:
 
 def _known(label: Column) -> Column:
     return F.nullif(label, F.lit(UNKNOWN))
-
-
-def _varies(value: Column | str) -> Column:
-    return F.min(value) != F.max(value)

@@ -1,7 +1,8 @@
-"""New products to offer each buyer: those that other buyers of their products chose, then the best sellers.
+"""New products to offer each buyer: the favourites of the buyers who share their taste.
 
-Scoring every product for every buyer would be a cross join. Here each purchase votes only for its product's closest
-neighbours, so the work grows in step with the purchases.
+Every taste has a chart of the whole catalogue, and a buyer's offers are exactly the highest entries that they don't
+own yet. Someone who owns n products finds five new ones among the first n + 5 entries, so the work grows in step with
+the purchases although no product is ruled out.
 """
 
 from datetime import date
@@ -10,79 +11,54 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.analytics.terms import purchases
-from starloom.concurrency import run_together
-from starloom.functions.dates import date_literal
+from starloom.learning.tastes import taste_groups
 from starloom.operators.ordering import surrogate_key
-from starloom.operators.shaping import union_all
+from starloom.operators.shaping import drop_null_keys
 from starloom.sources.scratch import materialize
 
 OFFERS = 5
-NEIGHBOURS = 10
-# A buyer's products are dealt into hands of about this many, and products of one hand count as bought together. So
-# every purchase has the same say, and a counter account that has bought everything doesn't drown out the rest.
-HAND_SIZE = 16
-# Added to a product's buyers, so that a handful of them can't make its neighbours look certain.
-SHRINKAGE = 3
-# What being the best seller is worth, in votes; the nth best gets an nth of it.
-BEST_SELLER_VOTE = 0.1
-_RANKS_PER_ROW = 10_000
+TASTES = 8
+# A chart is searched page by page, so that a counter account that has bought everything is spread over many tasks.
+PAGE_SIZE = 1_000
 
 
-def recommend_products(sales: DataFrame, cutoff: date, offers: int = OFFERS) -> DataFrame:
+def recommend_products(sales: DataFrame, cutoff: date, offers: int = OFFERS, page_size: int = PAGE_SIZE) -> DataFrame:
     """For each buyer before `cutoff`, the best `offers` products that were sold by then, but not to them."""
-    history = purchases(sales).where(F.col("order_date") < date_literal(cutoff))
-    bought = materialize(history.select("customer_id", "product_number").dropna().distinct())
-    popularity = bought.groupBy("product_number").agg(F.count("*").alias("buyers"))
-    counts = run_together(
-        sales.sparkSession,
-        {
-            "products": lambda: surrogate_key(popularity, [F.desc("buyers")], "rank"),
-            "buyers": lambda: materialize(bought.groupBy("customer_id").agg(F.count("*").alias("owned"))),
-        },
-    )
-    catalogue, buyers = counts["products"], counts["buyers"]
-    hand = F.pmod(F.xxhash64("customer_id", "rank"), F.ceil(F.col("owned") / HAND_SIZE))
-    ranked = bought.join(catalogue, "product_number").join(buyers, "customer_id")
-    owned = materialize(ranked.select("customer_id", "rank", hand.alias("hand")))
+    history = purchases(drop_null_keys(sales, ["sls_prd_key"]), before=cutoff)
+    bought = materialize(history.select("customer_id", "product_number").distinct())
+    buyers = materialize(taste_groups(bought, TASTES))
+    bought = bought.join(buyers, "customer_id")
+    charts, products = _charts(bought)
 
-    votes = union_all(
-        [
-            owned.join(_neighbours(owned, catalogue), "rank").selectExpr("customer_id", "neighbour AS rank", "vote"),
-            _best_sellers(buyers, catalogue.count(), offers),
-            owned.select("customer_id", "rank", F.lit(float("-inf")).alias("vote")),
-        ]
+    rank, page = F.col("rank"), F.col("page")
+    last_rank = F.least(F.col("owned") + offers, F.lit(products)) - 1
+    taken = (
+        bought.join(charts, ["taste", "product_number"])
+        .where(rank <= last_rank)
+        .groupBy("customer_id", (rank - rank % page_size).alias("page"))
+        .agg(F.collect_list(rank).alias("taken"))
     )
-    # Votes are cut to a fixed precision, so that their sum doesn't depend on the order in which they are added.
-    scores = votes.groupBy("customer_id", "rank").agg(F.sum(F.rint(F.col("vote") * 2**20)).alias("score"))
-    place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "rank"))
-    best = scores.where(F.col("score") >= 0).withColumn("place", place).where(F.col("place") <= offers)
-    return best.join(catalogue, "rank").select("customer_id", "place", "product_number")
-
-
-def _neighbours(owned: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """For each product, those most often bought with it; `vote` is about the share of its buyers who did."""
-    together = (
-        owned.groupBy("customer_id", "hand")
-        .agg(F.collect_list("rank").alias("ranks"))
-        .select("ranks", F.explode("ranks").alias("rank"))
-        .select("rank", F.explode("ranks").alias("neighbour"))
-        .where("rank != neighbour")
-        .groupBy("rank", "neighbour")
-        .count()
+    pages = buyers.withColumn("page", F.explode(F.sequence(F.lit(0), last_rank, F.lit(page_size))))
+    free = F.array_except(F.sequence(page, F.least(page + page_size - 1, last_rank)), F.coalesce("taken", F.array()))
+    return (
+        pages.join(taken, ["customer_id", "page"], "left")
+        .select("customer_id", "taste", F.explode(F.slice(free, 1, offers)).alias("rank"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("customer_id").orderBy(rank)))
+        .where(F.col("place") <= offers)
+        .join(charts, ["taste", "rank"])
+        .select("customer_id", "place", "product_number")
     )
-    closeness = F.row_number().over(Window.partitionBy("rank").orderBy(F.desc("count"), "neighbour"))
-    closest = together.withColumn("closeness", closeness).where(F.col("closeness") <= NEIGHBOURS)
-    vote = F.col("count") / (F.col("buyers") + SHRINKAGE)
-    return materialize(closest.join(catalogue, "rank").select("rank", "neighbour", vote.alias("vote")))
 
 
-def _best_sellers(buyers: DataFrame, products: int, offers: int) -> DataFrame:
-    """Votes for enough best sellers that `offers` are new to the buyer, even if all their products are among them."""
-    last = F.least(F.col("owned") + offers, F.lit(products))
-    first = F.col("first")
-    return (
-        buyers.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
-        .repartition("customer_id", "first")
-        .select("customer_id", F.explode(F.sequence(first, F.least(first + _RANKS_PER_ROW - 1, last))).alias("rank"))
-        .withColumn("vote", BEST_SELLER_VOTE / F.col("rank"))
+def _charts(bought: DataFrame) -> tuple[DataFrame, int]:
+    """Every product's `rank`, from 0, by its buyers of each `taste` and then by all; and the number of products."""
+    by_taste = F.array(*(F.count_if(F.col("taste") == taste) for taste in range(TASTES)))
+    entries = (
+        bought.groupBy("product_number")
+        .agg(F.count("*").alias("buyers"), by_taste.alias("by_taste"))
+        .select("product_number", "buyers", F.posexplode("by_taste").alias("taste", "fans"))
     )
+    numbered = surrogate_key(entries, ["taste", F.desc("fans"), F.desc("buyers")], "position", start=0)
+    products = numbered.count() // TASTES
+    rank = F.col("position") - F.col("taste").cast("bigint") * products
+    return numbered.select("taste", "product_number", rank.alias("rank")), products

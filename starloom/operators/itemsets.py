@@ -1,19 +1,20 @@
 """Items that occur together in baskets, counted exactly, with baskets of any size.
 
 Pairing up a basket's items is quadratic, and one basket may hold most of the catalogue. Three things keep the work
-in proportion: rare items are dropped first, no task pairs more than one tile of a basket, and each item's largest
-baskets are never paired at all but only consulted for pairs found elsewhere. The last is prefix filtering, from
-Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins in Data Cleaning" (2006).
+on such bulk baskets in proportion: rare items are dropped first, no task pairs more than one tile of a basket, and
+each item's largest baskets are never paired at all but only consulted for pairs found elsewhere. The last is prefix
+filtering, from Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins in Data Cleaning" (2006).
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.concurrency import run_together
-from starloom.operators.shaping import union_all
-from starloom.sources.scratch import materialize, materialize_counted
+from starloom.operators.joins import comparable, join_null_safe
+from starloom.operators.shaping import drop_null_keys, union_all
+from starloom.sources.scratch import materialize, materialize_counted, materialize_where
 
 TILE_SIZE = 256
 DEFERRED_PER_ITEM = 2
@@ -21,47 +22,66 @@ DEFERRED_PER_ITEM = 2
 
 @dataclass(frozen=True)
 class Baskets:
-    """Sets of items, stored with the counts that mining them needs. A bulk basket has more items than one tile."""
+    """`count` sets of items. A bulk basket has more rows than one tile, and is never gathered in one place."""
 
     members: DataFrame
-    item_counts: DataFrame
     count: int
     bulk_sizes: DataFrame | None
     tile_size: int
 
     @classmethod
     def of(cls, df: DataFrame, basket: str, item: str, tile_size: int = TILE_SIZE) -> "Baskets":
-        """The baskets in `df`. Repeated rows don't matter, and rows without a basket or an item are left out."""
-        members = materialize(df.select(basket, item).toDF("basket", "item").dropna().distinct())
+        """The baskets in `df`. Text is folded, repeated rows don't matter, and rows with a null are left out."""
+        complete = drop_null_keys(df, [basket, item])
+        members = complete.select(comparable(df, basket).alias("basket"), comparable(df, item).alias("item"))
         sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-        found = run_together(
-            df.sparkSession,
-            {
-                "items": lambda: materialize(members.groupBy("item").agg(F.count("*").alias("baskets"))),
-                "sizes": lambda: sizes.agg(F.count("*"), F.count_if(F.col("size") > tile_size)).first(),
-            },
-        )
-        count, bulk_count = found["sizes"]
-        bulk_sizes = materialize(sizes.where(F.col("size") > tile_size)) if bulk_count else None
-        return cls(members, found["items"], count, bulk_sizes, tile_size)
+        bulk_sizes, bulk_count, count = materialize_where(sizes, F.col("size") > tile_size)
+        return cls(members, count, bulk_sizes if bulk_count else None, tile_size)
+
+    def without_rare_items(self, min_count: int) -> "Baskets":
+        """The same baskets, less the items that have too few rows to be in `min_count` of them."""
+        common = materialize(self.members.groupBy("item").count().where(F.col("count") >= min_count))
+        return replace(self, members=self.members.join(common, "item", "left_semi"))
+
+    @cached_property
+    def lists(self) -> DataFrame:
+        """One stored row per ordinary basket, with its sorted `items`."""
+        ordinary = self.members if self.bulk_sizes is None else self._joined_with_bulk_sizes("left_anti")
+        return materialize(_item_lists(ordinary, "basket").select("items"))
+
+    @cached_property
+    def bulk(self) -> DataFrame | None:
+        """One stored row per `item` of each bulk `basket`, with that basket's `size`; None without such baskets."""
+        return None if self.bulk_sizes is None else materialize(self._joined_with_bulk_sizes("inner").distinct())
+
+    @cached_property
+    def item_counts(self) -> DataFrame:
+        """Each `item` with the number of `baskets` that hold it."""
+        items = self.lists.select(F.explode("items").alias("item"))
+        if self.bulk is not None:
+            items = items.unionByName(self.bulk.select("item"))
+        return materialize(items.groupBy("item").agg(F.count("*").alias("baskets")))
+
+    def _joined_with_bulk_sizes(self, how: str) -> DataFrame:
+        # A plain join would share its shuffle with the grouping that follows, and Spark then leaves a hot key whole.
+        return join_null_safe(self.members, self.bulk_sizes, ["basket"], how)
 
 
 def frequent_pairs(baskets: Baskets, min_count: int) -> DataFrame:
     """Every pair `item_a` < `item_b` that shares at least `min_count` baskets, with that number as `baskets`."""
-    members = baskets.members.join(baskets.item_counts.where(F.col("baskets") >= min_count), "item", "left_semi")
-    if baskets.bulk_sizes is None:
-        return _count_pairs(_pairs_within(_item_lists(members, "basket")), min_count)
+    ordinary_pairs = _pairs_within(baskets.lists)
+    if baskets.bulk is None:
+        return _count_pairs(ordinary_pairs, min_count)
 
     # The smallest basket that a frequent pair shares is followed by `min_count - 1` larger ones for both its items.
     # So it is deferred for neither, and the pair is found there.
     defer = min(min_count - 1, DEFERRED_PER_ITEM)
-    bulk = materialize(members.join(baskets.bulk_sizes, "basket"))
+    bulk = materialize(baskets.bulk.join(baskets.item_counts.where(F.col("baskets") >= min_count), "item", "left_semi"))
     place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
     deferred = materialize(bulk.withColumn("place", place).where(F.col("place") <= defer).select("basket", "item"))
 
-    small_lists = _item_lists(members.join(baskets.bulk_sizes, "basket", "left_anti"), "basket")
     tiled = _tiled_pairs(bulk.join(deferred, ["basket", "item"], "left_anti"), baskets.tile_size)
-    candidates = materialize(_count_pairs(_pairs_within(small_lists).unionByName(tiled), min_count - defer))
+    candidates = materialize(_count_pairs(ordinary_pairs.unionByName(tiled), min_count - defer))
 
     probes = union_all(
         candidates.join(deferred, F.col(own) == F.col("item")).select(
@@ -85,15 +105,14 @@ def frequent_sets(baskets: Baskets, min_count: int) -> DataFrame:
     known to follow a prefix frequently. Choose `min_count` as a share of all baskets: that bounds the number of
     frequent items, and so the length of every list here, by the mean basket size over that share.
     """
+    baskets = baskets.without_rare_items(min_count)
     pairs = frequent_pairs(baskets, min_count)
     level, found = materialize_counted(pairs.select(F.array("item_a", "item_b").alias("items"), "baskets"))
     levels = [level]
     suffixes = None
     # A frequent set of n + 1 items has n + 1 frequent subsets of n items.
     while found > len(levels) + 1:
-        if suffixes is None:
-            suffixes = _distinct_lists(baskets, level.select(F.explode("items").alias("item")).distinct())
-        suffixes = _advance(suffixes, level)
+        suffixes = _advance(_distinct_lists(baskets) if suffixes is None else suffixes, level)
         level, found = materialize_counted(
             _pairs_within(suffixes, "prefix", "copies")
             .groupBy(F.concat("prefix", F.array("item_a", "item_b")).alias("items"))
@@ -104,9 +123,11 @@ def frequent_sets(baskets: Baskets, min_count: int) -> DataFrame:
     return union_all(levels)
 
 
-def _distinct_lists(baskets: Baskets, wanted: DataFrame) -> DataFrame:
-    """The baskets that hold three or more wanted items, cut down to those, with equal ones counted as `copies`."""
-    lists = _item_lists(baskets.members.join(materialize(wanted), "item", "left_semi"), "basket")
+def _distinct_lists(baskets: Baskets) -> DataFrame:
+    """The baskets of three or more items, with equal ones counted as `copies`. Rare items must be gone."""
+    lists = baskets.lists
+    if baskets.bulk is not None:
+        lists = lists.unionByName(_item_lists(baskets.bulk, "basket").select("items"))
     counted = lists.where(F.size("items") > 2).groupBy("items").agg(F.count("*").alias("copies"))
     return materialize(counted).withColumn("prefix", F.slice("items", 1, 0))
 
@@ -126,7 +147,7 @@ def _advance(suffixes: DataFrame, level: DataFrame) -> DataFrame:
 
 
 def _item_lists(members: DataFrame, *keys: str) -> DataFrame:
-    return members.groupBy(*keys).agg(F.sort_array(F.collect_list("item")).alias("items"))
+    return members.groupBy(*keys).agg(F.sort_array(F.collect_set("item")).alias("items"))
 
 
 def _pairs_within(lists: DataFrame, *keep: str) -> DataFrame:

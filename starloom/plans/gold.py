@@ -1,6 +1,6 @@
 """The star schema, from the clean tables: two dimensions with gap-free surrogate keys, and the sales fact."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -104,6 +104,7 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 class Dimension:
     """A dimension's keys, the clean tables that it is made from, and how to make it with and without numbers."""
 
+    sales_key: str
     natural_key: str
     surrogate_key: str
     sources: tuple[str, ...]
@@ -112,23 +113,41 @@ class Dimension:
 
 
 DIMENSIONS = {
+    DIM_PRODUCTS: Dimension(
+        sales_key="sls_prd_key",
+        natural_key="product_number",
+        surrogate_key="product_key",
+        sources=(PRODUCTS, CATEGORIES),
+        members=product_members,
+        numbered=dim_products,
+    ),
     DIM_CUSTOMERS: Dimension(
-        "customer_id", "customer_key", (CUSTOMERS, DEMOGRAPHICS, LOCATIONS), customer_members, dim_customers
+        sales_key="sls_cust_id",
+        natural_key="customer_id",
+        surrogate_key="customer_key",
+        sources=(CUSTOMERS, DEMOGRAPHICS, LOCATIONS),
+        members=customer_members,
+        numbered=dim_customers,
     ),
-    DIM_PRODUCTS: Dimension("product_number", "product_key", (PRODUCTS, CATEGORIES), product_members, dim_products),
 }
 
 
+def with_surrogate_keys(sales: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Clean order lines under the names of the star, linked to the given dimensions."""
+    lookups = [
+        KeyLookup(dimensions[table], dimension.sales_key, dimension.natural_key, dimension.surrogate_key)
+        for table, dimension in DIMENSIONS.items()
+        if table in dimensions
+    ]
+    return lookup_surrogate_keys(sales.drop(LOAD_STAMP), lookups).withColumnsRenamed(SALES_NAMES)
+
+
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Clean order lines with the surrogate keys of both dimensions. Further columns follow, and streams work too.
 
     A line links to the current version of its product whatever its date. No line is lost.
     """
-    lookups = [
-        KeyLookup(products, "sls_prd_key", "product_number", "product_key"),
-        KeyLookup(customers, "sls_cust_id", "customer_id", "customer_key"),
-    ]
-    fact = lookup_surrogate_keys(sales.drop(LOAD_STAMP), lookups).withColumnsRenamed(SALES_NAMES)
+    fact = with_surrogate_keys(sales, {DIM_PRODUCTS: products, DIM_CUSTOMERS: customers})
     return fact.select(*FACT_COLUMNS, *(name for name in fact.columns if name not in FACT_COLUMNS))
 
 

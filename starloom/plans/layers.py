@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
-from starloom.plans.gold import DIMENSIONS, SALES_NAMES, fact_sales, wide_sales
+from starloom.operators.joins import comparable
+from starloom.operators.shaping import drop_null_keys
+from starloom.plans.gold import DIMENSIONS, SALES_NAMES, fact_sales, wide_sales, with_surrogate_keys
 from starloom.plans.silver import clean_table
-from starloom.schemas import CATEGORIES, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD, LOAD_STAMP, SALES
+from starloom.schemas import CATEGORIES, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD, LOAD_STAMP, SALES, SILVER
 from starloom.session import load_time
 from starloom.sources.scratch import materialize
 from starloom.sources.tables import read_source
@@ -26,8 +28,8 @@ class Layers:
     """The bronze, silver and gold tables of one snapshot.
 
     Stored layers are read, and the layers above them are derived. So the same checks and reports run on raw
-    tables before anything is loaded, and on a warehouse afterwards. A derived dimension is numbered only once,
-    however many threads ask for it.
+    tables before anything is loaded, and on a warehouse afterwards. A derived dimension, like any table that is
+    marked as shared, is computed only once, however many threads ask for it.
     """
 
     def __init__(self, spark: SparkSession, read: Callable[[str, str], DataFrame], stored: Collection[str]):
@@ -35,8 +37,9 @@ class Layers:
         self.load_time = load_time(spark)
         self._read = read
         self._stored = stored
-        self._kept: dict[tuple[str, str], DataFrame] = {}
-        self._numbering = {table: threading.Lock() for table in DIMENSIONS}
+        self._shared: set[str] = set()
+        self._computed: dict[str, DataFrame] = {}
+        self._locks = {table: threading.Lock() for table in (*SILVER, *DIMENSIONS)}
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, through: str = "gold") -> "Layers":
@@ -55,18 +58,22 @@ class Layers:
         """The layers of a warehouse, of which those up to and including `through` are read as stored."""
         return cls(warehouse.spark, _warehouse_reader(warehouse), stored=_layers_through(through))
 
+    def is_stored(self, layer: str) -> bool:
+        """Whether a layer is read rather than derived. There is nothing to derive the raw one from."""
+        return layer == "bronze" or layer in self._stored
+
     def table(self, layer: str, table: str) -> DataFrame:
         """A table of any layer, without the load stamp."""
-        if layer == "bronze" or layer in self._stored:
+        if self.is_stored(layer):
             return self._read(layer, table)
-        if (layer, table) in self._kept:
-            return self._kept[layer, table]
         if layer == "silver":
-            return clean_table(table, self.bronze(table), self.load_time)
-        if table in DIMENSIONS:
-            return self._numbered(table)
-        dimensions = run_together(self.spark, {name: partial(self.gold, name) for name in DIMENSIONS})
-        return fact_sales(self.silver(SALES), dimensions[DIM_PRODUCTS], dimensions[DIM_CUSTOMERS])
+            if table in self._shared:
+                return self._once(table, lambda: materialize(self._cleaned(table)))
+            return self._cleaned(table)
+        if dimension := DIMENSIONS.get(table):
+            return self._once(table, lambda: dimension.numbered(*map(self.silver, dimension.sources)))
+        sales, dimensions = self._sales_and(self.gold)
+        return fact_sales(sales, dimensions[DIM_PRODUCTS], dimensions[DIM_CUSTOMERS])
 
     def bronze(self, table: str) -> DataFrame:
         return self.table("bronze", table)
@@ -77,19 +84,14 @@ class Layers:
     def gold(self, table: str) -> DataFrame:
         return self.table("gold", table)
 
-    def keep(self, layer: str, *tables: str) -> None:
-        """Compute derived tables now, side by side, because several jobs are about to read them."""
-
-        def compute(table: str) -> DataFrame:
-            return materialize(self.table(layer, table))
-
-        if layer not in self._stored:
-            self._kept |= run_together(self.spark, {(layer, table): partial(compute, table) for table in tables})
+    def share(self, *tables: str) -> None:
+        """Say that several jobs are about to read these clean tables or dimensions."""
+        self._shared.update(tables)
 
     def members(self, table: str) -> DataFrame:
         """The rows of a dimension without their surrogate keys, which spares a derived one the global sort."""
         dimension = DIMENSIONS[table]
-        if "gold" in self._stored or ("gold", table) in self._kept:
+        if self.is_stored("gold") or table in self._shared:
             return self.gold(table).drop(dimension.surrogate_key)
         return dimension.members(*map(self.silver, dimension.sources))
 
@@ -97,7 +99,7 @@ class Layers:
         """A dimension's natural key and those of `columns` that it has, as a scan whose size Spark knows."""
         dimension = DIMENSIONS[table]
         wanted = [name for name in GOLD[table].names if name in (dimension.natural_key, *columns)]
-        if "gold" in self._stored or dimension.surrogate_key in wanted:
+        if self.is_stored("gold") or dimension.surrogate_key in wanted:
             return self.gold(table).select(*wanted)
         return materialize(self.members(table).select(*wanted))
 
@@ -107,24 +109,51 @@ class Layers:
         Surrogate keys count as dimension columns here: a derived dimension is numbered only if its key is named,
         and a stored one is joined only if one of its other columns is.
         """
-        if "gold" in self._stored:
+        if self.is_stored("gold"):
             rows = self.gold(FACT_SALES)
             for table, dimension in DIMENSIONS.items():
                 key = dimension.surrogate_key
                 if details := [name for name in GOLD[table].names if name in columns and name != key]:
                     rows = rows.join(self.gold(table).select(key, *details), key, "left")
         else:
-            tasks = {table: partial(self.lookup_table, table, columns) for table in DIMENSIONS}
-            parts = run_together(self.spark, {**tasks, SALES: partial(self.silver, SALES)})
-            rows = wide_sales(parts[SALES], parts[DIM_PRODUCTS], parts[DIM_CUSTOMERS])
+            sales, dimensions = self._sales_and(partial(self.lookup_table, columns=columns))
+            rows = wide_sales(sales, dimensions[DIM_PRODUCTS], dimensions[DIM_CUSTOMERS])
         return rows.select(*SALES_NAMES.values(), F.year("order_date").alias("order_year"), *columns)
 
-    def _numbered(self, table: str) -> DataFrame:
-        with self._numbering[table]:
-            if ("gold", table) not in self._kept:
-                dimension = DIMENSIONS[table]
-                self._kept["gold", table] = dimension.numbered(*map(self.silver, dimension.sources))
-        return self._kept["gold", table]
+    def sales_by_member(self, table: str) -> tuple[DataFrame, DataFrame]:
+        """Order lines and a dimension, such that a dimension row's fact rows are the lines with the same `member`.
+
+        In a stored star that is the surrogate key. In a derived one it is the natural key, so that a report can add
+        the lines up first and join this dimension with the totals only.
+        """
+        dimension = DIMENSIONS[table]
+        if self.is_stored("gold"):
+            lines, members = self.gold(FACT_SALES), self.gold(table)
+            line_key = member_key = dimension.surrogate_key
+        else:
+            sales, dimensions = self._sales_and(self.gold)
+            members = dimensions.pop(table)
+            lines = with_surrogate_keys(sales, dimensions)
+            line_key, member_key = dimension.sales_key, dimension.natural_key
+        return (
+            drop_null_keys(lines, [line_key]).withColumn("member", comparable(lines, line_key)),
+            members.withColumn("member", comparable(members, member_key)),
+        )
+
+    def _sales_and(self, prepare: Callable[[str], DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
+        """The clean order lines, and what `prepare` makes of each dimension, worked out side by side."""
+        tasks = {table: partial(prepare, table) for table in DIMENSIONS}
+        parts = run_together(self.spark, {**tasks, SALES: partial(self.silver, SALES)})
+        return parts.pop(SALES), parts
+
+    def _cleaned(self, table: str) -> DataFrame:
+        return clean_table(table, self.bronze(table), self.load_time)
+
+    def _once(self, table: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        with self._locks[table]:
+            if table not in self._computed:
+                self._computed[table] = compute()
+        return self._computed[table]
 
 
 def _layers_through(last: str) -> Sequence[str]:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
 from starloom.functions.dates import month_start, timestamp_to_date
-from starloom.functions.measures import measures_are_sound, total
+from starloom.functions.measures import measures_are_sound, total, varies
 from starloom.functions.text import fold
 from starloom.operators.checks import out_of_order
 from starloom.operators.joins import comparable, flag_known, join_null_safe, key_set
@@ -19,16 +19,26 @@ HELD_SALES = "quarantine.sales"
 
 
 def check_order_consistency(sales: DataFrame) -> DataFrame:
-    """Orders whose clean lines disagree on the customer or the order date, or that list a product more than once."""
-    product = fold("sls_prd_key")
+    """Orders whose clean lines disagree on the customer or the order date, or that list a product more than once.
+
+    Three exact distinct counts would shuffle every line four times, twice over. So a summary of fixed size first
+    clears most orders: one customer, one date, and a bit of its own for each product. The rest are counted exactly.
+    """
+    lines = drop_null_keys(sales, ["sls_ord_num"]).select(
+        fold("sls_ord_num").alias("order_number"), "sls_cust_id", "sls_order_dt", fold("sls_prd_key").alias("product")
+    )
+    product_bit = F.when(F.isnotnull("product"), F.expr("shiftleft(1L, pmod(hash(product), 64))"))
+    may_repeat = F.bit_count(F.bit_or(product_bit)) < F.count("product")
+    doubtful = (varies("sls_cust_id") | varies("sls_order_dt") | may_repeat).alias("doubtful")
+    suspects = materialize(lines.groupBy("order_number").agg(doubtful).where("doubtful").select("order_number"))
     return (
-        drop_null_keys(sales, ["sls_ord_num"])
-        .groupBy(fold("sls_ord_num").alias("order_number"))
+        lines.join(suspects, "order_number", "left_semi")
+        .groupBy("order_number")
         .agg(
             F.count("*").alias("line_count"),
             F.count_distinct("sls_cust_id").alias("customers"),
             F.count_distinct("sls_order_dt").alias("order_dates"),
-            (F.count("sls_prd_key") - F.count_distinct(product)).alias("repeated_lines"),
+            (F.count("product") - F.count_distinct("product")).alias("repeated_lines"),
         )
         .where("customers > 1 OR order_dates > 1 OR repeated_lines > 0")
     )

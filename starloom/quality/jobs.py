@@ -133,7 +133,10 @@ def check_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _unmatched_erp_rows(layers: Layers, null_aware: bool) -> DataFrame:
-    numbers = {table: suite.erp_numbers(layers, table).select("raw_cid", "cid") for table in (DEMOGRAPHICS, LOCATIONS)}
+    numbers = {
+        table: suite.erp_numbers(layers.bronze(table), table).select("raw_cid", "cid")
+        for table in (DEMOGRAPHICS, LOCATIONS)
+    }
     customers = layers.silver(CUSTOMERS)
     return checks.check_unmatched_keys(stack(numbers, "table_name"), "cid", customers, "cst_key", null_aware)
 
@@ -154,6 +157,9 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows that link to no product or to no customer."""
     layers = Layers.open(spark, data_dir)
     fact = layers.gold(FACT_SALES)
+    if not layers.is_stored("gold"):
+        # A key that has just been looked up can't dangle, so only rows without one need to be joined again.
+        fact = fact.where(suite.lacks_a_key())
     products = layers.gold(DIM_PRODUCTS).select("product_key", "product_number", "product_name")
     customers = layers.gold(DIM_CUSTOMERS).select("customer_key", "customer_id", "customer_number")
     dimensions = {"product": (products, "product_key"), "customer": (customers, "customer_key")}

@@ -1,5 +1,7 @@
 """One job per layer that runs all its checks and profiles, stores what they find, and says which checks pass."""
 
+from collections import defaultdict
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,7 +9,8 @@ from pyspark.sql import DataFrame
 from starloom.concurrency import run_together
 from starloom.plans.layers import Layers
 from starloom.quality import suite
-from starloom.schemas import BIGINT, BOOLEAN, CUSTOMERS, FACT_SALES, PRODUCTS, TEXT, columns
+from starloom.schemas import BIGINT, BOOLEAN, CUSTOMERS, DIM_CUSTOMERS, DIM_PRODUCTS, PRODUCTS, TEXT, columns
+from starloom.sources.scratch import materialize_where
 from starloom.sources.tables import small_table
 from starloom.sources.warehouse import Warehouse
 
@@ -15,9 +18,9 @@ REPORT = columns(check_name=TEXT, table_name=TEXT, rows_checked=BIGINT, findings
 
 # Tables that several inspections of a layer read, and that take a shuffle to derive.
 _SHARED_TABLES = {
-    "bronze": ("silver", CUSTOMERS),
-    "silver": ("silver", CUSTOMERS, PRODUCTS),
-    "gold": ("gold", FACT_SALES),
+    "bronze": (CUSTOMERS,),
+    "silver": (CUSTOMERS, PRODUCTS),
+    "gold": (DIM_CUSTOMERS, DIM_PRODUCTS),
 }
 
 
@@ -27,38 +30,42 @@ def quality_report(warehouse: Warehouse, layers: Layers, layer: str) -> DataFram
     Everything is kept in the `quality` namespace: the findings as `<layer>_<table>_<check>`, the profiles as
     `<layer>_<profile>`, and the report as `<layer>_report`.
     """
-    layers.keep(*_SHARED_TABLES[layer])
-    checks = [check for check in suite.CHECKS if check.layer == layer]
-    profiles = [profile for profile in suite.PROFILES if profile.layer == layer]
-
-    def store_findings(check: suite.Inspection) -> int:
-        return warehouse.full_refresh(f"quality.{layer}_{check.table}_{check.name}", check.run(layers))
-
-    def store_profile(name: str) -> None:
-        of_kind = [profile for profile in profiles if profile.name == name]
-        warehouse.full_refresh(f"quality.{layer}_{name}", suite.by_target(of_kind, layers))
-
-    def count_rows(check: suite.Inspection) -> int:
-        return check.rows(layers).count()
-
+    layers.share(*_SHARED_TABLES[layer])
+    checks, profiles = _grouped(suite.CHECKS, layer, by="table"), _grouped(suite.PROFILES, layer, by="name")
     results = run_together(
         layers.spark,
         {
-            **{check: partial(store_findings, check) for check in checks},
-            **{profile.name: partial(store_profile, profile.name) for profile in profiles},
-            **{check.table: partial(count_rows, check) for check in checks},
+            **{table: partial(_check_table, warehouse, layers, of_table) for table, of_table in checks.items()},
+            **{name: partial(_store_profile, warehouse, layers, of_kind) for name, of_kind in profiles.items()},
         },
     )
-    rows = [
-        {
-            "check_name": check.name,
-            "table_name": check.table,
-            "rows_checked": results[check.table],
-            "findings": results[check],
-            "passed": results[check] == 0,
-        }
-        for check in checks
-    ]
-    report = small_table(layers.spark, rows, REPORT)
+    report = small_table(layers.spark, [row for table in checks for row in results[table]], REPORT)
     warehouse.full_refresh(f"quality.{layer}_report", report.coalesce(1))
     return report
+
+
+def _grouped(inspections: Sequence[suite.Inspection], layer: str, by: str) -> dict[str, list[suite.Inspection]]:
+    groups = defaultdict(list)
+    for inspection in inspections:
+        if inspection.layer == layer:
+            groups[getattr(inspection, by)].append(inspection)
+    return groups
+
+
+def _check_table(warehouse: Warehouse, layers: Layers, checks: Sequence[suite.Inspection]) -> list[dict]:
+    """Store the findings of all checks on one table, and return their rows of the report."""
+    table, rows = checks[0].table, checks[0].rows(layers)
+    if table in suite.SCREENS:
+        rows, _, rows_checked = materialize_where(rows, suite.SCREENS[table]())
+    else:
+        rows_checked = rows.count()
+
+    def outcome(check: suite.Inspection) -> dict:
+        findings = warehouse.full_refresh(f"quality.{check.layer}_{table}_{check.name}", check.run(layers, rows))
+        return dict(zip(REPORT.names, (check.name, table, rows_checked, findings, findings == 0)))
+
+    return [outcome(check) for check in checks]
+
+
+def _store_profile(warehouse: Warehouse, layers: Layers, profiles: Sequence[suite.Inspection]) -> None:
+    warehouse.full_refresh(f"quality.{profiles[0].layer}_{profiles[0].name}", suite.by_target(profiles, layers))

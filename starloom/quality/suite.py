@@ -4,16 +4,16 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.codes import UNKNOWN
 from starloom.operators import checks, profiles
-from starloom.operators.shaping import stack
+from starloom.operators.shaping import any_of, stack
 from starloom.plans import gold, rules
 from starloom.plans.layers import Layers
 from starloom.plans.silver import SALES_DATES, SALES_MEASURES
-from starloom.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, TEXT
+from starloom.schemas import CUSTOMERS, DEMOGRAPHICS, FACT_SALES, LOCATIONS, TEXT
 
 # The bounds within which the business finds dates plausible.
 EARLIEST_SALES_DATE, LATEST_SALES_DATE = 19000101, 20500101
@@ -33,7 +33,7 @@ class Inspection:
     """One check or profile, applied to some columns of one table."""
 
     name: str
-    function: Callable[["Inspection", Layers], DataFrame]
+    function: "Kind"
     layer: str
     table: str
     columns: tuple[str, ...]
@@ -50,81 +50,105 @@ class Inspection:
             return layers.members(self.table)
         return layers.table(self.layer, self.table)
 
-    def run(self, layers: Layers) -> DataFrame:
-        return self.function(self, layers)
+    def run(self, layers: Layers, rows: DataFrame | None = None) -> DataFrame:
+        """Inspect the table, or the given part of it."""
+        return self.function(Subject(self.rows(layers) if rows is None else rows, self.table, self.columns, layers))
+
+
+@dataclass(frozen=True)
+class Subject:
+    """What an inspection is given to look at, with the layers for whatever it compares that with."""
+
+    rows: DataFrame
+    table: str
+    columns: tuple[str, ...]
+    layers: Layers
 
 
 # The kinds of inspection follow. Each binds a general operator to the warehouse's bounds and rules.
-Kind = Callable[[Inspection, Layers], DataFrame]
+Kind = Callable[[Subject], DataFrame]
 
 
-def check_primary_key(on: Inspection, layers: Layers) -> DataFrame:
-    return checks.check_primary_key(on.rows(layers), on.columns).toDF("key_value", "row_count")
+def check_primary_key(on: Subject) -> DataFrame:
+    return checks.check_primary_key(on.rows, on.columns).toDF("key_value", "row_count")
 
 
-def check_untrimmed(on: Inspection, layers: Layers) -> DataFrame:
-    rows = on.rows(layers)
-    return checks.check_untrimmed(rows, on.columns, keep=rows.columns[:1])
+def check_untrimmed(on: Subject) -> DataFrame:
+    return checks.check_untrimmed(on.rows, on.columns, keep=on.rows.columns[:1])
 
 
-def check_non_negative(on: Inspection, layers: Layers) -> DataFrame:
-    return checks.check_non_negative(on.rows(layers), *on.columns)
+def check_non_negative(on: Subject) -> DataFrame:
+    return checks.check_non_negative(on.rows, *on.columns)
 
 
-def check_int_date(on: Inspection, layers: Layers) -> DataFrame:
-    rows = on.rows(layers)
-    return checks.check_int_date(rows, on.columns, EARLIEST_SALES_DATE, LATEST_SALES_DATE, keep=rows.columns[:1])
+def check_int_date(on: Subject) -> DataFrame:
+    return checks.check_int_date(on.rows, on.columns, EARLIEST_SALES_DATE, LATEST_SALES_DATE, keep=on.rows.columns[:1])
 
 
-def check_date_order(on: Inspection, layers: Layers) -> DataFrame:
-    return checks.check_date_order(on.rows(layers), on.columns[0], on.columns[1:])
+def check_date_order(on: Subject) -> DataFrame:
+    return checks.check_date_order(on.rows, on.columns[0], on.columns[1:])
 
 
-def check_date_range(on: Inspection, layers: Layers) -> DataFrame:
-    return checks.check_date_range(on.rows(layers), *on.columns, EARLIEST_BIRTHDATE, layers.load_time)
+def check_date_range(on: Subject) -> DataFrame:
+    return checks.check_date_range(on.rows, *on.columns, EARLIEST_BIRTHDATE, on.layers.load_time)
 
 
-def check_measures(on: Inspection, layers: Layers) -> DataFrame:
-    return checks.check_measures(on.rows(layers), *on.columns)
+def check_measures(on: Subject) -> DataFrame:
+    return checks.check_measures(on.rows, *on.columns)
 
 
-def preview_repair(on: Inspection, layers: Layers) -> DataFrame:
-    return profiles.preview_repair(on.rows(layers), *on.columns)
+def preview_repair(on: Subject) -> DataFrame:
+    return profiles.preview_repair(on.rows, *on.columns)
 
 
-def check_hidden_characters(on: Inspection, layers: Layers) -> DataFrame:
-    return checks.check_hidden_characters(on.rows(layers), *on.columns)
+def check_hidden_characters(on: Subject) -> DataFrame:
+    return checks.check_hidden_characters(on.rows, *on.columns)
 
 
-def check_unmatched_keys(on: Inspection, layers: Layers) -> DataFrame:
-    return checks.check_unmatched_keys(erp_numbers(layers, on.table), "cid", layers.silver(CUSTOMERS), "cst_key")
+def check_unmatched_keys(on: Subject) -> DataFrame:
+    return checks.check_unmatched_keys(erp_numbers(on.rows, on.table), "cid", on.layers.silver(CUSTOMERS), "cst_key")
 
 
-def check_join_fanout(on: Inspection, layers: Layers) -> DataFrame:
-    return checks.check_join_fanout(on.rows(layers), on.columns)
+def check_join_fanout(on: Subject) -> DataFrame:
+    return checks.check_join_fanout(on.rows, on.columns)
 
 
-def check_linked(on: Inspection, layers: Layers) -> DataFrame:
-    return on.rows(layers).where(F.isnull(*on.columns))
+def check_linked(on: Subject) -> DataFrame:
+    return on.rows.where(F.isnull(*on.columns))
 
 
-def check_agreement(on: Inspection, layers: Layers) -> DataFrame:
-    first, second = (F.nullif(name, F.lit(UNKNOWN)) for name in on.columns)
-    return on.rows(layers).where(first != second)
+def check_agreement(on: Subject) -> DataFrame:
+    return on.rows.where(genders_conflict())
 
 
-def profile_domain(on: Inspection, layers: Layers) -> DataFrame:
+def profile_domain(on: Subject) -> DataFrame:
     unused = [F.lit(None).cast(TEXT)] * (len(DOMAIN_COLUMNS) - len(on.columns))
-    counts = profiles.profile_domain(on.rows(layers), on.columns)
+    counts = profiles.profile_domain(on.rows, on.columns)
     return counts.select(*on.columns, *unused, "row_count").toDF(*DOMAIN_COLUMNS, "row_count")
 
 
-def profile_lengths(on: Inspection, layers: Layers) -> DataFrame:
-    return profiles.profile_lengths(on.rows(layers), *on.columns)
+def profile_lengths(on: Subject) -> DataFrame:
+    return profiles.profile_lengths(on.rows, *on.columns)
+
+
+def preview_mapping(on: Subject) -> DataFrame:
+    return profiles.preview_mapping(on.rows, *on.columns, _MAPPING_RULES[on.columns[0]])
+
+
+def lacks_a_key() -> Column:
+    """Whether a fact row links to no product or to no customer."""
+    return any_of(F.isnull(dimension.surrogate_key) for dimension in gold.DIMENSIONS.values())
+
+
+def genders_conflict() -> Column:
+    """Whether both sources know a customer's gender, and disagree."""
+    first, second = (F.nullif(name, F.lit(UNKNOWN)) for name in GENDERS)
+    return first != second
 
 
-def preview_mapping(on: Inspection, layers: Layers) -> DataFrame:
-    return profiles.preview_mapping(on.rows(layers), *on.columns, _MAPPING_RULES[on.columns[0]])
+# Tables that take joins to derive, each with a condition that every finding of every check on it meets. A report
+# goes through such a table once, and runs the checks on what it kept.
+SCREENS = {FACT_SALES: lacks_a_key, GENDER_SOURCES: genders_conflict}
 
 
 def _on(function: Kind, table: str, *columns: str, name: str | None = None) -> Inspection:
@@ -190,10 +214,10 @@ def by_target(inspections: Iterable[Inspection], layers: Layers) -> DataFrame:
     return stack({inspection.target: inspection.run(layers) for inspection in inspections}, "target")
 
 
-def erp_numbers(layers: Layers, table: str) -> DataFrame:
+def erp_numbers(raw: DataFrame, table: str) -> DataFrame:
     """The rows of a raw ERP table, with `cid` conformed to the CRM and the delivered one as `raw_cid`."""
     delivered = F.col("cid")
-    return layers.bronze(table).withColumns({"cid": _CUSTOMER_NUMBER_RULES[table](delivered), "raw_cid": delivered})
+    return raw.withColumns({"cid": _CUSTOMER_NUMBER_RULES[table](delivered), "raw_cid": delivered})
 
 
 def gender_sources(layers: Layers) -> DataFrame:

@@ -21,6 +21,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Order lines compress to about ten bytes, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
+    # A load writes sound and rejected lines side by side, which otherwise costs a sort of every line.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
+    # A refresh has more stages than the default cache holds, and its layers share many of them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # The jobs run unattended and open no port of their own; the loads store their timings instead.
+    "spark.ui.enabled": "false",
     # Recording the Python call site of every Column triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_catalog_lock = threading.Lock()
+_locks: dict[str, threading.Lock] = {}
 
 
 @dataclass(frozen=True)
@@ -38,13 +38,13 @@ def publish_view(df: DataFrame, name: str) -> None:
 
 def create_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
     """Create a catalog namespace unless it exists."""
-    with _catalog_lock:
+    with _lock_of(namespace):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_quoted(folder)}")
 
 
 def point_table(spark: SparkSession, name: str, contents: Contents) -> None:
     """Make the catalog table `name` show `contents`. The table is external, so no file is ever touched."""
-    with _catalog_lock:
+    with _lock_of(name):
         if not spark.catalog.tableExists(name):
             _create_table(spark, name, contents)
         elif spark.catalog.getTable(name).tableType != "EXTERNAL":
@@ -59,6 +59,10 @@ def point_table(spark: SparkSession, name: str, contents: Contents) -> None:
             spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
 
 
+def _lock_of(name: str) -> threading.Lock:
+    return _locks.setdefault(name, threading.Lock())
+
+
 def _can_move(spark: SparkSession, name: str, contents: Contents) -> bool:
     if contents.partition_by:
         return False

@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.sources.files import Location
@@ -56,6 +56,13 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return stored, seen["rows"]
 
 
+def materialize_where(df: DataFrame, condition: Column) -> tuple[DataFrame, int, int]:
+    """`materialize` the rows that meet a condition. Also returns their number and that of all rows, from one pass."""
+    all_rows = Observation()
+    stored, matching = materialize_counted(df.observe(all_rows, F.count("*").alias("rows")).where(condition))
+    return stored, matching, all_rows.get["rows"]
+
+
 @contextmanager
 def materialized(df: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, so that a stream doesn't pile up one scratch table per batch."""
