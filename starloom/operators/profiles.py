@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from starloom.functions.codes import source_precedence
-from starloom.functions.measures import measures_are_sound, repair_amount, repair_price
+from starloom.functions.measures import measures_are_sound, repair_amount, repair_price, total
 from starloom.functions.sketches import distinct_estimate, distinct_sketch
 from starloom.functions.text import visible_length
+from starloom.operators.shaping import stack
 
 
 def profile_domain(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -67,6 +68,22 @@ def preview_repair(df: DataFrame, amount: str, quantity: str, price: str) -> Dat
     )
 
 
+def preview_replacement(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row that counts what replacing a table would keep, remove and add. Copies of a row count one by one."""
+    is_new = F.col("_side") == "new"
+    copies = (
+        stack({"old": old, "new": new.select(*old.columns)}, "_side")
+        .groupBy(*old.columns)
+        .agg(F.count_if(~is_new).alias("_old"), F.count_if(is_new).alias("_new"))
+    )
+    kept = F.least("_old", "_new")
+    return copies.agg(
+        total(kept).alias("rows_kept"),
+        total(F.col("_old") - kept).alias("rows_removed"),
+        total(F.col("_new") - kept).alias("rows_added"),
+    )
+
+
 def reconcile_sources(joined: DataFrame, primary: str, fallback: str, resolved: str) -> DataFrame:
     """Each combination of two sources' values, sorted, with the value that wins and its `row_count`."""
     return (

@@ -5,11 +5,13 @@ them in; without one they run as a trial, in a warehouse that lasts as long as t
 """
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.concurrency import run_together
 from starloom.operators.shaping import union_all
 from starloom.plans import gold, loads, merges, refresh, silver
 from starloom.plans.layers import Layers
@@ -152,7 +154,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, warehouse: Warehouse |
             raise
         declared = {column.name: column for schema in GOLD.values() for column in schema}
         return small_table(spark, [], StructType([declared[name] for name in (*gold.FACT_COLUMNS, *STAR_DETAILS)]))
-    return layers.mart("product_key", "customer_key", *STAR_DETAILS).select(*gold.FACT_COLUMNS, *STAR_DETAILS)
+    return _star(layers)
 
 
 def resume_failed_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -190,7 +192,7 @@ def upsert_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     """Merge later customer deliveries into the stored clean table, which starts from the snapshot."""
     warehouse = warehouse or Warehouse.trial(spark)
     if not warehouse.exists(merges.LIVE_CUSTOMERS):
-        merges.start_customers(warehouse, Layers.open(spark, data_dir).silver(CUSTOMERS))
+        merges.start_customers(warehouse, Layers.snapshot_for(warehouse, data_dir).silver(CUSTOMERS))
     actions = merges.upsert_customers(warehouse, read_source(spark, data_dir, CUSTOMER_INCREMENTS))
     return merges.live_customers(warehouse).join(actions, "cst_id", "left").fillna({"action": "unchanged"})
 
@@ -199,7 +201,7 @@ def merge_product_versions(spark: SparkSession, data_dir: str, warehouse: Wareho
     """Merge new, corrected and backdated product versions into the stored history, which starts from the snapshot."""
     warehouse = warehouse or Warehouse.trial(spark)
     if not warehouse.exists(merges.LIVE_PRODUCTS):
-        merges.start_product_versions(warehouse, Layers.open(spark, data_dir).bronze(PRODUCTS))
+        merges.start_product_versions(warehouse, Layers.snapshot_for(warehouse, data_dir).bronze(PRODUCTS))
     merges.merge_product_versions(warehouse, read_source(spark, data_dir, PRODUCT_INCREMENTS))
     return merges.live_product_versions(warehouse)
 
@@ -208,7 +210,7 @@ def merge_sales_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse
     """Merge new, late and corrected orders into the stored clean sales, which start from the snapshot."""
     warehouse = warehouse or Warehouse.trial(spark)
     if not warehouse.exists(merges.LIVE_SALES):
-        merges.start_sales(warehouse, Layers.open(spark, data_dir).silver(SALES))
+        merges.start_sales(warehouse, Layers.snapshot_for(warehouse, data_dir).silver(SALES))
     merges.merge_sales_orders(warehouse, read_source(spark, data_dir, SALES_INCREMENTS))
     return merges.live_sales(warehouse)
 
@@ -217,6 +219,20 @@ def stable_customer_keys(spark: SparkSession, data_dir: str, warehouse: Warehous
     """Keep one lasting surrogate key per customer id, giving newly delivered ids the next free numbers."""
     warehouse = warehouse or Warehouse.trial(spark)
     if not warehouse.exists(merges.CUSTOMER_KEYS):
-        merges.extend_customer_keys(warehouse, Layers.open(spark, data_dir).bronze(CUSTOMERS))
+        merges.extend_customer_keys(warehouse, Layers.snapshot_for(warehouse, data_dir).bronze(CUSTOMERS))
     merges.extend_customer_keys(warehouse, read_source(spark, data_dir, CUSTOMER_INCREMENTS))
     return merges.customer_keys(warehouse)
+
+
+def refresh_from_increments(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Merge all later CRM deliveries, then publish and return the star of the merged tables, without a full reload."""
+    warehouse = warehouse or Warehouse.trial(spark)
+    all_merges = (upsert_customers, merge_product_versions, merge_sales_orders)
+    run_together(spark, {merge: partial(merge, spark, data_dir, warehouse) for merge in all_merges})
+    merged = Layers.snapshot_for(warehouse, data_dir).with_clean_tables(merges.live_tables(warehouse))
+    loads.publish_gold(warehouse, merged)
+    return _star(Layers.stored_in(warehouse))
+
+
+def _star(layers: Layers) -> DataFrame:
+    return layers.mart("product_key", "customer_key", *STAR_DETAILS).select(*gold.FACT_COLUMNS, *STAR_DETAILS)

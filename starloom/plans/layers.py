@@ -1,7 +1,7 @@
 """One way to reach every table of the three layers, whether it is stored or must be derived."""
 
 import threading
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +58,20 @@ class Layers:
         """The layers of a warehouse, of which those up to and including `through` are read as stored."""
         return cls(warehouse.spark, _warehouse_reader(warehouse), stored=_layers_through(through))
 
+    @classmethod
+    def snapshot_for(cls, warehouse: Warehouse, data_dir: str) -> "Layers":
+        """What later deliveries build on: the warehouse's own layers if it was loaded, else those in `data_dir`."""
+        is_loaded = warehouse.exists(f"bronze.{_LAST_TABLES['bronze']}")
+        return cls.open(warehouse.spark, warehouse.root if is_loaded else data_dir)
+
+    def with_clean_tables(self, replacements: Mapping[str, DataFrame]) -> "Layers":
+        """These layers with some clean tables replaced, and the star derived anew from them."""
+
+        def read(layer: str, table: str) -> DataFrame:
+            return replacements[table] if layer == "silver" and table in replacements else self.table(layer, table)
+
+        return Layers(self.spark, read, stored=_layers_through("silver"))
+
     def is_stored(self, layer: str) -> bool:
         """Whether a layer is read rather than derived. There is nothing to derive the raw one from."""
         return layer == "bronze" or layer in self._stored

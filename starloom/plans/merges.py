@@ -14,7 +14,7 @@ from starloom.operators.ordering import surrogate_key
 from starloom.operators.shaping import drop_null_keys
 from starloom.operators.versions import latest_per_key
 from starloom.plans import silver
-from starloom.schemas import BRONZE, PRODUCTS, TIMESTAMP
+from starloom.schemas import BRONZE, CUSTOMERS, PRODUCTS, SALES, TIMESTAMP
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import BATCH_COLUMN, Warehouse, gathered, in_partitions, partition_values
 
@@ -29,6 +29,15 @@ CUSTOMER_BUCKETS = 256
 IDS_PER_RUN = 2**16
 
 
+def live_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The merged tables, under the names and with the columns of the clean tables that they continue."""
+    return {
+        CUSTOMERS: live_customers(warehouse),
+        PRODUCTS: live_product_versions(warehouse),
+        SALES: live_sales(warehouse).drop("delivered_at"),
+    }
+
+
 def with_customer_bucket(customers: DataFrame) -> DataFrame:
     """Add the column by which tables of customers are partitioned."""
     run = whole_quotient(F.col("cst_id"), IDS_PER_RUN)

@@ -7,7 +7,7 @@ from starloom.concurrency import run_together
 from starloom.functions.dates import month_start, timestamp_to_date
 from starloom.functions.measures import measures_are_sound, total, varies
 from starloom.functions.text import fold
-from starloom.operators.checks import out_of_order
+from starloom.operators.checks import check_unmatched_keys, out_of_order
 from starloom.operators.joins import comparable, flag_known, join_null_safe, key_set
 from starloom.operators.shaping import any_of, current_rows, drop_null_keys
 from starloom.plans import rules, silver
@@ -64,6 +64,22 @@ def check_version_ranges(raw_products: DataFrame) -> DataFrame:
     return versions.withColumn("issue", issue).where(F.isnotnull("issue"))
 
 
+def unknown_key_impact(sales: DataFrame, key: str, members: DataFrame, natural_key: str) -> DataFrame:
+    """The lines, revenue and order dates of each non-null key of the clean sales that no dimension row has."""
+    totals = (
+        drop_null_keys(sales, [key])
+        .groupBy(comparable(sales, key).alias("key_value"))
+        .agg(
+            F.count("*").alias("line_count"),
+            total("sls_sales").alias("revenue"),
+            F.min("sls_order_dt").alias("first_order"),
+            F.max("sls_order_dt").alias("last_order"),
+        )
+    )
+    unknown = check_unmatched_keys(totals, "key_value", members, natural_key, null_aware=False)
+    return unknown.withColumn("key_value", F.col("key_value").cast("string"))
+
+
 def with_hold_reasons(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Add to each clean line the `reasons` for holding it back, joined by commas; empty for a sound line."""
     known = run_together(

@@ -26,6 +26,7 @@ from starloom.schemas import (
     PRODUCTS,
     SALES,
 )
+from starloom.sources.extracts import accepted_lines, lines_of, read_delivery
 from starloom.sources.tables import read_source
 from starloom.sources.warehouse import Warehouse
 
@@ -71,6 +72,17 @@ def preview_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return suite.only_use_of(suite.preview_repair).run(Layers.open(spark, data_dir))
 
 
+def preview_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The rows that loading a delivery would keep, remove and add in each raw table, to catch a cut-off extract."""
+    layers = Layers.snapshot_for(warehouse, data_dir) if warehouse else Layers.open(spark, data_dir)
+    delivery = read_delivery(spark, data_dir)
+    changes = {
+        table: profiles.preview_replacement(layers.bronze(table), accepted_lines(lines_of(delivery, table), schema))
+        for table, schema in BRONZE.items()
+    }
+    return stack(changes, "table_name")
+
+
 def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genders that the CRM and the ERP give the same customers, and which one wins."""
     return profiles.reconcile_sources(suite.gender_sources(Layers.open(spark, data_dir)), *suite.GENDERS, "gender")
@@ -166,6 +178,17 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_foreign_keys(fact, dimensions)
 
 
+def unknown_key_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer and product that sales name but the star lacks, with its revenue, to say what to mend first."""
+    layers = Layers.open(spark, data_dir)
+    sales = layers.silver(SALES)
+    impacts = {
+        table: audits.unknown_key_impact(sales, dimension.sales_key, layers.members(table), dimension.natural_key)
+        for table, dimension in DIMENSIONS.items()
+    }
+    return stack(impacts, "dimension")
+
+
 def check_order_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose lines disagree on the customer or the date, or that list a product more than once."""
     return audits.check_order_consistency(Layers.open(spark, data_dir).silver(SALES))

@@ -12,15 +12,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.functions.measures import total
 from starloom.operators.shaping import union_all, where_computed
 from starloom.schemas import BIGINT, DATE, EXTRACT_FILES, EXTRACT_LINES, INT, SOURCES, TEXT, TEXT_WIDTH, TIMESTAMP
 from starloom.sources.files import Location
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, materialize_observed
 from starloom.sources.tables import read_source, small_table
 
 MAX_REJECTS_PER_CHUNK = 10
 REJECT_COLUMNS = ("source_file", "chunk_no", "line_no", "reason", "column_name", "line_text")
 
+# Up to this size, about a million splits, the table of splits is broadcast. Beyond it the text has to be shuffled.
+MAX_SPLIT_TABLE_BYTES = 256 * 2**20
+_BYTES_PER_SPLIT = 64
+
 # What a field must look like. Spark's casts alone would also take tabs, bare years, time zones and the year 0.
 _INTEGER = r"[+-]?[0-9]+"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -46,8 +51,8 @@ def read_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, folder: str, source_files: Iterable[str]) -> DataFrame:
     """Number the lines of text files. A source file may also be a folder, whose files are then its chunks.
 
-    A large file is read by many tasks. Each numbers its own split, and a table with one row per split says how
-    many lines come before it. Absent files have no lines.
+    A large file is read by many tasks. Each copies its split to scratch space, which also pins the delivery against
+    later changes. A table with one row per split then says how many lines come before it. Absent files have no lines.
     """
     scans = [
         spark.read.text(f"{folder}/{name}", lineSep="\n").select(
@@ -64,21 +69,22 @@ def read_numbered_lines(spark: SparkSession, folder: str, source_files: Iterable
         return small_table(spark, [], SOURCES[EXTRACT_LINES])
     lines = materialize(union_all(scans))
 
-    split = ["source_file", "path", "split_start"]
+    split = ["path", "split_start"]
     lines_so_far = F.sum("lines").over(Window.partitionBy("source_file", "path").orderBy("split_start"))
-    splits = (
-        lines.groupBy(*split)
+    splits, seen = materialize_observed(
+        lines.groupBy("source_file", *split)
         .agg(F.max("position").alias("last_position"), F.count("*").alias("lines"))
         .select(
             *split,
             F.dense_rank().over(Window.partitionBy("source_file").orderBy("path")).cast("bigint").alias("chunk_no"),
             (lines_so_far - F.col("last_position")).alias("shift"),
-        )
+        ),
+        size=total(F.octet_length("path") + _BYTES_PER_SPLIT),
     )
+    if seen["size"] <= MAX_SPLIT_TABLE_BYTES:
+        splits = F.broadcast(splits)
     line_no = F.col("position") + F.col("shift")
-    return lines.join(materialize(splits), split).select(
-        "source_file", "chunk_no", line_no.alias("line_no"), "line_text"
-    )
+    return lines.join(splits, split).select("source_file", "chunk_no", line_no.alias("line_no"), "line_text")
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -27,7 +27,9 @@ def stream_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.readStream.schema(SOURCES[table]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
-def write_observed(df: DataFrame, path: str, aggregates: Mapping[str, Column], partition_by: str | None = None) -> dict:
+def write_observed(
+    df: DataFrame, path: str, aggregates: Mapping[str, Column], partition_by: str | list[str] | None = None
+) -> dict:
     """Write to a new folder, and return the named aggregates, which are gathered on the way without a second pass."""
     observation = Observation()
     observed = df.observe(observation, *(value.alias(name) for name, value in aggregates.items()))

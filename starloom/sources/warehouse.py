@@ -27,6 +27,8 @@ from starloom.sources.tables import write_observed
 
 TRIAL_PREFIX = "trial_"
 BATCH_COLUMN = "batch_no"
+# Spelled like a partition with a text value, so that Spark reads partitions of several writes as one table.
+_WRITE_PREFIX = "write=w"
 
 
 @dataclass(frozen=True)
@@ -77,12 +79,12 @@ class Warehouse:
 
     def table_scan(self, table: str, columns: Sequence[str] | None = None, label: str | None = None) -> DataFrame:
         """Read a table, whole or projected. The result keeps showing this version whatever is written later."""
-        rows = self._scan(table, self.contents(table, label))
+        rows = self._scan(self.contents(table, label))
         return rows.select(*columns) if columns else rows
 
     def scan(self, staged: Staged) -> DataFrame:
         """Read staged rows, to check them before they are committed."""
-        return self._scan(staged.table, staged.contents)
+        return self._scan(staged.contents)
 
     def full_refresh(self, table: str, df: DataFrame, partition_by: str | None = None, label: str | None = None) -> int:
         """Replace all rows of a table, creating it if need be. Returns the number of rows."""
@@ -92,12 +94,7 @@ class Warehouse:
 
     def replace_partitions(self, table: str, df: DataFrame, partition_by: str, values: Collection[int | None]) -> None:
         """Make `df` the contents of the partitions `values`, all at once. Other partitions are not written."""
-        staged = self.stage(table, df, partition_by)
-        replaced = {NULL_PARTITION if value is None else str(value) for value in values}
-        if strays := staged.contents.partitions.keys() - replaced:
-            raise ValueError(f"Rows for {table} fall outside the partitions to replace: {sorted(strays)}")
-        kept = {value: folder for value, folder in self._partitions(table).items() if value not in replaced}
-        self.commit(replace(staged, contents=replace(staged.contents, partitions=kept | staged.contents.partitions)))
+        self.commit_partitions(self.stage(table, df, partition_by), values)
 
     def upsert(self, table: str, changes: DataFrame, keys: Sequence[str], partition_by: str) -> None:
         """Insert rows, replacing those with the same keys. The partition must follow from the keys.
@@ -119,11 +116,10 @@ class Warehouse:
         """
         if batch_no is None:
             batch_no = max(map(int, self._partitions(table)), default=-1) + 1
-        folder = f"{self._new_folder(table)}/{BATCH_COLUMN}={batch_no}"
-        rows = write_observed(df, folder, {"rows": F.count("*")})["rows"]
+        folder = self._new_folder(table)
+        rows = write_observed(df, f"{folder}/{BATCH_COLUMN}={batch_no}", {"rows": F.count("*")})["rows"]
         schema = StructType([*df.schema, StructField(BATCH_COLUMN, LongType())])
-        batches = {**self._partitions(table), str(batch_no): folder}
-        self.commit(Staged(table, Contents(schema, folder.rpartition("/")[0], BATCH_COLUMN, batches), rows))
+        self.commit_partitions(Staged(table, self._written(schema, folder, BATCH_COLUMN), rows), [batch_no])
         return rows
 
     def create(self, table: str, schema: StructType) -> None:
@@ -137,14 +133,15 @@ class Warehouse:
         """Write the next version of a table without showing it to readers yet."""
         folder = self._new_folder(table)
         observed = write_observed(df, folder, {"rows": F.count("*"), **aggregates}, partition_by)
-        partitions = {}
-        if partition_by:
-            names = Location(self.spark, folder).child_names()
-            partitions = {name.partition("=")[2]: f"{folder}/{name}" for name in names if "=" in name}
-        return Staged(table, Contents(df.schema, folder, partition_by, partitions), observed.pop("rows"), observed)
+        return Staged(table, self._written(df.schema, folder, partition_by), observed.pop("rows"), observed)
 
     def stage_split(
-        self, df: DataFrame, held: Column, passed_to: tuple[str, Sequence[str]], held_to: tuple[str, Sequence[str]]
+        self,
+        df: DataFrame,
+        held: Column,
+        passed_to: tuple[str, Sequence[str]],
+        held_to: tuple[str, Sequence[str]],
+        partition_by: str | None = None,
     ) -> tuple[Staged, Staged]:
         """Stage two tables in one pass over `df`: the rows for which `held` is false, and those for which it is true.
 
@@ -156,16 +153,24 @@ class Warehouse:
         rows = df.withColumns({"is_held": held, **only_passed, **only_held})
         rows = rows.select("is_held", *dict.fromkeys([*passed_to[1], *held_to[1]]))
         sizes = {"false": F.count_if(~F.col("is_held")), "true": F.count_if("is_held")}
-        counts = write_observed(rows, folder, sizes, partition_by="is_held")
+        counts = write_observed(rows, folder, sizes, ["is_held", partition_by] if partition_by else "is_held")
 
         def side(flag: str, table: str, columns: Sequence[str]) -> Staged:
-            contents = Contents(StructType([df.schema[name] for name in columns]), f"{folder}/is_held={flag}")
+            schema, own_folder = StructType([df.schema[name] for name in columns]), f"{folder}/is_held={flag}"
             if not counts[flag]:
-                Location(self.spark, contents.folder).make_folder()
-            return Staged(table, contents, counts[flag])
+                Location(self.spark, own_folder).make_folder()
+            return Staged(table, self._written(schema, own_folder, partition_by), counts[flag])
 
         return side("false", *passed_to), side("true", *held_to)
 
+    def commit_partitions(self, staged: Staged, values: Collection[int | None]) -> None:
+        """Make staged rows the contents of the partitions `values` of their table, and keep its other partitions."""
+        replaced = {NULL_PARTITION if value is None else str(value) for value in values}
+        if strays := staged.contents.partitions.keys() - replaced:
+            raise ValueError(f"Rows for {staged.table} fall outside the partitions to replace: {sorted(strays)}")
+        kept = {value: folder for value, folder in self._partitions(staged.table).items() if value not in replaced}
+        self.commit(replace(staged, contents=replace(staged.contents, partitions=kept | staged.contents.partitions)))
+
     def commit(self, *staged: Staged, label: str | None = None) -> None:
         """Make staged rows the current versions of their tables, in the order given."""
         for each in staged:
@@ -195,20 +200,26 @@ class Warehouse:
             f"{self.folder(table)}/{name}"
             for table in tables
             for name in Location(self.spark, self.folder(table)).child_names()
-            if name.startswith("write=")
+            if name.startswith(_WRITE_PREFIX)
         )
         return [folder for folder in written if not any(used.startswith(folder) for used in in_use)]
 
-    def _scan(self, table: str, contents: Contents) -> DataFrame:
+    def _scan(self, contents: Contents) -> DataFrame:
         reader = self.spark.read.schema(contents.schema)
         if not contents.partition_by:
             return reader.parquet(contents.folder)
-        partitions = reader.option("basePath", self.folder(table)).parquet(*contents.data_folders)
+        above_all_writes = contents.folder.rpartition(f"/{_WRITE_PREFIX}")[0]
+        partitions = reader.option("basePath", above_all_writes).parquet(*contents.data_folders)
         return partitions.select(*contents.schema.names)
 
+    def _written(self, schema: StructType, folder: str, partition_by: str | None) -> Contents:
+        names = Location(self.spark, folder).child_names() if partition_by else []
+        partitions = {name.partition("=")[2]: f"{folder}/{name}" for name in names if "=" in name}
+        return Contents(schema, folder, partition_by, partitions)
+
     def _new_folder(self, table: str) -> str:
         self.sql_name(table)
-        return f"{self.folder(table)}/write=w{uuid.uuid4().hex}"
+        return f"{self.folder(table)}/{_WRITE_PREFIX}{uuid.uuid4().hex}"
 
     def _versions(self, table: str) -> list[str]:
         return Location(self.spark, f"{self.folder(table)}/_versions").child_names()

@@ -18,12 +18,15 @@ def has_statement(name: str) -> bool:
     return name in _files()
 
 
-def statement(name: str) -> str:
-    """The SQL for `name`, with the statements that it builds on put before it, so that it needs only source tables."""
+def statement(name: str, **substitutes: str) -> str:
+    """The SQL for `name`, with the statements that it builds on put before it, so that it needs only source tables.
+
+    `substitutes` gives other SQL for some of those statements.
+    """
     parts: dict[str, str] = {}
 
     def include(wanted: str) -> None:
-        text = _files()[wanted].read_text(encoding="utf-8").strip()
+        text = substitutes.get(wanted) or _files()[wanted].read_text(encoding="utf-8").strip()
         for used in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", text):
             if has_statement(used) and used not in parts:
                 include(used)

@@ -21,7 +21,7 @@ from starloom.schemas import (
     SALES,
     SALES_INCREMENTS,
 )
-from starloom.sources.tables import read_source, stream_source
+from starloom.sources.tables import stream_source
 from starloom.sources.warehouse import BATCH_COLUMN, Warehouse
 from starloom.streaming import customers, sales
 from starloom.streaming.sinks import drain, pinned
@@ -43,7 +43,8 @@ def stream_dedup_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse
 
 def stream_fact_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Append delivered order lines to a fact table, with the surrogate keys of the snapshot's dimensions."""
-    warehouse, layers = warehouse or Warehouse.trial(spark), Layers.open(spark, data_dir)
+    warehouse = warehouse or Warehouse.trial(spark)
+    layers = Layers.snapshot_for(warehouse, data_dir)
 
     def keys_of(table: str) -> DataFrame:
         build = partial(layers.lookup_table, table, [DIMENSIONS[table].surrogate_key])
@@ -58,7 +59,8 @@ def stream_fact_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 
 def stream_daily_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep daily sales totals per product category as order lines arrive, late ones included."""
-    warehouse, layers = warehouse or Warehouse.trial(spark), Layers.open(spark, data_dir)
+    warehouse = warehouse or Warehouse.trial(spark)
+    layers = Layers.snapshot_for(warehouse, data_dir)
     products = pinned(
         warehouse,
         f"{sales.DAILY_SALES}_products",
@@ -93,5 +95,5 @@ def stream_late_customer_match(spark: SparkSession, data_dir: str, warehouse: Wa
 
 
 def _known_customers(warehouse: Warehouse, data_dir: str, feed: str) -> DataFrame:
-    snapshot = read_source(warehouse.spark, data_dir, CUSTOMERS)
+    snapshot = Layers.snapshot_for(warehouse, data_dir).bronze(CUSTOMERS)
     return pinned(warehouse, f"{feed}_customers", lambda: distinct_keys(snapshot, "cst_id"))

@@ -10,7 +10,7 @@ from starloom.operators.shaping import any_of
 from starloom.plans import gold, silver
 from starloom.schemas import BRONZE, SALES
 from starloom.sources.extracts import REJECT_COLUMNS, lines_of, parse_lines
-from starloom.sources.warehouse import Warehouse
+from starloom.sources.warehouse import BATCH_COLUMN, Warehouse
 from starloom.streaming.sinks import add_to_totals, append_rows, each_batch
 
 RAW_LINES = "bronze.streamed_sales"
@@ -27,13 +27,14 @@ def bronze_sales(extract_lines: DataFrame, warehouse: Warehouse) -> DataStreamWr
     """Append the sound lines of the sales extract to `RAW_LINES` and the others to `REJECTED_LINES`."""
 
     def store(checked: DataFrame, batch_no: int) -> None:
-        checked.persist()
-        try:
-            accepted = checked.where(F.isnull("reason")).select("chunk_no", "line_no", *BRONZE[SALES].names)
-            warehouse.append(RAW_LINES, accepted, batch_no)
-            warehouse.append(REJECTED_LINES, checked.where(F.isnotnull("reason")).select(*REJECT_COLUMNS), batch_no)
-        finally:
-            checked.unpersist()
+        for staged in warehouse.stage_split(
+            checked.withColumn(BATCH_COLUMN, F.lit(batch_no).cast("bigint")),
+            held=F.isnotnull("reason"),
+            passed_to=(RAW_LINES, ["chunk_no", "line_no", *BRONZE[SALES].names, BATCH_COLUMN]),
+            held_to=(REJECTED_LINES, [*REJECT_COLUMNS, BATCH_COLUMN]),
+            partition_by=BATCH_COLUMN,
+        ):
+            warehouse.commit_partitions(staged, [batch_no])
 
     return each_batch(parse_lines(lines_of(extract_lines, SALES), BRONZE[SALES]), warehouse, RAW_LINES, store)
 

@@ -6,7 +6,7 @@ import pytest
 
 from starloom import schemas
 from starloom.sources import extracts
-from tests.support import frame, ordered_rows, rows
+from tests.support import final_plan, frame, ordered_rows, rows
 
 PAIR = schemas.columns(id=schemas.INT, name=schemas.TEXT)
 REFUSED = "refused"
@@ -67,6 +67,17 @@ def test_lines_keep_their_numbers_when_many_tasks_read_one_file(spark, settings,
     assert rows(pairs) == Counter((1, n, n, f"é{n}") for n in range(2, 1000) if n % 9)
 
 
+@pytest.mark.parametrize("limit, shuffled", [(extracts.MAX_SPLIT_TABLE_BYTES, False), (0, True)])
+def test_text_is_shuffled_only_if_the_splits_are_too_many_to_broadcast(
+    spark, as_on_a_cluster, monkeypatch, tmp_path, limit, shuffled
+):
+    monkeypatch.setattr(extracts, "MAX_SPLIT_TABLE_BYTES", limit)
+    (tmp_path / "pairs.csv").write_text("id,name\n1,a\n")
+    numbered = extracts.read_numbered_lines(spark, str(tmp_path), ["pairs.csv"])
+    assert ("Exchange hashpartitioning" in final_plan(numbered)) == shuffled
+    assert rows(numbered) == Counter([("pairs.csv", 1, 1, "id,name"), ("pairs.csv", 1, 2, "1,a")])
+
+
 def test_a_folder_is_read_as_chunks_that_may_be_compressed(spark, tmp_path):
     chunks = tmp_path / "pairs.csv"
     chunks.mkdir()

@@ -1,5 +1,6 @@
 """Models are scored on rows that they never saw, against simple baselines."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom import schemas
-from starloom.learning import demand, jobs, product_lines, recommendations, repurchase, segments
+from starloom.learning import demand, jobs, product_lines, recommendations, repurchase, segments, tastes
 from starloom.plans.layers import Layers
 from tests.support import expected, frame, ordered_rows, rows
 
@@ -144,6 +145,20 @@ def test_buyers_who_own_nearly_everything_are_offered_the_rest(spark, awkward_di
     assert min(map(len, offers.values())) < 5
 
 
+def test_offers_do_not_depend_on_how_the_charts_are_paged(spark, awkward_dir):
+    sales = Layers.open(spark, awkward_dir).silver(schemas.SALES)
+    whole, paged = (recommendations.recommend_products(sales, JULY, page_size=size) for size in (1000, 2))
+    assert rows(whole) == rows(paged)
+
+
+def test_buyers_of_separate_ranges_never_share_a_taste(spark):
+    dice = random.Random(2)
+    bought = [(buyer, f"P{buyer % 3}-{n}") for buyer in range(600) for n in dice.sample(range(20), 6)]
+    groups = ordered_rows(tastes.taste_groups(frame(spark, "customer_id bigint, product_number string", bought), 8))
+    assert sorted(row[:2] for row in groups) == [(buyer, 6) for buyer in range(600)]
+    assert len({(taste, buyer % 3) for buyer, _, taste in groups}) == len({taste for _, _, taste in groups})
+
+
 def test_product_lines_are_learned_from_the_train_rows_alone(layers):
     products = layers.gold(schemas.DIM_PRODUCTS)
     result = ordered_rows(product_lines.infer_product_line(products))

@@ -9,6 +9,7 @@ from starloom.analytics import jobs as analytics
 from starloom.plans import jobs, loads
 from starloom.plans.layers import Layers
 from starloom.plans.load_report import LoadFailed
+from starloom.quality import jobs as quality
 from starloom.session import DEFAULT_LOAD_TIME, LOAD_TIME_SETTING
 from starloom.sources.tables import read_source
 from starloom.sources.warehouse import Warehouse
@@ -123,7 +124,14 @@ def test_refresh_builds_the_star_of_the_accepted_lines_and_serves_reports(spark,
     for layer in ("bronze", "silver", "gold"):
         report = expected(typed_dir, f"{layer}_quality_report")
         assert rows(warehouse.table_scan(f"quality.{layer}_report", report.schema.names)) == rows(report)
-    for job in (analytics.sales_cube, analytics.sales_by_category, analytics.top_customers_by_country):
+    for job in (
+        analytics.sales_cube,
+        analytics.sales_by_category,
+        analytics.top_customers_by_country,
+        analytics.customer_report,
+        analytics.product_report,
+        quality.check_foreign_keys,
+    ):
         assert rows(job(spark, warehouse.root)) == rows(expected(typed_dir, job.__name__))
 
 

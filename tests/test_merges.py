@@ -4,10 +4,12 @@ from datetime import date, datetime
 import pytest
 
 from starloom import schemas
-from starloom.plans import jobs, merges, silver
+from starloom.plans import jobs, loads, merges, silver
+from starloom.plans.layers import Layers
 from starloom.sources.warehouse import Warehouse
+from starloom.statements import statement
 from tests.awkward import DELIVERIES, awkward_tables
-from tests.support import add_file, expected, frame, rows, write_tables
+from tests.support import add_file, expected, frame, rows, run_sql, write_tables
 from tests.tidy import TIDY_SNAPSHOT
 
 MERGES = [
@@ -36,6 +38,26 @@ def test_merging_in_instalments_and_then_again_gives_the_table_of_one_merge(
         assert rows(warehouse.table_scan(quarantine).drop("batch_no")) == keyless
 
 
+def test_the_star_follows_increments_that_land_apart_from_the_loaded_snapshot(spark, warehouse, tmp_path):
+    tables = awkward_tables(seed=2)
+    everything = write_tables(tmp_path / "everything", tables)
+    increments = write_tables(tmp_path / "increments", {table: tables[table] for _, table, _ in MERGES})
+    loads.adopt_bronze(warehouse, Layers.open(spark, everything))
+    star = jobs.refresh_from_increments(spark, increments, warehouse)
+
+    merged_mart = statement(
+        "sales_mart",
+        silver_customers="""
+            SELECT DISTINCT ON (cst_id) * FROM clean_customer_records
+            ORDER BY cst_create_date DESC NULLS LAST, delivered_at DESC NULLS LAST, tie_place
+        """,
+        silver_products="SELECT * FROM merge_product_versions",
+        silver_sales="SELECT * FROM merge_sales_orders",
+    )
+    assert rows(star) == rows(run_sql(everything, merged_mart).select(star.columns))
+    assert rows(star) != rows(expected(everything, "sales_mart").select(star.columns))
+
+
 @pytest.fixture
 def stored_sales(spark, warehouse):
     """Three orders, in January, February and March."""

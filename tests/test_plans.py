@@ -21,6 +21,7 @@ ROW_BY_ROW = [
     "check_int_date",
     "sample_customer_sales",
 ]
+DATED = ["cohort_retention", "rolling_category_sales", "top_customers_by_country", "historical_margin"]
 # The JVM leaves a method that is longer than this to its interpreter, which is many times slower.
 COMPILABLE_BYTES = 8000
 
@@ -30,7 +31,7 @@ def test_row_by_row_jobs_neither_shuffle_nor_leave_the_jvm(spark, small_dir, nam
     assert not re.search("Exchange|Python|Arrow", final_plan(jobs()[name](spark, small_dir)))
 
 
-@pytest.mark.parametrize("name", [*ROW_BY_ROW, "fact_sales", "shipping_lead_times", "open_order_backlog"])
+@pytest.mark.parametrize("name", [*ROW_BY_ROW, "fact_sales", "shipping_lead_times", "open_order_backlog", *DATED])
 def test_generated_methods_are_short_enough_to_be_compiled(spark, small_dir, settings, name):
     settings({"spark.sql.adaptive.enabled": "false"})
     with redirect_stdout(io.StringIO()) as code:
