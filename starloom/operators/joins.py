@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType
 from starloom.functions.text import fold
 from starloom.operators.shaping import all_of
 from starloom.sources.scratch import materialize
+from starloom.sources.sizing import estimated_bytes
 
 SALTS = 64
 CROWDED_KEY_SETTING = "spark.starloom.crowdedKeyRows"
@@ -56,8 +57,7 @@ def lookup(df: DataFrame, table: DataFrame, key: str, table_key: str) -> DataFra
 def crowded_keys(table: DataFrame, key: Column) -> list:
     """The most frequent keys among those with more rows than one task should join. A small table isn't even read."""
     limit = int(table.sparkSession.conf.get(CROWDED_KEY_SETTING, str(DEFAULT_CROWDED_KEY_ROWS)))
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size <= limit * _BYTES_PER_ROW:
+    if estimated_bytes(table) <= limit * _BYTES_PER_ROW:
         return []
     keys = table.select(key.alias("key")).where("key IS NOT NULL")
     frequent = keys.selectExpr(f"approx_top_k(key, {_MOST_CROWDED_KEYS})").first()[0]

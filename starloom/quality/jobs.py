@@ -74,7 +74,7 @@ def preview_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The rows that loading a delivery would keep, remove and add in each raw table, to catch a cut-off extract."""
-    layers = Layers.snapshot_for(warehouse, data_dir) if warehouse else Layers.open(spark, data_dir)
+    layers = Layers.snapshot_for(warehouse or Warehouse.trial(spark), data_dir)
     delivery = read_delivery(spark, data_dir)
     changes = {
         table: profiles.preview_replacement(layers.bronze(table), accepted_lines(lines_of(delivery, table), schema))
@@ -212,7 +212,9 @@ def quarantine_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     return warehouse.table_scan(audits.HELD_SALES)
 
 
-def relink_orphan_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def relink_orphan_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Sales that came before their customer or product, and whether later deliveries resolve them."""
-    tables = (SALES, CUSTOMERS, PRODUCTS, CUSTOMER_INCREMENTS, PRODUCT_INCREMENTS)
-    return audits.relink_orphan_sales(*(read_source(spark, data_dir, table) for table in tables))
+    layers = Layers.snapshot_for(warehouse or Warehouse.trial(spark), data_dir)
+    snapshot = (layers.bronze(table) for table in (SALES, CUSTOMERS, PRODUCTS))
+    increments = (read_source(spark, data_dir, table) for table in (CUSTOMER_INCREMENTS, PRODUCT_INCREMENTS))
+    return audits.relink_orphan_sales(*snapshot, *increments)

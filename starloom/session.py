@@ -8,11 +8,9 @@ from pyspark.sql import SparkSession
 LOAD_TIME_SETTING = "spark.starloom.loadTime"
 DEFAULT_LOAD_TIME = "2025-01-01 00:00:00"
 
-# No result depends on these; they only help the jobs to run fast and at any size.
-RECOMMENDED_SETTINGS = {
+# No result depends on any of these; they only help the jobs to run fast and at any size.
+SQL_SETTINGS = {
     # Split the partitions of hot join keys even where that costs one more shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The feeds remember every customer and every distinct line, which must not have to fit in the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,6 +21,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # A load writes sound and rejected lines side by side, which otherwise costs a sort of every line.
     "spark.sql.maxConcurrentOutputFileWriters": "2",
+}
+# These can only be chosen before Spark starts.
+STARTUP_SETTINGS = {
     # A refresh has more stages than the default cache holds, and its layers share many of them.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # The jobs run unattended and open no port of their own; the loads store their timings instead.
@@ -34,8 +35,16 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by `settings`. Leave `master` out under spark-submit."""
-    builder = SparkSession.builder.appName("starloom").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("starloom").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return with_recommended_settings((builder.master(master) if master else builder).getOrCreate())
+
+
+def with_recommended_settings(spark: SparkSession) -> SparkSession:
+    """Fill in those of the `SQL_SETTINGS` that the session leaves unset. What the cluster or the caller chose stays."""
+    for name, value in SQL_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def load_time(spark: SparkSession) -> datetime:

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.schemas import SOURCES
+from starloom.sources.sizing import with_room_to_shuffle
 
 BATCH_SIZE_SETTING = "spark.starloom.maxBytesPerTrigger"
 DEFAULT_BATCH_BYTES = 16 * 2**30
@@ -16,7 +17,7 @@ DEFAULT_BATCH_BYTES = 16 * 2**30
 
 def read_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Scan a source table with its declared schema."""
-    return spark.read.schema(SOURCES[table]).parquet(f"{data_dir}/{table}.parquet")
+    return with_room_to_shuffle(spark.read.schema(SOURCES[table]).parquet(f"{data_dir}/{table}.parquet"))
 
 
 def stream_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -20,9 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from starloom.session import with_recommended_settings
 from starloom.sources.catalog import NULL_PARTITION, Contents, create_namespace, point_table
 from starloom.sources.files import Location
 from starloom.sources.scratch import scratch_path
+from starloom.sources.sizing import with_room_to_shuffle
 from starloom.sources.tables import write_observed
 
 TRIAL_PREFIX = "trial_"
@@ -42,10 +44,13 @@ class Staged:
 
 
 class Warehouse:
-    """Tables named `layer.table` under one root folder. SQL users find them as `<prefix>layer.table`."""
+    """Tables named `layer.table` under one root folder. SQL users find them as `<prefix>layer.table`.
+
+    Opening a warehouse fills in the recommended settings, so that jobs also scale in a session built by someone else.
+    """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
-        self.spark = spark
+        self.spark = with_recommended_settings(spark)
         self.root = str(Location(spark, root))
         self.prefix = prefix
 
@@ -79,7 +84,7 @@ class Warehouse:
 
     def table_scan(self, table: str, columns: Sequence[str] | None = None, label: str | None = None) -> DataFrame:
         """Read a table, whole or projected. The result keeps showing this version whatever is written later."""
-        rows = self._scan(self.contents(table, label))
+        rows = with_room_to_shuffle(self._scan(self.contents(table, label)))
         return rows.select(*columns) if columns else rows
 
     def scan(self, staged: Staged) -> DataFrame:

@@ -6,10 +6,11 @@ from itertools import combinations, pairwise, product
 import pytest
 
 from starloom import schemas
-from starloom.identity import jobs
+from starloom.identity import golden, jobs
 from starloom.operators.components import connected_components
 from starloom.operators.similarity import one_edit_pairs
-from tests.support import expected, frame, rows, write_tables
+from starloom.plans.layers import Layers
+from tests.support import expected, frame, ordered_rows, rows, write_tables
 
 
 @pytest.mark.parametrize("edges_per_task", [10_000, 20, 0])
@@ -21,16 +22,18 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark, edges_per_task):
     assert rows(found) == Counter((node, min(group), len(group)) for group in (chain, star, cycle) for node in group)
 
 
-def test_no_pair_one_edit_apart_is_missed(spark):
-    def one_edit(short, long):
-        if len(short) == len(long):
-            return sum(a != b for a, b in zip(short, long)) == 1
-        return any(long[:at] + long[at + 1 :] == short for at in range(len(long)))
+def one_edit_apart(*texts):
+    short, long = sorted(texts, key=len)
+    if len(short) == len(long):
+        return sum(a != b for a, b in zip(short, long)) == 1
+    return any(long[:at] + long[at + 1 :] == short for at in range(len(long)))
+
 
+def test_no_pair_one_edit_apart_is_missed(spark):
     words = sorted("".join(letters) for size in range(5) for letters in product("a é\U0001d4b9", repeat=size))
     df = frame(spark, "block int, word string", [(1, word) for word in words * 2] + [(2, "a"), (None, "a"), (1, None)])
     assert rows(one_edit_pairs(df, ["block"], "word")) == Counter(
-        (1, *pair) for pair in combinations(words, 2) if one_edit(*sorted(pair, key=len))
+        (1, *pair) for pair in combinations(words, 2) if one_edit_apart(*pair)
     )
 
 
@@ -80,3 +83,21 @@ def test_every_id_leads_to_exactly_one_golden_record(spark, awkward_dir):
     sizes = Counter(master for _, master in links)
     records = jobs.customer_golden_records(spark, awkward_dir)
     assert rows(records.select("master_id", "crm_ids")) == Counter(sizes.items())
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
+def test_master_ids_are_those_of_comparing_everyone_with_everyone(request, spark, folder):
+    layers = Layers.open(spark, request.getfixturevalue(folder))
+    sources = map(layers.bronze, (schemas.CUSTOMERS, schemas.DEMOGRAPHICS, schemas.LOCATIONS))
+    profiles = golden.customer_profiles(*sources, as_of=layers.load_time)
+    name = "lower(first_name.value || ' ' || last_name.value)"
+    people = ordered_rows(profiles.selectExpr("customer_id", name, "birthdate", "customer_number.value"))
+
+    masters = {customer: customer for customer, *_ in people}
+    for (one, name, *clues), (other, other_name, *other_clues) in combinations(people, 2):
+        share_a_clue = any(ours and ours == theirs for ours, theirs in zip(clues, other_clues))
+        if share_a_clue and name and other_name and (name == other_name or one_edit_apart(name, other_name)):
+            low, high = sorted((masters[one], masters[other]))
+            masters = {customer: low if master == high else master for customer, master in masters.items()}
+    assert len(set(masters.values())) < len(masters)
+    assert rows(golden.with_master_ids(profiles).select("customer_id", "master_id")) == Counter(masters.items())
