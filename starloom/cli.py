@@ -11,7 +11,7 @@ from starloom.operators.shaping import stack
 from starloom.plans.layers import LAYERS
 from starloom.plans.load_report import LoadFailed
 from starloom.plans.refresh import refresh_warehouse
-from starloom.registry import jobs, stores_tables
+from starloom.registry import jobs, takes_warehouse
 from starloom.session import LOAD_TIME_SETTING, build_session
 from starloom.sources.extracts import MAX_REJECTS_PER_CHUNK, read_delivery
 from starloom.sources.warehouse import Warehouse
@@ -52,7 +52,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = jobs()[options.job]
-    if options.warehouse and stores_tables(job):
+    if options.warehouse and takes_warehouse(job):
         return job(spark, options.data, Warehouse(spark, options.warehouse, options.prefix))
     return job(spark, options.data)
 
@@ -84,7 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[shared], help="run one job")
     run.add_argument("job", choices=list(jobs()), metavar="job")
     run.add_argument("data", help="folder of source tables, or root folder of a warehouse")
-    run.add_argument("--warehouse", help="where the job stores its tables; without it the run is a trial")
+    run.add_argument("--warehouse", help="the warehouse that the job works on; without it the run is a trial")
     run.set_defaults(action=_run)
 
     sql = commands.add_parser("sql", parents=[shared], help="query a warehouse")

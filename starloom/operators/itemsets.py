@@ -147,7 +147,7 @@ def _advance(suffixes: DataFrame, level: DataFrame) -> DataFrame:
 
 
 def _item_lists(members: DataFrame, *keys: str) -> DataFrame:
-    return members.groupBy(*keys).agg(F.sort_array(F.collect_set("item")).alias("items"))
+    return members.groupBy(*keys).agg(F.sort_array(F.array_distinct(F.collect_list("item"))).alias("items"))
 
 
 def _pairs_within(lists: DataFrame, *keep: str) -> DataFrame:

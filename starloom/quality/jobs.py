@@ -27,6 +27,7 @@ from starloom.schemas import (
     SALES,
 )
 from starloom.sources.extracts import accepted_lines, lines_of, read_delivery
+from starloom.sources.scratch import materialize
 from starloom.sources.tables import read_source
 from starloom.sources.warehouse import Warehouse
 
@@ -171,7 +172,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = layers.gold(FACT_SALES)
     if not layers.is_stored("gold"):
         # A key that has just been looked up can't dangle, so only rows without one need to be joined again.
-        fact = fact.where(suite.lacks_a_key())
+        fact = materialize(fact.where(suite.lacks_a_key()))
     products = layers.gold(DIM_PRODUCTS).select("product_key", "product_number", "product_name")
     customers = layers.gold(DIM_CUSTOMERS).select("customer_key", "customer_id", "customer_number")
     dimensions = {"product": (products, "product_key"), "customer": (customers, "customer_key")}

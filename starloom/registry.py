@@ -26,6 +26,6 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def stores_tables(job: Job) -> bool:
-    """Whether a job also takes the warehouse to store its tables in."""
+def takes_warehouse(job: Job) -> bool:
+    """Whether a job also takes a warehouse, to store its tables in or to compare a delivery with."""
     return "warehouse" in inspect.signature(job).parameters

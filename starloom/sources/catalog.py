@@ -3,6 +3,7 @@
 import hashlib
 import threading
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,9 @@ from pyspark.sql.types import StructType
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_LAYOUT_PROPERTY = "starloom.layout"
+_WRITE_PROPERTY = "starloom.write"
+
 _locks: dict[str, threading.Lock] = {}
 
 
@@ -30,6 +34,10 @@ class Contents:
     def data_folders(self) -> list[str]:
         return list(self.partitions.values()) if self.partition_by else [self.folder]
 
+    def extends(self, earlier: "Contents") -> bool:
+        """Whether every partition of an earlier version is still here, unchanged."""
+        return earlier.partitions.items() <= self.partitions.items()
+
 
 def publish_view(df: DataFrame, name: str) -> None:
     """Create or replace a relation that SQL in this session can read by its bare name."""
@@ -42,15 +50,25 @@ def create_namespace(spark: SparkSession, namespace: str, folder: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_quoted(folder)}")
 
 
-def point_table(spark: SparkSession, name: str, contents: Contents) -> None:
-    """Make the catalog table `name` show `contents`. The table is external, so no file is ever touched."""
+def point_table(spark: SparkSession, name: str, contents: Contents, previous: Contents | None = None) -> None:
+    """Make the catalog table `name` show `contents`. The table is external, so no file is ever touched.
+
+    If the entry shows `previous` and only gains partitions, as a feed's does with every batch, just those are added.
+    """
     with _lock_of(name):
         if not spark.catalog.tableExists(name):
             _create_table(spark, name, contents)
-        elif spark.catalog.getTable(name).tableType != "EXTERNAL":
+            return
+        shown = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+        if _LAYOUT_PROPERTY not in shown or spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not a warehouse table")
-        elif _can_move(spark, name, contents):
+
+        same_layout = shown[_LAYOUT_PROPERTY] == _layout(contents)
+        if same_layout and not contents.partition_by:
             spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(contents.folder)}")
+        elif same_layout and previous and shown[_WRITE_PROPERTY] == previous.folder and contents.extends(previous):
+            _add_partitions(spark, name, contents, contents.partitions.keys() - previous.partitions.keys())
+            spark.sql(f"ALTER TABLE {name} SET {_properties(contents)}")
         else:
             # The entry is built under another name first, so that no reader sees it with partitions missing.
             draft = f"{name}_{uuid.uuid4().hex}"
@@ -63,28 +81,30 @@ def _lock_of(name: str) -> threading.Lock:
     return _locks.setdefault(name, threading.Lock())
 
 
-def _can_move(spark: SparkSession, name: str, contents: Contents) -> bool:
-    if contents.partition_by:
-        return False
-    [recorded] = spark.sql(f"SHOW TBLPROPERTIES {name} ('layout')").collect()
-    return recorded["value"] == _layout(contents)
-
-
 def _create_table(spark: SparkSession, name: str, contents: Contents) -> None:
     partitioning = f"PARTITIONED BY (`{contents.partition_by}`)" if contents.partition_by else ""
     spark.sql(
         f"CREATE TABLE {name} ({_column_list(contents.schema)}) USING parquet {partitioning} "
-        f"LOCATION {_quoted(contents.folder)} TBLPROPERTIES ('layout' = '{_layout(contents)}')"
+        f"LOCATION {_quoted(contents.folder)} {_properties(contents)}"
     )
+    _add_partitions(spark, name, contents, contents.partitions)
+
+
+def _add_partitions(spark: SparkSession, name: str, contents: Contents, values: Iterable[str]) -> None:
     clauses = [
         f"PARTITION (`{contents.partition_by}` = {'NULL' if value == NULL_PARTITION else int(value)}) "
-        f"LOCATION {_quoted(folder)}"
-        for value, folder in contents.partitions.items()
+        f"LOCATION {_quoted(contents.partitions[value])}"
+        for value in values
     ]
     if clauses:
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(clauses)}")
 
 
+def _properties(contents: Contents) -> str:
+    values = {_LAYOUT_PROPERTY: _layout(contents), _WRITE_PROPERTY: contents.folder}
+    return f"TBLPROPERTIES ({', '.join(f'{_quoted(key)} = {_quoted(value)}' for key, value in values.items())})"
+
+
 def _layout(contents: Contents) -> str:
     """A fingerprint of everything about a catalog entry that moving its location would not change."""
     return hashlib.sha256(f"{_column_list(contents.schema)}/{contents.partition_by}".encode()).hexdigest()

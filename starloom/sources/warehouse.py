@@ -13,6 +13,7 @@ Nothing is deleted; `superseded_folders` tells a retention job what it may remov
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -70,7 +71,7 @@ class Warehouse:
         return f"{self.root}/{table.replace('.', '/')}"
 
     def exists(self, table: str) -> bool:
-        return bool(self._versions(table))
+        return self._version_file(table, 1).exists()
 
     def label(self, table: str) -> str | None:
         """The label of the table's current version. Jobs use it to tell, after a restart, what they have done."""
@@ -178,13 +179,12 @@ class Warehouse:
 
     def commit(self, *staged: Staged, label: str | None = None) -> None:
         """Make staged rows the current versions of their tables, in the order given."""
+        before = {each.table: self.contents(each.table) for each in staged if self.exists(each.table)}
         for each in staged:
-            versions = self._versions(each.table)
-            number = int(versions[-1].removesuffix(".json")) + 1 if versions else 1
             record = {**vars(each.contents), "schema": each.contents.schema.jsonValue(), "label": label}
-            self._version_file(each.table, f"{number:010}.json").create_text(json.dumps(record))
+            self._version_file(each.table, self._current_version(each.table) + 1).create_text(json.dumps(record))
         for each in staged:
-            self._show_in_catalog(each.table, each.contents)
+            self._show_in_catalog(each.table, each.contents, before.get(each.table))
 
     def tables(self) -> list[str]:
         """Names of all stored tables."""
@@ -226,15 +226,23 @@ class Warehouse:
         self.sql_name(table)
         return f"{self.folder(table)}/{_WRITE_PREFIX}{uuid.uuid4().hex}"
 
-    def _versions(self, table: str) -> list[str]:
-        return Location(self.spark, f"{self.folder(table)}/_versions").child_names()
+    def _current_version(self, table: str) -> int:
+        """Versions count from 1 without gaps, so a few probes find the last of the many that a feed leaves."""
 
-    def _version_file(self, table: str, name: str) -> Location:
-        return Location(self.spark, f"{self.folder(table)}/_versions/{name}")
+        def is_absent(number: int) -> bool:
+            return not self._version_file(table, number).exists()
+
+        beyond = 1
+        while not is_absent(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_absent)
+
+    def _version_file(self, table: str, number: int) -> Location:
+        return Location(self.spark, f"{self.folder(table)}/_versions/{number:010}.json")
 
     def _record(self, table: str, label: str | None = None) -> dict:
-        for name in reversed(self._versions(table)):
-            record = json.loads(self._version_file(table, name).read_text())
+        for number in range(self._current_version(table), 0, -1):
+            record = json.loads(self._version_file(table, number).read_text())
             if label in (None, record["label"]):
                 return record
         wanted = f"{table} labelled {label}" if label else table
@@ -243,10 +251,10 @@ class Warehouse:
     def _partitions(self, table: str) -> dict[str, str]:
         return self.contents(table).partitions if self.exists(table) else {}
 
-    def _show_in_catalog(self, table: str, contents: Contents) -> None:
+    def _show_in_catalog(self, table: str, contents: Contents, previous: Contents | None = None) -> None:
         layer = table.partition(".")[0]
         create_namespace(self.spark, self.prefix + layer, f"{self.root}/{layer}")
-        point_table(self.spark, self.sql_name(table), contents)
+        point_table(self.spark, self.sql_name(table), contents, previous)
 
 
 def gathered(df: DataFrame, partition_by: str) -> DataFrame:

@@ -71,6 +71,25 @@ def test_appending_a_batch_again_doubles_nothing(spark, warehouse):
     assert seen(spark, warehouse) == Counter([(0, 0), (5, 1)])
 
 
+def test_sql_users_see_each_appended_batch_without_the_entry_being_rebuilt(spark, warehouse):
+    def location():
+        return spark.sql(f"DESCRIBE EXTENDED {warehouse.sql_name(TABLE)}").where("col_name = 'Location'").first()[1]
+
+    locations = set()
+    for batch_no in range(6):
+        warehouse.append(TABLE, spark.range(1))
+        assert seen(spark, warehouse) == Counter((0, number) for number in range(batch_no + 1))
+        locations.add(location())
+    assert len(locations) == 1
+
+
+def test_an_entry_that_missed_a_batch_catches_up_with_the_next(spark, warehouse):
+    warehouse.append(TABLE, spark.range(1))
+    Warehouse(spark, warehouse.root, prefix="elsewhere_").append(TABLE, spark.range(1))
+    warehouse.append(TABLE, spark.range(1))
+    assert seen(spark, warehouse) == Counter([(0, 0), (0, 1), (0, 2)])
+
+
 def test_one_pass_fills_two_tables_even_if_one_stays_empty(spark, warehouse):
     destinations = (TABLE, ["id"]), ("layer.held", ["id", "part"])
     staged = warehouse.stage_split(things(spark, (1, 1)), F.col("part") > 1, *destinations)
