@@ -3,12 +3,13 @@
 The star joins its sources strictly and keeps whatever multiplies. This is the forgiving counterpart:
 
 1. Customer numbers are reduced to their letters and digits, without prefixes, so that more ERP rows find a customer.
+   A CRM record that has lost its id gets it back, if only one id has ever held its number.
 2. Each CRM id gets a profile: its latest known values, and what most ERP rows under its current number say.
 3. Two ids are one person when their names are at most one edit apart and they share a believable birth date or
    their current number. Such links chain.
 4. The person's record takes the latest known CRM values, and the ERP values on which most of their ids agree.
 
-CRM records without an id, and ERP rows whose number no id holds, name no person and are left out.
+Other CRM records without an id, and ERP rows whose number no id holds, name no person and are left out.
 """
 
 from datetime import date
@@ -16,13 +17,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.functions.codes import UNKNOWN, source_precedence
 from starloom.functions.dates import date_literal
 from starloom.functions.measures import varies
+from starloom.identity import spellings
 from starloom.operators.components import connected_components
+from starloom.operators.joins import key_set
 from starloom.operators.shaping import drop_null_keys
 from starloom.operators.similarity import one_edit_pairs
-from starloom.plans import rules
 from starloom.sources.scratch import materialize
 
 # What the ERP stores when nobody gave a birth date.
@@ -32,28 +35,28 @@ _CRM_VALUES = ("customer_number", "first_name", "last_name", "marital_status", "
 _ERP_VALUES = ("birthdate", "erp_gender", "country")
 
 
-def canonical_number(number: str) -> Column:
-    """A customer number of any source without case, padding, dashes and prefixes; null if nothing is left."""
-    bare = F.regexp_replace(F.upper(number), r"[^\p{L}\p{N}]", "")
-    return F.nullif(F.regexp_replace(bare, f"^(?:{rules.DEMOGRAPHICS_PREFIX})+", ""), F.lit(""))
-
-
 def customer_profiles(customers: DataFrame, demographics: DataFrame, locations: DataFrame, as_of: date) -> DataFrame:
     """One row per CRM id, from the three raw tables. Each CRM value is a struct of the day it dates from and itself."""
-    records = drop_null_keys(customers, ["cst_id"]).select(
+    records = customers.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_create_date").alias("day"),
-        canonical_number("cst_key").alias("customer_number"),
-        _tidy("cst_firstname").alias("first_name"),
-        _tidy("cst_lastname").alias("last_name"),
-        _known(rules.decode_marital_status("cst_material_status")).alias("marital_status"),
-        _known(rules.decode_erp_gender("cst_gndr")).alias("crm_gender"),
+        spellings.customer_number("cst_key").alias("customer_number"),
+        spellings.tidy("cst_firstname").alias("first_name"),
+        spellings.tidy("cst_lastname").alias("last_name"),
+        spellings.marital_status("cst_material_status").alias("marital_status"),
+        spellings.gender("cst_gndr").alias("crm_gender"),
+    )
+    sources = run_together(
+        customers.sparkSession,
+        {
+            "crm": lambda: _with_recovered_ids(records),
+            "erp": lambda: materialize(_erp_consensus(demographics, locations, as_of)),
+        },
     )
-    crm = records.groupBy("customer_id").agg(
+    crm = sources["crm"].groupBy("customer_id").agg(
         *map(_latest_known, _CRM_VALUES), F.min("day").alias("first_seen"), F.count("*").alias("crm_records")
     )
-    erp = materialize(_erp_consensus(demographics, locations, as_of))
-    return crm.join(erp, F.col("customer_number.value") == F.col("erp_number"), "left").drop("erp_number")
+    return crm.join(sources["erp"], F.col("customer_number.value") == F.col("erp_number"), "left").drop("erp_number")
 
 
 def with_master_ids(profiles: DataFrame) -> DataFrame:
@@ -66,12 +69,12 @@ def with_master_ids(profiles: DataFrame) -> DataFrame:
     evidence = profiles.select("customer_id", name.alias("name"), F.explode(clues).alias("clue")).dropna()
 
     # One id stands for all ids of a spelling, so that many namesakes give as many edges and not their square.
-    spellings = materialize(evidence.groupBy("clue", "name").agg(F.min("customer_id").alias("customer_id")))
-    contested = materialize(spellings.groupBy("clue").count().where("count > 1").select("clue"))
-    slips = one_edit_pairs(spellings.join(contested, "clue", "left_semi"), ["clue"], "name")
+    names = materialize(evidence.groupBy("clue", "name").agg(F.min("customer_id").alias("customer_id")))
+    contested = materialize(names.groupBy("clue").count().where("count > 1").select("clue"))
+    slips = one_edit_pairs(names.join(contested, "clue", "left_semi"), ["clue"], "name")
     for side in "ab":
-        slips = slips.join(spellings.toDF("clue", f"text_{side}", f"id_{side}"), ["clue", f"text_{side}"])
-    namesakes = evidence.join(spellings.toDF("clue", "name", "id_b"), ["clue", "name"]).select("customer_id", "id_b")
+        slips = slips.join(names.toDF("clue", f"text_{side}", f"id_{side}"), ["clue", f"text_{side}"])
+    namesakes = evidence.join(names.toDF("clue", "name", "id_b"), ["clue", "name"]).select("customer_id", "id_b")
 
     people = connected_components(slips.select("id_a", "id_b").union(namesakes))
     linked = profiles.join(people, F.col("customer_id") == F.col("node"), "left")
@@ -111,13 +114,27 @@ def golden_records(profiles: DataFrame) -> DataFrame:
     )
 
 
+def _with_recovered_ids(records: DataFrame) -> DataFrame:
+    """The records that have an id, and those whose number leads to exactly one."""
+    identified = drop_null_keys(records, ["customer_id"])
+    strays = materialize(records.where(F.isnull("customer_id")).drop("customer_id"))
+    sole_holders = (
+        identified.join(key_set(strays, "customer_number"), F.col("customer_number") == F.col("known_key"), "left_semi")
+        .groupBy("customer_number")
+        .agg(F.when(~varies("customer_id"), F.min("customer_id")).alias("customer_id"))
+        .dropna()
+    )
+    return identified.unionByName(strays.join(materialize(sole_holders), "customer_number"))
+
+
 def _erp_consensus(demographics: DataFrame, locations: DataFrame, as_of: date) -> DataFrame:
     believable = (F.col("bdate") > date_literal(PLACEHOLDER_BIRTHDATE)) & (F.col("bdate") <= date_literal(as_of))
-    rows = demographics.unionByName(locations, allowMissingColumns=True).select(
-        canonical_number("cid").alias("erp_number"),
+    places = locations.withColumn("cntry", spellings.tidy("cntry"))
+    rows = demographics.unionByName(places, allowMissingColumns=True).select(
+        spellings.customer_number("cid").alias("erp_number"),
         F.when(believable, F.col("bdate")).alias("birthdate"),
-        _known(rules.decode_erp_gender("gen")).alias("erp_gender"),
-        _known(rules.standardize_country(_tidy("cntry"))).alias("country"),
+        spellings.gender("gen").alias("erp_gender"),
+        spellings.country(F.col("cntry")).alias("country"),
     )
     return rows.groupBy("erp_number").agg(
         *(F.mode(name, deterministic=True).alias(name) for name in _ERP_VALUES),
@@ -127,12 +144,3 @@ def _erp_consensus(demographics: DataFrame, locations: DataFrame, as_of: date) -
 
 def _latest_known(name: str) -> Column:
     return F.max(F.when(F.isnotnull(name), F.struct("day", F.col(name).alias("value")))).alias(name)
-
-
-def _tidy(text: str) -> Column:
-    """Text with every run of white space as one space, and none outside; null if nothing is left."""
-    return F.nullif(F.trim(F.regexp_replace(text, r"[\s\p{Z}]+", " ")), F.lit(""))
-
-
-def _known(label: Column) -> Column:
-    return F.nullif(label, F.lit(UNKNOWN))

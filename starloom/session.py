@@ -12,6 +12,8 @@ DEFAULT_LOAD_TIME = "2025-01-01 00:00:00"
 SQL_SETTINGS = {
     # Split the partitions of hot join keys even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash a shuffled dimension whose partitions all turn out this small, so that the order lines need no sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The feeds remember every customer and every distinct line, which must not have to fit in the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,8 +21,8 @@ SQL_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Order lines compress to about ten bytes, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
-    # A load writes sound and rejected lines side by side, which otherwise costs a sort of every line.
-    "spark.sql.maxConcurrentOutputFileWriters": "2",
+    # Write sound and rejected lines, or a few order years, side by side. Otherwise that costs a sort of every line.
+    "spark.sql.maxConcurrentOutputFileWriters": "10",
 }
 # These can only be chosen before Spark starts.
 STARTUP_SETTINGS = {

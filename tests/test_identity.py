@@ -6,11 +6,11 @@ from itertools import combinations, pairwise, product
 import pytest
 
 from starloom import schemas
-from starloom.identity import golden, jobs
+from starloom.identity import golden, jobs, spellings
 from starloom.operators.components import connected_components
 from starloom.operators.similarity import one_edit_pairs
 from starloom.plans.layers import Layers
-from tests.support import expected, frame, ordered_rows, rows, write_tables
+from tests.support import apply_rule, expected, frame, ordered_rows, rows, write_tables
 
 
 @pytest.mark.parametrize("edges_per_task", [10_000, 20, 0])
@@ -76,6 +76,34 @@ def test_golden_records_mend_keys_chain_slips_and_distrust_placeholders(spark, p
     )
 
 
+def test_a_record_gets_its_id_back_only_from_a_number_with_one_holder(spark, tmp_path):
+    # People made up for the test.
+    customers = [
+        (1, "CU1", "Ada", "Oak", "S", "F", date(2020, 1, 1)),
+        (None, "cu1 ", "Ada", "Elm", "Married", None, date(2021, 1, 1)),
+        (2, "CU2", "Ben", "Fir", "S", "M", None),
+        (3, "CU2", "Cem", "Yew", "S", "M", None),
+        (None, "CU2", "Dan", "Ash", "M", "M", date(2021, 1, 1)),
+    ]
+    records = jobs.customer_golden_records(spark, write_tables(tmp_path, {schemas.CUSTOMERS: customers}))
+    assert rows(records.select("master_id", "last_name", "marital_status", "crm_records")) == Counter(
+        [(1, "Elm", "Married", 2), (2, "Fir", "Single", 1), (3, "Yew", "Single", 1)]
+    )
+
+
+def test_countries_are_read_through_short_forms_dots_and_one_slip(spark):
+    readings = {
+        "uk\r": "United Kingdom",
+        "U.S.": "United States",
+        "Germny": "Germany",
+        "Austria": "Austria",
+        " Spain\t": "Spain",
+        " \r": None,
+        None: None,
+    }
+    assert apply_rule(spark, lambda value: spellings.country(spellings.tidy(value)), "string", readings) == readings
+
+
 def test_every_id_leads_to_exactly_one_golden_record(spark, awkward_dir):
     links = rows(jobs.customer_master_ids(spark, awkward_dir))
     ids = expected(awkward_dir, "silver_customers").select(["cst_id"])
