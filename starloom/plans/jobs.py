@@ -191,8 +191,8 @@ def sales_mart(spark: SparkSession, data_dir: str, warehouse: Warehouse | None =
 def upsert_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge later customer deliveries into the stored clean table, which starts from the snapshot."""
     warehouse = warehouse or Warehouse.trial(spark)
-    if not warehouse.exists(merges.LIVE_CUSTOMERS):
-        merges.start_customers(warehouse, Layers.snapshot_for(warehouse, data_dir).silver(CUSTOMERS))
+    if not merges.is_started(warehouse, CUSTOMERS):
+        merges.start_customers(warehouse, _raw_snapshot(warehouse, data_dir).silver(CUSTOMERS))
     actions = merges.upsert_customers(warehouse, read_source(spark, data_dir, CUSTOMER_INCREMENTS))
     return merges.live_customers(warehouse).join(actions, "cst_id", "left").fillna({"action": "unchanged"})
 
@@ -200,8 +200,8 @@ def upsert_customers(spark: SparkSession, data_dir: str, warehouse: Warehouse |
 def merge_product_versions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge new, corrected and backdated product versions into the stored history, which starts from the snapshot."""
     warehouse = warehouse or Warehouse.trial(spark)
-    if not warehouse.exists(merges.LIVE_PRODUCTS):
-        merges.start_product_versions(warehouse, Layers.snapshot_for(warehouse, data_dir).bronze(PRODUCTS))
+    if not merges.is_started(warehouse, PRODUCTS):
+        merges.start_product_versions(warehouse, _raw_snapshot(warehouse, data_dir).bronze(PRODUCTS))
     merges.merge_product_versions(warehouse, read_source(spark, data_dir, PRODUCT_INCREMENTS))
     return merges.live_product_versions(warehouse)
 
@@ -209,8 +209,8 @@ def merge_product_versions(spark: SparkSession, data_dir: str, warehouse: Wareho
 def merge_sales_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Merge new, late and corrected orders into the stored clean sales, which start from the snapshot."""
     warehouse = warehouse or Warehouse.trial(spark)
-    if not warehouse.exists(merges.LIVE_SALES):
-        merges.start_sales(warehouse, Layers.snapshot_for(warehouse, data_dir).silver(SALES))
+    if not merges.is_started(warehouse, SALES):
+        merges.start_sales(warehouse, _raw_snapshot(warehouse, data_dir).silver(SALES))
     merges.merge_sales_orders(warehouse, read_source(spark, data_dir, SALES_INCREMENTS))
     return merges.live_sales(warehouse)
 
@@ -219,7 +219,7 @@ def stable_customer_keys(spark: SparkSession, data_dir: str, warehouse: Warehous
     """Keep one lasting surrogate key per customer id, giving newly delivered ids the next free numbers."""
     warehouse = warehouse or Warehouse.trial(spark)
     if not warehouse.exists(merges.CUSTOMER_KEYS):
-        merges.extend_customer_keys(warehouse, Layers.snapshot_for(warehouse, data_dir).bronze(CUSTOMERS))
+        merges.extend_customer_keys(warehouse, _raw_snapshot(warehouse, data_dir).bronze(CUSTOMERS))
     merges.extend_customer_keys(warehouse, read_source(spark, data_dir, CUSTOMER_INCREMENTS))
     return merges.customer_keys(warehouse)
 
@@ -229,10 +229,13 @@ def refresh_from_increments(spark: SparkSession, data_dir: str, warehouse: Wareh
     warehouse = warehouse or Warehouse.trial(spark)
     all_merges = (upsert_customers, merge_product_versions, merge_sales_orders)
     run_together(spark, {merge: partial(merge, spark, data_dir, warehouse) for merge in all_merges})
-    merged = Layers.snapshot_for(warehouse, data_dir).with_clean_tables(merges.live_tables(warehouse))
-    loads.publish_gold(warehouse, merged)
+    loads.publish_gold(warehouse, Layers.snapshot_for(warehouse, data_dir, through="silver").with_merges_of(warehouse))
     return _star(Layers.stored_in(warehouse))
 
 
+def _raw_snapshot(warehouse: Warehouse, data_dir: str) -> Layers:
+    return Layers.snapshot_for(warehouse, data_dir, through="bronze")
+
+
 def _star(layers: Layers) -> DataFrame:
     return layers.mart("product_key", "customer_key", *STAR_DETAILS).select(*gold.FACT_COLUMNS, *STAR_DETAILS)

@@ -11,6 +11,7 @@ from starloom.concurrency import run_together
 from starloom.operators.joins import comparable
 from starloom.operators.shaping import drop_null_keys
 from starloom.plans.gold import DIMENSIONS, SALES_NAMES, fact_sales, wide_sales, with_surrogate_keys
+from starloom.plans.merges import live_tables
 from starloom.plans.silver import clean_table
 from starloom.schemas import CATEGORIES, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD, LOAD_STAMP, SALES, SILVER
 from starloom.session import load_time
@@ -32,11 +33,18 @@ class Layers:
     marked as shared, is computed only once, however many threads ask for it.
     """
 
-    def __init__(self, spark: SparkSession, read: Callable[[str, str], DataFrame], stored: Collection[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        read: Callable[[str, str], DataFrame],
+        stored: Collection[str],
+        merged: Mapping[str, DataFrame] | None = None,
+    ):
         self.spark = spark
         self.load_time = load_time(spark)
         self._read = read
         self._stored = stored
+        self._merged = merged or {}
         self._shared: set[str] = set()
         self._computed: dict[str, DataFrame] = {}
         self._locks = {table: threading.Lock() for table in (*SILVER, *DIMENSIONS)}
@@ -49,28 +57,29 @@ class Layers:
         """
         warehouse = Warehouse(spark, data_dir)
         loaded = [layer for layer in _layers_through(through) if warehouse.exists(f"{layer}.{_LAST_TABLES[layer]}")]
-        if loaded:
-            return cls(spark, _warehouse_reader(warehouse), stored=loaded)
-        return cls(spark, lambda _, table: read_source(spark, data_dir, table), stored=["bronze"])
+        if not loaded:
+            return cls(spark, lambda _, table: read_source(spark, data_dir, table), stored=["bronze"])
+        return cls._of_warehouse(warehouse, loaded, through)
 
     @classmethod
     def stored_in(cls, warehouse: Warehouse, through: str = "gold") -> "Layers":
         """The layers of a warehouse, of which those up to and including `through` are read as stored."""
-        return cls(warehouse.spark, _warehouse_reader(warehouse), stored=_layers_through(through))
+        return cls._of_warehouse(warehouse, _layers_through(through), through)
 
     @classmethod
-    def snapshot_for(cls, warehouse: Warehouse, data_dir: str) -> "Layers":
+    def snapshot_for(cls, warehouse: Warehouse, data_dir: str, through: str = "gold") -> "Layers":
         """What later deliveries build on: the warehouse's own layers if it was loaded, else those in `data_dir`."""
         is_loaded = warehouse.exists(f"bronze.{_LAST_TABLES['bronze']}")
-        return cls.open(warehouse.spark, warehouse.root if is_loaded else data_dir)
+        return cls.open(warehouse.spark, warehouse.root if is_loaded else data_dir, through)
 
-    def with_clean_tables(self, replacements: Mapping[str, DataFrame]) -> "Layers":
-        """These layers with some clean tables replaced, and the star derived anew from them."""
-
-        def read(layer: str, table: str) -> DataFrame:
-            return replacements[table] if layer == "silver" and table in replacements else self.table(layer, table)
+    @classmethod
+    def _of_warehouse(cls, warehouse: Warehouse, stored: Collection[str], through: str) -> "Layers":
+        layers = cls(warehouse.spark, _warehouse_reader(warehouse), stored)
+        return layers if through == "bronze" else layers.with_merges_of(warehouse)
 
-        return Layers(self.spark, read, stored=_layers_through("silver"))
+    def with_merges_of(self, warehouse: Warehouse) -> "Layers":
+        """These layers, with a warehouse's merged tables in the place of the clean tables that they continue."""
+        return Layers(self.spark, self._read, self._stored, live_tables(warehouse))
 
     def is_stored(self, layer: str) -> bool:
         """Whether a layer is read rather than derived. There is nothing to derive the raw one from."""
@@ -78,6 +87,8 @@ class Layers:
 
     def table(self, layer: str, table: str) -> DataFrame:
         """A table of any layer, without the load stamp."""
+        if layer == "silver" and table in self._merged:
+            return self._merged[table]
         if self.is_stored(layer):
             return self._read(layer, table)
         if layer == "silver":

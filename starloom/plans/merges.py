@@ -1,7 +1,8 @@
 """Keeping clean tables current from later CRM deliveries, without a full reload.
 
-The merged tables live in the `live` namespace, beside the snapshots that full loads replace. Every merge becomes
-visible in one step and changes nothing when it is repeated, so a merge that stopped is simply run again.
+The merged tables lie in the `live` namespace. Each is labelled with the snapshot that it continues, and stands in for
+its clean table until a full load replaces that snapshot. Every merge becomes visible in one step and changes nothing
+when it is repeated, so a merge that stopped is simply run again.
 """
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,7 @@ LIVE_CUSTOMERS = "live.customers"
 LIVE_PRODUCTS = "live.product_versions"
 LIVE_SALES = "live.sales"
 CUSTOMER_KEYS = "live.customer_keys"
+_LIVE_TABLES = {CUSTOMERS: LIVE_CUSTOMERS, PRODUCTS: LIVE_PRODUCTS, SALES: LIVE_SALES}
 
 # Runs of neighbouring ids share a bucket, so a delivery of new customers rewrites few of them.
 CUSTOMER_BUCKET = "id_bucket"
@@ -29,13 +31,22 @@ CUSTOMER_BUCKETS = 256
 IDS_PER_RUN = 2**16
 
 
+def is_started(warehouse: Warehouse, table: str) -> bool:
+    """Whether a CRM table has a merged table that continues the warehouse's current snapshot."""
+    live = _LIVE_TABLES[table]
+    return warehouse.exists(live) and warehouse.label(live) == _snapshot_label(warehouse, table)
+
+
 def live_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The merged tables, under the names and with the columns of the clean tables that they continue."""
-    return {
-        CUSTOMERS: live_customers(warehouse),
-        PRODUCTS: live_product_versions(warehouse),
-        SALES: live_sales(warehouse).drop("delivered_at"),
-    }
+    """The merged tables of the current snapshot, under the names and with the columns of their clean tables."""
+    readers = {CUSTOMERS: live_customers, PRODUCTS: live_product_versions, SALES: live_sales}
+    started = (table for table in readers if is_started(warehouse, table))
+    return {table: readers[table](warehouse).drop("delivered_at") for table in started}
+
+
+def _snapshot_label(warehouse: Warehouse, table: str) -> str | None:
+    raw = f"bronze.{table}"
+    return warehouse.contents(raw).folder if warehouse.exists(raw) else None
 
 
 def with_customer_bucket(customers: DataFrame) -> DataFrame:
@@ -47,7 +58,7 @@ def with_customer_bucket(customers: DataFrame) -> DataFrame:
 def start_customers(warehouse: Warehouse, clean_customers: DataFrame) -> None:
     """Store the table that `upsert_customers` maintains."""
     customers = gathered(with_customer_bucket(clean_customers), CUSTOMER_BUCKET)
-    warehouse.full_refresh(LIVE_CUSTOMERS, customers, CUSTOMER_BUCKET)
+    warehouse.full_refresh(LIVE_CUSTOMERS, customers, CUSTOMER_BUCKET, _snapshot_label(warehouse, CUSTOMERS))
 
 
 def live_customers(warehouse: Warehouse) -> DataFrame:
@@ -75,7 +86,8 @@ def upsert_customers(warehouse: Warehouse, increments: DataFrame) -> DataFrame:
 
 def start_product_versions(warehouse: Warehouse, raw_products: DataFrame) -> None:
     """Store the table that `merge_product_versions` maintains."""
-    warehouse.full_refresh(LIVE_PRODUCTS, _versions_with_source(raw_products))
+    versions = _versions_with_source(raw_products)
+    warehouse.full_refresh(LIVE_PRODUCTS, versions, label=_snapshot_label(warehouse, PRODUCTS))
 
 
 def live_product_versions(warehouse: Warehouse) -> DataFrame:
@@ -90,7 +102,8 @@ def merge_product_versions(warehouse: Warehouse, increments: DataFrame) -> None:
     latest = latest_per_key(drop_null_keys(increments, ["prd_id"]), ["prd_id"], ["delivered_at"]).drop("delivered_at")
     latest = _prepare(warehouse, latest, "quarantine.product_versions_without_id", increments.where(F.isnull("prd_id")))
     others = warehouse.table_scan(LIVE_PRODUCTS).select("source.*").join(latest, "prd_id", "left_anti")
-    warehouse.full_refresh(LIVE_PRODUCTS, _versions_with_source(others.unionByName(latest)))
+    versions = _versions_with_source(others.unionByName(latest))
+    warehouse.full_refresh(LIVE_PRODUCTS, versions, label=warehouse.label(LIVE_PRODUCTS))
 
 
 def _versions_with_source(raw: DataFrame) -> DataFrame:
@@ -101,8 +114,8 @@ def _versions_with_source(raw: DataFrame) -> DataFrame:
 
 def start_sales(warehouse: Warehouse, clean_sales: DataFrame) -> None:
     """Store the table that `merge_sales_orders` maintains, by order month."""
-    lines = clean_sales.withColumn("delivered_at", F.lit(None).cast(TIMESTAMP))
-    warehouse.full_refresh(LIVE_SALES, gathered(_with_order_month(lines), "order_month"), "order_month")
+    lines = _with_order_month(clean_sales.withColumn("delivered_at", F.lit(None).cast(TIMESTAMP)))
+    warehouse.full_refresh(LIVE_SALES, gathered(lines, "order_month"), "order_month", _snapshot_label(warehouse, SALES))
 
 
 def live_sales(warehouse: Warehouse) -> DataFrame:

@@ -170,12 +170,13 @@ class Warehouse:
         return side("false", *passed_to), side("true", *held_to)
 
     def commit_partitions(self, staged: Staged, values: Collection[int | None]) -> None:
-        """Make staged rows the contents of the partitions `values` of their table, and keep its other partitions."""
+        """Make staged rows the contents of the partitions `values` of their table. The others and its label stay."""
         replaced = {NULL_PARTITION if value is None else str(value) for value in values}
         if strays := staged.contents.partitions.keys() - replaced:
             raise ValueError(f"Rows for {staged.table} fall outside the partitions to replace: {sorted(strays)}")
         kept = {value: folder for value, folder in self._partitions(staged.table).items() if value not in replaced}
-        self.commit(replace(staged, contents=replace(staged.contents, partitions=kept | staged.contents.partitions)))
+        contents = replace(staged.contents, partitions=kept | staged.contents.partitions)
+        self.commit(replace(staged, contents=contents), label=self.label(staged.table))
 
     def commit(self, *staged: Staged, label: str | None = None) -> None:
         """Make staged rows the current versions of their tables, in the order given."""

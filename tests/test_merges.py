@@ -58,6 +58,26 @@ def test_the_star_follows_increments_that_land_apart_from_the_loaded_snapshot(sp
     assert rows(star) != rows(expected(everything, "sales_mart").select(star.columns))
 
 
+def test_reports_read_merged_sales_until_a_full_load_replaces_their_snapshot(spark, warehouse, tmp_path):
+    def order_numbers():
+        return sorted(number for number, in rows(jobs.silver_sales(spark, warehouse.root).select("sls_ord_num")))
+
+    def load(lines):
+        folder = write_tables(tmp_path / f"snapshot-{len(lines)}", {schemas.SALES: lines})
+        loads.adopt_bronze(warehouse, Layers.open(spark, folder))
+
+    late_order = ("SO9", "P1", 2, 20240309, 0, 0, 10, 1, 10, DELIVERIES[0])
+    increments = write_tables(tmp_path / "increments", {schemas.SALES_INCREMENTS: [late_order]})
+    load(TIDY_SNAPSHOT[schemas.SALES])
+    jobs.merge_sales_orders(spark, increments, warehouse)
+    assert order_numbers() == ["SO1", "SO2", "SO3", "SO9"]
+
+    load(TIDY_SNAPSHOT[schemas.SALES][:1])
+    assert order_numbers() == ["SO1"]
+    jobs.merge_sales_orders(spark, increments, warehouse)
+    assert order_numbers() == ["SO1", "SO9"]
+
+
 @pytest.fixture
 def stored_sales(spark, warehouse):
     """Three orders, in January, February and March."""
