@@ -17,10 +17,10 @@ from starloom.operators.shaping import all_of
 from starloom.sources.scratch import materialize
 from starloom.sources.sizing import estimated_bytes
 
-SALTS = 64
 CROWDED_KEY_SETTING = "spark.starloom.crowdedKeyRows"
 DEFAULT_CROWDED_KEY_ROWS = 2_000_000
 _MOST_CROWDED_KEYS = 100
+_FEWEST_SALTS = 64
 # No lookup row is assumed to be smaller than this when a table's size is turned into a number of rows.
 _BYTES_PER_ROW = 2
 
@@ -30,11 +30,6 @@ def comparable(df: DataFrame, key: str) -> Column:
     return fold(key) if isinstance(df.schema[key].dataType, StringType) else F.col(key)
 
 
-def salt(*columns: Column | str) -> Column:
-    """A number below `SALTS` that spreads the rows of one key, even exact copies, and is the same on a task's retry."""
-    return F.pmod(F.hash(F.spark_partition_id(), *columns), F.lit(SALTS))
-
-
 def lookup(df: DataFrame, table: DataFrame, key: str, table_key: str) -> DataFrame:
     """Add the columns of `table`. Unmatched rows stay, with nulls, and a repeated table key multiplies rows.
 
@@ -45,23 +40,29 @@ def lookup(df: DataFrame, table: DataFrame, key: str, table_key: str) -> DataFra
     if not crowded:
         return df.join(table, wanted == offered, "left")
 
-    every_salt = F.when(wanted.isin(crowded), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
-    probes = df.withColumn("_probe", F.explode(every_salt))
-    salted = table.withColumn("_salt", F.when(offered.isin(crowded), salt(*table.columns)).otherwise(0))
+    salts = max(_FEWEST_SALTS, max(crowded.values()) // _crowded_key_rows(table))
+    # The partition spreads even exact copies, and unlike a random number it is the same when a task is retried.
+    salt = F.pmod(F.hash(F.spark_partition_id(), *table.columns), F.lit(salts))
+    wants_crowded = F.equal_null(wanted.isin(*crowded), F.lit(True))
+    probes = df.withColumn("_probe", F.explode(F.sequence(F.lit(0), F.when(wants_crowded, salts - 1).otherwise(0))))
+    salted = table.withColumn("_salt", F.when(offered.isin(*crowded), salt).otherwise(0))
     joined = probes.join(salted, (wanted == offered) & (F.col("_probe") == F.col("_salt")), "left")
     # A crowded key has matches, so a probe that found none only hit an empty salt.
-    empty_salt = F.isnull("_salt") & F.equal_null(wanted.isin(crowded), F.lit(True))
-    return joined.where(~empty_salt).drop("_probe", "_salt")
+    return joined.where(~wants_crowded | F.isnotnull("_salt")).drop("_probe", "_salt")
 
 
-def crowded_keys(table: DataFrame, key: Column) -> list:
-    """The most frequent keys among those with more rows than one task should join. A small table isn't even read."""
-    limit = int(table.sparkSession.conf.get(CROWDED_KEY_SETTING, str(DEFAULT_CROWDED_KEY_ROWS)))
+def crowded_keys(table: DataFrame, key: Column) -> dict[object, int]:
+    """The most frequent keys with more rows than one task should join, and about how many. A small table isn't read."""
+    limit = _crowded_key_rows(table)
     if estimated_bytes(table) <= limit * _BYTES_PER_ROW:
-        return []
+        return {}
     keys = table.select(key.alias("key")).where("key IS NOT NULL")
     frequent = keys.selectExpr(f"approx_top_k(key, {_MOST_CROWDED_KEYS})").first()[0]
-    return [entry["item"] for entry in frequent if entry["count"] > limit]
+    return {entry["item"]: entry["count"] for entry in frequent if entry["count"] > limit}
+
+
+def _crowded_key_rows(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(CROWDED_KEY_SETTING, str(DEFAULT_CROWDED_KEY_ROWS)))
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """Records that exist in several versions: picking one, dating them, and finding the one that applied on a day.
 
-However many rows share a key, no window here holds more of them than a small multiple of the number of days.
+However many rows share a key, no window here holds more of them than a fixed multiple of the number of days.
 """
 
 from collections.abc import Sequence
@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import differs
-from starloom.operators.joins import comparable, salt
+from starloom.operators.joins import comparable
+
+SLICES_PER_DAY = 2048
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -31,21 +33,20 @@ def validity_end_date(
     Versions are ordered by `start`, then by `ties`, by default all other columns. Text keys are compared folded.
 
     One window per key would put a hot key in one task. But a version that is followed by another of the same day
-    ends the day before, whichever version really comes next. So the key's rows are first sorted in salted slices,
-    and only each slice's last version of each day goes on to meet those of the other slices.
+    ends the day before, whichever version really comes next. So each day's rows are first sorted in slices that
+    follow the input's partitions, and only the last of each slice goes on to meet the key's other versions.
     """
     key = [comparable(df, name) for name in keys]
     order = [start, *(ties if ties is not None else (name for name in df.columns if name != start))]
     day = F.col(start).cast("date")
 
-    in_slice = Window.partitionBy(*key, "_slice").orderBy(*order)
-    superseded_same_day = F.equal_null(F.lead(F.struct(day)).over(in_slice), F.struct(day))
+    in_slice = Window.partitionBy(*key, day, "_slice").orderBy(*order)
     settled = F.col("_settled")
-    across_slices = Window.partitionBy(*key, F.when(settled, F.col("_slice"))).orderBy(*order)
+    across_slices = Window.partitionBy(*key, F.when(settled, F.hash(day, "_slice"))).orderBy(*order)
     next_start = F.when(settled, day).otherwise(F.lead(day).over(across_slices))
     return (
-        df.withColumn("_slice", salt(*order))
-        .withColumn("_settled", superseded_same_day)
+        df.withColumn("_slice", F.spark_partition_id() % SLICES_PER_DAY)
+        .withColumn("_settled", F.lead("_slice").over(in_slice).isNotNull())
         .withColumn(end, F.date_sub(next_start, 1))
         .drop("_slice", "_settled")
     )

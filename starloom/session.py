@@ -21,8 +21,8 @@ SQL_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Order lines compress to about ten bytes, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
-    # Write sound and rejected lines, or a few order years, side by side. Otherwise that costs a sort of every line.
-    "spark.sql.maxConcurrentOutputFileWriters": "10",
+    # Write sound and rejected lines side by side. A task sorts its rows once it has this many files open.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
 }
 # These can only be chosen before Spark starts.
 STARTUP_SETTINGS = {

@@ -22,7 +22,7 @@ def test_a_key_that_crowds_the_lookup_side_is_spread_and_gives_the_same_rows(spa
     plain = rows(joins.lookup(df, table, "key", "name"))
 
     settings({joins.CROWDED_KEY_SETTING: "10"})
-    assert joins.crowded_keys(table, F.col("name")) == ["hot", "warm"]
+    assert joins.crowded_keys(table, F.col("name")) == {"hot": 1000, "warm": 13}
     salted = joins.lookup(df, table, "key", "name")
     assert rows(salted) == plain
     assert max(rows(salted.select(F.spark_partition_id())).values()) < plain.total() / 3

@@ -40,6 +40,13 @@ def test_salted_end_dates_equal_those_of_one_window_per_key(spark, as_on_a_clust
     assert rows(validity_end_date(versions, ["key"], "start", "end")) == rows(plain)
 
 
+def test_the_versions_of_one_key_are_dated_by_many_tasks(spark, as_on_a_cluster):
+    start = F.date_from_unix_date((F.col("id") % 50).cast("int"))
+    versions = spark.range(20_000, numPartitions=4).select("id", F.lit("hot").alias("key"), start.alias("start"))
+    dated = validity_end_date(versions, ["key"], "start", "end").select(F.spark_partition_id(), "end")
+    assert max(Counter(task for task, _ in rows(dated).elements()).values()) < 20_000 / 4
+
+
 def test_a_repeated_state_opens_no_version_but_a_return_to_it_does(spark):
     states = [(1, JAN, None), (1, date(2020, 1, 9), None), (1, FEB, "x"), (1, MAR, None)]
     history = change_history(frame(spark, "id int, day date, state string", states), ["id"], "day", ["state"])
