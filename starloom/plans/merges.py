@@ -16,8 +16,9 @@ from starloom.operators.shaping import drop_null_keys
 from starloom.operators.versions import latest_per_key
 from starloom.plans import silver
 from starloom.schemas import BRONZE, CUSTOMERS, PRODUCTS, SALES, TIMESTAMP
+from starloom.sources.partitions import gathered, in_partitions, partition_values
 from starloom.sources.scratch import materialize
-from starloom.sources.warehouse import BATCH_COLUMN, Warehouse, gathered, in_partitions, partition_values
+from starloom.sources.warehouse import BATCH_COLUMN, Warehouse
 
 LIVE_CUSTOMERS = "live.customers"
 LIVE_PRODUCTS = "live.product_versions"

@@ -4,12 +4,12 @@ import hashlib
 import threading
 import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+from starloom.sources.history import Contents
+from starloom.sources.partitions import NULL_PARTITION
 
 _LAYOUT_PROPERTY = "starloom.layout"
 _WRITE_PROPERTY = "starloom.write"
@@ -17,28 +17,6 @@ _WRITE_PROPERTY = "starloom.write"
 _locks: dict[str, threading.Lock] = {}
 
 
-@dataclass(frozen=True)
-class Contents:
-    """Where the Parquet files of one version of a table lie.
-
-    A partitioned table maps each value of its integer partition column, as Spark spells it in folder names, to a
-    folder. Partitions that a change left alone keep pointing to the folders of earlier versions.
-    """
-
-    schema: StructType
-    folder: str
-    partition_by: str | None = None
-    partitions: dict[str, str] = field(default_factory=dict)
-
-    @property
-    def data_folders(self) -> list[str]:
-        return list(self.partitions.values()) if self.partition_by else [self.folder]
-
-    def extends(self, earlier: "Contents") -> bool:
-        """Whether every partition of an earlier version is still here, unchanged."""
-        return earlier.partitions.items() <= self.partitions.items()
-
-
 def publish_view(df: DataFrame, name: str) -> None:
     """Create or replace a relation that SQL in this session can read by its bare name."""
     df.createOrReplaceTempView(name)

@@ -10,10 +10,8 @@ to it. Readers see the old rows or the new ones, never a mixture.
 Nothing is deleted; `superseded_folders` tells a retention job what it may remove. Each table has one writer at a time.
 """
 
-import json
 import re
 import uuid
-from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field, replace
 
@@ -22,8 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from starloom.session import with_recommended_settings
-from starloom.sources.catalog import NULL_PARTITION, Contents, create_namespace, point_table
+from starloom.sources.catalog import create_namespace, point_table
 from starloom.sources.files import Location
+from starloom.sources.history import Contents, History
+from starloom.sources.partitions import NULL_PARTITION, gathered, in_partitions, partition_values
 from starloom.sources.scratch import scratch_path
 from starloom.sources.sizing import with_room_to_shuffle
 from starloom.sources.tables import write_observed
@@ -71,17 +71,19 @@ class Warehouse:
         return f"{self.root}/{table.replace('.', '/')}"
 
     def exists(self, table: str) -> bool:
-        return self._version_file(table, 1).exists()
+        return self._history(table).exists()
 
     def label(self, table: str) -> str | None:
         """The label of the table's current version. Jobs use it to tell, after a restart, what they have done."""
-        return self._record(table)["label"] if self.exists(table) else None
+        return next((label for _, label in self._history(table).newest_first()), None)
 
     def contents(self, table: str, label: str | None = None) -> Contents:
         """The files of a table's current version, or of its latest version with the given label."""
-        record = self._record(table, label)
-        schema = StructType.fromJson(record["schema"])
-        return Contents(schema, record["folder"], record["partition_by"], record["partitions"])
+        for contents, its_label in self._history(table).newest_first():
+            if label in (None, its_label):
+                return contents
+        wanted = f"{table} labelled {label}" if label else table
+        raise LookupError(f"The warehouse at {self.root} has no table {wanted}")
 
     def table_scan(self, table: str, columns: Sequence[str] | None = None, label: str | None = None) -> DataFrame:
         """Read a table, whole or projected. The result keeps showing this version whatever is written later."""
@@ -182,8 +184,7 @@ class Warehouse:
         """Make staged rows the current versions of their tables, in the order given."""
         before = {each.table: self.contents(each.table) for each in staged if self.exists(each.table)}
         for each in staged:
-            record = {**vars(each.contents), "schema": each.contents.schema.jsonValue(), "label": label}
-            self._version_file(each.table, self._current_version(each.table) + 1).create_text(json.dumps(record))
+            self._history(each.table).add(each.contents, label)
         for each in staged:
             self._show_in_catalog(each.table, each.contents, before.get(each.table))
 
@@ -227,27 +228,8 @@ class Warehouse:
         self.sql_name(table)
         return f"{self.folder(table)}/{_WRITE_PREFIX}{uuid.uuid4().hex}"
 
-    def _current_version(self, table: str) -> int:
-        """Versions count from 1 without gaps, so a few probes find the last of the many that a feed leaves."""
-
-        def is_absent(number: int) -> bool:
-            return not self._version_file(table, number).exists()
-
-        beyond = 1
-        while not is_absent(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, key=is_absent)
-
-    def _version_file(self, table: str, number: int) -> Location:
-        return Location(self.spark, f"{self.folder(table)}/_versions/{number:010}.json")
-
-    def _record(self, table: str, label: str | None = None) -> dict:
-        for number in range(self._current_version(table), 0, -1):
-            record = json.loads(self._version_file(table, number).read_text())
-            if label in (None, record["label"]):
-                return record
-        wanted = f"{table} labelled {label}" if label else table
-        raise LookupError(f"The warehouse at {self.root} has no table {wanted}")
+    def _history(self, table: str) -> History:
+        return History(self.spark, self.folder(table))
 
     def _partitions(self, table: str) -> dict[str, str]:
         return self.contents(table).partitions if self.exists(table) else {}
@@ -256,22 +238,3 @@ class Warehouse:
         layer = table.partition(".")[0]
         create_namespace(self.spark, self.prefix + layer, f"{self.root}/{layer}")
         point_table(self.spark, self.sql_name(table), contents, previous)
-
-
-def gathered(df: DataFrame, partition_by: str) -> DataFrame:
-    """Bring each partition's rows together before a write, so that no task leaves a small file in every folder.
-
-    A large partition is spread over as many tasks as it needs. With few partitions, this shuffle isn't worth it.
-    """
-    return df.hint("rebalance", partition_by)
-
-
-def in_partitions(column: str, values: Collection[int | None]) -> Column:
-    """A filter that Spark answers by pruning partitions. Null is a value like any other."""
-    listed = F.col(column).isin([value for value in values if value is not None])
-    return listed | F.isnull(column) if None in values else listed
-
-
-def partition_values(df: DataFrame, column: str) -> list[int | None]:
-    """The partitions that the rows of `df` fall in. There are never more of them than the table has folders."""
-    return [row[0] for row in df.select(column).distinct().collect()]

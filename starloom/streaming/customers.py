@@ -7,8 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from starloom.operators.shaping import drop_null_keys
 from starloom.plans import silver
 from starloom.plans.merges import CUSTOMER_BUCKET, with_customer_bucket
+from starloom.sources.partitions import gathered, partition_values
 from starloom.sources.scratch import materialized
-from starloom.sources.warehouse import BATCH_COLUMN, Warehouse, gathered, partition_values
+from starloom.sources.warehouse import BATCH_COLUMN, Warehouse
 from starloom.streaming.sinks import each_batch
 
 LATEST_CUSTOMERS = "stream.customers"
