@@ -22,11 +22,12 @@ DEFERRED_PER_ITEM = 2
 
 @dataclass(frozen=True)
 class Baskets:
-    """`count` sets of items. A bulk basket has more rows than one tile, and is never gathered in one place."""
+    """`count` sets of items. `bulk_count` of them have more rows than one tile, and are never gathered in one place."""
 
     members: DataFrame
     count: int
-    bulk_sizes: DataFrame | None
+    bulk_sizes: DataFrame
+    bulk_count: int
     tile_size: int
 
     @classmethod
@@ -36,7 +37,7 @@ class Baskets:
         members = complete.select(comparable(df, basket).alias("basket"), comparable(df, item).alias("item"))
         sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
         bulk_sizes, bulk_count, count = materialize_where(sizes, F.col("size") > tile_size)
-        return cls(members, count, bulk_sizes if bulk_count else None, tile_size)
+        return cls(members, count, bulk_sizes, bulk_count, tile_size)
 
     def without_rare_items(self, min_count: int) -> "Baskets":
         """The same baskets, less the items that have too few rows to be in `min_count` of them."""
@@ -46,19 +47,19 @@ class Baskets:
     @cached_property
     def lists(self) -> DataFrame:
         """One stored row per ordinary basket, with its sorted `items`."""
-        ordinary = self.members if self.bulk_sizes is None else self._joined_with_bulk_sizes("left_anti")
+        ordinary = self._joined_with_bulk_sizes("left_anti") if self.bulk_count else self.members
         return materialize(_item_lists(ordinary, "basket").select("items"))
 
     @cached_property
-    def bulk(self) -> DataFrame | None:
-        """One stored row per `item` of each bulk `basket`, with that basket's `size`; None without such baskets."""
-        return None if self.bulk_sizes is None else materialize(self._joined_with_bulk_sizes("inner").distinct())
+    def bulk(self) -> DataFrame:
+        """One stored row per `item` of each bulk `basket`, with that basket's `size`."""
+        return materialize(self._joined_with_bulk_sizes("inner").distinct())
 
     @cached_property
     def item_counts(self) -> DataFrame:
         """Each `item` with the number of `baskets` that hold it."""
         items = self.lists.select(F.explode("items").alias("item"))
-        if self.bulk is not None:
+        if self.bulk_count:
             items = items.unionByName(self.bulk.select("item"))
         return materialize(items.groupBy("item").agg(F.count("*").alias("baskets")))
 
@@ -70,12 +71,12 @@ class Baskets:
 def frequent_pairs(baskets: Baskets, min_count: int) -> DataFrame:
     """Every pair `item_a` < `item_b` that shares at least `min_count` baskets, with that number as `baskets`."""
     ordinary_pairs = _pairs_within(baskets.lists)
-    if baskets.bulk is None:
+    if not baskets.bulk_count:
         return _count_pairs(ordinary_pairs, min_count)
 
     # The smallest basket that a frequent pair shares is followed by `min_count - 1` larger ones for both its items.
     # So it is deferred for neither, and the pair is found there.
-    defer = min(min_count - 1, DEFERRED_PER_ITEM)
+    defer = min(min_count - 1, DEFERRED_PER_ITEM, baskets.bulk_count)
     bulk = materialize(baskets.bulk.join(baskets.item_counts.where(F.col("baskets") >= min_count), "item", "left_semi"))
     place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
     deferred = materialize(bulk.withColumn("place", place).where(F.col("place") <= defer).select("basket", "item"))
@@ -126,7 +127,7 @@ def frequent_sets(baskets: Baskets, min_count: int) -> DataFrame:
 def _distinct_lists(baskets: Baskets) -> DataFrame:
     """The baskets of three or more items, with equal ones counted as `copies`. Rare items must be gone."""
     lists = baskets.lists
-    if baskets.bulk is not None:
+    if baskets.bulk_count:
         lists = lists.unionByName(_item_lists(baskets.bulk, "basket").select("items"))
     counted = lists.where(F.size("items") > 2).groupBy("items").agg(F.count("*").alias("copies"))
     return materialize(counted).withColumn("prefix", F.slice("items", 1, 0))
