@@ -1,4 +1,4 @@
-"""The command line: `python -m starloom refresh | run | sql | jobs`."""
+"""The command line: `python -m starloom refresh | run | sql | superseded | jobs`."""
 
 import argparse
 import logging
@@ -12,8 +12,10 @@ from starloom.plans.layers import LAYERS
 from starloom.plans.load_report import LoadFailed
 from starloom.plans.refresh import refresh_warehouse
 from starloom.registry import jobs, takes_warehouse
+from starloom.schemas import TEXT, columns
 from starloom.session import LOAD_TIME_SETTING, build_session
 from starloom.sources.extracts import MAX_REJECTS_PER_CHUNK, read_delivery
+from starloom.sources.tables import small_table
 from starloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,7 +31,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
-    spark = build_session(options.master)
+    spark = build_session(options.master, dict(options.conf))
     spark.conf.set(LOAD_TIME_SETTING, options.load_time.isoformat())
     try:
         result = options.action(spark, options)
@@ -62,9 +64,22 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.sql(options.query)
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    folders = Warehouse(spark, options.warehouse).superseded_folders()
+    return small_table(spark, [{"folder": folder} for folder in folders], columns(folder=TEXT))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--master", help="Spark master; leave it out under spark-submit")
+    shared.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE")
     shared.add_argument("--prefix", default="", help="put before the names of the catalog's namespaces")
     shared.add_argument("--load-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
     shared.add_argument("--output", help="new folder to write the result to as Parquet, instead of showing it")
@@ -91,4 +106,8 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("warehouse", help="root folder of the warehouse")
     sql.add_argument("query")
     sql.set_defaults(action=_sql)
+
+    superseded = commands.add_parser("superseded", parents=[shared], help="list the folders that no table uses")
+    superseded.add_argument("warehouse", help="root folder of the warehouse; nothing may be loading into it")
+    superseded.set_defaults(action=_superseded)
     return parser

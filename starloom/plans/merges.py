@@ -96,14 +96,21 @@ def live_product_versions(warehouse: Warehouse) -> DataFrame:
 
 
 def merge_product_versions(warehouse: Warehouse, increments: DataFrame) -> None:
-    """Add or replace product versions by their id, and close all validity ranges again.
+    """Add or replace product versions by their id, and close the validity ranges of their products again.
 
-    A backdated or re-keyed version moves the end dates of its old and its new neighbours.
+    A backdated or re-keyed version moves the end dates of its old and its new neighbours. The versions of all other
+    products are copied as they are.
     """
     latest = latest_per_key(drop_null_keys(increments, ["prd_id"]), ["prd_id"], ["delivered_at"]).drop("delivered_at")
     latest = _prepare(warehouse, latest, "quarantine.product_versions_without_id", increments.where(F.isnull("prd_id")))
-    others = warehouse.table_scan(LIVE_PRODUCTS).select("source.*").join(latest, "prd_id", "left_anti")
-    versions = _versions_with_source(others.unionByName(latest))
+    stored = warehouse.table_scan(LIVE_PRODUCTS)
+    replaced = stored.select("source.*").join(latest, "prd_id", "left_semi")
+    touched = materialize(replaced.unionByName(latest).select(fold("prd_key").alias("product")).distinct())
+
+    is_touched = F.equal_null(fold("source.prd_key"), "product")
+    neighbours = stored.join(touched, is_touched, "left_semi").select("source.*").join(latest, "prd_id", "left_anti")
+    redated = _versions_with_source(neighbours.unionByName(latest))
+    versions = stored.join(touched, is_touched, "left_anti").unionByName(redated)
     warehouse.full_refresh(LIVE_PRODUCTS, versions, label=warehouse.label(LIVE_PRODUCTS))
 
 

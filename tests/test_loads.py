@@ -11,7 +11,7 @@ from starloom.plans.layers import Layers
 from starloom.plans.load_report import LoadFailed
 from starloom.quality import jobs as quality
 from starloom.session import DEFAULT_LOAD_TIME, LOAD_TIME_SETTING
-from starloom.sources.tables import read_source
+from starloom.sources.tables import BATCH_SIZE_SETTING, read_source
 from starloom.sources.warehouse import Warehouse
 from starloom.statements import statement
 from tests.awkward import as_extract_lines
@@ -168,3 +168,14 @@ def test_command_line_lists_and_runs_jobs(settings, small_dir, capsys):
     assert cli.main(["jobs"]) == cli.main(["run", "silver_categories", small_dir]) == 0
     shown = capsys.readouterr().out
     assert "sales_by_category" in shown and "|maintenance|" in shown
+
+
+def test_command_line_takes_settings_and_lists_old_folders_without_removing_them(spark, settings, warehouse, capsys):
+    settings({LOAD_TIME_SETTING: DEFAULT_LOAD_TIME, BATCH_SIZE_SETTING: "1"})
+    warehouse.full_refresh("layer.things", spark.range(1))
+    old = warehouse.contents("layer.things").folder
+    warehouse.full_refresh("layer.things", spark.range(2))
+    assert cli.main(["superseded", warehouse.root, "--conf", f"{BATCH_SIZE_SETTING}=2"]) == 0
+    shown = capsys.readouterr().out
+    assert old in shown and warehouse.contents("layer.things").folder not in shown
+    assert (spark.read.parquet(old).count(), spark.conf.get(BATCH_SIZE_SETTING)) == (1, "2")
