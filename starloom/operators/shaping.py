@@ -74,8 +74,10 @@ def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by AND."""
     return reduce(lambda left, right: left & right, conditions)
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by OR."""
     return reduce(lambda left, right: left | right, conditions)

@@ -63,6 +63,7 @@ def start_customers(warehouse: Warehouse, clean_customers: DataFrame) -> None:
 
 
 def live_customers(warehouse: Warehouse) -> DataFrame:
+    """The clean customers after all merges so far."""
     return warehouse.table_scan(LIVE_CUSTOMERS).drop(CUSTOMER_BUCKET)
 
 
@@ -92,6 +93,7 @@ def start_product_versions(warehouse: Warehouse, raw_products: DataFrame) -> Non
 
 
 def live_product_versions(warehouse: Warehouse) -> DataFrame:
+    """The clean product versions after all merges so far."""
     return warehouse.table_scan(LIVE_PRODUCTS).drop("source")
 
 
@@ -127,6 +129,7 @@ def start_sales(warehouse: Warehouse, clean_sales: DataFrame) -> None:
 
 
 def live_sales(warehouse: Warehouse) -> DataFrame:
+    """The clean order lines after all merges so far. `delivered_at` is null for those of the snapshot."""
     return warehouse.table_scan(LIVE_SALES).drop("order_month")
 
 
@@ -169,6 +172,7 @@ def _with_order_month(lines: DataFrame) -> DataFrame:
 
 
 def customer_keys(warehouse: Warehouse) -> DataFrame:
+    """Every customer id with its lasting key."""
     return warehouse.table_scan(CUSTOMER_KEYS).drop(BATCH_COLUMN)
 
 

@@ -44,12 +44,14 @@ class History:
         return self._file(1).exists()
 
     def newest_first(self) -> Iterator[tuple[Contents, str | None]]:
+        """Each version's contents and label, read only as far as the caller goes."""
         for number in range(self._count(), 0, -1):
             record = json.loads(self._file(number).read_text())
             schema = StructType.fromJson(record["schema"])
             yield Contents(schema, record["folder"], record["partition_by"], record["partitions"]), record["label"]
 
     def add(self, contents: Contents, label: str | None) -> None:
+        """Make `contents` the current version, in one step."""
         record = {**vars(contents), "schema": contents.schema.jsonValue(), "label": label}
         self._file(self._count() + 1).create_text(json.dumps(record))
 

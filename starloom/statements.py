@@ -15,6 +15,7 @@ def _files() -> dict[str, Path]:
 
 
 def has_statement(name: str) -> bool:
+    """Whether SQL can state what the job `name` returns."""
     return name in _files()
 
 
