@@ -5,36 +5,45 @@ The graph is shrunk by randomised contraction (Boegeholz, Brand and Todor, "In-d
 even from one long chain, and a node with millions of neighbours costs only an aggregate.
 """
 
-import pyarrow
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.sources.scratch import materialize, materialize_counted
+from starloom.sources.scratch import materialize, materialize_counted, release
 
-EDGES_PER_TASK = 100_000
+EDGES_PER_TASK = 1_000_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For each `node` that is linked to another: the smallest node of its `component`, and the component's `size`.
 
-    `edges` has two columns. Contraction goes on until no more than `edges_per_task` edges are left, which one task
-    then finishes; there is no limit on the number of passes.
+    `edges` has two columns. Contraction goes on until no edge is left, with no limit on the number of passes. As the
+    graph shrinks so does the number of tasks, to one per `edges_per_task` edges or one per core if that is more.
     """
-    edges, count = materialize_counted(_simple(edges))
-    passes = []
-    while count > edges_per_task:
-        leaders = materialize(_leaders(edges, seed=len(passes)))
-        passes.append(leaders)
-        for end in ("low", "high"):
-            edges = edges.join(leaders.toDF(end, f"{end}_leader"), end)
-        edges, count = materialize_counted(_simple(edges.select("low_leader", "high_leader")))
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    graph, count = materialize_counted(_simple(edges))
+    if not count:
+        return graph.select(F.col("low").alias("node"), F.col("low").alias("component"), F.expr("0L").alias("size"))
 
-    labels = materialize(_label_remainder(edges))
-    for leaders in reversed(passes):
-        inherited = leaders.join(labels.toDF("leader", "label"), "leader", "left")
-        labels = materialize(inherited.select("node", F.coalesce("label", "leader").alias("label")))
-    summary = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return labels.join(materialize(summary) if passes else summary, "label").drop("label")
+    passes = []
+    while count:
+        tasks = max(cores, ceil(count / edges_per_task))
+        leaders = materialize(_leaders(graph, seed=len(passes)).coalesce(tasks))
+        passes.append((leaders, tasks))
+        contracted, count = materialize_counted(_contract(graph, leaders).coalesce(tasks))
+        release(graph)
+        graph = contracted
+    release(graph)
+
+    labels, tasks = passes.pop()
+    for leaders, tasks in reversed(passes):
+        later = labels
+        inherited = leaders.join(later.toDF("leader", "final"), "leader", "left")
+        labels = materialize(inherited.select("node", F.coalesce("final", "leader").alias("leader")).coalesce(tasks))
+        release(leaders, later)
+    summary = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return labels.join(materialize(summary.coalesce(tasks)), "leader").drop("leader")
 
 
 def shared_value_edges(df: DataFrame, node: str, values: list[str]) -> DataFrame:
@@ -57,22 +66,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("leader", F.xxhash64(F.lit(seed), "leader")).alias("leader"))
 
 
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    # A nested function travels with the task, so the executors don't need this package installed.
-    def union_find(batches):
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for low, high in zip(batch["low"].to_pylist(), batch["high"].to_pylist()):
-                parents[root(high)] = root(low)
-        nodes = list(parents)
-        labels = [pyarrow.array(values, pyarrow.int64()) for values in (nodes, [root(node) for node in nodes])]
-        yield pyarrow.record_batch(labels, names=["node", "label"])
-
-    return edges.coalesce(1).mapInArrow(union_find, "node bigint, label bigint")
+def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    for end in ("low", "high"):
+        edges = edges.join(leaders.toDF(end, f"{end}_leader"), end)
+    return _simple(edges.select("low_leader", "high_leader"))

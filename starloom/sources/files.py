@@ -1,8 +1,7 @@
 """The few file operations that Spark's readers and writers don't offer, on any Hadoop file system."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -50,18 +49,16 @@ class Location:
         if self.exists() or not self._file_system.rename(draft, self._path):
             raise FileExistsError(f"{self} was written by someone else")
 
-    def new_temporary_child(self, prefix: str) -> str:
-        """Make a new folder inside this one. That folder, and nothing else, goes when the application ends."""
-        child = self._path.suffix(f"/{prefix}-{uuid.uuid4().hex}")
-        self._file_system.mkdirs(child)
-        self._file_system.deleteOnExit(child)
-        return child.toString()
 
-    @contextmanager
-    def passing_child(self) -> Iterator[str]:
-        """A new path inside this folder. What is written there, and nothing else, goes at the end of the block."""
+class OwnFolder(Location):
+    """A new folder inside `parent`, which goes when the application ends. Nothing outside it is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._file_system.deleteOnExit(self._path)
+
+    def new_child(self) -> tuple[str, Callable[[], object]]:
+        """An unused path in this folder, and a function that removes what has been written there."""
         child = self._path.suffix(f"/{uuid.uuid4().hex}")
-        try:
-            yield child.toString()
-        finally:
-            self._file_system.delete(child, True)
+        return child.toString(), lambda: self._file_system.delete(child, True)

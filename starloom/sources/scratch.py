@@ -1,36 +1,37 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive lost executors."""
 
-import tempfile
 import threading
-import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.sources.files import Location
+from starloom.sources.files import OwnFolder
 from starloom.sources.tables import write_observed
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[str, OwnFolder] = {}
 _folder_lock = threading.Lock()
+_removers: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints. Only a local session may do without one."""
+    """The folder that the cluster names for checkpoints. A local session without one uses its SQL warehouse folder."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if spark.sparkContext.master.startswith("local"):
-        return tempfile.gettempdir()
+        return spark.conf.get("spark.sql.warehouse.dir")
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can read and write")
 
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path inside this application's own folder, which is removed when the application ends."""
-    return f"{_application_folder(spark)}/{uuid.uuid4().hex}"
+    path, _ = _application_folder(spark).new_child()
+    return path
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -40,14 +41,21 @@ def materialize(df: DataFrame) -> DataFrame:
     the broadcast threshold, and otherwise shuffles it in the plain form in which adaptive execution can split
     hot keys. It cannot split them when an aggregate feeds the join directly.
     """
-    return _store(df, scratch_path(df.sparkSession))
+    stored, _ = materialize_observed(df)
+    return stored
 
 
 def materialize_observed(df: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """`materialize`, also returning the named aggregates, which are gathered while the rows are written."""
-    path = scratch_path(df.sparkSession)
-    observed = write_observed(df, path, aggregates)
-    return df.sparkSession.read.schema(df.schema).parquet(path), observed
+    path, remove = _application_folder(df.sparkSession).new_child()
+    observed = {}
+    if aggregates:
+        observed = write_observed(df, path, aggregates)
+    else:
+        df.write.parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _removers[stored] = remove
+    return stored, observed
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
@@ -63,22 +71,26 @@ def materialize_where(df: DataFrame, condition: Column) -> tuple[DataFrame, int,
     return stored, matching, all_rows.get["rows"]
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that `materialize` returned and that nothing will read again. Others are ignored."""
+    for table in tables:
+        if remove := _removers.pop(table, None):
+            remove()
+
+
 @contextmanager
 def materialized(df: DataFrame) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, so that a stream doesn't pile up one scratch table per batch."""
-    spark = df.sparkSession
-    with Location(spark, _application_folder(spark)).passing_child() as path:
-        yield _store(df, path)
-
-
-def _store(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = materialize(df)
+    try:
+        yield stored
+    finally:
+        release(stored)
 
 
-def _application_folder(spark: SparkSession) -> str:
+def _application_folder(spark: SparkSession) -> OwnFolder:
     application = spark.sparkContext.applicationId
     with _folder_lock:
         if application not in _application_folders:
-            _application_folders[application] = Location(spark, shared_folder(spark)).new_temporary_child("starloom")
+            _application_folders[application] = OwnFolder(spark, shared_folder(spark), "starloom")
     return _application_folders[application]

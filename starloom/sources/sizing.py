@@ -16,6 +16,18 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def tasks_for(df: DataFrame, bytes_per_task: int) -> int:
+    """One task for every `bytes_per_task` of `df`, and at least one per core.
+
+    Where Spark has no plausible estimate, as after a join, the session's number of shuffle partitions stands in.
+    """
+    spark = df.sparkSession
+    needed = estimated_bytes(df) // bytes_per_task
+    if needed > 10 * MOST_SHUFFLE_PARTITIONS:
+        needed = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(min(needed, MOST_SHUFFLE_PARTITIONS), spark.sparkContext.defaultParallelism)
+
+
 def with_room_to_shuffle(scan: DataFrame) -> DataFrame:
     """Raise the number of partitions that the session's shuffles start with, if `scan` is too large for it.
 

@@ -13,7 +13,7 @@ from starloom.plans.layers import Layers
 from tests.support import apply_rule, expected, frame, ordered_rows, rows, write_tables
 
 
-@pytest.mark.parametrize("edges_per_task", [10_000, 20, 0])
+@pytest.mark.parametrize("edges_per_task", [10_000, 20])
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark, edges_per_task):
     nodes = random.Random(9).sample(range(-500, 500), 103)
     chain, star, cycle = nodes[:60], nodes[60:100], nodes[100:]
