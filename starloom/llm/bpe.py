@@ -1,17 +1,17 @@
 """Byte-level byte-pair encoding and decoding, with the merges folded by Spark's higher-order functions.
 
-Encoding is one stage without a shuffle. A task splits its texts into words and gathers the distinct words of a block
-of documents. Spark folds the ranked merges over the bytes of each distinct word, looking pairs up in a literal rank
-map, and each document's ids are then laid together from those of its words.
+Encoding is one stage without a shuffle. A task splits its texts into words, and passes on only the words that it has
+not met before. Spark folds the ranked merges over the bytes of each of these distinct words, looking pairs up in a
+literal rank map, and each document's ids are then laid together from those of its words.
 """
 
 import base64
 import heapq
 import json
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import count
+from itertools import count, islice
 from pathlib import Path
 
 import numpy as np
@@ -22,23 +22,27 @@ from pyspark.sql import functions as F
 
 from starloom.llm.arrays import bounded_batches, bounded_ranges, concatenate_entries, list_array
 from starloom.llm.documents import texts
+from starloom.sources.sizing import tasks_for
 
 # The usual way to split text into words for byte-level vocabularies of about 50,000 tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A block of documents is closed at this many words or distinct words, which bounds a task's memory.
-BLOCK_WORDS = 6_000_000
-BLOCK_DISTINCT_WORDS = 400_000
+# Large tasks meet each word many times and fold it once.
+INPUT_BYTES_PER_TASK = 128 * 2**20
+# A task starts afresh once it has met this many distinct words, which bounds its memory.
+REMEMBERED_WORDS = 1_300_000
 # The fold is quadratic in the length of a word, so a longer one is first cut into its tokens with a heap.
 LONGEST_FOLDED_WORD = 128
 
-# A part of a word is one number: the rank of merging it with the next part, then its position, then its token id.
-# The least part of a word is thus the leftmost of its best merges.
-_FIELD = 2**20
-_NONE = _FIELD - 1
-_RANK = _FIELD**2
+# A part of a word is one number. From the top, its fields are the rank of merging it with the next part (20 bits), its
+# start and end in the word (10 bits each), and its token id (20 bits). The least part is thus the leftmost best merge.
+_RANK, _START, _END = 40, 30, 20
+_NONE, _OFFSET = 2**20 - 1, 2**10 - 1
+_ABSORBED = 2**60 - 1
 
+_BLOCK_TEXT_BYTES = 4 * 2**20
 _BLOCK_SCHEMA = (
-    "doc_ids array<bigint>, word_counts array<int>, word_numbers binary, words array<array<smallint>>, whole array<int>"
+    "doc_ids array<bigint>, word_counts array<int>, word_numbers binary, "
+    "known_words int, new_words array<array<int>>, whole array<int>"
 )
 
 Ranks = Mapping[bytes, int]
@@ -50,7 +54,9 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_words: int = BLOCK_WORDS) -> DataFrame:
+def encode(
+    docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, remembered_words: int = REMEMBERED_WORDS
+) -> DataFrame:
     """`doc_id` and the token `ids` of every row; a null or empty text has none.
 
     Each match of `pattern` is encoded by itself. A match that is a token stays whole. In any other, the adjacent
@@ -58,14 +64,17 @@ def encode(docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_wo
     """
     if max(ranks.values()) >= _NONE:
         raise ValueError(f"Token ids must be below {_NONE}")
-    split = partial(_word_blocks, ranks=ranks, pattern=pattern, block_words=block_words)
-    word_ids = F.zip_with(
-        "words", "whole", lambda word, whole: F.when(whole.isNull(), _fold(word, ranks)).otherwise(F.array(whole))
-    )
+    split = partial(_word_blocks, ranks=ranks, pattern=pattern, remembered_words=remembered_words)
+
+    def word_ids(word: Column, whole: Column) -> Column:
+        return F.when(whole.isNull(), _fold(word, ranks)).otherwise(F.array(whole))
+
     return (
         texts(docs)
+        .coalesce(tasks_for(docs, INPUT_BYTES_PER_TASK))
         .mapInArrow(split, _BLOCK_SCHEMA)
-        .select("doc_ids", "word_counts", "word_numbers", word_ids.alias("word_ids"))
+        .withColumn("new_ids", F.zip_with("new_words", "whole", word_ids))
+        .drop("new_words", "whole")
         .mapInArrow(_assemble, "doc_id bigint, ids array<int>")
     )
 
@@ -94,7 +103,7 @@ def _rank_map(ranks: Ranks) -> tuple[Column, int]:
     Spark searches a map entry by entry, so the pairs are dealt to many small maps by a remainder.
     """
     pairs = {
-        ranks[token[:cut]] * _FIELD + ranks[token[cut:]]: rank
+        ranks[token[:cut]] << _END | ranks[token[cut:]]: rank
         for token, rank in ranks.items()
         for cut in range(1, len(token))
         if token[:cut] in ranks and token[cut:] in ranks
@@ -105,90 +114,112 @@ def _rank_map(ranks: Ranks) -> tuple[Column, int]:
     return _literal(buckets, "array<map<string,bigint>>").cast("array<map<bigint,bigint>>"), len(buckets)
 
 
-def _let(value: Column, body) -> Column:
+def _first_parts(ranks: Ranks) -> Column:
+    """The part that each byte is at the start of a word, before each of the 256 bytes and before the word's end."""
+    singles = [bytes([byte]) for byte in range(256)]
+    parts = [
+        (ranks.get(byte + following, _NONE) if following else _NONE) << _RANK | 1 << _END | ranks[byte]
+        for byte in singles
+        for following in [*singles, b""]
+    ]
+    return _literal(parts, "array<bigint>")
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body` applied to `value`, which is evaluated once and stands once in the plan however often it is used."""
-    return F.transform(F.array(value), body)[0]
+    return F.aggregate(F.array(), value, lambda same, _: same, body)
+
+
+def _field(part: Column, shift: int, mask: int) -> Column:
+    return F.shiftright(part, shift).bitwiseAND(mask)
 
 
 def _fold(word: Column, ranks: Ranks) -> Column:
-    """The token ids of an array of bytes."""
+    """The token ids of an array of bytes.
+
+    Each part stays at the index of its first byte, so a merge rewrites three elements and moves none. Spark interprets
+    the functions inside a fold, and slicing, joining or searching arrays there would cost many times as much.
+    """
     literal_map, buckets = _rank_map(ranks)
-    byte_ids = _literal([ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
-    # A part that merges with nothing stands at both ends, so that every merge has two neighbours.
-    edge = F.lit(_NONE * _RANK + _NONE)
+    first_parts = _first_parts(ranks)
 
     def fold_with(rank_map: Column) -> Column:
-        def ranked(part: Column, following_id: Column) -> Column:
-            pair = part % _FIELD * _FIELD + following_id
-            return F.coalesce(rank_map[(pair % buckets).cast("int")][pair], F.lit(_NONE)) * _RANK + part % _RANK
+        def rank_field(left_id: Column, right_id: Column) -> Column:
+            pair = F.shiftleft(left_id, _END).bitwiseOR(right_id)
+            rank = _let(pair, lambda key: rank_map[(key % buckets).cast("int")][key])
+            return F.shiftleft(F.coalesce(rank, F.lit(_NONE)), _RANK)
+
+        def single(byte: Column, at: Column) -> Column:
+            following = F.coalesce(F.get(word, at + 1), F.lit(256))
+            return first_parts[byte * 257 + following] + at.cast("bigint") * (2**_START + 2**_END)
+
+        def merge(parts: Column, best: Column, start: Column, middle: Column) -> Column:
+            token, end = F.shiftright(best, _RANK), _field(parts[middle], _END, _OFFSET)
+            bounds = best.bitwiseAND(_OFFSET << _START).bitwiseOR(F.shiftleft(end, _END))
+            merged = rank_field(token, F.get(parts, end.cast("int")).bitwiseAND(_NONE)).bitwiseOR(bounds.bitwiseOR(token))
 
-        def merge_at(parts: Column, best: Column, at: Column) -> Column:
-            token = F.shiftright(best, _RANK.bit_length() - 1)
-            renewed = F.array(ranked(parts[at - 2], token), ranked(best - best % _FIELD + token, parts[at + 1] % _FIELD))
-            return F.concat(F.slice(parts, 1, at - 2), renewed, F.slice(parts, at + 2, _FIELD))
+            def updated(part: Column, at: Column) -> Column:
+                ranked_anew = rank_field(part.bitwiseAND(_NONE), token).bitwiseOR(part.bitwiseAND(2**_RANK - 1))
+                earlier = F.when(_field(part, _END, _OFFSET) == start, ranked_anew).otherwise(part)
+                return F.when(at > middle, part).when(at < start, earlier).when(at == start, merged).otherwise(_ABSORBED)
+
+            return F.transform(parts, updated)
 
         def merge_best(parts: Column, _: Column) -> Column:
-            return _let(
-                F.array_min(parts),
-                lambda best: F.when(best >= _NONE * _RANK, parts).otherwise(
-                    _let(F.array_position(parts, best).cast("int"), lambda at: merge_at(parts, best, at))
-                ),
-            )
+            def merged(best: Column) -> Column:
+                first, second = (_field(best, shift, _OFFSET).cast("int") for shift in (_START, _END))
+                return _let(first, lambda start: _let(second, lambda middle: merge(parts, best, start, middle)))
 
-        def single(byte: Column, at: Column) -> Column:
-            return ranked(byte_ids[byte] + at * _FIELD, F.coalesce(byte_ids[F.get(word, at + 1)], F.lit(_NONE)))
+            return _let(F.array_min(parts), lambda best: F.when(best < _NONE << _RANK, merged(best)).otherwise(parts))
 
         def token_ids(parts: Column) -> Column:
-            return F.transform(F.slice(parts, 2, F.size(parts) - 2), lambda part: (part % _FIELD).cast("int"))
+            remaining = F.filter(parts, lambda part: part < _ABSORBED)
+            return F.transform(remaining, lambda part: part.bitwiseAND(_NONE).cast("int"))
 
-        singles = F.concat(F.array(edge), F.transform(word, single), F.array(edge))
-        return F.aggregate(F.slice(word, 2, _FIELD), singles, merge_best, token_ids)
+        return F.aggregate(word, F.transform(word, single), merge_best, token_ids)
 
     return _let(literal_map, fold_with)
 
 
 def _word_blocks(
-    batches: Iterable[pa.RecordBatch], ranks: Ranks, pattern: str, block_words: int
+    batches: Iterable[pa.RecordBatch], ranks: Ranks, pattern: str, remembered_words: int
 ) -> Iterator[pa.RecordBatch]:
-    """One row per block of documents: its distinct words, and each document as the numbers of its words."""
-    split = regex.compile(pattern).findall
-    doc_ids, documents, numbers, size = [], [], defaultdict(count().__next__), 0
-    for batch in bounded_batches(batches):
-        doc_ids += batch["doc_id"].to_pylist()
+    """One row per block of documents: each as the numbers of its words, and the words numbered from `known_words` on."""
+    split, numbers = regex.compile(pattern).findall, None
+    for batch in bounded_batches(batches, _BLOCK_TEXT_BYTES):
+        if numbers is None or len(numbers) >= remembered_words:
+            numbers = defaultdict(count().__next__)
+        known_words, documents = len(numbers), []
         for text in batch["text"].to_pylist():
             words = split(text)
             if max(map(len, words), default=0) > LONGEST_FOLDED_WORD:
                 words = [piece for word in words for piece in _foldable_pieces(word, ranks)]
             documents.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
-            size += len(words) + 32
-        if size >= block_words or len(numbers) >= BLOCK_DISTINCT_WORDS:
-            yield _block(doc_ids, documents, numbers, ranks)
-            doc_ids, documents, numbers, size = [], [], defaultdict(count().__next__), 0
-    if doc_ids:
-        yield _block(doc_ids, documents, numbers, ranks)
-
-
-def _block(doc_ids: list, documents: list[np.ndarray], words: Iterable[str | bytes], ranks: Ranks) -> pa.RecordBatch:
-    spelled = [word.encode() if isinstance(word, str) else word for word in words]
-    byte_arrays = list_array(np.frombuffer(b"".join(spelled), np.uint8).astype(np.int16), list(map(len, spelled)))
-    return pa.record_batch(
-        {
-            "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
-            "word_counts": pa.array([list(map(len, documents))], pa.list_(pa.int32())),
-            "word_numbers": pa.array([b"".join(documents)], pa.binary()),
-            "words": list_array(byte_arrays, [len(spelled)]),
-            "whole": pa.array([list(map(ranks.get, spelled))], pa.list_(pa.int32())),
-        }
-    )
+        newest_first = islice(reversed(numbers), len(numbers) - known_words)
+        new = [word.encode() if isinstance(word, str) else word for word in newest_first][::-1]
+        byte_arrays = list_array(np.frombuffer(b"".join(new), np.uint8).astype(np.int32), list(map(len, new)))
+        yield pa.record_batch(
+            {
+                "doc_ids": list_array(batch["doc_id"], [batch.num_rows]),
+                "word_counts": pa.array([list(map(len, documents))], pa.list_(pa.int32())),
+                "word_numbers": pa.array([b"".join(documents)], pa.binary()),
+                "known_words": pa.array([known_words], pa.int32()),
+                "new_words": list_array(byte_arrays, [len(new)]),
+                "whole": pa.array([list(map(ranks.get, new))], pa.list_(pa.int32())),
+            }
+        )
 
 
 def _assemble(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs in the same task as `_word_blocks`, and so gets its blocks in their order."""
+    word_ids = pa.array([], pa.list_(pa.int32()))
     for batch in blocks:
-        for doc_ids, word_counts, word_numbers, word_ids in zip(*batch.columns):
+        for doc_ids, word_counts, word_numbers, known_words, new_ids in zip(*batch.columns):
+            word_ids = pa.concat_arrays([word_ids[: known_words.as_py()], new_ids.values.cast(word_ids.type)])
             counts = word_counts.values.to_numpy()
             documents = list_array(np.frombuffer(word_numbers.as_buffer(), np.int32), counts)
-            for first, stop in bounded_ranges(counts, 2**18):
-                ids = concatenate_entries(word_ids.values, documents[first:stop])
+            for first, stop in bounded_ranges(counts, 2**17):
+                ids = concatenate_entries(word_ids, documents[first:stop])
                 yield pa.record_batch({"doc_id": doc_ids.values[first:stop], "ids": ids})
 
 
