@@ -1,16 +1,23 @@
 """Encoding batches of texts with a vocabulary of the `tokenizers` library."""
 
+import string
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from starloom.llm.arrays import bounded_ranges, concatenate_entries, list_array
+from starloom.llm.arrays import bounded_ranges, concatenate_entries, list_array, offsets_of, utf8
 
 # The remembered words and their ids are forgotten when they take more than this.
 MEMORY_BYTES = 96 * 2**20
 
-_WHITE_SPACE_PROBE = "It's a  test,\tof 12 words\n\n. New York \r\n"
+# Every ASCII character after letters of both cases, and white space of all sorts around other characters.
+_PROBE = "".join(f"Ab{chr(code)}cD{chr(code)} " for code in range(128)) + "It's  12,\tÉté\n\n. \r\n"
+_OTHER, _LETTER, _SIGN, _SPACE = range(4)
+_MEMBERS = {_LETTER: string.ascii_letters, _SIGN: string.punctuation, _SPACE: string.whitespace}
+_KINDS = bytes(next((kind for kind in _MEMBERS if chr(byte) in _MEMBERS[kind]), _OTHER) for byte in range(256))
 _IDS = pa.list_(pa.int32())
 
 
@@ -18,6 +25,7 @@ class TextEncoder:
     """Gives the ids that the library gives without added special tokens, whose spellings count as ordinary text.
 
     If the tokenizer drops white space and never looks across it, each distinct word goes to the library only once.
+    If it also ignores case and splits off punctuation, words are cut likewise, which leaves far fewer distinct ones.
     """
 
     def __init__(self, definition: str):
@@ -25,20 +33,29 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, in_words = (self._ask(pa.array(texts)) for texts in ([_WHITE_SPACE_PROBE], _WHITE_SPACE_PROBE.split()))
-        self._by_words = whole.flatten() == in_words.flatten()
+        self._cut = next(filter(self._is_harmless, (_bare_words, pc.ascii_split_whitespace)), None)
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        if not self._by_words:
+        if self._cut is None:
             return self._ask(texts)
         if self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
             self._forget()
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        split = self._cut(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
         numbers = list_array(words.indices, split.value_lengths().to_numpy())
         return concatenate_entries(self._ids_of(words.dictionary), numbers)
 
+    def _is_harmless(self, cut: Callable[[pa.Array], pa.ListArray]) -> bool:
+        """Whether the tokenizer's model is handed the same pieces from the cut words as from the whole text."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def pieces(*texts: str) -> list[str]:
+            normalized = map(normalizer.normalize_str, texts) if normalizer else texts
+            return [piece for text in normalized for piece, _ in splitter.pre_tokenize_str(text)]
+
+        return splitter is not None and pieces(_PROBE) == pieces(*cut(pa.array([_PROBE]))[0].as_py())
+
     def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
         places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
         remembered = np.flatnonzero(places >= 0)
@@ -59,3 +76,15 @@ class TextEncoder:
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+
+
+def _bare_words(texts: pa.Array) -> pa.ListArray:
+    """Each text with A to Z lower-cased, cut at ASCII white space and wherever an ASCII sign follows such a letter."""
+    data = b"".join(utf8(texts)).lower()
+    kinds, bounds = np.frombuffer(data.translate(_KINDS), np.uint8), offsets_of(pc.binary_length(texts).to_numpy())
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (kinds[:-1] == _SPACE) | (kinds[:-1] == _LETTER) & (kinds[1:] == _SIGN)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
+    return list_array(pc.ascii_rtrim_whitespace(words), np.diff(np.searchsorted(cuts, bounds)))
