@@ -22,7 +22,7 @@ from starloom.llm.word_shapes import SHAPES, Tokens, tokenize
 
 SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
 TRAINING_ROWS = 10_000
-TRAINING_STEPS = 60
+TRAINING_STEPS = 40
 # A longer text is decoded as several chains, cut at a line break or a space where there is one.
 CHAIN_CHARACTERS = 4096
 

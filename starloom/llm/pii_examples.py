@@ -12,15 +12,16 @@ from pyspark.sql.types import StructType
 from starloom.llm.pii import SPANS_TYPE
 from starloom.sources.tables import small_table
 
-# In a form, # is a digit, % a hexadecimal digit, * a letter or digit, ^ a capital or digit, ~ a word, and $ a name.
+# In a form, # is a digit, % a hexadecimal digit, & a number up to 255, * a letter or digit, ^ a capital or digit,
+# ~ a word, and $ a word with a capital.
 FORMS = {
-    "email": ("~.~@~.com", "~.##@~#.~.com", "~@~.org", "~ [at] ~ [dot] com", "~(at)~.net", "~ at ~ dot com"),
-    "ip": ("1##.##.#.2##", "##.1##.1##.##", "10.#.##.1##", "2001:db8:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%"),
+    "email": ("~.~@~.com", "~.##@~#.~.com", "~@~.org", "~ [at] ~ [dot] com", "~(at)~.net"),
+    "ip": ("&.&.&.&", "&.&.#.&", "10.#.&.&", "2001:db8:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%"),
     "card": ("#" * 16, "#### #### #### ####", "####-####-####-####", "3### ###### #####"),
     "phone": ("+1 (###) ###-####", "+## ### #######", "(###) ###-####", "###-###-####", "###.###.####"),
     "ssn": ("###-##-####",),
     "secret": ("%" * 32, "%" * 40, "*" * 24, "*" * 40, "^" * 20),
-    "name": ("$ $", "$"),
+    "name": ("$ $",),
 }
 # The phrases in which each kind of value stands. Only a name can't be told without one.
 PHRASES = {
@@ -70,11 +71,15 @@ def _word(chance: random.Random) -> str:
 
 
 def _filler(chance: random.Random) -> str:
-    text, shouting = "", chance.random() < 0.1
+    """A few words of prose, or now and then of junk that shouts or stutters."""
+    text, style = "", chance.choices(["prose", "shouting", "stuttering"], [8, 1, 1])[0]
     for _ in range(chance.randint(0, 6)):
         word = chance.choice(_COMMON_WORDS) if chance.random() < 0.25 else _word(chance)
-        opens_sentence = not text or text.rstrip().endswith(".")
-        text += f"{word.upper() if shouting else word.title() if opens_sentence else word}{chance.choice(_ENDINGS)} "
+        if not text or text.rstrip().endswith("."):
+            word = word.title()
+        if style == "stuttering":
+            return f"{word} " * chance.randint(2, 8)
+        text += f"{word.upper() if style == 'shouting' else word}{chance.choice(_ENDINGS)} "
     return text
 
 
@@ -85,7 +90,5 @@ def _filled(form: str, chance: random.Random) -> str:
         "*": string.digits + string.ascii_letters,
         "^": string.digits + string.ascii_uppercase,
     }
-    words = {"~": str.lower, "$": str.title}
-    return "".join(
-        words[mark](_word(chance)) if mark in words else chance.choice(alphabets.get(mark, mark)) for mark in form
-    )
+    makers = {"~": lambda: _word(chance), "$": lambda: _word(chance).title(), "&": lambda: str(chance.randrange(256))}
+    return "".join(makers[mark]() if mark in makers else chance.choice(alphabets.get(mark, mark)) for mark in form)
