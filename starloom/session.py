@@ -1,6 +1,7 @@
 """The Spark session and the settings that the library reads from it."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -49,6 +50,18 @@ def with_recommended_settings(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting that the session leaves unset a value for the length of a block. No result may depend on it."""
+    if was_unset := spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(name)
+
+
 def load_time(spark: SparkSession) -> datetime:
     """The moment that counts as "now": it stamps clean rows, bounds birth dates and anchors recency.
 
