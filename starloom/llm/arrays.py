@@ -1,6 +1,6 @@
 """Arrow and NumPy helpers for the code that runs inside tasks."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -47,3 +47,40 @@ def concatenate_entries(entries: pa.ListArray, chosen: pa.ListArray) -> pa.ListA
     """For each list of numbers in `chosen`, the entries with those numbers, laid end to end."""
     picked = entries.take(chosen.flatten())
     return pa.ListArray.from_arrays(picked.offsets.take(offsets_of(chosen.value_lengths().to_numpy())), picked.values)
+
+
+def cut_texts(texts: pa.Array, is_cut: Callable[[bytes], np.ndarray]) -> pa.ListArray:
+    """Each text as a list of pieces. Given all the bytes, `is_cut` says for each but the first if it starts a piece."""
+    data, bounds = b"".join(utf8(texts)), offsets_of(pc.binary_length(texts).to_numpy())
+    starts = np.zeros(len(data) + 1, bool)
+    starts[1:-1] = is_cut(data)
+    starts[bounds] = True
+    cuts = np.flatnonzero(starts).astype(np.int32)
+    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return list_array(pieces, np.diff(np.searchsorted(cuts, bounds)))
+
+
+def distinct_pieces(lists: pa.ListArray) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct values of some lists, and the lists as places among those."""
+    encoded = lists.flatten().dictionary_encode()
+    return encoded.dictionary, list_array(encoded.indices, lists.value_lengths().to_numpy())
+
+
+class Lexicon:
+    """Numbers words in the order in which a task first meets them, in a tenth of the memory of a `dict`."""
+
+    def __init__(self):
+        self.words = pa.chunked_array([], pa.binary())
+
+    def number(self, distinct: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """The number of each of some distinct words, and the words that are new."""
+        distinct = distinct.cast(pa.binary())
+        places = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
+        known = np.flatnonzero(places >= 0)
+        numbers = np.full(len(distinct), -1, np.int32)
+        numbers[places[known]] = known
+        is_new = numbers < 0
+        new = distinct.filter(is_new)
+        numbers[is_new] = len(self.words) + np.arange(len(new))
+        self.words = pa.chunked_array([*self.words.chunks, new])
+        return numbers, new

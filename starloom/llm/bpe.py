@@ -6,47 +6,40 @@ literal rank map, and each document's ids are then laid together from those of i
 """
 
 import base64
-import heapq
 import json
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import partial
-from itertools import count, islice
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial, reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import bounded_batches, bounded_ranges, concatenate_entries, list_array
+from starloom.llm.arrays import Lexicon, bounded_batches, bounded_ranges, concatenate_entries, list_array
+from starloom.llm.bpe_words import SPLIT_PATTERN, Ranks, distinct_words
 from starloom.llm.documents import texts
 from starloom.sources.sizing import tasks_for
 
-# The usual way to split text into words for byte-level vocabularies of about 50,000 tokens.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Large tasks meet each word many times and fold it once.
 INPUT_BYTES_PER_TASK = 128 * 2**20
 # A task starts afresh once it has met this many distinct words, which bounds its memory.
 REMEMBERED_WORDS = 1_300_000
-# The fold is quadratic in the length of a word, so a longer one is first cut into its tokens with a heap.
-LONGEST_FOLDED_WORD = 128
 
-# A part of a word is one number. From the top, its fields are the rank of merging it with the next part (20 bits), its
-# start and end in the word (10 bits each), and its token id (20 bits). The least part is thus the leftmost best merge.
-_RANK, _START, _END = 40, 30, 20
-_NONE, _OFFSET = 2**20 - 1, 2**10 - 1
+# A part of a word is one number, kept at the index of its last byte. From the top, its fields are the rank of merging it
+# with the next part (20 bits), the index of its first byte and that of the next part (10 bits each), and its token id
+# (20 bits). The least part is thus the leftmost best merge.
+_RANK, _START, _NEXT = 40, 30, 20
+_ID, _INDEX = 2**20 - 1, 2**10 - 1
+_NO_MERGE = _ID << _RANK
 _ABSORBED = 2**60 - 1
 
-_BLOCK_TEXT_BYTES = 4 * 2**20
+_BLOCK_TEXT_BYTES = 2 * 2**20
 _BLOCK_SCHEMA = (
     "doc_ids array<bigint>, word_counts array<int>, word_numbers binary, "
     "known_words int, new_words array<array<int>>, whole array<int>"
 )
 
-Ranks = Mapping[bytes, int]
-
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The vocabulary of a rank file, whose lines hold a token's bytes in base64 and its rank, which is also its id."""
@@ -62,12 +55,12 @@ def encode(
     Each match of `pattern` is encoded by itself. A match that is a token stays whole. In any other, the adjacent
     parts that form the token of lowest rank are merged, leftmost first, until none do. There are no special tokens.
     """
-    if max(ranks.values()) >= _NONE:
-        raise ValueError(f"Token ids must be below {_NONE}")
+    if max(ranks.values()) >= _ID:
+        raise ValueError(f"Token ids must be below {_ID}")
     split = partial(_word_blocks, ranks=ranks, pattern=pattern, remembered_words=remembered_words)
 
     def word_ids(word: Column, whole: Column) -> Column:
-        return F.when(whole.isNull(), _fold(word, ranks)).otherwise(F.array(whole))
+        return _if(whole.isNull(), _fold(word, ranks), F.array(whole))
 
     return (
         texts(docs)
@@ -97,32 +90,29 @@ def _literal(value: list, schema: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), schema)
 
 
-def _rank_map(ranks: Ranks) -> tuple[Column, int]:
-    """The rank of every pair of token ids that can merge, and the number of buckets of that map.
+def _rank_map(ranks: Ranks) -> Column:
+    """The rank field of every pair of token ids that can merge, found as `[left ^ right][left]`.
 
-    Spark searches a map entry by entry, so the pairs are dealt to many small maps by a remainder.
+    Spark searches a map entry by entry, so the pairs are dealt to many small maps.
     """
-    pairs = {
-        ranks[token[:cut]] << _END | ranks[token[cut:]]: rank
-        for token, rank in ranks.items()
-        for cut in range(1, len(token))
-        if token[:cut] in ranks and token[cut:] in ranks
-    }
-    buckets = [{} for _ in range(len(pairs) // 3 | 1)]
-    for pair, rank in pairs.items():
-        buckets[pair % len(buckets)][pair] = rank
-    return _literal(buckets, "array<map<string,bigint>>").cast("array<map<bigint,bigint>>"), len(buckets)
+    buckets = [{} for _ in range(2 ** max(ranks.values()).bit_length())]
+    for token, rank in ranks.items():
+        for cut in range(1, len(token)):
+            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+            if left is not None and right is not None:
+                buckets[left ^ right][left] = rank << _RANK
+    return _literal([bucket or None for bucket in buckets], "array<map<string,bigint>>").cast("array<map<long,long>>")
 
 
 def _first_parts(ranks: Ranks) -> Column:
     """The part that each byte is at the start of a word, before each of the 256 bytes and before the word's end."""
     singles = [bytes([byte]) for byte in range(256)]
-    parts = [
-        (ranks.get(byte + following, _NONE) if following else _NONE) << _RANK | 1 << _END | ranks[byte]
-        for byte in singles
-        for following in [*singles, b""]
-    ]
-    return _literal(parts, "array<bigint>")
+
+    def part(byte: bytes, rank: int) -> int:
+        return rank << _RANK | 1 << _NEXT | ranks[byte]
+
+    parts = [[*(part(byte, ranks.get(byte + other, _ID)) for other in singles), part(byte, _ID)] for byte in singles]
+    return _literal(parts, "array<array<bigint>>")
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -130,82 +120,88 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.aggregate(F.array(), value, lambda same, _: same, body)
 
 
-def _field(part: Column, shift: int, mask: int) -> Column:
-    return F.shiftright(part, shift).bitwiseAND(mask)
+def _if(condition: Column, then: Column, otherwise: Column) -> Column:
+    """Interpreted, this is several times cheaper than `when`, which walks a list of branches."""
+    return F.call_function("if", condition, then, otherwise)
+
+
+def _index(part: Column, field: int) -> Column:
+    return F.shiftright(part, field).bitwiseAND(_INDEX).cast("int")
 
 
 def _fold(word: Column, ranks: Ranks) -> Column:
     """The token ids of an array of bytes.
 
-    Each part stays at the index of its first byte, so a merge rewrites three elements and moves none. Spark interprets
+    The parts form a linked list inside one array, so a merge rewrites three elements and moves none. Spark interprets
     the functions inside a fold, and slicing, joining or searching arrays there would cost many times as much.
     """
-    literal_map, buckets = _rank_map(ranks)
     first_parts = _first_parts(ranks)
 
+    def single(byte: Column, at: Column) -> Column:
+        following = _if(at + 1 < F.size(word), word[at + 1], F.lit(256))
+        return first_parts[byte][following] + at.cast("bigint") * (2**_START + 2**_NEXT)
+
+    def token_ids(parts: Column) -> Column:
+        return F.transform(F.filter(parts, lambda part: part < _ABSORBED), lambda part: part.bitwiseAND(_ID).cast("int"))
+
     def fold_with(rank_map: Column) -> Column:
-        def rank_field(left_id: Column, right_id: Column) -> Column:
-            pair = F.shiftleft(left_id, _END).bitwiseOR(right_id)
-            rank = _let(pair, lambda key: rank_map[(key % buckets).cast("int")][key])
-            return F.shiftleft(F.coalesce(rank, F.lit(_NONE)), _RANK)
+        def merge_best(parts: Column, _: Column) -> Column:
+            return _let(F.array_min(parts), lambda best: _if(best < _NO_MERGE, _merge(parts, best, rank_map), parts))
 
-        def single(byte: Column, at: Column) -> Column:
-            following = F.coalesce(F.get(word, at + 1), F.lit(256))
-            return first_parts[byte * 257 + following] + at.cast("bigint") * (2**_START + 2**_END)
+        return F.aggregate(word, F.transform(word, single), merge_best, token_ids)
 
-        def merge(parts: Column, best: Column, start: Column, middle: Column) -> Column:
-            token, end = F.shiftright(best, _RANK), _field(parts[middle], _END, _OFFSET)
-            bounds = best.bitwiseAND(_OFFSET << _START).bitwiseOR(F.shiftleft(end, _END))
-            merged = rank_field(token, F.get(parts, end.cast("int")).bitwiseAND(_NONE)).bitwiseOR(bounds.bitwiseOR(token))
+    return _let(_rank_map(ranks), fold_with)
 
-            def updated(part: Column, at: Column) -> Column:
-                ranked_anew = rank_field(part.bitwiseAND(_NONE), token).bitwiseOR(part.bitwiseAND(2**_RANK - 1))
-                earlier = F.when(_field(part, _END, _OFFSET) == start, ranked_anew).otherwise(part)
-                return F.when(at > middle, part).when(at < start, earlier).when(at == start, merged).otherwise(_ABSORBED)
 
-            return F.transform(parts, updated)
+def _merge(parts: Column, best: Column, rank_map: Column) -> Column:
+    """The parts after the next one has absorbed `best`. That one and the one before `best` get new ranks."""
+    token = F.shiftright(best, _RANK)
 
-        def merge_best(parts: Column, _: Column) -> Column:
-            def merged(best: Column) -> Column:
-                first, second = (_field(best, shift, _OFFSET).cast("int") for shift in (_START, _END))
-                return _let(first, lambda start: _let(second, lambda middle: merge(parts, best, start, middle)))
+    def ranked(left: Column, right: Column, *fields: Column) -> Column:
+        rank = F.coalesce(rank_map[left.bitwiseXOR(right)][left], F.lit(_NO_MERGE))
+        return reduce(lambda part, field: part.bitwiseOR(field), fields, rank)
 
-            return _let(F.array_min(parts), lambda best: F.when(best < _NONE << _RANK, merged(best)).otherwise(parts))
+    def relinked(part: Column) -> Column:
+        own = part.bitwiseAND(_INDEX << _START | _ID)
+        return ranked(part.bitwiseAND(_ID), token, own, best.bitwiseAND(_INDEX << _NEXT))
 
-        def token_ids(parts: Column) -> Column:
-            remaining = F.filter(parts, lambda part: part < _ABSORBED)
-            return F.transform(remaining, lambda part: part.bitwiseAND(_NONE).cast("int"))
+    def grown(part: Column) -> Column:
+        following = F.get(parts, _index(part, _NEXT)).bitwiseAND(_ID)
+        return ranked(token, following, best.bitwiseAND(_INDEX << _START), part.bitwiseAND(_INDEX << _NEXT), token)
 
-        return F.aggregate(word, F.transform(word, single), merge_best, token_ids)
+    def around(before: Column, after: Column) -> Column:
+        def updated(part: Column, at: Column) -> Column:
+            inner = _if(at == before, relinked(part), _if(at == after, grown(part), F.lit(_ABSORBED)))
+            return _if((at < before) | (at > after), part, inner)
+
+        return F.transform(parts, updated)
 
-    return _let(literal_map, fold_with)
+    return _let(_index(best, _START) - 1, lambda before: _let(_index(best, _NEXT), partial(around, before)))
 
 
 def _word_blocks(
     batches: Iterable[pa.RecordBatch], ranks: Ranks, pattern: str, remembered_words: int
 ) -> Iterator[pa.RecordBatch]:
-    """One row per block of documents: each as the numbers of its words, and the words numbered from `known_words` on."""
-    split, numbers = regex.compile(pattern).findall, None
+    """One row per block of documents, with each document as the numbers of its words.
+
+    The block's new words are numbered from `known_words` on, and `whole` has the id of each that is a token.
+    """
+    lexicon = Lexicon()
     for batch in bounded_batches(batches, _BLOCK_TEXT_BYTES):
-        if numbers is None or len(numbers) >= remembered_words:
-            numbers = defaultdict(count().__next__)
-        known_words, documents = len(numbers), []
-        for text in batch["text"].to_pylist():
-            words = split(text)
-            if max(map(len, words), default=0) > LONGEST_FOLDED_WORD:
-                words = [piece for word in words for piece in _foldable_pieces(word, ranks)]
-            documents.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
-        newest_first = islice(reversed(numbers), len(numbers) - known_words)
-        new = [word.encode() if isinstance(word, str) else word for word in newest_first][::-1]
-        byte_arrays = list_array(np.frombuffer(b"".join(new), np.uint8).astype(np.int32), list(map(len, new)))
+        if len(lexicon.words) >= remembered_words:
+            lexicon = Lexicon()
+        words, documents = distinct_words(batch["text"], pattern, ranks)
+        known_words, (numbers, new) = len(lexicon.words), lexicon.number(words)
+        spelled = new.to_pylist()
+        byte_arrays = list_array(np.frombuffer(b"".join(spelled), np.uint8).astype(np.int32), list(map(len, spelled)))
         yield pa.record_batch(
             {
                 "doc_ids": list_array(batch["doc_id"], [batch.num_rows]),
-                "word_counts": pa.array([list(map(len, documents))], pa.list_(pa.int32())),
-                "word_numbers": pa.array([b"".join(documents)], pa.binary()),
+                "word_counts": list_array(documents.value_lengths(), [batch.num_rows]),
+                "word_numbers": [numbers.take(documents.flatten().to_numpy()).tobytes()],
                 "known_words": pa.array([known_words], pa.int32()),
                 "new_words": list_array(byte_arrays, [len(new)]),
-                "whole": pa.array([list(map(ranks.get, new))], pa.list_(pa.int32())),
+                "whole": pa.array([list(map(ranks.get, spelled))], pa.list_(pa.int32())),
             }
         )
 
@@ -216,30 +212,10 @@ def _assemble(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in blocks:
         for doc_ids, word_counts, word_numbers, known_words, new_ids in zip(*batch.columns):
             word_ids = pa.concat_arrays([word_ids[: known_words.as_py()], new_ids.values.cast(word_ids.type)])
+            # Each copy of the table is a little larger than the last, whose memory would otherwise lie idle.
+            pa.default_memory_pool().release_unused()
             counts = word_counts.values.to_numpy()
             documents = list_array(np.frombuffer(word_numbers.as_buffer(), np.int32), counts)
             for first, stop in bounded_ranges(counts, 2**17):
                 ids = concatenate_entries(word_ids, documents[first:stop])
                 yield pa.record_batch({"doc_id": doc_ids.values[first:stop], "ids": ids})
-
-
-def _foldable_pieces(word: str, ranks: Ranks) -> list[str | bytes]:
-    """The word itself, or the tokens of a word that is too long to fold: the same merges, in the same order."""
-    if len(word) <= LONGEST_FOLDED_WORD or (data := word.encode()) in ranks:
-        return [word]
-    ends, previous, merges = list(range(1, len(data) + 1)), list(range(-1, len(data))), []
-
-    def offer(start: int) -> None:
-        if start >= 0 and (middle := ends[start]) < len(data):
-            if (rank := ranks.get(data[start : ends[middle]])) is not None:
-                heapq.heappush(merges, (rank, start, middle, ends[middle]))
-
-    for start in range(len(data)):
-        offer(start)
-    while merges:
-        _, start, middle, end = heapq.heappop(merges)
-        if ends[start] == middle and ends[middle] == end:
-            ends[start], ends[middle], previous[end] = end, None, start
-            offer(previous[start])
-            offer(start)
-    return [data[start:end] for start, end in enumerate(ends) if end is not None]

@@ -23,6 +23,7 @@ from starloom.llm.pii_patterns import BASE_KINDS
 from starloom.llm.sharding import assign_shards
 from starloom.llm.simhash import near_duplicate_groups
 from starloom.llm.token_store import read_documents, write_tokens
+from starloom.session import default_setting
 from starloom.sources.scratch import materialize, scratch_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -48,7 +49,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-level tokens, and digests of its ids and of the bytes that they decode to."""
-    return encode_and_decode(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+    return encode_and_decode(read_table(spark, data_dir, "documents"), tokenizer_dir, with_ids=False)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,17 +125,20 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
-def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = True) -> DataFrame:
     """`doc_id`, `n_tokens`, the SHA-256 of the ids as little-endian 32-bit words and of their decoding, and `ids`."""
     ranks = bpe.read_ranks(_vocabulary_file(RANK_FILE, tokenizer_dir))
     words = [number.to_bytes(4, "little") for number in range(max(ranks.values()) + 1)]
-    return bpe.encode(docs, ranks).select(
+    report = bpe.encode(docs, ranks).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(bpe.concatenate_pieces(F.col("ids"), words), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
-        "ids",
+        *(["ids"] if with_ids else []),
     )
+    # A task of the encoder feeds two Python workers, and Spark's usual batches would be buffered on both sides of each.
+    with default_setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "4000000"):
+        return materialize(report)
 
 
 def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
 from starloom.llm import bpe
+from starloom.llm.bpe_words import LONGEST_FOLDED_WORD, distinct_words
 from tests.llm.corpus import ODD_ROWS, documents, prose, vocabulary
 
 
@@ -23,10 +26,19 @@ def expected(records, ranks):
     return Counter((doc_id, tuple(encode(text or "")), (text or "").encode()) for doc_id, text in records)
 
 
+@pytest.mark.parametrize("pattern", [bpe.SPLIT_PATTERN, r"\S+ ?|\s"])
+def test_words_are_exactly_the_matches_of_the_pattern(pattern):
+    chance = random.Random(0)
+    texts = ["".join(chance.choices("aaB   \n\t\xa0'sllé1٣.!語🙂", k=chance.randrange(30))) for _ in range(5000)]
+    words, places = distinct_words(pa.array(["cut off", *texts])[1:], pattern, ranks={})
+    spelled = [word.decode() for word in words.to_pylist()]
+    assert [[spelled[at] for at in text] for text in places.to_pylist()] == [regex.findall(pattern, t) for t in texts]
+
+
 def test_ids_are_those_of_the_library_and_decode_to_the_text(spark):
     ranks, chance = bpe.read_ranks(vocabulary("byte_bpe_50k.tiktoken")), random.Random(1)
     noise = ["".join(chance.choices("aab  \n'sLé1.!語🙂́\x85", k=80)) for _ in range(60)]
-    lengths = (bpe.LONGEST_FOLDED_WORD, bpe.LONGEST_FOLDED_WORD + 1, 3000)
+    lengths = (LONGEST_FOLDED_WORD, LONGEST_FOLDED_WORD + 1, 3000)
     long_words = ["".join(chance.choices(letters, k=size)) for size in lengths for letters in ("etaoin", "🙂😀", "=-")]
     records = ODD_ROWS + list(enumerate([*noise, *long_words, prose(1), "<|endoftext|>"], start=10))
     assert round_trip(documents(spark, records), ranks) == expected(records, ranks)
