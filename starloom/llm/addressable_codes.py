@@ -64,16 +64,16 @@ class _Level(NamedTuple):
 
 
 class Codes:
-    """An encoded sequence, reached through `read(size, offset)`. Only the bytes that are asked about are read."""
+    """An encoded sequence at `origin` of what `read(size, offset)` reaches. Only the bytes that are needed are read."""
 
-    def __init__(self, read: Callable[[int, int], bytes]):
+    def __init__(self, read: Callable[[int, int], bytes], origin: int = 0):
         header_size, level_size = struct.calcsize(_HEADER), struct.calcsize(_LEVEL)
-        magic, n_levels = struct.unpack(_HEADER, read(header_size, 0))
+        magic, n_levels = struct.unpack(_HEADER, read(header_size, origin))
         if magic != _MAGIC:
             raise ValueError("Not a sequence of directly addressable codes")
         self._read, self._levels = read, []
-        at = header_size + n_levels * level_size
-        for width, size in struct.iter_unpack(_LEVEL, read(n_levels * level_size, header_size)):
+        at = origin + header_size + n_levels * level_size
+        for width, size in struct.iter_unpack(_LEVEL, read(n_levels * level_size, origin + header_size)):
             sections = [_whole(size, 8) * width, _whole(size, 8), 4 * _whole(size, _RANK_BLOCK)]
             *starts, at = accumulate(sections, initial=at)
             self._levels.append(_Level(width, size, *starts))

@@ -66,6 +66,11 @@ def distinct_pieces(lists: pa.ListArray) -> tuple[pa.Array, pa.ListArray]:
     return encoded.dictionary, list_array(encoded.indices, lists.value_lengths().to_numpy())
 
 
+def interleaved(mask: np.ndarray, where_true: pa.Array, where_false: pa.Array) -> pa.Array:
+    """Put the results for the two halves of a filtered array back in their order."""
+    return pa.concat_arrays([where_false, where_true]).take(np.argsort(np.argsort(mask, kind="stable"), kind="stable"))
+
+
 class Lexicon:
     """Numbers words in the order in which a task first meets them, in a tenth of the memory of a `dict`."""
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-from starloom.llm.arrays import concatenate_entries, cut_texts, distinct_pieces, list_array
+from starloom.llm.arrays import concatenate_entries, cut_texts, distinct_pieces, interleaved, list_array
 
 # The usual way to split text into words for byte-level vocabularies of about 50,000 tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,8 +35,8 @@ def distinct_words(texts: pa.Array, pattern: str, ranks: Ranks) -> tuple[pa.Arra
     is_short = pc.less_equal(pc.binary_length(pieces), LONGEST_FOLDED_WORD)
     is_word = pc.and_(pc.match_substring_regex(pieces, r"^ ?\pL+$"), is_short).to_numpy(zero_copy_only=False)
     single = list_array(pieces.filter(is_word).view(pa.binary()), np.ones(is_word.sum(), np.int64))
-    split = pa.concat_arrays([_matches(pieces.filter(~is_word), pattern, ranks), single])
-    words, words_of_pieces = distinct_pieces(split.take(np.argsort(np.argsort(is_word, kind="stable"))))
+    split = interleaved(is_word, single, _matches(pieces.filter(~is_word), pattern, ranks))
+    words, words_of_pieces = distinct_pieces(split)
     return words, concatenate_entries(words_of_pieces, pieces_of_texts)
 
 

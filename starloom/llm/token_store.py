@@ -1,7 +1,8 @@
 """A corpus as one stream of token ids in binary files, in which any token can be read without decoding others.
 
-A store is a folder. `segments/` holds files of directly addressable codes, each with the ids of some consecutive
-documents. `manifest/` is a Parquet table with a row per file: where it starts in the stream, and its documents.
+A store is a folder. `segments/` holds binary files, each a series of segments: the ids of some consecutive documents as
+directly addressable codes. `manifest/` is a Parquet table with a row per segment: its file and offset there, where it
+starts in the stream, and its documents.
 
 Tasks write the files themselves, under names that no other attempt uses, and Spark commits the manifest last. What a
 lost or speculative attempt leaves behind is not in the manifest, and is never read.
@@ -11,6 +12,7 @@ import os
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.addressable_codes import Codes, encode
-from starloom.llm.arrays import bounded_batches, bounded_ranges, list_array, offsets_of
+from starloom.llm.arrays import bounded_batches, list_array, offsets_of
 from starloom.llm.documents import texts
 from starloom.llm.tokenizing import TextEncoder
 from starloom.operators.ordering import running_totals
@@ -29,12 +31,13 @@ from starloom.sources.files import Location
 from starloom.sources.scratch import materialized
 from starloom.sources.sizing import tasks_for
 
-SEGMENT_TEXT_BYTES = 8 * 2**20
+SEGMENT_TEXT_BYTES = 2 * 2**20
 # Large tasks meet each word many times and encode it once.
 INPUT_BYTES_PER_TASK = 128 * 2**20
 
+_SEGMENTS_PER_TASK = 64
 _SEGMENTS_SCHEMA = (
-    "part bigint, number bigint, file string, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>"
+    "part bigint, file string, offset bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>"
 )
 
 
@@ -63,29 +66,28 @@ def write_tokens(
         .withColumn("part", F.spark_partition_id())
     )
     with materialized(ordered.mapInArrow(write, _SEGMENTS_SCHEMA)) as segments:
-        placed, _ = running_totals(segments, ["part", "number"], end=F.col("n_tokens"))
-        manifest = placed.select("file", F.expr("end - n_tokens AS start"), "n_tokens", "doc_ids", "lengths")
-        manifest.write.parquet(f"{path}/manifest")
+        placed, _ = running_totals(segments, ["part", "offset"], end=F.col("n_tokens"))
+        placed.withColumn("start", F.expr("end - n_tokens")).drop("part", "end").write.parquet(f"{path}/manifest")
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Per stored document: `doc_id`, `start` (the number of ids before it) and its `ids`, with the end id."""
     manifest = spark.read.parquet(f"{path}/manifest")
-    # A manifest row is small but stands for a whole file, so the rows are dealt out by their count.
-    tasks = max(spark.sparkContext.defaultParallelism, manifest.count() // 16)
+    # A manifest row is small but stands for a whole segment, so the rows are dealt out by their count.
+    tasks = max(spark.sparkContext.defaultParallelism, manifest.count() // _SEGMENTS_PER_TASK)
     read = partial(_read_segments, folder=str(Location(spark, f"{path}/segments")))
-    return manifest.repartition(tasks, "file").mapInArrow(read, "doc_id bigint, start bigint, ids array<int>")
+    return manifest.repartition(tasks, "start").mapInArrow(read, "doc_id bigint, start bigint, ids array<int>")
 
 
 def read_range(spark: SparkSession, path: str, start: int, stop: int) -> np.ndarray:
     """The ids at positions `start` up to `stop` of the stream, such as one training sequence; fewer past its end."""
     overlapping = (F.col("start") < stop) & (F.col("start") + F.col("n_tokens") > start)
-    segments = spark.read.parquet(f"{path}/manifest").where(overlapping).select("start", "file").collect()
+    segments = spark.read.parquet(f"{path}/manifest").where(overlapping).select("start", "file", "offset").collect()
     file_system, folder = _open(str(Location(spark, f"{path}/segments")))
     parts = [np.zeros(0, "<u4")]
-    for first, name in sorted(segments):
+    for first, name, offset in sorted(segments):
         with file_system.open_input_file(f"{folder}/{name}") as file:
-            codes = Codes(file.read_at)
+            codes = Codes(file.read_at, offset)
             parts.append(codes.range(max(start - first, 0), min(stop - first, len(codes))))
     return np.concatenate(parts)
 
@@ -99,45 +101,39 @@ def _open(location: str) -> tuple[fs.FileSystem, str]:
 def _write_segments(
     batches: Iterable[pa.RecordBatch], folder: str, definition: Broadcast, end_id: int, text_bytes: int
 ) -> Iterator[pa.RecordBatch]:
+    """Write a task's documents to one file, and yield a manifest row for each segment."""
     # Spark already runs one task per core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     file_system, folder = _open(folder)
-    encoder = None
-    for number, batch in enumerate(bounded_batches(batches, text_bytes)):
-        encoder = encoder or TextEncoder(definition.value)
-        encoded = encoder.encode(batch["text"])
-        lengths = encoded.value_lengths().to_numpy().astype(np.int64)
-        ids = np.insert(encoded.flatten().to_numpy(), offsets_of(lengths)[1:], end_id)
-        part = batch["part"][0].as_py()
-        name = f"{part:06}-{number:05}-{uuid.uuid4().hex}.dac"
+    for part, segments in groupby(bounded_batches(batches, text_bytes), lambda batch: batch["part"][0].as_py()):
+        encoder, name = TextEncoder(definition.value), f"{part:06}-{uuid.uuid4().hex}.dac"
         with file_system.open_output_stream(f"{folder}/{name}") as file:
-            file.write(encode(ids))
-        yield pa.record_batch(
-            {
-                "part": [part],
-                "number": [number],
-                "file": [name],
-                "n_tokens": [len(ids)],
-                "doc_ids": list_array(batch["doc_id"], [batch.num_rows]),
-                "lengths": [lengths + 1],
-            }
-        )
+            for batch in segments:
+                encoded, offset = encoder.encode(batch["text"]), file.tell()
+                lengths = encoded.value_lengths().to_numpy().astype(np.int64)
+                ids = np.insert(encoded.flatten().to_numpy(), offsets_of(lengths)[1:], end_id)
+                file.write(encode(ids))
+                yield pa.record_batch(
+                    {
+                        "part": [part],
+                        "file": [name],
+                        "offset": [offset],
+                        "n_tokens": [len(ids)],
+                        "doc_ids": list_array(batch["doc_id"], [batch.num_rows]),
+                        "lengths": [lengths + 1],
+                    }
+                )
 
 
 def _read_segments(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     file_system, folder = _open(folder)
-    for batch in batches:
-        for name, start, doc_ids, lengths in zip(*batch.select(["file", "start", "doc_ids", "lengths"]).columns):
-            sizes = lengths.values.to_numpy()
-            offsets = offsets_of(sizes)
-            with file_system.open_input_file(f"{folder}/{name.as_py()}") as file:
-                codes = Codes(file.read_at)
-                for first, stop in bounded_ranges(sizes, 2**18):
-                    ids = codes.range(int(offsets[first]), int(offsets[stop])).view(np.int32)
-                    yield pa.record_batch(
-                        {
-                            "doc_id": doc_ids.values[first:stop],
-                            "start": start.as_py() + offsets[first:stop],
-                            "ids": list_array(ids, sizes[first:stop]),
-                        }
-                    )
+    for segment in (row for batch in batches for row in batch.to_pylist()):
+        with file_system.open_input_file(f"{folder}/{segment['file']}") as file:
+            ids = Codes(file.read_at, segment["offset"]).range(0, segment["n_tokens"])
+        yield pa.record_batch(
+            {
+                "doc_id": pa.array(segment["doc_ids"], pa.int64()),
+                "start": segment["start"] + offsets_of(segment["lengths"])[:-1],
+                "ids": list_array(ids.view(np.int32), segment["lengths"]),
+            }
+        )

@@ -2,13 +2,14 @@
 
 import string
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from starloom.llm.arrays import bounded_ranges, concatenate_entries, list_array, offsets_of, utf8
+from starloom.llm.arrays import Lexicon, concatenate_entries, cut_texts, distinct_pieces, interleaved
 
 # The remembered words and their ids are forgotten when they take more than this.
 MEMORY_BYTES = 96 * 2**20
@@ -34,57 +35,52 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cut = next(filter(self._is_harmless, (_bare_words, pc.ascii_split_whitespace)), None)
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        letters = string.ascii_lowercase
+        self._takes_plain_words = self._pieces(letters) == [letters] and all(token.special for token in added)
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._cut is None:
             return self._ask(texts)
-        if self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
+        if self._lexicon.words.nbytes + self._ids.nbytes > MEMORY_BYTES:
             self._forget()
-        split = self._cut(texts.cast(pa.string()))
-        words = split.flatten().dictionary_encode()
-        numbers = list_array(words.indices, split.value_lengths().to_numpy())
-        return concatenate_entries(self._ids_of(words.dictionary), numbers)
+        words, places = distinct_pieces(self._cut(texts.cast(pa.string())))
+        numbers, new = self._lexicon.number(words)
+        self._ids = pa.concat_arrays([self._ids, self._ask_words(new.view(pa.string()))])
+        return concatenate_entries(self._ids.take(numbers), places)
 
     def _is_harmless(self, cut: Callable[[pa.Array], pa.ListArray]) -> bool:
         """Whether the tokenizer's model is handed the same pieces from the cut words as from the whole text."""
-        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-
-        def pieces(*texts: str) -> list[str]:
-            normalized = map(normalizer.normalize_str, texts) if normalizer else texts
-            return [piece for text in normalized for piece, _ in splitter.pre_tokenize_str(text)]
+        words = cut(pa.array([_PROBE]))[0].as_py()
+        return self._pieces(_PROBE) == [piece for word in words for piece in self._pieces(word)]
 
-        return splitter is not None and pieces(_PROBE) == pieces(*cut(pa.array([_PROBE]))[0].as_py())
+    def _pieces(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normalized = text if normalizer is None else normalizer.normalize_str(text)
+        return [normalized] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(normalized)]
 
-    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
-        remembered = np.flatnonzero(places >= 0)
-        entries = np.full(len(distinct), -1)
-        entries[places[remembered]] = remembered
-        unseen = np.flatnonzero(entries < 0)
-        entries[unseen] = len(self._words) + np.arange(len(unseen))
-        self._words = pa.concat_arrays([self._words, distinct.take(unseen)])
-        self._ids = pa.concat_arrays([self._ids, self._ask(distinct.take(unseen))])
-        return self._ids.take(entries)
+    def _ask_words(self, words: pa.Array) -> pa.ListArray:
+        """Words of a to z that the earlier steps would leave alone go straight to the model, at a third of the cost."""
+        is_plain = pc.match_substring_regex(words, "^[a-z]+$").to_numpy(zero_copy_only=False) & self._takes_plain_words
+        tokenize = self._tokenizer.model.tokenize
+        plain = pa.array([[token.id for token in tokenize(word)] for word in words.filter(is_plain).to_pylist()], _IDS)
+        return interleaved(is_plain, plain, self._ask(words.filter(~is_plain)))
 
     def _ask(self, texts: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], _IDS)]
-        for first, stop in bounded_ranges(pc.binary_length(texts).to_numpy(), 2**14):
-            encoded = self._tokenizer.encode_batch_fast(texts[first:stop].to_pylist(), add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encoded], _IDS))
-        return pa.concat_arrays(parts)
+        strings, encode = texts.to_pylist(), partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return pa.array([each.ids for at in range(0, len(strings), 32) for each in encode(strings[at : at + 32])], _IDS)
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+        self._lexicon, self._ids = Lexicon(), pa.array([], _IDS)
 
 
 def _bare_words(texts: pa.Array) -> pa.ListArray:
     """Each text with A to Z lower-cased, cut at ASCII white space and wherever an ASCII sign follows such a letter."""
-    data = b"".join(utf8(texts)).lower()
-    kinds, bounds = np.frombuffer(data.translate(_KINDS), np.uint8), offsets_of(pc.binary_length(texts).to_numpy())
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (kinds[:-1] == _SPACE) | (kinds[:-1] == _LETTER) & (kinds[1:] == _SIGN)
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
-    return list_array(pc.ascii_rtrim_whitespace(words), np.diff(np.searchsorted(cuts, bounds)))
+
+    def is_cut(data: bytes) -> np.ndarray:
+        kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
+        return (kinds[:-1] == _SPACE) | (kinds[:-1] == _LETTER) & (kinds[1:] == _SIGN)
+
+    pieces = cut_texts(pc.ascii_lower(texts), is_cut)
+    return pa.ListArray.from_arrays(pieces.offsets, pc.ascii_rtrim_whitespace(pieces.values))
