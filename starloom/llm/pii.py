@@ -29,8 +29,8 @@ CHAIN_CHARACTERS = 4096
 # The neighbours whose shapes, and whose spellings, are features of a token.
 _SHAPE_OFFSETS = (-2, -1, 0, 1, 2)
 _CUE_OFFSETS = (-3, -2, -1, 0, 1)
-# A spelling is a cue word if the labelled table has it this often.
-_CUE_FREQUENCY = 8
+# A spelling is a cue word if this many rows of the labelled table have it.
+_CUE_ROWS = 12
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
 
@@ -63,7 +63,7 @@ def fit_tagger(labelled: DataFrame, training_rows: int = TRAINING_ROWS, steps: i
     """
     examples = labelled.select(whole_text().alias("text"), "spans")
     rows = examples.orderBy(F.xxhash64("text", "spans")).limit(training_rows).collect()
-    spans = [[span for span in row["spans"] or () if span and None not in span] for row in rows]
+    spans = [[span for span in row["spans"] or () if span and None not in tuple(span)] for row in rows]
     kinds = tuple(sorted({span["kind"] for marked in spans for span in marked}))
     tokens = tokenize([row["text"] for row in rows])
     labels = np.zeros(len(tokens.starts), np.int64)
@@ -71,8 +71,9 @@ def fit_tagger(labelled: DataFrame, training_rows: int = TRAINING_ROWS, steps: i
         for span in marked:
             touched = (tokens.ends[first:stop] > span["start"]) & (tokens.starts[first:stop] < span["end"])
             labels[first:stop][touched] = 2 * kinds.index(span["kind"]) + 1 + (np.arange(touched.sum()) > 0)
-    spellings, frequencies = np.unique(tokens.spellings, return_counts=True)
-    cues = spellings[frequencies >= _CUE_FREQUENCY]
+    owners = np.repeat(np.arange(len(rows), dtype=np.uint64), tokens.counts)
+    spellings, having = np.unique(np.unique([tokens.spellings, owners], axis=1)[0], return_counts=True)
+    cues = spellings[having >= _CUE_ROWS]
     shape = (sum(_template_sizes(cues)), 2 * len(kinds) + 1)
     return Tagger(kinds, cues, ChainCrf.fit(_features(tokens, cues), labels, tokens.counts, shape, steps))
 

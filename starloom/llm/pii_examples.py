@@ -37,8 +37,10 @@ PHRASES = {
 HARMLESS = (
     "#", "##", "###", "19##", "20##", "#####", "#.#", "version #.#.#", "v#.##", "20##-0#-1#", "1#/0#/20##", "1#:##",
     "##.## EUR", "#,###", "#,###,###", "pages ###-###", "19##-20##", "(19##)", "[##]", "order #######", "CC BY-NC #.0",
-    "$ $", "$ $ $", "the $ $", "$. $", "is $", '"~"', "~ = #", "~-~", "~'s", "(~)", "at ~", "~_~", "www.~.com", "~.txt",
+    '"~"', "~ = #", "~-~", "~'s", "(~)", "at ~", "~_~", "www.~.com", "~.txt",
 )
+# Capitals that are no name for want of a title. Prose is full of them, so they are shown as often as all of `HARMLESS`.
+NO_NAMES = ("$ $", "$ $ $", "$ $ $,", "the $ $", "~ is $ $", "$. $ $", "~. $ $", "~. $ $,", "~. $ ~,", "$. $ ~")
 _ENDINGS = ("",) * 14 + (".", ".", ".", ",", ",", ".\n", ":", "!!", "?", " |", " -", "***", "###", "%%%", "$$$", "&&&")
 _COMMON_WORDS = ("the", "of", "and", "a", "to", "in", "is", "at", "on", "from", "my", "de", "la", "der", "und")
 
@@ -53,14 +55,14 @@ def invent_examples(rows: int, seed: int) -> list[dict]:
     for _ in range(rows):
         text, spans = _filler(chance), []
         for _ in range(chance.randint(1, 2)):
-            if chance.random() < 0.5:
-                kind = chance.choice(list(FORMS))
+            if chance.random() < 0.45:
+                kind = chance.choice([*FORMS, "name"])
                 before, after = chance.choice(PHRASES[kind]).split("{}")
                 value = _filled(chance.choice(FORMS[kind]), chance)
                 spans.append({"kind": kind, "start": len(text + before), "end": len(text + before + value)})
                 text += before + value + after
             else:
-                text += _filled(chance.choice(HARMLESS), chance)
+                text += _filled(chance.choice(chance.choice([HARMLESS, NO_NAMES])), chance)
             text += f"{chance.choice(_ENDINGS)} {_word(chance)} {_filler(chance)}"
         examples.append({"text": text, "spans": spans})
     return examples
