@@ -97,10 +97,12 @@ def spanning_links(distinct: DataFrame, radius: int = RADIUS, slice_size: int =
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / slice_size).alias("slices"))
     slices = F.coalesce("slices", F.lit(1))
     own, other = F.pmod(F.xxhash64("fingerprint"), slices), F.col("other_slice")
+    # One key of its own, or a shuffle by bucket would serve for the tiles too and leave them all in one task.
+    tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
     tiles = (
         members.join(materialize(sizes.where("slices > 1")), "bucket", "left")
         .withColumn("other_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .groupBy("bucket", (F.least(own, other) * slices + F.greatest(own, other)).alias("tile"))
+        .groupBy(tile)
         .agg(F.collect_list("fingerprint").alias("members"))
     )
     shared = tiles.select("members").where("size(members) > 1")
