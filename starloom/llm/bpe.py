@@ -26,9 +26,9 @@ INPUT_BYTES_PER_TASK = 128 * 2**20
 # A task starts afresh once it has met this many distinct words, which bounds its memory.
 REMEMBERED_WORDS = 1_300_000
 
-# A part of a word is one number, kept at the index of its last byte. From the top, its fields are the rank of merging it
-# with the next part (20 bits), the index of its first byte and that of the next part (10 bits each), and its token id
-# (20 bits). The least part is thus the leftmost best merge.
+# A part of a word is one number, kept at the index of its last byte. From the top, its fields are the rank of merging
+# it with the next part (20 bits), the index of its first byte and that of the next part (10 bits each), and its token
+# id (20 bits). The least part is thus the leftmost best merge.
 _RANK, _START, _NEXT = 40, 30, 20
 _ID, _INDEX = 2**20 - 1, 2**10 - 1
 _NO_MERGE = _ID << _RANK
@@ -142,7 +142,8 @@ def _fold(word: Column, ranks: Ranks) -> Column:
         return first_parts[byte][following] + at.cast("bigint") * (2**_START + 2**_NEXT)
 
     def token_ids(parts: Column) -> Column:
-        return F.transform(F.filter(parts, lambda part: part < _ABSORBED), lambda part: part.bitwiseAND(_ID).cast("int"))
+        remaining = F.filter(parts, lambda part: part < _ABSORBED)
+        return F.transform(remaining, lambda part: part.bitwiseAND(_ID).cast("int"))
 
     def fold_with(rank_map: Column) -> Column:
         def merge_best(parts: Column, _: Column) -> Column:

@@ -29,7 +29,7 @@ class ByteNetwork:
     @classmethod
     def untrained(cls, classes: int, filters_per_width: int = FILTERS_PER_WIDTH) -> "ByteNetwork":
         random = np.random.default_rng(0)
-        used = np.arange(_REACH * EMBEDDING_SIZE)[:, None] < np.repeat(FILTER_WIDTHS, filters_per_width) * EMBEDDING_SIZE
+        used = np.arange(_REACH).repeat(EMBEDDING_SIZE)[:, None] < np.repeat(FILTER_WIDTHS, filters_per_width)
         weights = {
             "embeddings": random.normal(0, 0.5, (_PADDING + 1, EMBEDDING_SIZE)),
             "filters": random.normal(0, 1, used.shape) * used / np.sqrt(used.sum(axis=0)),

@@ -43,8 +43,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("base_spans", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
     found = find_personal_data(read_table(spark, data_dir, "documents"), fit_tagger(starter_examples(spark)))
-    digest = F.sha2(listed("base_spans"), 256)
-    return found.select("doc_id", *map(matches, BASE_KINDS), digest.alias("base_sha256"), listed("spans").alias("spans"))
+    digest = F.sha2(listed("base_spans"), 256).alias("base_sha256")
+    return found.select("doc_id", *map(matches, BASE_KINDS), digest, listed("spans").alias("spans"))
 
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

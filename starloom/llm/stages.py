@@ -46,7 +46,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def run_stages(spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]]) -> DataFrame:
-    """Apply named stages to the folder's `documents`. Each result is written as Parquet, and the next stage reads that."""
+    """Apply named stages to the folder's `documents`. Each result is written as Parquet for the next to read."""
     docs = read_table(spark, data_dir, "documents")
     for _, stage in stages:
         result = materialize(stage(spark, docs, data_dir))

@@ -14,8 +14,8 @@ from tests.support import arrow_table, frame
 DOCUMENTS = "doc_id bigint, text string"
 # Names that the operators use inside, or for their results.
 CLASHING = (
-    "text_hash", "other_doc_id", "row", "words", "hash", "start", "length", "size", "group", "members", "digest", "kept",
-    "fingerprint", "score", "label", "statistics", "spans", "ids", "part", "shard", "first", "n_lines", "a.b",
+    "text_hash", "other_doc_id", "row", "words", "hash", "start", "length", "size", "group", "members", "digest",
+    "kept", "fingerprint", "score", "label", "statistics", "spans", "ids", "part", "shard", "first", "n_lines", "a.b",
 )
 ODD_ROWS = [
     (1, None),

@@ -39,7 +39,8 @@ def plain_spans(text):
 
 def test_linear_time_searches_find_what_the_plain_patterns_find():
     # Fragments of personal data, made up for the test.
-    pieces = ["a", "@", "b.c", "x@y.z", ".", "1.2", "0255.", "256", "4111 1111-11111111", " ", "-", "+", "+1 (5", "555", "é٣"]
+    pieces = ["a", "@", "b.c", "x@y.z", ".", "1.2", "0255.", "256", "4111 1111-11111111", " ", "-", "é٣"]
+    pieces += ["+", "+1 (5", "555"]
     chance, kinds = random.Random(3), Counter()
     for _ in range(20_000):
         text = "".join(chance.choices(pieces, k=9))
@@ -68,7 +69,8 @@ def chains():
 def test_batched_viterbi_finds_the_best_of_all_paths(chains):
     field, features, lengths = chains
     scored = [all_paths(field, chain) for chain in np.split(features, np.cumsum(lengths)[:-1], axis=1)]
-    assert field.decode(features, lengths).tolist() == [label for paths in scored for label in max(paths, key=paths.get)]
+    best = [label for paths in scored for label in max(paths, key=paths.get)]
+    assert field.decode(features, lengths).tolist() == best
 
 
 def test_gradients_are_those_of_the_likelihood_over_all_paths(chains):
