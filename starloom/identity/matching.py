@@ -7,6 +7,7 @@ from starloom.functions.text import fold
 from starloom.operators.components import connected_components, shared_value_edges
 from starloom.operators.shaping import drop_null_keys
 from starloom.operators.similarity import one_edit_pairs
+from starloom.operators.spreading import spread_join
 from starloom.sources.scratch import materialize
 
 
@@ -34,17 +35,18 @@ def match_duplicate_customers(customers: DataFrame) -> DataFrame:
     """Every pair of ids in the customer dimension with the same birth date and full names at most one edit apart.
 
     Names are matched once per spelling, and ids are attached afterwards, so a placeholder birth date that a third
-    of the customers share costs no more than any other.
+    of the customers share costs no more than any other. The pairs of a name with many bearers come from many tasks.
     """
     named = customers.where("birthdate IS NOT NULL AND first_name != '' AND last_name != ''")
     full_name = F.lower(F.concat_ws(" ", "first_name", "last_name"))
     people = materialize(named.select("birthdate", full_name.alias("name"), "customer_id").distinct())
 
     namesakes = people.groupBy("birthdate", "name").count().where("count > 1").select("birthdate", "name", "name")
-    spellings = one_edit_pairs(people, ["birthdate"], "name").union(namesakes)
+    spellings = materialize(one_edit_pairs(people, ["birthdate"], "name").union(namesakes))
     for side in "ab":
-        bearers = people.toDF("birthdate", f"text_{side}", f"id_{side}")
-        spellings = spellings.join(bearers, ["birthdate", f"text_{side}"])
+        bearers = people.toDF("born", "name", f"id_{side}")
+        keys = [(F.col("birthdate"), F.col("born")), (F.col(f"text_{side}"), F.col("name"))]
+        spellings = spread_join(spellings, bearers, keys).drop("born", "name")
     return (
         spellings.where("id_a < id_b OR (id_a > id_b AND text_a != text_b)")
         .groupBy(F.least("id_a", "id_b").alias("customer_id_a"), F.greatest("id_a", "id_b").alias("customer_id_b"))

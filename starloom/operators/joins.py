@@ -1,8 +1,8 @@
 """Lookups that keep every row of their input and hold up under hot keys on either side.
 
 Nothing here forces a broadcast. Lookup tables are scans whose size Spark knows, so it broadcasts them only below
-its threshold. Beyond that it shuffles, and adaptive execution splits the partitions of the input's hot keys. It
-can't do so for the lookup side of an outer join, so keys that crowd that side are found and salted here.
+its threshold. Beyond that it shuffles, and adaptive execution splits the partitions of the input's hot keys. Keys
+that also repeat in the lookup table are spread by `spread_join`.
 """
 
 from collections.abc import Sequence
@@ -14,15 +14,8 @@ from pyspark.sql.types import StringType
 
 from starloom.functions.text import fold
 from starloom.operators.shaping import all_of
+from starloom.operators.spreading import spread_join
 from starloom.sources.scratch import materialize
-from starloom.sources.sizing import estimated_bytes
-
-CROWDED_KEY_SETTING = "spark.starloom.crowdedKeyRows"
-DEFAULT_CROWDED_KEY_ROWS = 2_000_000
-_MOST_CROWDED_KEYS = 100
-_FEWEST_SALTS = 64
-# No lookup row is assumed to be smaller than this when a table's size is turned into a number of rows.
-_BYTES_PER_ROW = 2
 
 
 def comparable(df: DataFrame, key: str) -> Column:
@@ -35,34 +28,7 @@ def lookup(df: DataFrame, table: DataFrame, key: str, table_key: str) -> DataFra
 
     Text keys match ignoring case and trailing spaces. Nulls never match.
     """
-    wanted, offered = comparable(df, key), comparable(table, table_key)
-    crowded = crowded_keys(table, offered)
-    if not crowded:
-        return df.join(table, wanted == offered, "left")
-
-    salts = max(_FEWEST_SALTS, max(crowded.values()) // _crowded_key_rows(table))
-    # The partition spreads even exact copies, and unlike a random number it is the same when a task is retried.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *table.columns), F.lit(salts))
-    wants_crowded = F.equal_null(wanted.isin(*crowded), F.lit(True))
-    probes = df.withColumn("_probe", F.explode(F.sequence(F.lit(0), F.when(wants_crowded, salts - 1).otherwise(0))))
-    salted = table.withColumn("_salt", F.when(offered.isin(*crowded), salt).otherwise(0))
-    joined = probes.join(salted, (wanted == offered) & (F.col("_probe") == F.col("_salt")), "left")
-    # A crowded key has matches, so a probe that found none only hit an empty salt.
-    return joined.where(~wants_crowded | F.isnotnull("_salt")).drop("_probe", "_salt")
-
-
-def crowded_keys(table: DataFrame, key: Column) -> dict[object, int]:
-    """The most frequent keys with more rows than one task should join, and about how many. A small table isn't read."""
-    limit = _crowded_key_rows(table)
-    if estimated_bytes(table) <= limit * _BYTES_PER_ROW:
-        return {}
-    keys = table.select(key.alias("key")).where("key IS NOT NULL")
-    frequent = keys.selectExpr(f"approx_top_k(key, {_MOST_CROWDED_KEYS})").first()[0]
-    return {entry["item"]: entry["count"] for entry in frequent if entry["count"] > limit}
-
-
-def _crowded_key_rows(table: DataFrame) -> int:
-    return int(table.sparkSession.conf.get(CROWDED_KEY_SETTING, str(DEFAULT_CROWDED_KEY_ROWS)))
+    return spread_join(df, table, [(comparable(df, key), comparable(table, table_key))], "left")
 
 
 @dataclass(frozen=True)
