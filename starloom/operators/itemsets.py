@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import comparable, join_null_safe
 from starloom.operators.shaping import drop_null_keys, union_all
-from starloom.sources.scratch import materialize, materialize_counted, materialize_where
+from starloom.sources.scratch import materialize, materialize_counted, materialize_where, release
 
 TILE_SIZE = 256
 DEFERRED_PER_ITEM = 2
@@ -113,7 +113,9 @@ def frequent_sets(baskets: Baskets, min_count: int) -> DataFrame:
     suffixes = None
     # A frequent set of n + 1 items has n + 1 frequent subsets of n items.
     while found > len(levels) + 1:
-        suffixes = _advance(_distinct_lists(baskets) if suffixes is None else suffixes, level)
+        earlier = _distinct_lists(baskets) if suffixes is None else suffixes
+        suffixes = materialize(_advance(earlier, level).where(F.size("items") > 1))
+        release(earlier)
         level, found = materialize_counted(
             _pairs_within(suffixes, "prefix", "copies")
             .groupBy(F.concat("prefix", F.array("item_a", "item_b")).alias("items"))
@@ -130,7 +132,7 @@ def _distinct_lists(baskets: Baskets) -> DataFrame:
     if baskets.bulk_count:
         lists = lists.unionByName(_item_lists(baskets.bulk, "basket").select("items"))
     counted = lists.where(F.size("items") > 2).groupBy("items").agg(F.count("*").alias("copies"))
-    return materialize(counted).withColumn("prefix", F.slice("items", 1, 0))
+    return materialize(counted.withColumn("prefix", F.slice("items", 1, 0)))
 
 
 def _advance(suffixes: DataFrame, level: DataFrame) -> DataFrame:
