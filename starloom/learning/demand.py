@@ -6,7 +6,7 @@ The rhythms are learned from all categories together, since a small category alo
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_literal, months_before
@@ -18,7 +18,6 @@ from starloom.sources.scratch import materialize
 HORIZON_MONTHS = 2
 # Whole weeks, so that the level doesn't depend on the weekday of the cut-off.
 LEVEL_DAYS = 84
-SEASON_YEARS = 3
 SMOOTHING_DAYS = 3
 
 
@@ -49,21 +48,30 @@ def forecast_category_demand(
 
 
 def _calendar_factors(history: DataFrame, cutoff: date, horizon: int) -> np.ndarray:
-    """For each day ahead, how demand compares with the level before the cut-off. Reads one total per past day."""
-    anniversaries = [(months_before(cutoff, 12 * years) - cutoff).days for years in range(1, SEASON_YEARS + 1)]
-    weeks = -(-(LEVEL_DAYS - anniversaries[-1]) // 7)
-    # Days count back from the cut-off, so they index the series from its end.
-    lines = np.zeros(7 * weeks)
-    for day, count in history.where(F.col("day") >= -len(lines)).groupBy("day").agg(F.sum("lines")).collect():
-        lines[day] = count
+    """For each day ahead, how demand compares with the level before the cut-off, as all earlier years teach it.
 
-    by_weekday = lines.reshape(weeks, 7).sum(axis=0) + 1
+    Spark adds up the whole history by weekday, and by the distance from each anniversary of the cut-off.
+    """
+    day, start = F.col("day"), date_literal(cutoff)
+    totals = history.groupBy("day", F.pmod(day, F.lit(7)).alias("weekday")).agg(F.sum("lines").alias("lines"))
+    by_weekday = np.ones(7)
+    for weekday, lines in totals.groupBy("weekday").sum("lines").collect():
+        by_weekday[weekday] += lines
     weekly = by_weekday / by_weekday.mean()
-    level = lines / np.tile(weekly, weeks)
-    smooth = np.convolve(level, np.ones(SMOOTHING_DAYS) / SMOOTHING_DAYS, mode="same")
 
-    # A year teaches the season only if trade had begun before its level was measured, and its horizon has passed.
-    years = [at for at in anniversaries if lines[: at - LEVEL_DAYS + 7].any() and at + horizon < 0]
-    before = sum(level[at - LEVEL_DAYS : at].mean() for at in years)
-    season = sum(smooth[at : at + horizon] for at in years) / before if before else 1.0
-    return np.resize(weekly, horizon) * season
+    years_back = cutoff.year - F.year(F.date_add(start, day))
+    anniversary = F.datediff(F.add_months(start, -12 * F.col("years")), start)
+    # A year teaches the season only if its horizon has passed, and there was trade when its level began to be measured.
+    seasons = (
+        totals.withColumn("years", F.explode(F.sequence(years_back - 1, years_back + 1 + horizon // 365)))
+        .withColumn("offset", day - anniversary)
+        .where(F.col("offset").between(-2 * LEVEL_DAYS, horizon) & (anniversary + horizon < 0))
+        .withColumn("first_offset", F.min("offset").over(Window.partitionBy("years")))
+        .where((F.col("first_offset") < 7 - LEVEL_DAYS) & (F.col("offset") >= -LEVEL_DAYS))
+    )
+    level = np.zeros(LEVEL_DAYS + horizon + 1)
+    for offset, weekday, lines in sorted(seasons.groupBy("offset", "weekday").sum("lines").collect()):
+        level[LEVEL_DAYS + offset] += lines / weekly[weekday]
+    smooth = np.convolve(level, np.ones(SMOOTHING_DAYS) / SMOOTHING_DAYS, mode="same")
+    before = level[:LEVEL_DAYS].mean()
+    return np.resize(weekly, horizon) * (smooth[LEVEL_DAYS:-1] / before if before else 1.0)

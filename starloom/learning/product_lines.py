@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from starloom.functions.codes import UNKNOWN
 
 TEST_EVERY = 5
-HASHED_TERMS = 2**15
+# Terms are hashed into this many features for each distinct term, so that few share one.
+FEATURES_PER_TERM = 32
 REGULARIZATION = 0.03
-ITERATIONS = 12
+# The fit ends when the loss changes by less than this share, however many iterations that takes.
+TOLERANCE = 1e-4
+_LARGEST_INT = 2**31 - 1
 
 
 def infer_product_line(products: DataFrame) -> DataFrame:
@@ -24,13 +27,15 @@ def infer_product_line(products: DataFrame) -> DataFrame:
     words = F.regexp_extract_all(F.lower(F.coalesce("product_name", F.lit(""))), F.lit(r"\p{L}+"), 0)
     terms = F.array_append(words, F.concat_ws(":", F.lit("category"), F.upper(F.trim("category_id"))))
     described = products.withColumns({"role": role, "terms": terms})
-    rows = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True).transform(described)
+    features = FEATURES_PER_TERM * max(1, described.select(F.explode("terms")).distinct().count())
+    rows = HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True).transform(described)
 
     examples = rows.where("role = 'train'")
     lines = sorted(row[0] for row in examples.select(line).distinct().collect())
     if len(lines) > 1:
         labelled = examples.withColumn("label", F.array_position(F.lit(lines), line) - 1)
-        model = LogisticRegression(regParam=REGULARIZATION, maxIter=ITERATIONS, family="multinomial").fit(labelled)
+        learner = LogisticRegression(regParam=REGULARIZATION, tol=TOLERANCE, maxIter=_LARGEST_INT, family="multinomial")
+        model = learner.fit(labelled)
         rows, predicted = model.transform(rows), F.get(F.lit(lines), F.col("prediction").cast("int"))
     else:
         predicted = F.lit(lines[0] if lines else None).cast("string")

@@ -1,41 +1,24 @@
-"""Groups of buyers with similar recency, frequency and spending, by k-means.
-
-A good k-means result takes many restarts, and each would cost dozens of passes over all buyers. MLlib's estimator
-can't be given starting centres. So Spark condenses the buyers into a fixed number of weighted points, the restarts
-run on those, and a few passes over all buyers then move the best centres to where the whole data puts them.
-"""
-
-from collections.abc import Callable, Sequence
+"""Groups of buyers with similar recency, frequency and spending, by k-means over all buyers."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.learning.kmeans import DECIMALS, fit_centres, nearest_centre
 from starloom.sources.scratch import materialize_observed
 
 MEASURES = ("recency_days", "frequency", "monetary")
 SEGMENTS = 5
-SUMMARY_POINTS = 4_000
-CELLS_PER_DEVIATION = 8
-RESTARTS = 20
-# Centres have settled when none moves by more than this many standard deviations.
-TOLERANCE = 0.01
-# Sums of doubles vary in their last bits with the order of the tasks; cutting those off makes reruns identical.
-_DECIMALS = 8
 
 
 def customer_segments(measures: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
     """Add a `segment` to each buyer's measures, numbered from 1 for the group that spends most."""
     points, axes = _standardized(measures), [f"z_{name}" for name in MEASURES]
-    sample = _summarize(points, axes, [F.floor(F.col(axis) * CELLS_PER_DEVIATION) for axis in axes], seed)
-    if len(sample) < 10 * segments:
-        sample = _summarize(points, axes, [F.col(axis) for axis in axes], seed)
-    if not len(sample):
+    centres = fit_centres(points, axes, segments, seed)
+    if not len(centres):
         return points.drop(*axes).withColumn("segment", F.lit(1))
-    centres = _starting_centres(sample[:, :-1], sample[:, -1], min(segments, len(sample)), np.random.default_rng(seed))
-    centres = _settle(points, axes, centres)
     by_spending = centres[np.argsort(-centres[:, MEASURES.index("monetary")], kind="stable")]
-    return points.select(*measures.columns, _nearest(axes, by_spending).alias("segment"))
+    return points.select(*measures.columns, nearest_centre(axes, by_spending).alias("segment"))
 
 
 def _standardized(measures: DataFrame) -> DataFrame:
@@ -47,73 +30,6 @@ def _standardized(measures: DataFrame) -> DataFrame:
         **{f"spread_{name}": F.stddev_pop(value) for name, value in logs.items()},
     )
     for name, value in logs.items():
-        mean, spread = (round(moments[f"{moment}_{name}"] or 0.0, _DECIMALS) for moment in ("mean", "spread"))
+        mean, spread = (round(moments[f"{moment}_{name}"] or 0.0, DECIMALS) for moment in ("mean", "spread"))
         points = points.withColumn(f"z_{name}", (value - mean) / spread if spread else F.lit(0.0))
     return points
-
-
-def _summarize(points: DataFrame, axes: Sequence[str], cell: Sequence[Column], seed: int) -> np.ndarray:
-    """The mean points of at most `SUMMARY_POINTS` cells, each followed by the number of buyers that it stands for.
-
-    Cells are drawn by priority sampling (Duffield, Lund and Thorup, 2007), which always takes the crowded ones.
-    """
-    lot = (F.pmod(F.xxhash64(F.lit(seed), "cell"), F.lit(2**52)) + 1) / 2**52
-    cells = points.groupBy(F.struct(*cell).alias("cell")).agg(
-        *(F.avg(axis) for axis in axes), F.count("*"), (F.count("*") / lot).alias("priority")
-    )
-    drawn = cells.orderBy(F.desc("priority"), "cell").limit(SUMMARY_POINTS + 1).drop("cell").collect()
-    summary = np.array(drawn, dtype=float).reshape(-1, len(axes) + 2).round(_DECIMALS)
-    if len(summary) > SUMMARY_POINTS:
-        summary[:, -2] = np.maximum(summary[:, -2], summary[-1, -1])
-    return summary[:SUMMARY_POINTS, :-1]
-
-
-def _starting_centres(sample: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """The best of several k-means++ runs on the sample."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    def run() -> np.ndarray:
-        centres, appeal = sample[:0], weights
-        while len(centres) < count:
-            centres = np.vstack([centres, random.choice(sample, p=appeal / appeal.sum())])
-            appeal = weights * distances(centres).min(axis=1)
-
-        def means(around: np.ndarray) -> np.ndarray:
-            shares = np.eye(count)[distances(around).argmin(axis=1)].T * weights
-            used = shares[shares.any(axis=1)]
-            return used @ sample / used.sum(axis=1, keepdims=True)
-
-        return _iterate(means, centres)
-
-    return min((run() for _ in range(RESTARTS)), key=lambda centres: weights @ distances(centres).min(axis=1))
-
-
-def _settle(points: DataFrame, axes: Sequence[str], centres: np.ndarray) -> np.ndarray:
-    """Move the centres to the means of all points. Each pass is one scan that shuffles a row per segment and task."""
-
-    def means(around: np.ndarray) -> np.ndarray:
-        rows = points.groupBy(_nearest(axes, around)).avg(*axes).collect()
-        return np.array(sorted(rows))[:, 1:].round(_DECIMALS)
-
-    return _iterate(means, centres)
-
-
-def _iterate(means: Callable[[np.ndarray], np.ndarray], centres: np.ndarray) -> np.ndarray:
-    """Lloyd's iteration, until the centres settle or another step would leave one of them without points."""
-    moved = means(centres)
-    while len(moved) == len(centres) and np.abs(moved - centres).max() > TOLERANCE:
-        following = means(moved)
-        if len(following) < len(moved):
-            break
-        centres, moved = moved, following
-    return centres
-
-
-def _nearest(axes: Sequence[str], centres: np.ndarray) -> Column:
-    """The number, from 1, of the centre that is closest to a row."""
-    distances = ", ".join(
-        " + ".join(f"pow({axis} - ({at!r}D), 2)" for axis, at in zip(axes, centre)) for centre in centres.tolist()
-    )
-    return F.expr(f"int(array_position(array({distances}), array_min(array({distances}))))")

@@ -1,78 +1,77 @@
 """Groups of buyers with a taste for the same products: a mixture of multinomials, fitted by expectation-maximisation.
 
-Products are hashed into a fixed number of slots. So a buyer's profile and the model stay small whatever the size of
-the catalogue, and each pass is one scan of all buyers that shuffles a fixed number of counts per task.
+The model is a table with one row per product, so it grows with the catalogue and is never collected. Each pass joins
+the purchases with it to weigh every buyer's tastes, and then with those weights to count every product's votes.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
+from functools import reduce
+from math import inf
+from operator import add
 
-import numpy as np
-import pyarrow
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize_observed, release
 
-SLOTS = 4096
-PASSES = 5
-# A buyer's vote is divided among the tastes in whole parts, so that no sum depends on the order of the tasks.
-_PARTS_PER_VOTE = 1000
-# Votes that each taste has for each slot to begin with, so that one stray purchase can't rule a taste out.
+# The fit has converged when a pass raises the mean log-likelihood of a purchase by less than this.
+TOLERANCE = 0.02
+# Logarithms and votes are added up in whole parts, so that no sum depends on the order of the tasks.
+_PARTS = 10_000
+# Votes that each taste has for each product to begin with, so that one stray purchase can't rule a taste out.
 _PRIOR_VOTES = 0.2
 
 
 def taste_groups(bought: DataFrame, tastes: int, seed: int = 0) -> DataFrame:
     """Each `customer_id` with the number of products `owned` and the likeliest `taste`, counted from 0.
 
-    `bought` holds distinct pairs of `customer_id` and `product_number`.
+    `bought` holds distinct pairs of `customer_id` and `product_number`, and is read twice in every pass.
     """
-    slots = F.sort_array(F.collect_set(F.pmod(F.hash("product_number"), F.lit(SLOTS))))
-    profiles = materialize(bought.groupBy("customer_id").agg(F.count("*").alias("owned"), slots.alias("slots")))
-
-    log_shares = np.random.default_rng(seed).normal(scale=0.5, size=(tastes, SLOTS))
-    for _ in range(PASSES):
-        votes = _count_votes(profiles, log_shares) + _PRIOR_VOTES
-        log_shares = np.log(votes / votes.sum(axis=1, keepdims=True))
-
-    leanings = _leanings(log_shares)
-
-    @F.arrow_udf("int")
-    def likeliest(slot_lists: pyarrow.Array) -> pyarrow.Array:
-        return pyarrow.array(leanings(slot_lists).argmax(axis=0), pyarrow.int32())
-
-    return profiles.select("customer_id", "owned", likeliest("slots").alias("taste"))
-
-
-def _leanings(log_shares: np.ndarray) -> Callable[[pyarrow.Array], np.ndarray]:
-    """A function from a batch of profiles to each buyer's share in each taste, with one row per taste.
-
-    It is nested so that it travels with the task, and the executors don't need this package installed.
-    """
-
-    def leanings(slot_lists: pyarrow.Array) -> np.ndarray:
-        slots, sizes = slot_lists.flatten().to_numpy(), slot_lists.value_lengths().to_numpy()
-        buyers = np.repeat(np.arange(len(sizes)), sizes)
-        evidence = np.array([np.bincount(buyers, taste[slots], len(sizes)) for taste in log_shares])
-        # A buyer's purchases are not independent, so n of them count for about twice the root of n.
-        odds = np.exp((evidence - evidence.max(axis=0)) * np.minimum(1, 2 / np.sqrt(sizes)))
-        return odds / odds.sum(axis=0)
-
-    return leanings
-
-
-def _count_votes(profiles: DataFrame, log_shares: np.ndarray) -> np.ndarray:
-    """For each taste and slot, the buyers of that slot, each counted with their share in the taste."""
-    leanings, shape = _leanings(log_shares), log_shares.shape
-
-    def count_in_task(batches: Iterator[pyarrow.RecordBatch]) -> Iterator[pyarrow.RecordBatch]:
-        parts = np.zeros(shape, np.int64)
-        for batch in batches:
-            slots, sizes = batch["slots"].flatten().to_numpy(), batch["slots"].value_lengths().to_numpy()
-            for taste, shares in enumerate(np.rint(leanings(batch["slots"]) * _PARTS_PER_VOTE)):
-                parts[taste] += np.bincount(slots, np.repeat(shares, sizes), SLOTS).astype(np.int64)
-        cells = np.flatnonzero(parts)
-        yield pyarrow.record_batch({"cell": cells, "parts": parts.ravel()[cells]})
-
-    counted = profiles.select("slots").mapInArrow(count_in_task, "cell bigint, parts bigint")
-    cells, parts = counted.groupBy("cell").sum("parts").toArrow().columns
-    return np.bincount(cells.to_numpy(), parts.to_numpy() / _PARTS_PER_VOTE, log_shares.size).reshape(shape)
+    names = [f"taste_{number}" for number in range(tastes)]
+    guesses = _each(names, lambda name: F.xxhash64(F.lit(seed), F.lit(name), "product_number") % _PARTS)
+    buyers, _ = _evidence(bought.select("customer_id", *guesses), names)
+    likelihood, gain = -inf, inf
+    while gain >= TOLERANCE:
+        votes, log_shares = _votes(bought, buyers, names)
+        release(buyers)
+        buyers, improved = _evidence(bought.join(votes.select("product_number", *log_shares), "product_number"), names)
+        release(votes)
+        likelihood, gain = improved, improved - likelihood
+    likeliest = F.array_position(F.array(*names), _best(names)).cast("int") - 1
+    return buyers.select("customer_id", "owned", likeliest.alias("taste"))
+
+
+def _evidence(scored: DataFrame, names: Sequence[str]) -> tuple[DataFrame, float]:
+    """Each buyer's log-likelihood under each taste, and the mean per purchase of every buyer's best one."""
+    buyers, seen = materialize_observed(
+        scored.groupBy("customer_id").agg(F.count("*").alias("owned"), *_each(names, F.sum)),
+        likelihood=F.sum(_best(names)) / F.sum("owned") / _PARTS,
+    )
+    return buyers, seen["likelihood"] or 0.0
+
+
+def _votes(bought: DataFrame, buyers: DataFrame, names: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+    """Each product's buyers, each counted with their share in a taste, and from that its log share in each taste."""
+    # A buyer's purchases are not independent, so n of them count for about twice the root of n.
+    trust = F.least(F.lit(1), 2 / F.sqrt("owned")) / _PARTS
+    odds = buyers.select("customer_id", *_each(names, lambda name: F.exp((F.col(name) - _best(names)) * trust)))
+    all_odds = reduce(add, map(F.col, names))
+    shares = odds.select("customer_id", *_each(names, lambda name: _in_parts(F.col(name) / all_odds)))
+    counted = _each(names, lambda name: F.sum(name) + round(_PRIOR_VOTES * _PARTS))
+    votes, totals = materialize_observed(
+        bought.join(shares, "customer_id").groupBy("product_number").agg(*counted),
+        **{name: F.sum(name) for name in names},
+    )
+    return votes, _each(names, lambda name: _in_parts(F.log(F.col(name) / (totals[name] or 1))))
+
+
+def _each(names: Sequence[str], value: Callable[[str], Column]) -> list[Column]:
+    return [value(name).alias(name) for name in names]
+
+
+def _best(names: Sequence[str]) -> Column:
+    return F.array_max(F.array(*names))
+
+
+def _in_parts(value: Column) -> Column:
+    return F.rint(value * _PARTS).cast("bigint")
