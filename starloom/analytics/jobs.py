@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.analytics import baskets, customers, estimates, products, sales
+from starloom.analytics import baskets, bridge, customers, estimates, products, sales
 from starloom.plans.layers import Layers
 from starloom.schemas import DIM_CUSTOMERS, DIM_PRODUCTS, PRODUCTS, SALES
 
@@ -26,6 +26,11 @@ def monthly_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.monthly_sales_trend(Layers.open(spark, data_dir).silver(SALES))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in revenue on the year before, split into price, volume, mix, and products gained or lost."""
+    return bridge.revenue_bridge(Layers.open(spark, data_dir).silver(SALES))
+
+
 def rolling_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's daily revenue, smoothed over one and four weeks."""
     return sales.rolling_category_sales(Layers.open(spark, data_dir).mart("category"))
@@ -56,7 +61,7 @@ def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's scores from 1 to 5 on recency, frequency and money spent."""
     layers = Layers.open(spark, data_dir)
-    return customers.customer_rfm_scores(layers.silver(SALES), layers.load_time)
+    return customers.customer_rfm_scores(layers.sales_before(layers.load_time), layers.load_time)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,10 @@ from starloom.plans.load_report import LoadFailed
 from starloom.plans.refresh import refresh_warehouse
 from starloom.registry import jobs, takes_warehouse
 from starloom.schemas import TEXT, columns
-from starloom.session import LOAD_TIME_SETTING, build_session
+from starloom.session import LOAD_TIME_SETTING, build_session, load_time
 from starloom.sources.extracts import MAX_REJECTS_PER_CHUNK, read_delivery
+from starloom.sources.files import Location
+from starloom.sources.sizing import fit_shuffles
 from starloom.sources.tables import small_table
 from starloom.sources.warehouse import Warehouse
 
@@ -32,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
     spark = build_session(options.master, dict(options.conf))
-    spark.conf.set(LOAD_TIME_SETTING, options.load_time.isoformat())
+    spark.conf.set(LOAD_TIME_SETTING, (options.load_time or load_time(spark)).isoformat())
     try:
         result = options.action(spark, options)
     except LoadFailed as failure:
@@ -47,6 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = Warehouse(spark, options.warehouse, options.prefix)
+    fit_shuffles(spark, Location(spark, options.delivery).size())
     limit = None if options.max_rejects < 0 else options.max_rejects
     refresh_warehouse(warehouse, read_delivery(spark, options.delivery), limit, options.delivery_id)
     return stack({layer: warehouse.table_scan(f"quality.{layer}_report") for layer in LAYERS}, "layer")
@@ -54,6 +57,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = jobs()[options.job]
+    fit_shuffles(spark, Location(spark, options.data).size())
     if options.warehouse and takes_warehouse(job):
         return job(spark, options.data, Warehouse(spark, options.warehouse, options.prefix))
     return job(spark, options.data)
@@ -81,7 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--master", help="Spark master; leave it out under spark-submit")
     shared.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE")
     shared.add_argument("--prefix", default="", help="put before the names of the catalog's namespaces")
-    shared.add_argument("--load-time", type=datetime.fromisoformat, default=datetime.now(), help="default: now")
+    shared.add_argument("--load-time", type=datetime.fromisoformat, help="default: now")
     shared.add_argument("--output", help="new folder to write the result to as Parquet, instead of showing it")
     shared.add_argument("--rows", type=int, default=50, help="how many rows to show")
 

@@ -1,7 +1,8 @@
 """Submitting independent Spark jobs side by side, so that small tables don't wait for large ones."""
 
+import uuid
 from collections.abc import Callable, Hashable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
@@ -21,3 +22,29 @@ def run_together(spark: SparkSession, tasks: Mapping[Name, Callable[[], Result]]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = {name: pool.submit(inheritable_thread_target(spark)(task)) for name, task in tasks.items()}
     return {name: future.result() for name, future in futures.items()}
+
+
+def run_until_failure(
+    spark: SparkSession, tasks: Mapping[Name, Callable[[], Result]], has_failed: Callable[[Result], bool]
+) -> dict[Name, Result]:
+    """`run_together` for tasks that report failure in their result. Once one has, all later ones lose their jobs."""
+    tags = {name: uuid.uuid4().hex for name in tasks}
+
+    def run(name: Name) -> Result:
+        spark.sparkContext.addJobTag(tags[name])
+        try:
+            return tasks[name]()
+        finally:
+            spark.sparkContext.removeJobTag(tags[name])
+
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        futures = {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in tasks}
+        running = set(futures.values())
+        # A task that is between two of its jobs would miss a single cancellation, so it is repeated.
+        while running := wait(running, timeout=0.2, return_when=FIRST_COMPLETED).not_done:
+            after_failure = False
+            for name, future in futures.items():
+                if after_failure and future in running:
+                    spark.sparkContext.cancelJobsWithTag(tags[name])
+                after_failure |= future.done() and has_failed(future.result())
+    return {name: future.result() for name, future in futures.items()}

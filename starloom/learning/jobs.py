@@ -17,7 +17,7 @@ RECOMMENDATION_TEST_MONTHS = 6
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five groups of buyers with similar recency, frequency and spending."""
     layers = Layers.open(spark, data_dir)
-    return segments.customer_segments(buyer_measures(layers.silver(SALES), layers.load_time))
+    return segments.customer_segments(buyer_measures(layers.sales_before(layers.load_time), layers.load_time))
 
 
 def repurchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five new products for each buyer, learned from the purchases up to half a year ago."""
     layers = Layers.open(spark, data_dir)
     cutoff = months_before(layers.load_time, RECOMMENDATION_TEST_MONTHS)
-    return recommendations.recommend_products(layers.silver(SALES), cutoff)
+    return recommendations.recommend_products(layers.sales_before(cutoff), cutoff)
 
 
 def infer_product_line(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,10 +84,15 @@ def preview_replacement(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_sources(joined: DataFrame, primary: str, fallback: str, resolved: str) -> DataFrame:
-    """Each combination of two sources' values, sorted, with the value that wins and its `row_count`."""
+def reconcile_sources(
+    joined: DataFrame, primary: str, fallback: str, resolved: str, rows: Column | int = 1
+) -> DataFrame:
+    """Each combination of two sources' values, sorted, with the value that wins and its `row_count`.
+
+    If the pairs have been counted rather than listed, `rows` says how many each row of `joined` stands for.
+    """
     return (
-        profile_domain(joined, [primary, fallback])
-        .select(primary, fallback, source_precedence(primary, fallback).alias(resolved), "row_count")
+        joined.groupBy(primary, fallback)
+        .agg(source_precedence(primary, fallback).alias(resolved), F.sum(F.lit(rows)).alias("row_count"))
         .orderBy(primary, fallback)
     )

@@ -16,6 +16,7 @@ from starloom.operators.shaping import union_all
 from starloom.plans import gold, loads, merges, refresh, silver
 from starloom.plans.layers import Layers
 from starloom.plans.load_report import LoadFailed
+from starloom.plans.star_updates import update_star
 from starloom.schemas import (
     BRONZE,
     CATEGORIES,
@@ -210,7 +211,7 @@ def merge_sales_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse
     """Merge new, late and corrected orders into the stored clean sales, which start from the snapshot."""
     warehouse = warehouse or Warehouse.trial(spark)
     if not merges.is_started(warehouse, SALES):
-        merges.start_sales(warehouse, _raw_snapshot(warehouse, data_dir).silver(SALES))
+        merges.start_sales(warehouse, _raw_snapshot(warehouse, data_dir).bronze(SALES))
     merges.merge_sales_orders(warehouse, read_source(spark, data_dir, SALES_INCREMENTS))
     return merges.live_sales(warehouse)
 
@@ -224,12 +225,17 @@ def stable_customer_keys(spark: SparkSession, data_dir: str, warehouse: Warehous
     return merges.customer_keys(warehouse)
 
 
+MERGES = (upsert_customers, merge_product_versions, merge_sales_orders)
+
+
 def refresh_from_increments(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Merge all later CRM deliveries, then publish and return the star of the merged tables, without a full reload."""
+    """Merge all later CRM deliveries, then publish and return the star of the merged tables, without a full reload.
+
+    From the second run on, dimension rows keep their keys, and only the months of the fact that change are written.
+    """
     warehouse = warehouse or Warehouse.trial(spark)
-    all_merges = (upsert_customers, merge_product_versions, merge_sales_orders)
-    run_together(spark, {merge: partial(merge, spark, data_dir, warehouse) for merge in all_merges})
-    loads.publish_gold(warehouse, Layers.snapshot_for(warehouse, data_dir, through="silver").with_merges_of(warehouse))
+    run_together(spark, {merge: partial(merge, spark, data_dir, warehouse) for merge in MERGES})
+    update_star(warehouse, Layers.snapshot_for(warehouse, data_dir, through="silver").with_merges_of(warehouse))
     return _star(Layers.stored_in(warehouse))
 
 

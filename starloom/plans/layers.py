@@ -2,20 +2,35 @@
 
 import threading
 from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
+from starloom.functions.dates import date_literal
 from starloom.operators.joins import comparable
-from starloom.operators.shaping import drop_null_keys
+from starloom.operators.shaping import drop_null_keys, where_computed
 from starloom.plans.gold import DIMENSIONS, SALES_NAMES, fact_sales, wide_sales, with_surrogate_keys
 from starloom.plans.merges import live_tables
-from starloom.plans.silver import clean_table
-from starloom.schemas import CATEGORIES, DIM_CUSTOMERS, DIM_PRODUCTS, FACT_SALES, GOLD, LOAD_STAMP, SALES, SILVER
+from starloom.plans.silver import clean_table, sales_with_repairs, silver_sales
+from starloom.plans.star_sources import StarSources
+from starloom.schemas import (
+    BRONZE,
+    CATEGORIES,
+    DIM_CUSTOMERS,
+    DIM_PRODUCTS,
+    FACT_SALES,
+    GOLD,
+    LOAD_STAMP,
+    SALES,
+    SILVER,
+)
 from starloom.session import load_time
+from starloom.sources.partitions import ORDER_MONTH, month_number
 from starloom.sources.scratch import materialize
+from starloom.sources.sizing import estimated_bytes
 from starloom.sources.tables import read_source
 from starloom.sources.warehouse import Warehouse
 
@@ -53,7 +68,8 @@ class Layers:
     def open(cls, spark: SparkSession, data_dir: str, through: str = "gold") -> "Layers":
         """The layers in `data_dir`, which is either the root of a warehouse or a folder of raw tables.
 
-        Of a warehouse, the layers that have been loaded are read as stored, but none above `through`.
+        Of a warehouse, the layers that have been loaded are read as stored, but none above `through`. A star whose
+        clean tables have changed since it was published is derived from them instead, so the layers always agree.
         """
         warehouse = Warehouse(spark, data_dir)
         loaded = [layer for layer in _layers_through(through) if warehouse.exists(f"{layer}.{_LAST_TABLES[layer]}")]
@@ -66,6 +82,12 @@ class Layers:
         """The layers of a warehouse, of which those up to and including `through` are read as stored."""
         return cls._of_warehouse(warehouse, _layers_through(through), through)
 
+    @classmethod
+    def published_in(cls, warehouse: Warehouse) -> "Layers":
+        """Just a warehouse's star as it was last published, even if the clean tables have changed since."""
+        star = warehouse.publication("gold")
+        return cls(warehouse.spark, lambda layer, table: warehouse.read(star.tables[f"{layer}.{table}"]), ["gold"])
+
     @classmethod
     def snapshot_for(cls, warehouse: Warehouse, data_dir: str, through: str = "gold") -> "Layers":
         """What later deliveries build on: the warehouse's own layers if it was loaded, else those in `data_dir`."""
@@ -74,7 +96,16 @@ class Layers:
 
     @classmethod
     def _of_warehouse(cls, warehouse: Warehouse, stored: Collection[str], through: str) -> "Layers":
-        layers = cls(warehouse.spark, _warehouse_reader(warehouse), stored)
+        star = warehouse.publication("gold") if "gold" in stored else None
+        if star and (sources := StarSources.current(warehouse)).is_complete and sources.label != star.label:
+            stored = [layer for layer in stored if layer != "gold"]
+
+        def read(layer: str, table: str) -> DataFrame:
+            """All of the star comes from one publication, even if the next one appears meanwhile."""
+            name = f"{layer}.{table}"
+            return warehouse.read(star.tables[name]) if star and layer == "gold" else warehouse.table_scan(name)
+
+        layers = cls(warehouse.spark, read, stored)
         return layers if through == "bronze" else layers.with_merges_of(warehouse)
 
     def with_merges_of(self, warehouse: Warehouse) -> "Layers":
@@ -87,10 +118,9 @@ class Layers:
 
     def table(self, layer: str, table: str) -> DataFrame:
         """A table of any layer, without the load stamp."""
-        if layer == "silver" and table in self._merged:
-            return self._merged[table]
-        if self.is_stored(layer):
-            return self._read(layer, table)
+        if (stored := self._as_stored(layer, table)) is not None:
+            declared = (GOLD[table] if layer == "gold" else SILVER[table]).names
+            return stored.drop(LOAD_STAMP, *(name for name in stored.columns if name not in declared))
         if layer == "silver":
             if table in self._shared:
                 return self._once(table, lambda: materialize(self._cleaned(table)))
@@ -109,6 +139,23 @@ class Layers:
     def gold(self, table: str) -> DataFrame:
         return self.table("gold", table)
 
+    def sales_before(self, day: date) -> DataFrame:
+        """The clean order lines dated before `day`, with a filter that reaches the files however they are stored."""
+        stored, is_before = self._as_stored("silver", SALES), F.col("sls_order_dt") < date_literal(day)
+        if stored is None:
+            return where_computed(silver_sales(self.bronze(SALES).where(f"sls_order_dt < {day:%Y%m%d}")), is_before)
+        if ORDER_MONTH in stored.columns:
+            stored = stored.where(F.col(ORDER_MONTH) <= month_number(date_literal(day)))
+        return stored.where(is_before).select(*BRONZE[SALES].names)
+
+    def sales_with_repairs(self) -> DataFrame:
+        """The clean order lines, merged deliveries included, each with its raw amount and what was repaired."""
+        return self._merged[SALES] if SALES in self._merged else sales_with_repairs(self.bronze(SALES))
+
+    def sales_bytes(self) -> int:
+        """The size of the files that the order lines come from."""
+        return estimated_bytes(self._as_stored("silver", SALES) or self.bronze(SALES))
+
     def share(self, *tables: str) -> None:
         """Say that several jobs are about to read these clean tables or dimensions."""
         self._shared.update(tables)
@@ -171,6 +218,11 @@ class Layers:
         parts = run_together(self.spark, {**tasks, SALES: partial(self.silver, SALES)})
         return parts.pop(SALES), parts
 
+    def _as_stored(self, layer: str, table: str) -> DataFrame | None:
+        if layer == "silver" and table in self._merged:
+            return self._merged[table]
+        return self._read(layer, table) if self.is_stored(layer) else None
+
     def _cleaned(self, table: str) -> DataFrame:
         return clean_table(table, self.bronze(table), self.load_time)
 
@@ -183,13 +235,3 @@ class Layers:
 
 def _layers_through(last: str) -> Sequence[str]:
     return LAYERS[: LAYERS.index(last) + 1]
-
-
-def _warehouse_reader(warehouse: Warehouse) -> Callable[[str, str], DataFrame]:
-    """Reads the dimensions that were published with the current fact, even while a newer star is being published."""
-    publication = warehouse.label(f"gold.{FACT_SALES}")
-
-    def read(layer: str, table: str) -> DataFrame:
-        return warehouse.table_scan(f"{layer}.{table}", label=publication if layer == "gold" else None).drop(LOAD_STAMP)
-
-    return read

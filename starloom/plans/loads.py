@@ -1,6 +1,5 @@
 """Full loads of the three layers. Each replaces its tables, and is safe to run again after any failure."""
 
-import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,8 +8,8 @@ from pyspark.sql import functions as F
 from starloom.operators.shaping import audit_column, conform_schema
 from starloom.plans.layers import Layers
 from starloom.plans.load_report import LoadReport, TableLoad, run_load
-from starloom.schemas import BIGINT, BRONZE, EXTRACT_FILES, GOLD, LOAD_STAMP, SILVER, TEXT, columns
-from starloom.sources.catalog import publish_view
+from starloom.plans.star_sources import StarSources
+from starloom.schemas import BIGINT, BRONZE, EXTRACT_FILES, FACT_SALES, GOLD, LOAD_STAMP, SALES, SILVER, TEXT, columns
 from starloom.sources.extracts import (
     MAX_REJECTS_PER_CHUNK,
     REJECT_COLUMNS,
@@ -20,11 +19,16 @@ from starloom.sources.extracts import (
     lines_of,
     parse_lines,
 )
+from starloom.sources.partitions import ORDER_MONTH, by_order_month
 from starloom.sources.tables import small_table
 from starloom.sources.warehouse import Warehouse
 
 CATALOGUE = columns(relation_name=TEXT, column_name=TEXT, row_count=BIGINT, null_count=BIGINT, description=TEXT)
 
+MONTHLY_SALES_SETTING = "spark.starloom.monthlySalesFromBytes"
+# Below this, a folder per order month would hold only a few megabytes, and cost more to open than it saves.
+DEFAULT_MONTHLY_SALES_BYTES = 256 * 2**20
+
 
 def load_bronze(
     warehouse: Warehouse,
@@ -70,9 +74,13 @@ def adopt_bronze(warehouse: Warehouse, layers: Layers) -> LoadReport:
     return run_load(warehouse, "bronze", {table: partial(stage, table) for table in BRONZE})
 
 
-def stamped_silver(layers: Layers, table: str) -> DataFrame:
+def stamped_silver(layers: Layers, table: str, text_width: int | None = None) -> DataFrame:
     """A clean table as it is stored: with its declared columns, the last of which is the load time."""
-    return conform_schema(audit_column(layers.silver(table), layers.load_time), SILVER[table])
+    return conform_schema(audit_column(layers.silver(table), layers.load_time), SILVER[table], text_width)
+
+
+def _is_worth_months(layers: Layers) -> bool:
+    return layers.sales_bytes() >= int(layers.spark.conf.get(MONTHLY_SALES_SETTING, str(DEFAULT_MONTHLY_SALES_BYTES)))
 
 
 def load_silver(warehouse: Warehouse, layers: Layers | None = None) -> LoadReport:
@@ -80,9 +88,13 @@ def load_silver(warehouse: Warehouse, layers: Layers | None = None) -> LoadRepor
     layers = layers or Layers.stored_in(warehouse, through="bronze")
 
     def stage(table: str) -> TableLoad:
+        rows, partition_by = stamped_silver(layers, table), None
+        if table == SALES and _is_worth_months(layers):
+            rows, partition_by = by_order_month(rows, "sls_order_dt"), ORDER_MONTH
         staged = warehouse.stage(
             f"silver.{table}",
-            stamped_silver(layers, table),
+            rows,
+            partition_by,
             null_cells=sum(F.count_if(F.isnull(name)) for name in SILVER[table].names),
             **{LOAD_STAMP: F.max(LOAD_STAMP)},
         )
@@ -91,26 +103,30 @@ def load_silver(warehouse: Warehouse, layers: Layers | None = None) -> LoadRepor
     return run_load(warehouse, "silver", {table: partial(stage, table) for table in SILVER})
 
 
-def publish_gold(warehouse: Warehouse, layers: Layers | None = None) -> DataFrame:
+def publish_gold(warehouse: Warehouse, layers: Layers | None = None, by_month: bool = False) -> DataFrame:
     """Publish the star of `layers`, by default derived from the warehouse's clean tables, and return its catalogue.
 
     The star is stored rather than left as views, because a view would renumber its dimensions at every read. All
-    three relations are written before any becomes visible. SQL finds them in the `gold` namespace, with a comment
-    on every column, and in this session also by their bare names.
+    three relations are written first, and then become visible in one step. SQL finds them in the `gold` namespace,
+    with a comment on every column, and in this session also by their bare names. The fact lies in a folder per order
+    month if it is large, or if `by_month` asks for that.
     """
     layers = layers or Layers.stored_in(warehouse, through="silver")
 
     def stage(table: str) -> TableLoad:
+        rows, partition_by = conform_schema(layers.gold(table), GOLD[table]), None
+        if table == FACT_SALES and (by_month or _is_worth_months(layers)):
+            rows, partition_by = by_order_month(rows, "order_date"), ORDER_MONTH
         nulls = {name: F.count_if(F.isnull(name)) for name in GOLD[table].names}
-        return TableLoad(warehouse.stage(f"gold.{table}", conform_schema(layers.gold(table), GOLD[table]), **nulls))
+        return TableLoad(warehouse.stage(f"gold.{table}", rows, partition_by, **nulls))
 
     steps = {table: partial(stage, table) for table in GOLD}
-    report = run_load(warehouse, "gold", steps, label=uuid.uuid4().hex, all_or_nothing=True).raise_on_failure()
+    report = run_load(warehouse, "gold", steps, StarSources.current(warehouse).label, together=True).raise_on_failure()
+    show_star(warehouse)
 
     catalogue = []
     for table, load in report.tables.items():
         published = warehouse.spark.table(warehouse.sql_name(f"gold.{table}"))
-        publish_view(published, table)
         catalogue += [
             {
                 "relation_name": table,
@@ -122,3 +138,9 @@ def publish_gold(warehouse: Warehouse, layers: Layers | None = None) -> DataFram
             for column in published.schema
         ]
     return small_table(warehouse.spark, catalogue, CATALOGUE)
+
+
+def show_star(warehouse: Warehouse) -> None:
+    """Let this session's SQL find the star by its bare names. They are looked up anew by every query."""
+    for table in GOLD:
+        warehouse.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {table} AS TABLE {warehouse.sql_name(f'gold.{table}')}")

@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.concurrency import run_together
-from starloom.functions.measures import differs, whole_quotient
+from starloom.functions.measures import differs
 from starloom.functions.text import fold
+from starloom.operators.joins import join_null_safe
 from starloom.operators.ordering import surrogate_key
 from starloom.operators.shaping import drop_null_keys
 from starloom.operators.versions import latest_per_key
 from starloom.plans import silver
 from starloom.schemas import BRONZE, CUSTOMERS, PRODUCTS, SALES, TIMESTAMP
-from starloom.sources.partitions import gathered, in_partitions, partition_values
+from starloom.sources.partitions import ORDER_MONTH, by_order_month, month_number, partition_values
 from starloom.sources.scratch import materialize
 from starloom.sources.warehouse import BATCH_COLUMN, Warehouse
 
@@ -26,11 +27,6 @@ LIVE_SALES = "live.sales"
 CUSTOMER_KEYS = "live.customer_keys"
 _LIVE_TABLES = {CUSTOMERS: LIVE_CUSTOMERS, PRODUCTS: LIVE_PRODUCTS, SALES: LIVE_SALES}
 
-# Runs of neighbouring ids share a bucket, so a delivery of new customers rewrites few of them.
-CUSTOMER_BUCKET = "id_bucket"
-CUSTOMER_BUCKETS = 256
-IDS_PER_RUN = 2**16
-
 
 def is_started(warehouse: Warehouse, table: str) -> bool:
     """Whether a CRM table has a merged table that continues the warehouse's current snapshot."""
@@ -38,11 +34,19 @@ def is_started(warehouse: Warehouse, table: str) -> bool:
     return warehouse.exists(live) and warehouse.label(live) == _snapshot_label(warehouse, table)
 
 
+def started_tables(warehouse: Warehouse) -> dict[str, str]:
+    """The names of the merged tables of the current snapshot, by those of their clean tables."""
+    return {table: live for table, live in _LIVE_TABLES.items() if is_started(warehouse, table)}
+
+
 def live_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The merged tables of the current snapshot, under the names and with the columns of their clean tables."""
-    readers = {CUSTOMERS: live_customers, PRODUCTS: live_product_versions, SALES: live_sales}
-    started = (table for table in readers if is_started(warehouse, table))
-    return {table: readers[table](warehouse).drop("delivered_at") for table in started}
+    """The rows of the `started_tables`. The sales have the columns of `silver.sales_with_repairs`."""
+
+    def sales(_: Warehouse) -> DataFrame:
+        return warehouse.table_scan(LIVE_SALES)
+
+    readers = {CUSTOMERS: live_customers, PRODUCTS: live_product_versions, SALES: sales}
+    return {table: readers[table](warehouse) for table in started_tables(warehouse)}
 
 
 def _snapshot_label(warehouse: Warehouse, table: str) -> str | None:
@@ -50,21 +54,14 @@ def _snapshot_label(warehouse: Warehouse, table: str) -> str | None:
     return warehouse.contents(raw).folder if warehouse.exists(raw) else None
 
 
-def with_customer_bucket(customers: DataFrame) -> DataFrame:
-    """Add the column by which tables of customers are partitioned."""
-    run = whole_quotient(F.col("cst_id"), IDS_PER_RUN)
-    return customers.withColumn(CUSTOMER_BUCKET, F.pmod(F.hash(run), F.lit(CUSTOMER_BUCKETS)))
-
-
 def start_customers(warehouse: Warehouse, clean_customers: DataFrame) -> None:
     """Store the table that `upsert_customers` maintains."""
-    customers = gathered(with_customer_bucket(clean_customers), CUSTOMER_BUCKET)
-    warehouse.full_refresh(LIVE_CUSTOMERS, customers, CUSTOMER_BUCKET, _snapshot_label(warehouse, CUSTOMERS))
+    warehouse.start_keyed(LIVE_CUSTOMERS, clean_customers, ["cst_id"], _snapshot_label(warehouse, CUSTOMERS))
 
 
 def live_customers(warehouse: Warehouse) -> DataFrame:
     """The clean customers after all merges so far."""
-    return warehouse.table_scan(LIVE_CUSTOMERS).drop(CUSTOMER_BUCKET)
+    return warehouse.table_scan(LIVE_CUSTOMERS)
 
 
 def upsert_customers(warehouse: Warehouse, increments: DataFrame) -> DataFrame:
@@ -72,7 +69,7 @@ def upsert_customers(warehouse: Warehouse, increments: DataFrame) -> DataFrame:
     newest = latest_per_key(drop_null_keys(increments, ["cst_id"]), ["cst_id"], ["cst_create_date", "delivered_at"])
     candidates = silver.clean_customer_records(newest.drop("delivered_at"))
     values = F.struct(*silver.CUSTOMER_ATTRIBUTES, "cst_create_date")
-    stored = live_customers(warehouse).select("cst_id", values.alias("stored"))
+    stored = live_customers(warehouse).join(increments, "cst_id", "left_semi").select("cst_id", values.alias("stored"))
 
     stored_date = F.col("stored.cst_create_date")
     not_older = stored_date.isNull() | (F.col("cst_create_date") >= stored_date)
@@ -82,55 +79,62 @@ def upsert_customers(warehouse: Warehouse, increments: DataFrame) -> DataFrame:
         .select(*candidates.columns, F.when(F.isnull("stored"), "inserted").otherwise("updated").alias("action"))
     )
     changes = _prepare(warehouse, changes, "quarantine.customers_without_id", increments.where(F.isnull("cst_id")))
-    warehouse.upsert(LIVE_CUSTOMERS, with_customer_bucket(changes.drop("action")), ["cst_id"], CUSTOMER_BUCKET)
+    warehouse.upsert(LIVE_CUSTOMERS, changes.drop("action"), ["cst_id"])
     return changes.select("cst_id", "action")
 
 
 def start_product_versions(warehouse: Warehouse, raw_products: DataFrame) -> None:
     """Store the table that `merge_product_versions` maintains."""
-    versions = _versions_with_source(raw_products)
-    warehouse.full_refresh(LIVE_PRODUCTS, versions, label=_snapshot_label(warehouse, PRODUCTS))
+    versions = _versions_with_source(_undelivered(raw_products))
+    warehouse.start_keyed(LIVE_PRODUCTS, versions, ["product"], _snapshot_label(warehouse, PRODUCTS))
 
 
 def live_product_versions(warehouse: Warehouse) -> DataFrame:
     """The clean product versions after all merges so far."""
-    return warehouse.table_scan(LIVE_PRODUCTS).drop("source")
+    return warehouse.table_scan(LIVE_PRODUCTS).where("source IS NOT NULL").drop("product", "source")
 
 
 def merge_product_versions(warehouse: Warehouse, increments: DataFrame) -> None:
     """Add or replace product versions by their id, and close the validity ranges of their products again.
 
-    A backdated or re-keyed version moves the end dates of its old and its new neighbours. The versions of all other
-    products are copied as they are.
+    The stored version competes with the delivered ones, so an old delivery that comes again changes nothing. A
+    backdated or re-keyed version moves the end dates of its old and new neighbours. Only their products are written.
     """
-    latest = latest_per_key(drop_null_keys(increments, ["prd_id"]), ["prd_id"], ["delivered_at"]).drop("delivered_at")
+    stored = warehouse.table_scan(LIVE_PRODUCTS).where("source IS NOT NULL")
+    delivered = drop_null_keys(increments, ["prd_id"])
+    rivals = materialize(stored.select("source.*").join(delivered, "prd_id", "left_semi"))
+    contest = delivered.withColumn("is_new", F.lit(True)).unionByName(rivals.withColumn("is_new", F.lit(False)))
+    latest = latest_per_key(contest, ["prd_id"], ["delivered_at"]).where("is_new").drop("is_new")
     latest = _prepare(warehouse, latest, "quarantine.product_versions_without_id", increments.where(F.isnull("prd_id")))
-    stored = warehouse.table_scan(LIVE_PRODUCTS)
-    replaced = stored.select("source.*").join(latest, "prd_id", "left_semi")
+    replaced = rivals.join(latest, "prd_id", "left_semi")
     touched = materialize(replaced.unionByName(latest).select(fold("prd_key").alias("product")).distinct())
 
-    is_touched = F.equal_null(fold("source.prd_key"), "product")
-    neighbours = stored.join(touched, is_touched, "left_semi").select("source.*").join(latest, "prd_id", "left_anti")
-    redated = _versions_with_source(neighbours.unionByName(latest))
-    versions = stored.join(touched, is_touched, "left_anti").unionByName(redated)
-    warehouse.full_refresh(LIVE_PRODUCTS, versions, label=warehouse.label(LIVE_PRODUCTS))
+    neighbours = join_null_safe(stored, touched, ["product"], "left_semi").select("source.*")
+    redated = _versions_with_source(neighbours.join(latest, "prd_id", "left_anti").unionByName(latest))
+    # Each product also gets a row without a source, which is all that remains of one that lost its last version.
+    warehouse.upsert(LIVE_PRODUCTS, redated.unionByName(touched, allowMissingColumns=True), ["product"])
 
 
 def _versions_with_source(raw: DataFrame) -> DataFrame:
     """Clean versions that keep their raw row, since the order of versions rests on values that cleaning loses."""
-    source = F.struct(*BRONZE[PRODUCTS].names).alias("source")
-    return silver.with_rebuilt_end(raw).select(*silver.clean_product_columns(), source)
+    source = F.struct(*BRONZE[PRODUCTS].names, "delivered_at").alias("source")
+    product = fold("prd_key").alias("product")
+    return silver.with_rebuilt_end(raw).select(*silver.clean_product_columns(), product, source)
+
+
+def _undelivered(snapshot: DataFrame) -> DataFrame:
+    return snapshot.withColumn("delivered_at", F.lit(None).cast(TIMESTAMP))
 
 
-def start_sales(warehouse: Warehouse, clean_sales: DataFrame) -> None:
-    """Store the table that `merge_sales_orders` maintains, by order month."""
-    lines = _with_order_month(clean_sales.withColumn("delivered_at", F.lit(None).cast(TIMESTAMP)))
-    warehouse.full_refresh(LIVE_SALES, gathered(lines, "order_month"), "order_month", _snapshot_label(warehouse, SALES))
+def start_sales(warehouse: Warehouse, raw_sales: DataFrame) -> None:
+    """Store the table that `merge_sales_orders` maintains, by order month. Each line remembers its repairs."""
+    lines = by_order_month(silver.sales_with_repairs(_undelivered(raw_sales)), "sls_order_dt")
+    warehouse.full_refresh(LIVE_SALES, lines, ORDER_MONTH, _snapshot_label(warehouse, SALES))
 
 
 def live_sales(warehouse: Warehouse) -> DataFrame:
     """The clean order lines after all merges so far. `delivered_at` is null for those of the snapshot."""
-    return warehouse.table_scan(LIVE_SALES).drop("order_month")
+    return warehouse.table_scan(LIVE_SALES, [*BRONZE[SALES].names, "delivered_at"])
 
 
 def merge_sales_orders(warehouse: Warehouse, increments: DataFrame) -> None:
@@ -147,28 +151,24 @@ def merge_sales_orders(warehouse: Warehouse, increments: DataFrame) -> None:
     stored = warehouse.table_scan(LIVE_SALES)
     stored_orders = (
         stored.join(latest, order == F.col("order_id"), "left_semi")
-        .groupBy("sls_ord_num", "order_month")
+        .groupBy("sls_ord_num", ORDER_MONTH)
         .agg(F.max("delivered_at").alias("stored_at"))
     )
     is_newer = F.isnull("stored_at") | (F.col("stored_at") < F.col("latest_at"))
     changed = materialize(
         latest.join(stored_orders, order == F.col("order_id"), "left")
         .where(is_newer)
-        .select("order_id", "latest_at", F.isnotnull("sls_ord_num").alias("is_stored"), "order_month")
+        .select("order_id", "latest_at", F.isnotnull("sls_ord_num").alias("is_stored"), ORDER_MONTH)
     )
 
     is_changed = order == F.col("order_id")
     arriving = increments.join(changed, is_changed & (F.col("delivered_at") == F.col("latest_at")), "left_semi")
-    arriving = _with_order_month(silver.silver_sales(arriving))
-    months = arriving.select("order_month").union(changed.where("is_stored").select("order_month"))
-    if touched := partition_values(months, "order_month"):
-        staying = stored.where(in_partitions("order_month", touched)).join(changed, is_changed, "left_anti")
-        lines = gathered(staying.unionByName(arriving), "order_month")
-        warehouse.replace_partitions(LIVE_SALES, lines, "order_month", touched)
-
-
-def _with_order_month(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("order_month", F.year("sls_order_dt") * 100 + F.month("sls_order_dt"))
+    arriving = silver.sales_with_repairs(arriving).withColumn(ORDER_MONTH, month_number("sls_order_dt"))
+    months = arriving.select(ORDER_MONTH).union(changed.where("is_stored").select(ORDER_MONTH))
+    if touched := partition_values(months, ORDER_MONTH):
+        staying = warehouse.table_scan(LIVE_SALES, partitions=touched).join(changed, is_changed, "left_anti")
+        lines = by_order_month(staying.unionByName(arriving), "sls_order_dt")
+        warehouse.replace_partitions(LIVE_SALES, lines, ORDER_MONTH, touched)
 
 
 def customer_keys(warehouse: Warehouse) -> DataFrame:

@@ -11,15 +11,18 @@ from starloom.functions import codes, dates, measures, text
 from starloom.operators import joins, ordering, shaping, versions
 from starloom.plans import gold, loads, rules, silver
 from starloom.plans.layers import Layers
-from starloom.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, DIM_PRODUCTS, LOCATIONS, PRODUCTS, SALES
+from starloom.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, DIM_PRODUCTS, LOCATIONS, PRODUCTS, SALES, TEXT_WIDTH
 from starloom.session import load_time
 from starloom.sources import catalog
 from starloom.sources.warehouse import Warehouse
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean product versions, fitted to the declared columns and types of their stored table."""
-    return loads.stamped_silver(Layers.open(spark, data_dir), PRODUCTS)
+    """The clean product versions, fitted to the declared columns, types and text width of their stored table.
+
+    Longer text fails the job rather than being cut; `enforce_text_width` holds such rows back beforehand.
+    """
+    return loads.stamped_silver(Layers.open(spark, data_dir), PRODUCTS, TEXT_WIDTH)
 
 
 def audit_column(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,10 +188,13 @@ def enrich_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean order lines after the first of their two lookups: with a product key, but still the customer's id."""
+    """The clean order lines, still under their source names, with both natural keys replaced by surrogate keys."""
     layers = Layers.open(spark, data_dir)
-    products = joins.KeyLookup(layers.gold(DIM_PRODUCTS), "sls_prd_key", "product_number", "product_key")
-    return joins.lookup_surrogate_keys(layers.silver(SALES), [products])
+    lookups = [
+        joins.KeyLookup(layers.gold(table), dimension.sales_key, dimension.natural_key, dimension.surrogate_key)
+        for table, dimension in gold.DIMENSIONS.items()
+    ]
+    return joins.lookup_surrogate_keys(layers.silver(SALES), lookups)
 
 
 def _raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

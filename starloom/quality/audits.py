@@ -8,7 +8,7 @@ from starloom.functions.dates import month_start, timestamp_to_date
 from starloom.functions.measures import measures_are_sound, total, varies
 from starloom.functions.text import fold
 from starloom.operators.checks import check_unmatched_keys, out_of_order
-from starloom.operators.joins import comparable, flag_known, join_null_safe, key_set
+from starloom.operators.joins import comparable, flag_known, key_set
 from starloom.operators.shaping import any_of, current_rows, drop_null_keys
 from starloom.plans import rules, silver
 from starloom.sources.scratch import materialize
@@ -109,11 +109,13 @@ def quarantine_sales(warehouse: Warehouse, sales: DataFrame, products: DataFrame
     warehouse.commit(*warehouse.stage_split(lines, held, (PASSED_SALES, sales.columns), (HELD_SALES, lines.columns)))
 
 
-def reconcile_layers(raw_sales: DataFrame, fact: DataFrame) -> DataFrame:
-    """Rows and amounts per order month in each layer, showing what repairs and repeated dimension rows changed."""
+def reconcile_layers(sales: DataFrame, fact: DataFrame) -> DataFrame:
+    """Rows and amounts per order month in each layer, showing what repairs and repeated dimension rows changed.
+
+    `sales` are the lines of `silver.sales_with_repairs`. A month that only one side has shows zeros for the other.
+    """
     loaded = (
-        silver.sales_with_repairs(raw_sales)
-        .groupBy(month_start("sls_order_dt").alias("order_month"))
+        sales.groupBy(month_start("sls_order_dt").alias("order_month"))
         .agg(
             F.count("*").alias("bronze_rows"),
             total("raw_amount").alias("bronze_amount"),
@@ -125,7 +127,8 @@ def reconcile_layers(raw_sales: DataFrame, fact: DataFrame) -> DataFrame:
     published = fact.groupBy(month_start("order_date").alias("order_month")).agg(
         F.count("*").alias("gold_rows"), total("sales_amount").alias("gold_amount")
     )
-    return join_null_safe(loaded, published, ["order_month"], "left").fillna(0, ["gold_rows", "gold_amount"])
+    both = loaded.unionByName(published, allowMissingColumns=True)
+    return both.groupBy("order_month").agg(*(total(name).alias(name) for name in both.columns[1:]))
 
 
 def relink_orphan_sales(

@@ -4,14 +4,18 @@ A check returns what offends, so no rows means that it passes. Jobs that store t
 store them in; without one they run as a trial.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.concurrency import run_together
 from starloom.operators import checks, profiles
 from starloom.operators.shaping import stack
+from starloom.plans import jobs as plans
 from starloom.plans.gold import DIMENSIONS
 from starloom.plans.layers import Layers
-from starloom.quality import audits, suite
+from starloom.quality import audits, drift, outliers, suite, widths
 from starloom.quality.reports import quality_report
 from starloom.schemas import (
     BRONZE,
@@ -25,6 +29,7 @@ from starloom.schemas import (
     PRODUCT_INCREMENTS,
     PRODUCTS,
     SALES,
+    SALES_INCREMENTS,
 )
 from starloom.sources.extracts import accepted_lines, lines_of, read_delivery
 from starloom.sources.scratch import materialize
@@ -86,7 +91,8 @@ def preview_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
 
 def reconcile_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genders that the CRM and the ERP give the same customers, and which one wins."""
-    return profiles.reconcile_sources(suite.gender_sources(Layers.open(spark, data_dir)), *suite.GENDERS, "gender")
+    counted = suite.counted_gender_sources(Layers.open(spark, data_dir))
+    return profiles.reconcile_sources(counted, *suite.GENDERS, "gender", rows=F.col("pairs"))
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +209,35 @@ def check_version_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's sales rows and amounts from raw through clean to the star."""
     layers = Layers.open(spark, data_dir)
-    return audits.reconcile_layers(layers.bronze(SALES), layers.mart())
+    return audits.reconcile_layers(layers.sales_with_repairs(), layers.mart())
+
+
+def check_sales_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines whose quantity or price is far from their product's usual one."""
+    return outliers.check_sales_outliers(Layers.open(spark, data_dir).silver(SALES))
+
+
+def check_gold_drift(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The customers, products and orders that the published star shows otherwise than the clean tables do now.
+
+    A warehouse, given as such or as `data_dir`, is only read. For a folder of raw tables, a trial publishes the
+    snapshot and merges the later deliveries, which shows how far those would leave its star behind.
+    """
+    warehouse = warehouse or Warehouse(spark, data_dir)
+    if not warehouse.publication("gold"):
+        warehouse = Warehouse.trial(spark)
+        steps = (plans.publish_gold, *plans.MERGES)
+        run_together(spark, {step: partial(step, spark, data_dir, warehouse) for step in steps})
+    current = Layers.snapshot_for(warehouse, data_dir, through="silver").with_merges_of(warehouse)
+    return drift.check_gold_drift(Layers.published_in(warehouse), current)
+
+
+def enforce_text_width(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store the raw and later delivered rows whose text fits its declared width, and hold back the others uncut."""
+    layers, increments = Layers.open(spark, data_dir), (CUSTOMER_INCREMENTS, PRODUCT_INCREMENTS, SALES_INCREMENTS)
+    tables = {table: layers.bronze(table) for table in BRONZE}
+    tables |= {table: read_source(spark, data_dir, table) for table in increments}
+    return widths.enforce_text_width(warehouse or Warehouse.trial(spark), tables)
 
 
 def quarantine_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

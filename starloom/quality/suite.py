@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.codes import UNKNOWN
+from starloom.functions.text import fold
 from starloom.operators import checks, profiles
 from starloom.operators.shaping import any_of, stack
 from starloom.plans import gold, rules
@@ -224,3 +225,13 @@ def gender_sources(layers: Layers) -> DataFrame:
     """Each customer's gender according to the CRM, and according to each of their ERP rows."""
     pairs = gold.with_demographics(layers.silver(CUSTOMERS), layers.silver(DEMOGRAPHICS))
     return pairs.select("cst_id", "cst_key", "cst_gndr", "gen").toDF("cst_id", "cst_key", *GENDERS)
+
+
+def counted_gender_sources(layers: Layers) -> DataFrame:
+    """The genders of `gender_sources` with their number of `pairs`. Each side is counted first, so no pair is built."""
+    crm, erp = (
+        layers.silver(table).groupBy(fold(key), gender).count().toDF("number", name, f"{name}_rows")
+        for name, table, key, gender in zip(GENDERS, (CUSTOMERS, DEMOGRAPHICS), ("cst_key", "cid"), ("cst_gndr", "gen"))
+    )
+    pairs = F.col("crm_gender_rows") * F.coalesce("erp_gender_rows", F.lit(1))
+    return crm.join(erp, "number", "left").select(*GENDERS, pairs.alias("pairs"))

@@ -1,5 +1,6 @@
 """The Spark session and the settings that the library reads from it."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
@@ -7,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 LOAD_TIME_SETTING = "spark.starloom.loadTime"
-DEFAULT_LOAD_TIME = "2025-01-01 00:00:00"
+LOAD_TIME_VARIABLE = "STARLOOM_LOAD_TIME"
 
 # No result depends on any of these; they only help the jobs to run fast and at any size.
 SQL_SETTINGS = {
@@ -65,6 +66,7 @@ def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
 def load_time(spark: SparkSession) -> datetime:
     """The moment that counts as "now": it stamps clean rows, bounds birth dates and anchors recency.
 
-    It is a session setting rather than the clock, so that a rerun reproduces a load exactly.
+    It is the clock, unless the session's setting or else the environment fixes it so that a rerun gives the same rows.
     """
-    return datetime.fromisoformat(spark.conf.get(LOAD_TIME_SETTING, DEFAULT_LOAD_TIME))
+    fixed = spark.conf.get(LOAD_TIME_SETTING, None) or os.environ.get(LOAD_TIME_VARIABLE)
+    return datetime.fromisoformat(fixed) if fixed else datetime.now()

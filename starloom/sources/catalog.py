@@ -3,10 +3,10 @@
 import hashlib
 import threading
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from starloom.sources.history import Contents
 from starloom.sources.partitions import NULL_PARTITION
@@ -55,6 +55,59 @@ def point_table(spark: SparkSession, name: str, contents: Contents, previous: Co
             spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
 
 
+def point_keyed_table(spark: SparkSession, name: str, contents: Contents, previous: Contents | None = None) -> None:
+    """Show the batches of a table with keys as `<name>_changes`, and each key's latest rows as the view `name`."""
+    batch, keys = contents.partition_by, ", ".join(f"`{key}`" for key in contents.keys)
+    shown = ", ".join(f"`{column}`" for column in contents.schema.names if column != batch)
+    newest = f"SELECT {keys}, max({batch}) AS newest FROM {name}_changes WHERE {batch} > {contents.batches[0]}"
+    same_key = " AND ".join(f"stored.`{key}` <=> changed.`{key}`" for key in contents.keys)
+    with _lock_of(name):
+        point_table(spark, f"{name}_changes", contents, previous)
+        _point_view(
+            spark,
+            name,
+            f"SELECT {shown} FROM {name}_changes AS stored "
+            f"ANTI JOIN ({newest} GROUP BY {keys}) AS changed ON {same_key} AND {batch} < newest",
+        )
+
+
+def point_together(spark: SparkSession, namespace: str, tables: Mapping[str, Contents]) -> None:
+    """Make several relations of a namespace show new contents, all in one catalog step.
+
+    Each relation is a fixed view of its own rows in the view `publication`; the optimizer removes the others. That
+    view reads one of two sets of tables. The idle set is pointed to the new files, and then the view to that set.
+    """
+    pointer = f"{namespace}.publication"
+    shown = {name: [c for c in contents.schema if c.name != contents.partition_by] for name, contents in tables.items()}
+
+    def rows_of(relation: str, slot: str) -> str:
+        values = (
+            f"{f'`{column.name}`' if name == relation else f'CAST(NULL AS {column.dataType.simpleString()})'} "
+            f"AS `{name}_{column.name}`"
+            for name in shown
+            for column in shown[name]
+        )
+        return f"SELECT '{relation}' AS relation, {', '.join(values)} FROM {namespace}.{relation}_{slot}"
+
+    with _lock_of(pointer):
+        in_use = spark.sql(f"SHOW CREATE TABLE {pointer}").first()[0] if spark.catalog.tableExists(pointer) else ""
+        idle = "slot_b" if f"{namespace}.{next(iter(tables))}_slot_a" in in_use else "slot_a"
+        for name, contents in tables.items():
+            point_table(spark, f"{namespace}.{name}_{idle}", contents)
+        _point_view(spark, pointer, " UNION ALL ".join(rows_of(name, idle) for name in tables))
+        views = {row.viewName for row in spark.sql(f"SHOW VIEWS IN {namespace}").collect() if not row.isTemporary}
+        for name in sorted(shown.keys() - views):
+            declared = ", ".join(f"`{column.name}`{_comment(column)}" for column in shown[name])
+            values = ", ".join(f"`{name}_{column.name}`" for column in shown[name])
+            query = f"SELECT {values} FROM {pointer} WHERE relation = '{name}'"
+            spark.sql(f"CREATE VIEW {namespace}.{name} ({declared}) AS {query}")
+
+
+def _point_view(spark: SparkSession, name: str, query: str) -> None:
+    """Unlike CREATE OR REPLACE, which drops the view first, ALTER leaves no moment without it."""
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")
+
+
 def _lock_of(name: str) -> threading.Lock:
     return _locks.setdefault(name, threading.Lock())
 
@@ -89,11 +142,11 @@ def _layout(contents: Contents) -> str:
 
 
 def _column_list(schema: StructType) -> str:
-    return ", ".join(
-        f"`{column.name}` {column.dataType.simpleString()}"
-        + (f" COMMENT {_quoted(column.metadata['comment'])}" if "comment" in column.metadata else "")
-        for column in schema
-    )
+    return ", ".join(f"`{column.name}` {column.dataType.simpleString()}{_comment(column)}" for column in schema)
+
+
+def _comment(column: StructField) -> str:
+    return f" COMMENT {_quoted(column.metadata['comment'])}" if "comment" in column.metadata else ""
 
 
 def _quoted(text: str) -> str:

@@ -21,6 +21,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files at or below this location; 0 if it doesn't exist."""
+        return self._file_system.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)
 

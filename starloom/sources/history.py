@@ -1,8 +1,8 @@
 """Which folders make up a table. One small file per version keeps that beside the data, where it outlives a catalog."""
 
 import json
+import re
 from bisect import bisect_left
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
@@ -16,51 +16,80 @@ class Contents:
     """Where the Parquet files of one version of a table lie.
 
     A partitioned table maps each value of its integer partition column, as Spark spells it in folder names, to a
-    folder. Partitions that a change left alone keep pointing to the folders of earlier versions.
+    folder. Partitions that a change left alone keep pointing to the folders of earlier versions. With `keys` the
+    partitions are batches of changes, and a key's rows are those of the latest batch that has any.
     """
 
     schema: StructType
     folder: str
     partition_by: str | None = None
     partitions: dict[str, str] = field(default_factory=dict)
+    keys: tuple[str, ...] = ()
 
     @property
     def data_folders(self) -> list[str]:
         return list(self.partitions.values()) if self.partition_by else [self.folder]
 
+    @property
+    def batches(self) -> list[int]:
+        return sorted(map(int, self.partitions))
+
     def extends(self, earlier: "Contents") -> bool:
         """Whether every partition of an earlier version is still here, unchanged."""
         return earlier.partitions.items() <= self.partitions.items()
 
 
+@dataclass(frozen=True)
+class Version:
+    """The contents of one table, or of several that changed together, by name."""
+
+    tables: dict[str, Contents]
+    label: str | None = None
+
+
 class History:
-    """The versions of the table in one folder, numbered from 1 without gaps. Each has contents and maybe a label."""
+    """The versions recorded in one folder, numbered from 1 without gaps."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
 
-    def exists(self) -> bool:
-        return self._file(1).exists()
+    def latest(self) -> Version | None:
+        if not (count := self._count()):
+            return None
+        record = json.loads(self._file(count).read_text())
+        return Version({name: _contents(entry) for name, entry in record["tables"].items()}, record["label"])
 
-    def newest_first(self) -> Iterator[tuple[Contents, str | None]]:
-        """Each version's contents and label, read only as far as the caller goes."""
-        for number in range(self._count(), 0, -1):
-            record = json.loads(self._file(number).read_text())
-            schema = StructType.fromJson(record["schema"])
-            yield Contents(schema, record["folder"], record["partition_by"], record["partitions"]), record["label"]
-
-    def add(self, contents: Contents, label: str | None) -> None:
-        """Make `contents` the current version, in one step."""
-        record = {**vars(contents), "schema": contents.schema.jsonValue(), "label": label}
-        self._file(self._count() + 1).create_text(json.dumps(record))
+    def add(self, version: Version) -> None:
+        """Make `version` the latest, in one step."""
+        tables = {name: _entry(contents) for name, contents in version.tables.items()}
+        self._file(self._count() + 1).create_text(json.dumps({"tables": tables, "label": version.label}))
 
     def _count(self) -> int:
         """A feed leaves a version per batch, so they are probed for rather than listed."""
         beyond = 1
         while self._file(beyond).exists():
             beyond *= 2
-        return bisect_left(range(1, beyond), True, key=lambda number: not self._file(number).exists())
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda number: not self._file(number).exists())
 
     def _file(self, number: int) -> Location:
         return Location(self._spark, f"{self._folder}/_versions/{number:010}.json")
+
+
+def _entry(contents: Contents) -> dict:
+    """Consecutive partitions whose folders differ only in that number are one run, so a feed's record doesn't grow."""
+    runs = []
+    for number in sorted(int(value) for value in contents.partitions if value.isdigit()):
+        around = re.split(rf"(?:(?<==)|(?<==w-)){number}(?=/|$)", contents.partitions[str(number)])
+        if runs and (runs[-1]["stop"], runs[-1]["around"]) == (number, around):
+            runs[-1]["stop"] += 1
+        else:
+            runs.append({"start": number, "stop": number + 1, "around": around})
+    others = {value: folder for value, folder in contents.partitions.items() if not value.isdigit()}
+    return {**vars(contents), "schema": contents.schema.jsonValue(), "partitions": others, "runs": runs}
+
+
+def _contents(entry: dict) -> Contents:
+    numbered = {str(n): str(n).join(run["around"]) for run in entry["runs"] for n in range(run["start"], run["stop"])}
+    schema, partitions = StructType.fromJson(entry["schema"]), entry["partitions"] | numbered
+    return Contents(schema, entry["folder"], entry["partition_by"], partitions, tuple(entry["keys"]))

@@ -1,12 +1,30 @@
 """Reading and writing only some partitions of a table."""
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # How Spark spells null in the name of a partition's folder.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+ORDER_MONTH = "order_month"
+
+
+def partition_name(value: int | None) -> str:
+    """A partition's value as its folder spells it."""
+    return NULL_PARTITION if value is None else str(value)
+
+
+def partition_value(name: str) -> int | None:
+    return None if name == NULL_PARTITION else int(name)
+
+
+def month_number(day: Column | str) -> Column:
+    """A date's month as `yyyyMM`, the value of `ORDER_MONTH`."""
+    return F.year(day) * 100 + F.month(day)
+
+
+def by_order_month(df: DataFrame, order_date: str) -> DataFrame:
+    """Rows with their `ORDER_MONTH`, ready to be written into a folder per month."""
+    return gathered(df.withColumn(ORDER_MONTH, month_number(order_date)), ORDER_MONTH)
 
 
 def gathered(df: DataFrame, partition_by: str) -> DataFrame:
@@ -17,12 +35,6 @@ def gathered(df: DataFrame, partition_by: str) -> DataFrame:
     return df.hint("rebalance", partition_by)
 
 
-def in_partitions(column: str, values: Collection[int | None]) -> Column:
-    """A filter that Spark answers by pruning partitions. Null is a value like any other."""
-    listed = F.col(column).isin([value for value in values if value is not None])
-    return listed | F.isnull(column) if None in values else listed
-
-
 def partition_values(df: DataFrame, column: str) -> list[int | None]:
     """The partitions that the rows of `df` fall in. There are never more of them than the table has folders."""
     return [row[0] for row in df.select(column).distinct().collect()]

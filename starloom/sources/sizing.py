@@ -1,6 +1,6 @@
 """What Spark knows about the size of a table before reading it, and fitting the shuffles to that."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 PARTITION_BYTES_SETTING = "spark.starloom.fileBytesPerShufflePartition"
 # About three million order lines, or a few hundred megabytes once they are sorted in memory.
@@ -28,14 +28,14 @@ def tasks_for(df: DataFrame, bytes_per_task: int) -> int:
     return max(min(needed, MOST_SHUFFLE_PARTITIONS), spark.sparkContext.defaultParallelism)
 
 
-def with_room_to_shuffle(scan: DataFrame) -> DataFrame:
-    """Raise the number of partitions that the session's shuffles start with, if `scan` is too large for it.
+def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Raise the number of partitions that the session's shuffles start with, if the input is too large for it.
 
-    It is never lowered. Adaptive execution merges the partitions of the shuffles that turn out small.
+    It is never lowered. Adaptive execution merges the partitions of the shuffles that turn out small. This is for
+    whoever owns the session to call; no job does.
     """
-    conf = scan.sparkSession.conf
-    partition_bytes = int(conf.get(PARTITION_BYTES_SETTING, str(DEFAULT_PARTITION_BYTES)))
-    needed = min(estimated_bytes(scan) // partition_bytes, MOST_SHUFFLE_PARTITIONS)
-    if needed > int(conf.get(_INITIAL_PARTITIONS_SETTING, None) or conf.get("spark.sql.shuffle.partitions")):
-        conf.set(_INITIAL_PARTITIONS_SETTING, needed)
-    return scan
+    partition_bytes = int(spark.conf.get(PARTITION_BYTES_SETTING, str(DEFAULT_PARTITION_BYTES)))
+    needed = min(input_bytes // partition_bytes, MOST_SHUFFLE_PARTITIONS)
+    current = spark.conf.get(_INITIAL_PARTITIONS_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions")
+    if needed > int(current):
+        spark.conf.set(_INITIAL_PARTITIONS_SETTING, needed)

@@ -6,6 +6,7 @@ to it. Readers see the old rows or the new ones, never a mixture.
 
     <root>/<layer>/<table>/write=<id>/...        Parquet files, never changed once written
     <root>/<layer>/<table>/_versions/<n>.json    the folders that make up version n
+    <root>/<layer>/_versions/<n>.json            the same for tables that are published together
 
 Nothing is deleted; `superseded_folders` tells a retention job what it may remove. Each table has one writer at a time.
 """
@@ -19,17 +20,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from starloom.session import with_recommended_settings
-from starloom.sources.catalog import create_namespace, point_table
+from starloom.sources.catalog import create_namespace, point_keyed_table, point_table, point_together
 from starloom.sources.files import Location
-from starloom.sources.history import Contents, History
-from starloom.sources.partitions import NULL_PARTITION, gathered, in_partitions, partition_values
+from starloom.sources.history import Contents, History, Version
+from starloom.sources.partitions import partition_name
 from starloom.sources.scratch import scratch_path
-from starloom.sources.sizing import with_room_to_shuffle
+from starloom.sources.sizing import estimated_bytes
 from starloom.sources.tables import write_observed
 
 TRIAL_PREFIX = "trial_"
 BATCH_COLUMN = "batch_no"
+# A table with keys is compacted when it has more batches of changes than this.
+MOST_BATCHES = 16
 # Spelled like a partition with a text value, so that Spark reads partitions of several writes as one table.
 _WRITE_PREFIX = "write=w"
 
@@ -45,13 +47,10 @@ class Staged:
 
 
 class Warehouse:
-    """Tables named `layer.table` under one root folder. SQL users find them as `<prefix>layer.table`.
-
-    Opening a warehouse fills in the recommended settings, so that jobs also scale in a session built by someone else.
-    """
+    """Tables named `layer.table` under one root folder. SQL users find them as `<prefix>layer.table`."""
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
-        self.spark = with_recommended_settings(spark)
+        self.spark = spark
         self.root = str(Location(spark, root))
         self.prefix = prefix
 
@@ -70,29 +69,54 @@ class Warehouse:
         """The folder that holds all versions of a table."""
         return f"{self.root}/{table.replace('.', '/')}"
 
+    def version(self, table: str) -> Version | None:
+        """The current version of a table, if there is such a table."""
+        publication = self.publication(table.partition(".")[0])
+        return publication if publication and table in publication.tables else self._history(table).latest()
+
+    def publication(self, layer: str) -> Version | None:
+        """The tables that were last published together in a layer."""
+        return self._history(layer).latest()
+
     def exists(self, table: str) -> bool:
-        return self._history(table).exists()
+        return self.version(table) is not None
 
     def label(self, table: str) -> str | None:
         """The label of the table's current version. Jobs use it to tell, after a restart, what they have done."""
-        return next((label for _, label in self._history(table).newest_first()), None)
-
-    def contents(self, table: str, label: str | None = None) -> Contents:
-        """The files of a table's current version, or of its latest version with the given label."""
-        for contents, its_label in self._history(table).newest_first():
-            if label in (None, its_label):
-                return contents
-        wanted = f"{table} labelled {label}" if label else table
-        raise LookupError(f"The warehouse at {self.root} has no table {wanted}")
-
-    def table_scan(self, table: str, columns: Sequence[str] | None = None, label: str | None = None) -> DataFrame:
-        """Read a table, whole or projected. The result keeps showing this version whatever is written later."""
-        rows = with_room_to_shuffle(self._scan(self.contents(table, label)))
+        return version.label if (version := self.version(table)) else None
+
+    def contents(self, table: str) -> Contents:
+        """The files of a table's current version."""
+        if version := self.version(table):
+            return version.tables[table]
+        raise LookupError(f"The warehouse at {self.root} has no table {table}")
+
+    def table_scan(
+        self, table: str, columns: Sequence[str] | None = None, partitions: Collection[int | None] | None = None
+    ) -> DataFrame:
+        """Read a table, whole or projected. The result keeps showing this version whatever is written later.
+
+        With `partitions`, the folders of all others are not even listed.
+        """
+        rows = self.read(self.contents(table), partitions)
         return rows.select(*columns) if columns else rows
 
+    def read(self, contents: Contents, partitions: Collection[int | None] | None = None) -> DataFrame:
+        """Read one version of a table, or some of its partitions."""
+        reader = self.spark.read.schema(contents.schema)
+        if not contents.partition_by:
+            return reader.parquet(contents.folder)
+        if partitions is not None:
+            wanted = contents.partitions.keys() & map(partition_name, partitions)
+            contents = replace(contents, partitions={name: contents.partitions[name] for name in wanted})
+        above_all_writes = contents.folder.rpartition(f"/{_WRITE_PREFIX}")[0]
+        rows = reader.option("basePath", above_all_writes).parquet(*contents.data_folders)
+        rows = rows.select(*contents.schema.names)
+        return _latest_per_key(rows, contents) if contents.keys else rows
+
     def scan(self, staged: Staged) -> DataFrame:
         """Read staged rows, to check them before they are committed."""
-        return self._scan(staged.contents)
+        return self.read(staged.contents)
 
     def full_refresh(self, table: str, df: DataFrame, partition_by: str | None = None, label: str | None = None) -> int:
         """Replace all rows of a table, creating it if need be. Returns the number of rows."""
@@ -104,18 +128,23 @@ class Warehouse:
         """Make `df` the contents of the partitions `values`, all at once. Other partitions are not written."""
         self.commit_partitions(self.stage(table, df, partition_by), values)
 
-    def upsert(self, table: str, changes: DataFrame, keys: Sequence[str], partition_by: str) -> None:
-        """Insert rows, replacing those with the same keys. The partition must follow from the keys.
+    def start_keyed(self, table: str, df: DataFrame, keys: Sequence[str], label: str | None = None) -> None:
+        """Replace all rows of a table that `upsert` is to maintain."""
+        self.commit(self._stage_batch(table, df, 0, keys), label=label)
 
-        Only partitions with changes are read and written. `changes` is read three times, so pass a stored table.
+    def upsert(self, table: str, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Insert rows, replacing all those with the same keys, where null equals null.
+
+        Only the changes are written, as one more batch, and readers take each key from its latest batch. Once there
+        are too many batches, the newest are merged, as far back as they outweigh an older one.
         """
-        touched = partition_values(changes, partition_by)
-        if self.exists(table):
-            if not touched:
-                return
-            stored = self.table_scan(table).where(in_partitions(partition_by, touched))
-            changes = stored.join(changes, list(keys), "left_anti").select(*stored.columns).unionByName(changes)
-        self.replace_partitions(table, gathered(changes, partition_by), partition_by, touched)
+        batches = self._batches(table)
+        number = max(batches, default=-1) + 1
+        staged = self._stage_batch(table, changes, number, keys)
+        if staged.rows or not batches:
+            self.commit_partitions(staged, [number])
+            if len(batches) >= MOST_BATCHES:
+                self._compact(table)
 
     def append(self, table: str, df: DataFrame, batch_no: int | None = None) -> int:
         """Add rows as a new partition of the column `batch_no`, without a shuffle. Returns their number.
@@ -123,12 +152,10 @@ class Warehouse:
         Giving a number again replaces that batch, so a replayed batch doubles nothing.
         """
         if batch_no is None:
-            batch_no = max(map(int, self._partitions(table)), default=-1) + 1
-        folder = self._new_folder(table)
-        rows = write_observed(df, f"{folder}/{BATCH_COLUMN}={batch_no}", {"rows": F.count("*")})["rows"]
-        schema = StructType([*df.schema, StructField(BATCH_COLUMN, LongType())])
-        self.commit_partitions(Staged(table, self._written(schema, folder, BATCH_COLUMN), rows), [batch_no])
-        return rows
+            batch_no = max(self._batches(table), default=-1) + 1
+        staged = self._stage_batch(table, df, batch_no)
+        self.commit_partitions(staged, [batch_no])
+        return staged.rows
 
     def create(self, table: str, schema: StructType) -> None:
         """Create an empty table unless it exists."""
@@ -149,44 +176,60 @@ class Warehouse:
         held: Column,
         passed_to: tuple[str, Sequence[str]],
         held_to: tuple[str, Sequence[str]],
-        partition_by: str | None = None,
+        batch_no: int | None = None,
+        **aggregates: Column,
     ) -> tuple[Staged, Staged]:
         """Stage two tables in one pass over `df`: the rows for which `held` is false, and those for which it is true.
 
-        Each destination is a table name with its columns. Both lie in the folder of the first.
+        Each destination is a table name with its columns. Both lie in the folder of the first. With `batch_no`, both
+        are partitioned by the column of that name, which must hold that number. The aggregates cover the rows of both.
         """
-        folder = self._new_folder(passed_to[0])
+        folder, partition_by = self._new_folder(passed_to[0], batch_no), None if batch_no is None else BATCH_COLUMN
         only_passed = {name: F.when(~held, df[name]) for name in passed_to[1] if name not in held_to[1]}
         only_held = {name: F.when(held, df[name]) for name in held_to[1] if name not in passed_to[1]}
         rows = df.withColumns({"is_held": held, **only_passed, **only_held})
         rows = rows.select("is_held", *dict.fromkeys([*passed_to[1], *held_to[1]]))
         sizes = {"false": F.count_if(~F.col("is_held")), "true": F.count_if("is_held")}
-        counts = write_observed(rows, folder, sizes, ["is_held", partition_by] if partition_by else "is_held")
+        counts = write_observed(rows, folder, sizes | aggregates, ["is_held", *filter(None, [partition_by])])
 
         def side(flag: str, table: str, columns: Sequence[str]) -> Staged:
             schema, own_folder = StructType([df.schema[name] for name in columns]), f"{folder}/is_held={flag}"
             if not counts[flag]:
                 Location(self.spark, own_folder).make_folder()
-            return Staged(table, self._written(schema, own_folder, partition_by), counts[flag])
+            observed = {name: counts[name] for name in aggregates}
+            return Staged(table, self._written(schema, own_folder, partition_by), counts[flag], observed)
 
         return side("false", *passed_to), side("true", *held_to)
 
-    def commit_partitions(self, staged: Staged, values: Collection[int | None]) -> None:
-        """Make staged rows the contents of the partitions `values` of their table. The others and its label stay."""
-        replaced = {NULL_PARTITION if value is None else str(value) for value in values}
+    def with_other_partitions(self, staged: Staged, values: Collection[int | None]) -> Staged:
+        """Staged rows as the partitions `values` of their table, together with all its other partitions."""
+        replaced = set(map(partition_name, values))
         if strays := staged.contents.partitions.keys() - replaced:
             raise ValueError(f"Rows for {staged.table} fall outside the partitions to replace: {sorted(strays)}")
         kept = {value: folder for value, folder in self._partitions(staged.table).items() if value not in replaced}
-        contents = replace(staged.contents, partitions=kept | staged.contents.partitions)
-        self.commit(replace(staged, contents=contents), label=self.label(staged.table))
+        return replace(staged, contents=replace(staged.contents, partitions=kept | staged.contents.partitions))
+
+    def commit_partitions(self, staged: Staged, values: Collection[int | None]) -> None:
+        """Make staged rows the contents of the partitions `values` of their table. The others and its label stay."""
+        self.commit(self.with_other_partitions(staged, values), label=self.label(staged.table))
 
     def commit(self, *staged: Staged, label: str | None = None) -> None:
-        """Make staged rows the current versions of their tables, in the order given."""
-        before = {each.table: self.contents(each.table) for each in staged if self.exists(each.table)}
-        for each in staged:
-            self._history(each.table).add(each.contents, label)
+        """Make staged rows the current versions of their tables, one by one in the order given."""
+        before = [self._history(each.table).latest() for each in staged]
         for each in staged:
-            self._show_in_catalog(each.table, each.contents, before.get(each.table))
+            self._history(each.table).add(Version({each.table: each.contents}, label))
+        for each, previous in zip(staged, before):
+            self._show_in_catalog(each.table, each.contents, previous and previous.tables[each.table])
+
+    def publish(self, *staged: Staged, label: str | None = None) -> None:
+        """Make staged tables of one layer current together: every reader finds all of them, or all the previous ones.
+
+        One record commits them. If the job stops before the catalog has followed, `attach` completes that.
+        """
+        [layer] = {each.table.partition(".")[0] for each in staged}
+        version = Version({each.table: each.contents for each in staged}, label)
+        self._history(layer).add(version)
+        self._show_together(layer, version)
 
     def tables(self) -> list[str]:
         """Names of all stored tables."""
@@ -196,7 +239,12 @@ class Warehouse:
 
     def attach(self) -> None:
         """Enter all stored tables in the catalog, for a session that has no lasting metastore."""
-        for table in self.tables():
+        single = set(self.tables())
+        for layer in {table.partition(".")[0] for table in single}:
+            if publication := self.publication(layer):
+                self._show_together(layer, publication)
+                single -= publication.tables.keys()
+        for table in single:
             self._show_in_catalog(table, self.contents(table))
 
     def superseded_folders(self) -> list[str]:
@@ -209,32 +257,61 @@ class Warehouse:
             for name in Location(self.spark, self.folder(table)).child_names()
             if name.startswith(_WRITE_PREFIX)
         )
-        return [folder for folder in written if not any(used.startswith(folder) for used in in_use)]
+        return [folder for folder in written if not any(f"{used}/".startswith(f"{folder}/") for used in in_use)]
 
-    def _scan(self, contents: Contents) -> DataFrame:
-        reader = self.spark.read.schema(contents.schema)
-        if not contents.partition_by:
-            return reader.parquet(contents.folder)
-        above_all_writes = contents.folder.rpartition(f"/{_WRITE_PREFIX}")[0]
-        partitions = reader.option("basePath", above_all_writes).parquet(*contents.data_folders)
-        return partitions.select(*contents.schema.names)
+    def _stage_batch(self, table: str, df: DataFrame, batch_no: int, keys: Sequence[str] = ()) -> Staged:
+        folder = self._new_folder(table, batch_no)
+        partitions = {str(batch_no): f"{folder}/{BATCH_COLUMN}={batch_no}"}
+        rows = write_observed(df, *partitions.values(), {"rows": F.count("*")})["rows"]
+        schema = StructType([*df.schema, StructField(BATCH_COLUMN, LongType())])
+        return Staged(table, Contents(schema, folder, BATCH_COLUMN, partitions, tuple(keys)), rows)
+
+    def _compact(self, table: str) -> None:
+        contents = self.contents(table)
+        sizes = [estimated_bytes(self.read(contents, [batch])) for batch in contents.batches]
+        outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        if merged := contents.batches[next(outweighed, len(sizes)) :]:
+            staged = self._stage_batch(table, self.read(contents, merged), merged[-1], contents.keys)
+            self.commit_partitions(staged, merged)
 
     def _written(self, schema: StructType, folder: str, partition_by: str | None) -> Contents:
         names = Location(self.spark, folder).child_names() if partition_by else []
         partitions = {name.partition("=")[2]: f"{folder}/{name}" for name in names if "=" in name}
         return Contents(schema, folder, partition_by, partitions)
 
-    def _new_folder(self, table: str) -> str:
+    def _new_folder(self, table: str, batch_no: int | None = None) -> str:
+        """A batch's first attempt is named by its number, which lets a version record list many batches as one run."""
         self.sql_name(table)
-        return f"{self.folder(table)}/{_WRITE_PREFIX}{uuid.uuid4().hex}"
+        prefix = f"{self.folder(table)}/{_WRITE_PREFIX}"
+        is_first_attempt = batch_no is not None and not Location(self.spark, f"{prefix}-{batch_no}").exists()
+        return f"{prefix}-{batch_no}" if is_first_attempt else prefix + uuid.uuid4().hex
 
-    def _history(self, table: str) -> History:
-        return History(self.spark, self.folder(table))
+    def _history(self, table_or_layer: str) -> History:
+        return History(self.spark, self.folder(table_or_layer))
 
     def _partitions(self, table: str) -> dict[str, str]:
-        return self.contents(table).partitions if self.exists(table) else {}
+        return version.tables[table].partitions if (version := self.version(table)) else {}
+
+    def _batches(self, table: str) -> list[int]:
+        return list(map(int, self._partitions(table)))
 
     def _show_in_catalog(self, table: str, contents: Contents, previous: Contents | None = None) -> None:
         layer = table.partition(".")[0]
-        create_namespace(self.spark, self.prefix + layer, f"{self.root}/{layer}")
-        point_table(self.spark, self.sql_name(table), contents, previous)
+        create_namespace(self.spark, self.prefix + layer, self.folder(layer))
+        point = point_keyed_table if contents.keys else point_table
+        point(self.spark, self.sql_name(table), contents, previous)
+
+    def _show_together(self, layer: str, version: Version) -> None:
+        create_namespace(self.spark, self.prefix + layer, self.folder(layer))
+        by_name = {table.partition(".")[2]: contents for table, contents in version.tables.items()}
+        point_together(self.spark, self.prefix + layer, by_name)
+
+
+def _latest_per_key(rows: DataFrame, contents: Contents) -> DataFrame:
+    """The first batch is usually most of the table. It is only probed with the keys of the later ones."""
+    first, *later = contents.batches
+    if later:
+        key, batch = F.struct(*contents.keys), F.col(BATCH_COLUMN)
+        changed = rows.where(batch > first).groupBy(key.alias("_key")).agg(F.max(batch).alias("_newest"))
+        rows = rows.join(changed, (key == F.col("_key")) & (batch < F.col("_newest")), "left_anti")
+    return rows.drop(BATCH_COLUMN)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starloom.operators.shaping import drop_null_keys
+from starloom.operators.spreading import spread_join
 from starloom.plans import silver
-from starloom.plans.merges import CUSTOMER_BUCKET, with_customer_bucket
 from starloom.sources.partitions import gathered, partition_values
 from starloom.sources.scratch import materialized
 from starloom.sources.warehouse import BATCH_COLUMN, Warehouse
@@ -39,10 +39,9 @@ def latest_customers(raw_customers: DataFrame, warehouse: Warehouse) -> DataStre
     )
 
     def store(batch: DataFrame, _: int) -> None:
-        with materialized(batch) as changed:
-            warehouse.upsert(LATEST_CUSTOMERS, changed, ["cst_id"], CUSTOMER_BUCKET)
+        warehouse.upsert(LATEST_CUSTOMERS, batch, ["cst_id"])
 
-    return each_batch(with_customer_bucket(silver.clean_customer_records(winners)), warehouse, LATEST_CUSTOMERS, store)
+    return each_batch(silver.clean_customer_records(winners), warehouse, LATEST_CUSTOMERS, store)
 
 
 def late_customer_matches(
@@ -51,7 +50,7 @@ def late_customer_matches(
     """In `LATE_MATCHES`, pair the lines of unknown buyers with that id's records delivered within a week of them.
 
     A line without such a record is stored too. An outer join of two streams could say so only after a watermark, and
-    could never take it back. So both sides are logged, and each batch rewrites the weeks that it can affect.
+    could never take it back. So both sides are logged by week, and each batch opens only the weeks that it can affect.
     """
     sales = raw_sales.selectExpr("sls_cust_id AS id", "delivered_at", "true AS is_sale", "sls_ord_num", "sls_prd_key")
     records = raw_customers.selectExpr("cst_id AS id", "delivered_at", "false AS is_sale", "cst_key")
@@ -60,24 +59,33 @@ def late_customer_matches(
 
     def store(batch: DataFrame, batch_no: int) -> None:
         unknown = batch.join(known_customers, F.col("id") == F.col("known_key"), "left_anti")
-        warehouse.append(ARRIVALS, unknown, batch_no)
-        logged = warehouse.table_scan(ARRIVALS)
-        affected = _with_neighbours(partition_values(logged.where(F.col(BATCH_COLUMN) == batch_no), "week"))
-        matches = _match(
-            logged.where(F.col("is_sale") & F.col("week").isin(affected)),
-            logged.where(~F.col("is_sale") & F.col("week").isin(_with_neighbours(affected))),
+        affected = _with_neighbours(_log_arrivals(warehouse, unknown, batch_no))
+        matches = match_late_customers(
+            warehouse.table_scan(ARRIVALS, partitions=affected).where("is_sale"),
+            warehouse.table_scan(ARRIVALS, partitions=_with_neighbours(affected)).where("NOT is_sale"),
         )
         warehouse.replace_partitions(LATE_MATCHES, gathered(matches, "week"), "week", affected)
 
     return each_batch(arrivals, warehouse, LATE_MATCHES, store)
 
 
+def _log_arrivals(warehouse: Warehouse, arrivals: DataFrame, batch_no: int) -> list[int]:
+    """Add a batch to its weeks of the log, in place of an earlier attempt at it. Returns those weeks."""
+    with materialized(arrivals.withColumn(BATCH_COLUMN, F.lit(batch_no).cast("bigint"))) as rows:
+        weeks = partition_values(rows, "week")
+        if warehouse.exists(ARRIVALS):
+            logged = warehouse.table_scan(ARRIVALS, partitions=weeks)
+            rows = rows.unionByName(logged.where(F.col(BATCH_COLUMN) != batch_no))
+        warehouse.replace_partitions(ARRIVALS, gathered(rows, "week"), "week", weeks)
+    return weeks
+
+
 def _with_neighbours(weeks: list[int]) -> list[int]:
     return sorted({week + step for week in weeks for step in (-1, 0, 1)})
 
 
-def _match(sales: DataFrame, records: DataFrame) -> DataFrame:
-    """The week is part of the join key, so that a line only ever meets the records of three weeks."""
+def match_late_customers(sales: DataFrame, records: DataFrame) -> DataFrame:
+    """Pair logged lines with logged records. The week is part of the key, so a line meets those of three weeks only."""
     lines = sales.selectExpr(
         "sls_ord_num", "sls_prd_key", "id AS sls_cust_id", "delivered_at AS sale_delivered_at", "week"
     )
@@ -85,4 +93,5 @@ def _match(sales: DataFrame, records: DataFrame) -> DataFrame:
         "id", "cst_key", "delivered_at AS customer_delivered_at", "explode(sequence(week - 1, week + 1)) AS reach"
     )
     near = f"abs(sale_delivered_at - customer_delivered_at) <= INTERVAL {MATCH_WITHIN_DAYS} DAYS"
-    return lines.join(offers, F.expr(f"sls_cust_id = id AND week = reach AND {near}"), "left").drop("id", "reach")
+    keys = [(F.col("sls_cust_id"), F.col("id")), (F.col("week"), F.col("reach"))]
+    return spread_join(lines, offers, keys, "left", F.expr(near)).drop("id", "reach")

@@ -11,7 +11,6 @@ from starloom.concurrency import run_together
 from starloom.operators.joins import distinct_keys
 from starloom.plans.gold import DIMENSIONS
 from starloom.plans.layers import Layers
-from starloom.plans.merges import CUSTOMER_BUCKET
 from starloom.schemas import (
     CUSTOMER_INCREMENTS,
     CUSTOMERS,
@@ -82,7 +81,7 @@ def stream_latest_customers(spark: SparkSession, data_dir: str, warehouse: Wareh
     """Keep the clean customer table current while CRM records arrive in any order."""
     warehouse = warehouse or Warehouse.trial(spark)
     drain(customers.latest_customers(stream_source(spark, data_dir, CUSTOMERS), warehouse))
-    return warehouse.table_scan(customers.LATEST_CUSTOMERS).drop(CUSTOMER_BUCKET)
+    return warehouse.table_scan(customers.LATEST_CUSTOMERS)
 
 
 def stream_late_customer_match(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

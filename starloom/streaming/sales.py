@@ -32,7 +32,7 @@ def bronze_sales(extract_lines: DataFrame, warehouse: Warehouse) -> DataStreamWr
             held=F.isnotnull("reason"),
             passed_to=(RAW_LINES, ["chunk_no", "line_no", *BRONZE[SALES].names, BATCH_COLUMN]),
             held_to=(REJECTED_LINES, [*REJECT_COLUMNS, BATCH_COLUMN]),
-            partition_by=BATCH_COLUMN,
+            batch_no=batch_no,
         ):
             warehouse.commit_partitions(staged, [batch_no])
 

@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from starloom.session import build_session
+from starloom.session import LOAD_TIME_SETTING, build_session
 from starloom.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import LOAD_TIME, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +14,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            LOAD_TIME_SETTING: LOAD_TIME,
             "spark.driver.memory": "2g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
@@ -39,6 +40,11 @@ def medium_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))

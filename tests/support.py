@@ -7,12 +7,16 @@ import duckdb
 import pyarrow
 import pyarrow.parquet
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.schemas import SOURCES
 from starloom.statements import statement
 
+# The moment at which the sample tables were loaded.
+LOAD_TIME = "2025-01-01 00:00:00"
+
 
 def arrow_table(schema, records):
     return pyarrow.Table.from_pylist([dict(zip(schema.names, record)) for record in records], to_arrow_schema(schema))
@@ -76,3 +80,9 @@ def final_plan(df):
     """The physical plan with which a DataFrame was really run."""
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def largest_task_share(df):
+    """The share of a result's rows that comes from the task that makes the most."""
+    by_task = rows(df.select(F.spark_partition_id()))
+    return max(by_task.values()) / by_task.total()

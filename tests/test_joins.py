@@ -1,10 +1,16 @@
 from collections import Counter
+from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
+from starloom.identity.matching import match_duplicate_customers
 from starloom.operators import joins
+from starloom.operators.spreading import PAIRS_PER_TILE_SETTING
+from starloom.plans.gold import with_demographics
 from starloom.sources.scratch import materialize
-from tests.support import final_plan, frame, rows
+from starloom.streaming.customers import match_late_customers
+from tests.support import final_plan, frame, largest_task_share, rows
 
 
 def test_lookup_folds_text_keeps_unmatched_rows_and_multiplies_on_repeats(spark):
@@ -21,13 +27,59 @@ def test_a_key_that_crowds_the_lookup_side_is_spread_and_gives_the_same_rows(spa
     table = materialize(spark.range(3000).select(key.alias("name"), "id"))
     plain = rows(joins.lookup(df, table, "key", "name"))
 
-    settings({joins.CROWDED_KEY_SETTING: "10"})
-    assert joins.crowded_keys(table, F.col("name")) == {"hot": 1000, "warm": 13}
+    settings({PAIRS_PER_TILE_SETTING: "200"})
     salted = joins.lookup(df, table, "key", "name")
     assert rows(salted) == plain
     assert max(rows(salted.select(F.spark_partition_id())).values()) < plain.total() / 3
 
 
+@pytest.fixture
+def small_tiles(settings):
+    settings({PAIRS_PER_TILE_SETTING: "3000"})
+
+
+def test_customers_and_erp_rows_with_a_blank_number_are_paired_by_many_tasks(spark, small_tiles):
+    customers = frame(spark, "cst_id int, cst_key string", [*((n, " ") for n in range(200)), (200, "CU1"), (201, None)])
+    people = frame(spark, "cid string, bdate date, gen string", [("", None, "n/a")] * 200 + [("cu1", None, "Male")])
+    pairs = with_demographics(customers.coalesce(1), people.coalesce(1)).select("cst_id", "gen")
+    assert rows(pairs) == {(n, "n/a"): 200 for n in range(200)} | {(200, "Male"): 1, (201, None): 1}
+    assert largest_task_share(pairs) < 0.3
+
+
+def test_namesakes_with_one_birth_date_are_paired_by_many_tasks(spark, small_tiles, monkeypatch):
+    people = spark.range(200).selectExpr(
+        "id AS customer_id", "'Ada' AS first_name", "'Oak' AS last_name", "DATE '1900-01-01' AS birthdate"
+    )
+    joined, spread_join = [], joins.spread_join
+    monkeypatch.setattr(
+        "starloom.identity.matching.spread_join", lambda *sides: joined.append(spread_join(*sides)) or joined[-1]
+    )
+    pairs = match_duplicate_customers(people).select("customer_id_a", "customer_id_b")
+    assert rows(pairs) == Counter(combinations(range(200), 2))
+    assert largest_task_share(joined[-1]) < 0.3
+
+
+def test_lines_and_records_of_one_unknown_id_are_paired_by_many_tasks(spark, small_tiles):
+    def logged(count, hour, *columns):
+        delivered_at = f"TIMESTAMP_NTZ '2025-01-02' + make_dt_interval(0, {hour}) AS delivered_at"
+        return spark.range(count).selectExpr("7L AS id", delivered_at, f"2870L + {hour} div 168 AS week", *columns)
+
+    sales = logged(201, "if(id = 200, 169, 168)", "string(id) AS sls_ord_num", "'P1' AS sls_prd_key")
+    matches = match_late_customers(sales, logged(200, "0", "'CU7' AS cst_key")).select("sls_ord_num", "cst_key")
+    assert rows(matches) == {(str(n), "CU7"): 200 for n in range(200)} | {("200", None): 1}
+    assert largest_task_share(matches) < 0.3
+
+
+def test_a_stream_meets_a_crowded_key_in_tiles(spark, small_tiles, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema("id bigint").parquet(str(tmp_path / "in"))
+    linked = joins.lookup(stream, spark.range(101).selectExpr("id div 100 AS key", "id AS value"), "id", "key")
+    writer = linked.writeStream.option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True)
+    writer.start(str(tmp_path / "out")).awaitTermination()
+    found = rows(spark.read.parquet(str(tmp_path / "out")).drop("key"))
+    assert found == Counter([*((0, value) for value in range(100)), (1, 100), (2, None)])
+
+
 def test_a_hot_key_of_the_input_is_split_by_adaptive_execution(spark, settings, as_on_a_cluster):
     settings(
         {

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -92,21 +92,33 @@ def test_repurchase_scores_are_probabilities_on_awkward_tables(spark, awkward_di
     assert scores and all(0 <= probability <= 1 for _, probability, _ in scores)
 
 
-def test_forecast_beats_last_months_average_without_seeing_the_future(spark, medium_dir, layers):
-    lines = rows(expected(medium_dir, "sales_with_products").select(["category", "sls_order_dt"]))
-    result = jobs.forecast_category_demand(spark, medium_dir).toArrow()
+def test_forecast_beats_last_months_average_without_seeing_the_future(spark, large_dir):
+    layers = Layers.open(spark, large_dir)
+    lines = rows(expected(large_dir, "sales_with_products").select(["category", "sls_order_dt"]))
+    result = jobs.forecast_category_demand(spark, large_dir).toArrow()
+    assert sum(result["actual_lines"].to_pylist()) >= 10_000
     assert set(rows(result.select(["category"])).values()) == {61}
     error = baseline_error = 0
     for category, day, forecast, actual in ordered_rows(result):
         assert actual == lines[category, day] and forecast >= 0
         error += abs(forecast - actual)
         baseline_error += abs(sum(lines[category, date(2024, 10, n)] for n in range(1, 32)) / 31 - actual)
-    assert error < 0.85 * baseline_error
+    assert error <= 0.8 * baseline_error
     products = layers.lookup_table(schemas.DIM_PRODUCTS, ["category"])
     blind = demand.forecast_category_demand(sales_before(layers, NOVEMBER), products, NOVEMBER)
     assert rows(blind.drop("actual_lines")) == rows(result.drop(["actual_lines"]))
 
 
+def test_forecast_learns_the_season_from_any_earlier_year(spark):
+    days = [date(2015, 8, 1) + timedelta(n) for n in range(160)] + [NOVEMBER - timedelta(n) for n in range(1, 85)]
+    lines = [("P1", day) for day in days for _ in range(4 if day.month == 12 else 1)]
+    products = frame(spark, "product_number string, category string", [("P1", "Gear")])
+    sales = frame(spark, "sls_prd_key string, sls_order_dt date", lines)
+    result = demand.forecast_category_demand(sales, products, NOVEMBER)
+    forecast = dict(ordered_rows(result.select("order_date", "forecast_lines")))
+    assert (forecast[date(2024, 11, 12)], forecast[date(2024, 12, 10)]) == pytest.approx((1, 4), rel=0.1)
+
+
 def test_forecast_is_finite_on_awkward_tables(spark, awkward_dir):
     forecasts = [row[2] for row in ordered_rows(jobs.forecast_category_demand(spark, awkward_dir))]
     assert forecasts and np.isfinite(forecasts).all() and min(forecasts) >= 0
@@ -140,6 +152,22 @@ def test_recommendations_beat_the_best_sellers_without_seeing_the_future(spark,
     assert rows(recommendations.recommend_products(sales_before(layers, JULY), JULY)) == offered
 
 
+def test_recommendations_beat_the_best_sellers_in_a_catalogue_of_mostly_rare_products(spark):
+    dice, owned, later = random.Random(3), {}, set()
+    for buyer in range(3000):
+        liked = [f"P{buyer % 4}-{n}" for n in dice.sample(range(16), 10)]
+        owned[buyer] = {*liked[:7], *(f"RARE{dice.randrange(10**6)}" for _ in range(12))}
+        later |= {(buyer, product) for product in liked[7:]}
+    popularity = Counter(product for products in owned.values() for product in products)
+    assert len(popularity) > 30_000
+    lines = [("SO1", product, buyer, date(2024, 1, 1), 1) for buyer in owned for product in owned[buyer]]
+    schema = "sls_ord_num string, sls_prd_key string, sls_cust_id bigint, sls_order_dt date, sls_sales bigint"
+    offered = rows(recommendations.recommend_products(frame(spark, schema, lines), JULY).drop("place"))
+    best_sellers = [product for product, _ in popularity.most_common(20)]
+    baseline = {(buyer, p) for buyer in owned for p in [p for p in best_sellers if p not in owned[buyer]][:5]}
+    assert len(later.intersection(offered)) > 2 * len(later & baseline)
+
+
 def test_buyers_who_own_nearly_everything_are_offered_the_rest(spark, awkward_dir):
     offers, _ = checked_offers(spark, awkward_dir)
     assert min(map(len, offers.values())) < 5

@@ -8,14 +8,14 @@ from starloom import cli, schemas
 from starloom.analytics import jobs as analytics
 from starloom.plans import jobs, loads
 from starloom.plans.layers import Layers
-from starloom.plans.load_report import LoadFailed
+from starloom.plans.load_report import LoadFailed, TableLoad, run_load
 from starloom.quality import jobs as quality
-from starloom.session import DEFAULT_LOAD_TIME, LOAD_TIME_SETTING
+from starloom.session import LOAD_TIME_SETTING
 from starloom.sources.tables import BATCH_SIZE_SETTING, read_source
 from starloom.sources.warehouse import Warehouse
 from starloom.statements import statement
 from tests.awkward import as_extract_lines
-from tests.support import expected, frame, ordered_rows, rows, run_sql, write_tables
+from tests.support import LOAD_TIME, expected, frame, ordered_rows, rows, run_sql, write_tables
 from tests.tidy import TIDY_SNAPSHOT
 
 SALES_FILE = schemas.EXTRACT_FILES[schemas.SALES]
@@ -86,6 +86,16 @@ def test_clean_load_stops_at_the_first_failure(spark, warehouse, small_dir):
     assert "disk on fire" in warehouse.table_scan("audit.silver_load").where("status = 'failed'").first()["error"]
 
 
+def test_a_failure_cancels_the_jobs_of_later_tables_only(spark, warehouse):
+    def stage(table, rows_to_search):
+        found = spark.range(rows_to_search, numPartitions=2).where("hash(id) = 7")
+        return lambda: TableLoad(warehouse.stage(table, found))
+
+    steps = {"first": stage("layer.first", 10**8), "broken": lambda: 1 / 0, "endless": stage("layer.endless", 10**12)}
+    report = run_load(warehouse, "layer", steps)
+    assert statuses(report) == ["loaded", "failed", "skipped"] and report.seconds < 120
+
+
 def test_published_star_is_readable_from_sql_and_described(spark, warehouse, awkward_dir):
     catalogue = jobs.publish_gold(spark, awkward_dir, warehouse)
     wanted = Counter()
@@ -143,7 +153,7 @@ def test_an_incomplete_delivery_publishes_nothing(spark, warehouse, tmp_path):
 
 
 def test_command_line_takes_csv_files_to_a_star_that_sql_can_read(spark, settings, tmp_path):
-    settings({LOAD_TIME_SETTING: DEFAULT_LOAD_TIME})
+    settings({LOAD_TIME_SETTING: LOAD_TIME})
     files, root, output = tmp_path / "delivery", str(tmp_path / "warehouse"), str(tmp_path / "answer")
     assert cli.main(["refresh", str(files), root]) == 1
 
@@ -164,14 +174,14 @@ def test_command_line_takes_csv_files_to_a_star_that_sql_can_read(spark, setting
 
 
 def test_command_line_lists_and_runs_jobs(settings, small_dir, capsys):
-    settings({LOAD_TIME_SETTING: DEFAULT_LOAD_TIME})
+    settings({LOAD_TIME_SETTING: LOAD_TIME})
     assert cli.main(["jobs"]) == cli.main(["run", "silver_categories", small_dir]) == 0
     shown = capsys.readouterr().out
     assert "sales_by_category" in shown and "|maintenance|" in shown
 
 
 def test_command_line_takes_settings_and_lists_old_folders_without_removing_them(spark, settings, warehouse, capsys):
-    settings({LOAD_TIME_SETTING: DEFAULT_LOAD_TIME, BATCH_SIZE_SETTING: "1"})
+    settings({LOAD_TIME_SETTING: LOAD_TIME, BATCH_SIZE_SETTING: "1"})
     warehouse.full_refresh("layer.things", spark.range(1))
     old = warehouse.contents("layer.things").folder
     warehouse.full_refresh("layer.things", spark.range(2))

@@ -4,7 +4,7 @@ from datetime import date, datetime
 import pytest
 
 from starloom import schemas
-from starloom.plans import jobs, loads, merges, silver
+from starloom.plans import jobs, loads, merges
 from starloom.plans.layers import Layers
 from starloom.sources.warehouse import Warehouse
 from starloom.statements import statement
@@ -81,7 +81,7 @@ def test_reports_read_merged_sales_until_a_full_load_replaces_their_snapshot(spa
 @pytest.fixture
 def stored_sales(spark, warehouse):
     """Three orders, in January, February and March."""
-    merges.start_sales(warehouse, silver.silver_sales(frame(spark, schemas.SALES, TIDY_SNAPSHOT[schemas.SALES])))
+    merges.start_sales(warehouse, frame(spark, schemas.SALES, TIDY_SNAPSHOT[schemas.SALES]))
 
 
 def second_order(spark, ordered, delivered_on):
@@ -122,3 +122,26 @@ def test_a_stopped_merge_changes_nothing_and_can_be_rerun(spark, warehouse, stor
     assert order_dates(warehouse) == before
     merges.merge_sales_orders(warehouse, second_order(spark, 20240309, delivered_on=2))
     assert order_dates(warehouse) == [date(2024, 1, 5), date(2024, 3, 5), date(2024, 3, 9)]
+
+
+def test_an_old_product_delivery_that_comes_again_changes_nothing_and_other_products_are_not_written(spark, warehouse):
+    others = [(n, f"AA-BB-Q{n}", "Lamp", 1, "R", None, None) for n in range(2, 50)]
+    merges.start_product_versions(warehouse, frame(spark, schemas.PRODUCTS, TIDY_SNAPSHOT[schemas.PRODUCTS] + others))
+    snapshot, costs = warehouse.contents(merges.LIVE_PRODUCTS), []
+    for day, cost in [(2, 20), (3, 30), (2, 20)]:
+        version = (1, "AA-BB-P1", "Bell", cost, "R", datetime(2020, 1, 1), None, datetime(2025, 1, day))
+        merges.merge_product_versions(warehouse, frame(spark, schemas.PRODUCT_INCREMENTS, [version]))
+        costs += [row.prd_cost for row in merges.live_product_versions(warehouse).where("prd_id = 1").collect()]
+    assert costs == [20, 30, 30]
+    assert warehouse.contents(merges.LIVE_PRODUCTS).extends(snapshot)
+    written = spark.table("test_live.product_versions_changes").where("batch_no > 0")
+    assert set(rows(written.select("batch_no", "product"))) == {(1, "AA-BB-P1"), (2, "AA-BB-P1")}
+
+
+def test_one_changed_customer_is_all_that_is_written(spark, warehouse, small_dir):
+    merges.start_customers(warehouse, Layers.open(spark, small_dir).silver(schemas.CUSTOMERS))
+    snapshot, known = warehouse.contents(merges.LIVE_CUSTOMERS), merges.live_customers(warehouse).first().cst_id
+    record = (known, "CU1", "Ada", "Oak", "S", "F", date(2025, 1, 1), datetime(2025, 1, 2))
+    merges.upsert_customers(warehouse, frame(spark, schemas.CUSTOMER_INCREMENTS, [record]))
+    assert warehouse.contents(merges.LIVE_CUSTOMERS).extends(snapshot)
+    assert spark.table("test_live.customers_changes").where("batch_no > 0").count() == 1

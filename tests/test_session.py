@@ -1,5 +1,8 @@
+from datetime import datetime
+
 from starloom import schemas
-from starloom.session import SQL_SETTINGS, with_recommended_settings
+from starloom.plans import jobs
+from starloom.session import LOAD_TIME_SETTING, LOAD_TIME_VARIABLE, SQL_SETTINGS, load_time, with_recommended_settings
 from starloom.sources import sizing
 from starloom.sources.tables import read_source
 from tests.support import final_plan
@@ -17,7 +20,26 @@ def test_shuffles_start_with_as_many_partitions_as_the_largest_table_needs(spark
     session = spark.newSession()
     session.conf.set(sizing.PARTITION_BYTES_SETTING, "1000")
     sales = read_source(session, small_dir, schemas.SALES)
-    read_source(session, small_dir, schemas.CUSTOMERS)
+    for table in (sales, read_source(session, small_dir, schemas.CUSTOMERS)):
+        sizing.fit_shuffles(session, sizing.estimated_bytes(table))
     needed = sizing.estimated_bytes(sales) // 1000
     assert needed > 8
     assert f", {needed}), ENSURE_REQUIREMENTS" in final_plan(sales.groupBy("sls_cust_id").count())
+
+
+def test_a_job_leaves_the_settings_of_its_session_alone(spark, small_dir):
+    session = spark.newSession()
+    session.conf.set(sizing.PARTITION_BYTES_SETTING, "1000")
+    before = session.conf.getAll
+    jobs.table_scan(session, small_dir).count()
+    assert session.conf.getAll == before
+
+
+def test_now_is_the_setting_or_else_the_environment_or_else_the_clock(spark, monkeypatch):
+    session = spark.newSession()
+    monkeypatch.setenv(LOAD_TIME_VARIABLE, "2020-02-02")
+    assert load_time(session) == datetime(2025, 1, 1)
+    session.conf.unset(LOAD_TIME_SETTING)
+    assert load_time(session) == datetime(2020, 2, 2)
+    monkeypatch.delenv(LOAD_TIME_VARIABLE)
+    assert datetime.now() <= load_time(session) <= datetime.now()

@@ -58,5 +58,5 @@ def test_listings_are_sorted(outcome, awkward_dir, name, columns, folder):
 @pytest.mark.parametrize("folder", ["empty_dir"])
 @pytest.mark.parametrize("name", UNSTATED)
 def test_other_jobs_bear_empty_tables(outcome, name, folder):
-    always = {"load_bronze": 6, "publish_gold": 30, "approx_column_profile": 32}
+    always = {"load_bronze": 6, "publish_gold": 30, "approx_column_profile": 32, "enforce_text_width": 28}
     assert outcome(name, folder).num_rows == always.get(name, 0)

@@ -90,6 +90,28 @@ def test_an_entry_that_missed_a_batch_catches_up_with_the_next(spark, warehouse)
     assert seen(spark, warehouse) == Counter([(0, 0), (0, 1), (0, 2)])
 
 
+def test_a_version_record_does_not_grow_with_the_batches(spark, warehouse):
+    for batch_no in range(8):
+        warehouse.append(TABLE, spark.range(1, numPartitions=1), batch_no)
+    records = sorted(Path(urlparse(warehouse.folder(TABLE)).path).glob("_versions/*.json"))
+    assert len(records) == 8 and len({record.stat().st_size for record in records}) == 1
+
+
+def test_upserts_show_each_keys_latest_rows_and_compaction_spares_a_large_start(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path), prefix="keyed_")
+    monkeypatch.setattr("starloom.sources.warehouse.MOST_BATCHES", 3)
+    current = {number: [0] for number in range(5000)}
+    warehouse.start_keyed(TABLE, things(spark, *((number, 0) for number in current)), ["id"], label="monday")
+    start = warehouse.contents(TABLE)
+    for changes in [{1: [1, 2], None: [1]}, {1: [3]}, {None: [4], -5: [5]}, {}, {-5: [6]}]:
+        records = [(key, part) for key, parts in changes.items() for part in parts]
+        warehouse.upsert(TABLE, things(spark, *records).coalesce(1), ["id"])
+        current |= changes
+        assert seen(spark, warehouse) == Counter((key, part) for key, parts in current.items() for part in parts)
+    assert warehouse.contents(TABLE).extends(start) and warehouse.contents(TABLE).batches == [0, 3, 4]
+    assert warehouse.label(TABLE) == "monday"
+
+
 def test_one_pass_fills_two_tables_even_if_one_stays_empty(spark, warehouse):
     destinations = (TABLE, ["id"]), ("layer.held", ["id", "part"])
     staged = warehouse.stage_split(things(spark, (1, 1)), F.col("part") > 1, *destinations)
