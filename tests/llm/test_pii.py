@@ -116,7 +116,8 @@ def test_the_field_adds_spans_anywhere_in_a_long_text_and_base_spans_stay(spark,
 
 
 def test_a_new_kind_is_learned_from_a_few_rows(spark):
-    badges = [(f"{prose(n, 1)[:2]} B{n:05} {prose(n, 3)}", [("badge", 3, 9)]) for n in range(20)]
+    leads = [f"{prose(n, 1 + n % 5)} " for n in range(20)]
+    badges = [(f"{lead}B{n:05} {prose(-n, 3)}", [("badge", len(lead), len(lead) + 6)]) for n, lead in enumerate(leads)]
     learned = pii.fit_tagger(frame(spark, LABELLED, [*badges, (None, None), ("room 12", [None, (None, 0, 1)])]))
     assert learned.spans(["she wore B77123 in room 12", ""]) == [[("badge", 9, 15)], []]
 
