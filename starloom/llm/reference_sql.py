@@ -4,20 +4,22 @@ BENCHMARK_OVERLAP = r"""
 WITH all_texts AS (
     SELECT 'document' AS side, row_number() OVER () AS number, doc_id AS id, text FROM documents
     UNION ALL
-    SELECT 'item', NULL, item_id, text FROM benchmark
+    SELECT 'item', row_number() OVER (), item_id, text FROM benchmark
 ), worded AS MATERIALIZED (
     SELECT side, number, id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM all_texts
+), following AS MATERIALIZED (
+    SELECT side, number, id, start,
+        list(word) OVER (PARTITION BY side, number ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
+    FROM (SELECT side, number, id, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM worded)
 ), item_windows AS (
-    SELECT id AS item_id, least(len(words), 10) AS size,
-        unnest([array_to_string(words[i:i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))]) AS phrase
-    FROM worded WHERE side = 'item' AND len(words) > 0
+    SELECT id AS item_id, len(words) AS size, words AS phrase
+    FROM following WHERE side = 'item' AND (len(words) = 10 OR start = 1)
 ), document_windows AS (
-    SELECT number, unnest(range(1, len(words) - size + 2)) AS start,
-        unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS phrase
-    FROM worded, (SELECT DISTINCT size FROM item_windows) WHERE side = 'document'
+    SELECT number, start, words[:size] AS phrase
+    FROM following JOIN (SELECT DISTINCT size FROM item_windows) ON size <= len(words) WHERE side = 'document'
 ), hits AS (
     SELECT number, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
         string_agg(DISTINCT item, ',' ORDER BY item) AS items
