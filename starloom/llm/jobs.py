@@ -5,9 +5,7 @@ read from `tokenizer_dir`, which defaults to the environment variable `TOKENIZER
 """
 
 import os
-import zlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,12 +85,8 @@ def token_files(
     store = store or scratch_path(spark)
     vocabulary = _vocabulary_file(TOKENIZER_FILE, tokenizer_dir)
     write_tokens(read_table(spark, data_dir, "documents"), store, vocabulary, END_OF_DOCUMENT)
-    return read_documents(spark, store).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_ids_crc32, "bigint")("ids").alias("ids_crc32"),
-    )
+    stored = read_documents(spark, store, packed=True)
+    return stored.selectExpr("doc_id", "start", "octet_length(ids) div 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +151,3 @@ def _quality_held_out() -> Column:
 
 def _vocabulary_file(name: str, tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
-
-
-def _ids_crc32(ids: pa.Array) -> pa.Array:
-    return pa.array([zlib.crc32(row.values.to_numpy().astype("<u4")) for row in ids], pa.int64())

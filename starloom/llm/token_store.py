@@ -12,13 +12,13 @@ import os
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ from starloom.llm.documents import texts
 from starloom.llm.tokenizing import TextEncoder
 from starloom.operators.ordering import running_totals
 from starloom.sources.files import Location
-from starloom.sources.scratch import materialized
+from starloom.sources.scratch import materialize, release
 from starloom.sources.sizing import tasks_for
 
 SEGMENT_TEXT_BYTES = 2 * 2**20
@@ -48,6 +48,7 @@ def write_tokens(
 
     `path` must be on storage that Spark and PyArrow reach from every executor. A null or empty text is just the end
     id. Null ids come first, rows with the same id follow the hash of their text, and a repeated row is written again.
+    A table whose partitions already hold separate ranges of ids, as those of a sorted one do, is not shuffled.
     """
     spark = docs.sparkSession
     if Location(spark, f"{path}/manifest").exists():
@@ -58,25 +59,32 @@ def write_tokens(
     write = partial(
         _write_segments, folder=str(folder), definition=definition, end_id=end_id, text_bytes=segment_text_bytes
     )
-    order = ["doc_id", F.xxhash64("text")]
-    ordered = (
-        texts(docs)
-        .repartitionByRange(tasks_for(docs, INPUT_BYTES_PER_TASK), *order)
-        .sortWithinPartitions(*order)
-        .withColumn("part", F.spark_partition_id())
-    )
-    with materialized(ordered.mapInArrow(write, _SEGMENTS_SCHEMA)) as segments:
-        placed, _ = running_totals(segments, ["part", "offset"], end=F.col("n_tokens"))
-        placed.withColumn("start", F.expr("end - n_tokens")).drop("part", "end").write.parquet(f"{path}/manifest")
+    rows, order, tasks = texts(docs), ["doc_id", F.xxhash64("text")], tasks_for(docs, INPUT_BYTES_PER_TASK)
+
+    def written(ranges: DataFrame) -> DataFrame:
+        ordered = ranges.sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
+        return materialize(ordered.coalesce(tasks).mapInArrow(write, _SEGMENTS_SCHEMA))
+
+    segments = written(rows) if _are_ranges(rows.withColumn("part", F.spark_partition_id())) else None
+    # Spark may cut a computed table differently when it reads the texts too, so what was written is checked as well.
+    if segments is None or not _are_ranges(segments.select("part", F.explode("doc_ids").alias("doc_id"))):
+        segments = written(rows.repartitionByRange(tasks, *order))
+    placed, _ = running_totals(segments, [F.col("doc_ids")[0], "part", "offset"], end=F.col("n_tokens"))
+    placed.withColumn("start", F.expr("end - n_tokens")).drop("part", "end").write.parquet(f"{path}/manifest")
+    release(segments)
+
 
+def read_documents(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
+    """Per stored document: `doc_id`, `start` (the number of ids before it) and its `ids`, with the end id.
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Per stored document: `doc_id`, `start` (the number of ids before it) and its `ids`, with the end id."""
+    The ids are an array, or if `packed` a binary of little-endian unsigned 32-bit words.
+    """
     manifest = spark.read.parquet(f"{path}/manifest")
     # A manifest row is small but stands for a whole segment, so the rows are dealt out by their count.
     tasks = max(spark.sparkContext.defaultParallelism, manifest.count() // _SEGMENTS_PER_TASK)
-    read = partial(_read_segments, folder=str(Location(spark, f"{path}/segments")))
-    return manifest.repartition(tasks, "start").mapInArrow(read, "doc_id bigint, start bigint, ids array<int>")
+    read = partial(_read_segments, folder=str(Location(spark, f"{path}/segments")), packed=packed)
+    schema = f"doc_id bigint, start bigint, ids {'binary' if packed else 'array<int>'}"
+    return manifest.repartition(tasks, "start").mapInArrow(read, schema)
 
 
 def read_range(spark: SparkSession, path: str, start: int, stop: int) -> np.ndarray:
@@ -92,6 +100,14 @@ def read_range(spark: SparkSession, path: str, start: int, stop: int) -> np.ndar
     return np.concatenate(parts)
 
 
+def _are_ranges(ids: DataFrame) -> bool:
+    """Whether no `doc_id` is null, and none lies within the span of another `part`. Collects one row per partition."""
+    spans = ids.groupBy("part").agg(F.bool_or(F.isnull("doc_id")), F.min("doc_id"), F.max("doc_id")).collect()
+    if any(has_null for _, has_null, _, _ in spans):
+        return False
+    return all(end < start for (_, end), (start, _) in pairwise(sorted(span[2:] for span in spans)))
+
+
 def _open(location: str) -> tuple[fs.FileSystem, str]:
     if location.startswith("file:"):
         return fs.LocalFileSystem(), location.removeprefix("file:")
@@ -105,35 +121,40 @@ def _write_segments(
     # Spark already runs one task per core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     file_system, folder = _open(folder)
-    for part, segments in groupby(bounded_batches(batches, text_bytes), lambda batch: batch["part"][0].as_py()):
-        encoder, name = TextEncoder(definition.value), f"{part:06}-{uuid.uuid4().hex}.dac"
-        with file_system.open_output_stream(f"{folder}/{name}") as file:
-            for batch in segments:
-                encoded, offset = encoder.encode(batch["text"]), file.tell()
-                lengths = encoded.value_lengths().to_numpy().astype(np.int64)
-                ids = np.insert(encoded.flatten().to_numpy(), offsets_of(lengths)[1:], end_id)
-                file.write(encode(ids))
-                yield pa.record_batch(
-                    {
-                        "part": [part],
-                        "file": [name],
-                        "offset": [offset],
-                        "n_tokens": [len(ids)],
-                        "doc_ids": list_array(batch["doc_id"], [batch.num_rows]),
-                        "lengths": [lengths + 1],
-                    }
-                )
-
-
-def _read_segments(batches: Iterable[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    encoder, name = TextEncoder(definition.value), f"{TaskContext.get().partitionId():06}-{uuid.uuid4().hex}.dac"
+    with file_system.open_output_stream(f"{folder}/{name}") as file:
+        for batch in bounded_batches(_cut_between_parts(batches), text_bytes):
+            encoded, offset = encoder.encode(batch["text"]), file.tell()
+            lengths = encoded.value_lengths().to_numpy().astype(np.int64)
+            ids = np.insert(encoded.flatten().to_numpy(), offsets_of(lengths)[1:], end_id)
+            file.write(encode(ids))
+            yield pa.record_batch(
+                {
+                    "part": [batch["part"][0].as_py()],
+                    "file": [name],
+                    "offset": [offset],
+                    "n_tokens": [len(ids)],
+                    "doc_ids": list_array(batch["doc_id"], [batch.num_rows]),
+                    "lengths": [lengths + 1],
+                }
+            )
+
+
+def _cut_between_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        changes = np.flatnonzero(np.diff(batch["part"].to_numpy())) + 1
+        yield from (batch[start:end] for start, end in pairwise([0, *changes.tolist(), batch.num_rows]))
+
+
+def _read_segments(batches: Iterable[pa.RecordBatch], folder: str, packed: bool) -> Iterator[pa.RecordBatch]:
     file_system, folder = _open(folder)
     for segment in (row for batch in batches for row in batch.to_pylist()):
         with file_system.open_input_file(f"{folder}/{segment['file']}") as file:
             ids = Codes(file.read_at, segment["offset"]).range(0, segment["n_tokens"])
-        yield pa.record_batch(
-            {
-                "doc_id": pa.array(segment["doc_ids"], pa.int64()),
-                "start": segment["start"] + offsets_of(segment["lengths"])[:-1],
-                "ids": list_array(ids.view(np.int32), segment["lengths"]),
-            }
-        )
+        offsets = offsets_of(segment["lengths"])
+        if packed:
+            documents = pa.array([ids[start:end].tobytes() for start, end in pairwise(offsets)], pa.binary())
+        else:
+            documents = list_array(ids.view(np.int32), segment["lengths"])
+        doc_ids = pa.array(segment["doc_ids"], pa.int64())
+        yield pa.record_batch({"doc_id": doc_ids, "start": segment["start"] + offsets[:-1], "ids": documents})

@@ -35,9 +35,10 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cut = next(filter(self._is_harmless, (_bare_words, pc.ascii_split_whitespace)), None)
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        letters = string.ascii_lowercase
-        self._takes_plain_words = self._pieces(letters) == [letters] and all(token.special for token in added)
+        self._spellings = self._letter_spellings()
+        # The model's own cache of words would never be hit, and its memory outlives the tokenizer in a reused worker.
+        if self._cut and hasattr(model := self._tokenizer.model, "_resize_cache"):
+            model._resize_cache(0)
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -60,12 +61,26 @@ class TextEncoder:
         normalized = text if normalizer is None else normalizer.normalize_str(text)
         return [normalized] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(normalized)]
 
+    def _letter_spellings(self) -> dict[int, str]:
+        """How the model sees each letter of the European alphabets that is treated the same alone and in a word."""
+        if not all(token.special for token in self._tokenizer.get_added_tokens_decoder().values()):
+            return {}
+        alone = {letter: "".join(self._pieces(letter)) for letter in map(chr, range(0x530)) if letter.isalpha()}
+        return {
+            ord(letter): seen
+            for letter, seen in alone.items()
+            if seen and self._pieces(f"{letter}a{letter}{letter}") == [f"{seen}a{seen}{seen}"]
+        }
+
     def _ask_words(self, words: pa.Array) -> pa.ListArray:
-        """Words of a to z that the earlier steps would leave alone go straight to the model, at a third of the cost."""
-        is_plain = pc.match_substring_regex(words, "^[a-z]+$").to_numpy(zero_copy_only=False) & self._takes_plain_words
-        tokenize = self._tokenizer.model.tokenize
-        plain = pa.array([[token.id for token in tokenize(word)] for word in words.filter(is_plain).to_pylist()], _IDS)
-        return interleaved(is_plain, plain, self._ask(words.filter(~is_plain)))
+        """Words of such letters alone skip the tokenizer's earlier steps, which cost far more than its model."""
+        if not self._spellings:
+            return self._ask(words)
+        letters = "".join(map(chr, self._spellings))
+        is_plain = pc.match_substring_regex(words, f"^[{letters}]+$").to_numpy(zero_copy_only=False)
+        spelled = (word.translate(self._spellings) for word in words.filter(is_plain).to_pylist())
+        plain = ([token.id for token in tokens] for tokens in map(self._tokenizer.model.tokenize, spelled))
+        return interleaved(is_plain, pa.array(plain, _IDS), self._ask(words.filter(~is_plain)))
 
     def _ask(self, texts: pa.Array) -> pa.ListArray:
         strings, encode = texts.to_pylist(), partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)

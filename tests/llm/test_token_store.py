@@ -51,7 +51,7 @@ def test_one_token_costs_a_few_bytes_and_the_codes_are_small():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "MEMORY_BYTES", 6000)
-    pieces = [*"aAbsStİΣé1.,'<=_ \t\n\x1c\x85 ̸́語🙂", "'re", "'LL", "<|endoftext|>"]
+    pieces = [*"aAbsStİΣσςßǅʰжéÉ1.,'<=_ \t\n\x1c\x85 ̸́語🙂", "'re", "'LL", "<|endoftext|>"]
     random, expected = np.random.default_rng(1), library(name)
     encoder = tokenizing.TextEncoder(Tokenizer.from_file(vocabulary(name)).to_str())
     for _ in range(12):
@@ -78,3 +78,16 @@ def test_store_holds_all_ids_in_order_and_reads_any_range(spark, tmp_path):
         assert token_store.read_range(spark, store, start, stop).tolist() == stream[start:stop]
     with pytest.raises(FileExistsError):
         token_store.write_tokens(*write)
+
+
+@pytest.mark.parametrize("doc_id, is_shuffled", [("99 - id", False), ("id * 7 % 100", True)])
+def test_only_partitions_that_overlap_are_shuffled(spark, tmp_path, monkeypatch, doc_id, is_shuffled):
+    docs = spark.range(100, numPartitions=20).selectExpr(f"{doc_id} AS doc_id", "repeat('word ', int(doc_id)) AS text")
+    verdicts, are_ranges = [], token_store._are_ranges
+    monkeypatch.setattr(token_store, "_are_ranges", lambda ids: verdicts.append(are_ranges(ids)) or verdicts[-1])
+    token_store.write_tokens(docs, str(tmp_path), vocabulary("word_bpe_49k.json"), end_id=1)
+    assert verdicts == ([False] if is_shuffled else [True, True])
+    word = np.array(library("word_bpe_49k.json")("word"), "<u4").tobytes()
+    assert sorted(token_store.read_documents(spark, str(tmp_path), packed=True).collect()) == [
+        (number, number * (number + 1) // 2, word * number + b"\x01\0\0\0") for number in range(100)
+    ]
