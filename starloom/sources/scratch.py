@@ -71,6 +71,11 @@ def materialize_where(df: DataFrame, condition: Column) -> tuple[DataFrame, int,
     return stored, matching, all_rows.get["rows"]
 
 
+def is_materialized(df: DataFrame) -> bool:
+    """Whether `df` is a table that `materialize` returned, and that has not been released."""
+    return df in _removers
+
+
 def release(*tables: DataFrame) -> None:
     """Remove the files of tables that `materialize` returned and that nothing will read again. Others are ignored."""
     for table in tables:

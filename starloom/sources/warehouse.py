@@ -215,7 +215,9 @@ class Warehouse:
 
     def commit(self, *staged: Staged, label: str | None = None) -> None:
         """Make staged rows the current versions of their tables, one by one in the order given."""
-        before = [self._history(each.table).latest() for each in staged]
+        before = [self.version(each.table) for each in staged]
+        if joint := next((version.tables for version in before if version and len(version.tables) > 1), None):
+            raise ValueError(f"{', '.join(joint)} are published together, so none can be replaced alone")
         for each in staged:
             self._history(each.table).add(Version({each.table: each.contents}, label))
         for each, previous in zip(staged, before):

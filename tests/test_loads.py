@@ -115,8 +115,10 @@ def test_no_dimension_is_published_without_its_fact(spark, warehouse, small_dir)
 def test_readers_get_the_dimensions_that_were_published_with_the_fact(spark, warehouse, small_dir):
     jobs.publish_gold(spark, small_dir, warehouse)
     published = warehouse.table_scan("gold.dim_products")
-    warehouse.full_refresh("gold.dim_products", published.limit(1), label="a publication that stopped here")
+    with pytest.raises(ValueError, match="published together"):
+        warehouse.full_refresh("gold.dim_products", published.limit(1), label="a publication that stopped here")
     assert rows(Layers.stored_in(warehouse).gold("dim_products")) == rows(published)
+    assert rows(spark.table("test_gold.dim_products")) == rows(published)
 
 
 def test_refresh_builds_the_star_of_the_accepted_lines_and_serves_reports(spark, warehouse, awkward_dir, tmp_path):
