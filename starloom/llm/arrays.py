@@ -1,12 +1,26 @@
 """Arrow and NumPy helpers for the code that runs inside tasks."""
 
+from array import array
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def frugal(task: Callable[..., Iterator[pa.RecordBatch]]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """Make a task hand freed memory back when it ends. Spark keeps its worker, which would keep the peak."""
+
+    @wraps(task)
+    def run(*arguments, **options) -> Iterator[pa.RecordBatch]:
+        yield from task(*arguments, **options)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return run
+
+
 def bounded_batches(batches: Iterable[pa.RecordBatch], most_bytes: int = 2**20) -> Iterator[pa.RecordBatch]:
     """The same rows in slices with at most `most_bytes` of `text`. A longer text is a slice of its own."""
     for batch in batches:
@@ -80,12 +94,33 @@ class Lexicon:
     def number(self, distinct: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """The number of each of some distinct words, and the words that are new."""
         distinct = distinct.cast(pa.binary())
-        places = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
-        known = np.flatnonzero(places >= 0)
+        places = pc.index_in(self.words, distinct)
+        known = np.flatnonzero(places.is_valid().to_numpy())
         numbers = np.full(len(distinct), -1, np.int32)
-        numbers[places[known]] = known
+        numbers[places.drop_null().to_numpy()] = known
         is_new = numbers < 0
         new = distinct.filter(is_new)
         numbers[is_new] = len(self.words) + np.arange(len(new))
         self.words = pa.chunked_array([*self.words.chunks, new])
         return numbers, new
+
+
+class IdLists:
+    """A growing table of lists of token ids. It grows in place, so it never needs room for a second copy of itself."""
+
+    def __init__(self):
+        self._offsets, self._ids = array("i", [0]), array("i")
+
+    @property
+    def nbytes(self) -> int:
+        return 4 * (len(self._offsets) + len(self._ids))
+
+    def extend(self, lists: pa.ListArray) -> None:
+        ends = len(self._ids) + offsets_of(lists.value_lengths().to_numpy())[1:]
+        self._offsets.frombytes(ends.astype(np.int32).tobytes())
+        self._ids.frombytes(lists.flatten().to_numpy().tobytes())
+
+    def concatenate(self, chosen: pa.ListArray) -> pa.ListArray:
+        """For each list of numbers in `chosen`, the lists with those numbers, laid end to end."""
+        offsets, ids = (np.frombuffer(column, np.int32) for column in (self._offsets, self._ids))
+        return concatenate_entries(pa.ListArray.from_arrays(offsets, ids), chosen)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import Lexicon, bounded_batches, bounded_ranges, concatenate_entries, list_array
+from starloom.llm.arrays import IdLists, Lexicon, bounded_batches, bounded_ranges, frugal, list_array
 from starloom.llm.bpe_words import SPLIT_PATTERN, Ranks, distinct_words
 from starloom.llm.documents import texts
 from starloom.sources.sizing import tasks_for
@@ -34,7 +34,7 @@ _ID, _INDEX = 2**20 - 1, 2**10 - 1
 _NO_MERGE = _ID << _RANK
 _ABSORBED = 2**60 - 1
 
-_BLOCK_TEXT_BYTES = 2 * 2**20
+_BLOCK_TEXT_BYTES = 2**20
 _BLOCK_SCHEMA = (
     "doc_ids array<bigint>, word_counts array<int>, word_numbers binary, "
     "known_words int, new_words array<array<int>>, whole array<int>"
@@ -180,6 +180,7 @@ def _merge(parts: Column, best: Column, rank_map: Column) -> Column:
     return _let(_index(best, _START) - 1, lambda before: _let(_index(best, _NEXT), partial(around, before)))
 
 
+@frugal
 def _word_blocks(
     batches: Iterable[pa.RecordBatch], ranks: Ranks, pattern: str, remembered_words: int
 ) -> Iterator[pa.RecordBatch]:
@@ -207,16 +208,17 @@ def _word_blocks(
         )
 
 
+@frugal
 def _assemble(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs in the same task as `_word_blocks`, and so gets its blocks in their order."""
-    word_ids = pa.array([], pa.list_(pa.int32()))
+    word_ids = IdLists()
     for batch in blocks:
         for doc_ids, word_counts, word_numbers, known_words, new_ids in zip(*batch.columns):
-            word_ids = pa.concat_arrays([word_ids[: known_words.as_py()], new_ids.values.cast(word_ids.type)])
-            # Each copy of the table is a little larger than the last, whose memory would otherwise lie idle.
-            pa.default_memory_pool().release_unused()
+            if known_words.as_py() == 0:
+                word_ids = IdLists()
+            word_ids.extend(new_ids.values)
             counts = word_counts.values.to_numpy()
             documents = list_array(np.frombuffer(word_numbers.as_buffer(), np.int32), counts)
             for first, stop in bounded_ranges(counts, 2**17):
-                ids = concatenate_entries(word_ids, documents[first:stop])
+                ids = word_ids.concatenate(documents[first:stop])
                 yield pa.record_batch({"doc_id": doc_ids.values[first:stop], "ids": ids})

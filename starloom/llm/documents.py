@@ -1,12 +1,14 @@
 """Reading documents, and carrying decisions about them back to their rows."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.session import default_setting
 from starloom.sources.scratch import materialize_counted, materialize_observed
 
 # An id may be null or repeated, so a document is known by its id together with a hash of its text.
@@ -19,6 +21,14 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Within this block Python gets texts a few megabytes at a time, unless the session says otherwise.
+
+    Spark's usual batches of 10,000 documents are held twice in the JVM and twice in Python, all outside the heap.
+    """
+    return default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4000000")
+
+
 def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import bpe, quality
 from starloom.llm.decontamination import find_contamination
-from starloom.llm.documents import read_table
+from starloom.llm.documents import read_table, small_batches
 from starloom.llm.exact_dedup import duplicate_groups
 from starloom.llm.language import fit_language_model, identify_languages
 from starloom.llm.line_dedup import apply_keep_bitmaps, keep_bitmaps
@@ -21,7 +21,6 @@ from starloom.llm.pii_patterns import BASE_KINDS
 from starloom.llm.sharding import assign_shards
 from starloom.llm.simhash import near_duplicate_groups
 from starloom.llm.token_store import read_documents, write_tokens
-from starloom.session import default_setting
 from starloom.sources.scratch import materialize, scratch_path
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -130,8 +129,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None, with_id
         F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
         *(["ids"] if with_ids else []),
     )
-    # A task of the encoder feeds two Python workers, and Spark's usual batches would be buffered on both sides of each.
-    with default_setting(docs.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", "4000000"):
+    with small_batches(docs.sparkSession):
         return materialize(report)
 
 

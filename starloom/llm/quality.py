@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import bounded_batches, list_array, utf8
+from starloom.llm.arrays import bounded_batches, frugal, list_array, utf8
 from starloom.llm.documents import texts, whole_text
 from starloom.llm.text_statistics import STATISTICS, text_statistics
 from starloom.sources.scratch import materialize_observed, materialized, release
@@ -127,6 +127,7 @@ def isotonic_fit(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray) ->
     return score_sums / weight, label_sums / weight
 
 
+@frugal
 def _statistics_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches):
         values = text_statistics(utf8(batch["text"])).ravel()

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import bounded_batches, bounded_ranges, offsets_of, utf8
+from starloom.llm.arrays import bounded_batches, bounded_ranges, frugal, offsets_of, utf8
 from starloom.llm.documents import IDENTITY, identified, join_groups, survivors
 from starloom.operators.components import connected_components
 from starloom.sources.scratch import materialize, release
@@ -109,6 +109,7 @@ def spanning_links(distinct: DataFrame, radius: int = RADIUS, slice_size: int =
     return shared.mapInArrow(partial(_link_batches, radius=radius), "fingerprint bigint, root bigint")
 
 
+@frugal
 def _fingerprint_batches(batches: Iterable[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(batches):
         prints = [_fingerprint(text, shingle_words) for text in utf8(batch["text"])]

@@ -9,12 +9,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.llm.decontamination import drop_contaminated
-from starloom.llm.documents import read_table
+from starloom.llm.documents import read_table, small_batches
 from starloom.llm.exact_dedup import drop_exact_duplicates
 from starloom.llm.jobs import encode_and_decode, training_labels
 from starloom.llm.quality import document_statistics, drop_low_quality, fit_quality_model
 from starloom.llm.simhash import drop_near_duplicates
-from starloom.sources.scratch import materialize, release
+from starloom.sources.scratch import is_materialized, materialize, release
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -22,7 +22,8 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. It learns from the folder's labelled documents; with none, all stay."""
     statistics = document_statistics(read_table(spark, data_dir, "documents"))
-    return drop_low_quality(docs, fit_quality_model(statistics, training_labels(spark, data_dir)))
+    with small_batches(spark):
+        return materialize(drop_low_quality(docs, fit_quality_model(statistics, training_labels(spark, data_dir))))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,7 +33,8 @@ def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of texts that SimHash links, and of repeated rows, keep one row: that with the smallest id."""
-    return drop_near_duplicates(docs)
+    with small_batches(spark):
+        return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,7 +51,9 @@ def run_stages(spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, S
     """Apply named stages to the folder's `documents`. Each result is written as Parquet for the next to read."""
     docs = read_table(spark, data_dir, "documents")
     for _, stage in stages:
-        result = materialize(stage(spark, docs, data_dir))
+        result = stage(spark, docs, data_dir)
+        if result is docs or not is_materialized(result):
+            result = materialize(result)
         release(docs)
         docs = result
     return docs
