@@ -57,6 +57,13 @@ def list_array(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def packed_lists(lists: pa.ListArray) -> pa.BinaryArray:
+    """Each list of numbers as little-endian unsigned 32-bit words."""
+    offsets = pa.array(4 * offsets_of(lists.value_lengths().to_numpy()), pa.int32())
+    words = lists.flatten().to_numpy().astype("<u4")
+    return pa.Array.from_buffers(pa.binary(), len(lists), [None, offsets.buffers()[1], pa.py_buffer(words)])
+
+
 def concatenate_entries(entries: pa.ListArray, chosen: pa.ListArray) -> pa.ListArray:
     """For each list of numbers in `chosen`, the entries with those numbers, laid end to end."""
     picked = entries.take(chosen.flatten())

@@ -7,7 +7,8 @@ literal rank map, and each document's ids are then laid together from those of i
 
 import base64
 import json
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial, reduce
 from pathlib import Path
 
@@ -16,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.arrays import IdLists, Lexicon, bounded_batches, bounded_ranges, frugal, list_array
-from starloom.llm.bpe_words import SPLIT_PATTERN, Ranks, distinct_words
+from starloom.llm.arrays import IdLists, Lexicon, bounded_batches, bounded_ranges, frugal, list_array, packed_lists
+from starloom.llm.bpe_words import SPLIT_PATTERN, Ranks, distinct_words, merging_pairs
 from starloom.llm.documents import texts
 from starloom.sources.sizing import tasks_for
 
@@ -48,15 +49,23 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode(
-    docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, remembered_words: int = REMEMBERED_WORDS
+    docs: DataFrame,
+    ranks: Ranks,
+    pattern: str = SPLIT_PATTERN,
+    remembered_words: int = REMEMBERED_WORDS,
+    packed: bool = False,
 ) -> DataFrame:
     """`doc_id` and the token `ids` of every row; a null or empty text has none.
 
     Each match of `pattern` is encoded by itself. A match that is a token stays whole. In any other, the adjacent
     parts that form the token of lowest rank are merged, leftmost first, until none do. There are no special tokens.
+    With `packed`, `packed_ids` has the same ids as little-endian 32-bit words, as training loaders read them.
     """
     if max(ranks.values()) >= _ID:
         raise ValueError(f"Token ids must be below {_ID}")
+    if any(bytes([byte]) not in ranks for byte in range(256)):
+        raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
+    schema = "doc_id bigint, ids array<int>" + (", packed_ids binary" if packed else "")
     split = partial(_word_blocks, ranks=ranks, pattern=pattern, remembered_words=remembered_words)
 
     def word_ids(word: Column, whole: Column) -> Column:
@@ -68,18 +77,14 @@ def encode(
         .mapInArrow(split, _BLOCK_SCHEMA)
         .withColumn("new_ids", F.zip_with("new_words", "whole", word_ids))
         .drop("new_words", "whole")
-        .mapInArrow(_assemble, "doc_id bigint, ids array<int>")
+        .mapInArrow(partial(_assemble, packed=packed), schema)
     )
 
 
 def decode(ids: Column, ranks: Ranks) -> Column:
     """The bytes that an array of token ids stands for. Ids outside the vocabulary stand for nothing."""
     tokens = {rank: token for token, rank in ranks.items()}
-    return concatenate_pieces(ids, [tokens.get(rank, b"") for rank in range(max(tokens) + 1)])
-
-
-def concatenate_pieces(ids: Column, pieces: Sequence[bytes]) -> Column:
-    """The binary pieces with the given numbers, laid end to end."""
+    pieces = [tokens.get(rank, b"") for rank in range(max(tokens) + 1)]
     # Only strings can be joined in linear time. The casts change no byte, even of a piece that is half a character.
     table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
     return F.array_join(F.transform(ids, lambda number: F.get(table, number)), "").cast("binary")
@@ -91,28 +96,22 @@ def _literal(value: list, schema: str) -> Column:
 
 
 def _rank_map(ranks: Ranks) -> Column:
-    """The rank field of every pair of token ids that can merge, found as `[left ^ right][left]`.
+    """The rank of every pair of token ids that can merge, found as `[left ^ right][left]`.
 
-    Spark searches a map entry by entry, so the pairs are dealt to many small maps.
+    Spark searches a map entry by entry, so the pairs are dealt to many small maps. It also spells every literal out
+    in the descriptions of a plan, which it keeps in memory, so the map holds no pair that never merges.
     """
-    buckets = [{} for _ in range(2 ** max(ranks.values()).bit_length())]
-    for token, rank in ranks.items():
-        for cut in range(1, len(token)):
-            left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
-            if left is not None and right is not None:
-                buckets[left ^ right][left] = rank << _RANK
-    return _literal([bucket or None for bucket in buckets], "array<map<string,bigint>>").cast("array<map<long,long>>")
-
-
-def _first_parts(ranks: Ranks) -> Column:
-    """The part that each byte is at the start of a word, before each of the 256 bytes and before the word's end."""
-    singles = [bytes([byte]) for byte in range(256)]
+    buckets = defaultdict(dict)
+    for left, right, rank in merging_pairs(ranks):
+        buckets[left ^ right][left] = rank
+    maps = list(map(buckets.get, range(2 ** max(ranks.values()).bit_length())))
+    return _literal(maps, "array<map<string,bigint>>").cast("array<map<long,long>>")
 
-    def part(byte: bytes, rank: int) -> int:
-        return rank << _RANK | 1 << _NEXT | ranks[byte]
 
-    parts = [[*(part(byte, ranks.get(byte + other, _ID)) for other in singles), part(byte, _ID)] for byte in singles]
-    return _literal(parts, "array<array<bigint>>")
+def _ranked_part(rank_map: Column, left: Column, right: Column, *fields: Column) -> Column:
+    """A part with the given fields and the rank of merging two tokens. `right` is null at the end of a word."""
+    rank = F.coalesce(rank_map[left.bitwiseXOR(right)][left], F.lit(_ID))
+    return reduce(lambda part, field: part.bitwiseOR(field), fields, F.shiftleft(rank, _RANK))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -135,17 +134,17 @@ def _fold(word: Column, ranks: Ranks) -> Column:
     The parts form a linked list inside one array, so a merge rewrites three elements and moves none. Spark interprets
     the functions inside a fold, and slicing, joining or searching arrays there would cost many times as much.
     """
-    first_parts = _first_parts(ranks)
-
-    def single(byte: Column, at: Column) -> Column:
-        following = _if(at + 1 < F.size(word), word[at + 1], F.lit(256))
-        return first_parts[byte][following] + at.cast("bigint") * (2**_START + 2**_NEXT)
+    byte_ids = _literal([ranks[bytes([byte])] for byte in range(256)], "array<bigint>")
 
     def token_ids(parts: Column) -> Column:
         remaining = F.filter(parts, lambda part: part < _ABSORBED)
         return F.transform(remaining, lambda part: part.bitwiseAND(_ID).cast("int"))
 
     def fold_with(rank_map: Column) -> Column:
+        def single(byte: Column, at: Column) -> Column:
+            links = at.cast("bigint") * (2**_START + 2**_NEXT) + 2**_NEXT
+            return _ranked_part(rank_map, byte_ids[byte], byte_ids[F.get(word, at + 1)], links, byte_ids[byte])
+
         def merge_best(parts: Column, _: Column) -> Column:
             return _let(F.array_min(parts), lambda best: _if(best < _NO_MERGE, _merge(parts, best, rank_map), parts))
 
@@ -157,10 +156,7 @@ def _fold(word: Column, ranks: Ranks) -> Column:
 def _merge(parts: Column, best: Column, rank_map: Column) -> Column:
     """The parts after the next one has absorbed `best`. That one and the one before `best` get new ranks."""
     token = F.shiftright(best, _RANK)
-
-    def ranked(left: Column, right: Column, *fields: Column) -> Column:
-        rank = F.coalesce(rank_map[left.bitwiseXOR(right)][left], F.lit(_NO_MERGE))
-        return reduce(lambda part, field: part.bitwiseOR(field), fields, rank)
+    ranked = partial(_ranked_part, rank_map)
 
     def relinked(part: Column) -> Column:
         own = part.bitwiseAND(_INDEX << _START | _ID)
@@ -209,7 +205,7 @@ def _word_blocks(
 
 
 @frugal
-def _assemble(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assemble(blocks: Iterable[pa.RecordBatch], packed: bool) -> Iterator[pa.RecordBatch]:
     """Runs in the same task as `_word_blocks`, and so gets its blocks in their order."""
     word_ids = IdLists()
     for batch in blocks:
@@ -221,4 +217,5 @@ def _assemble(blocks: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             documents = list_array(np.frombuffer(word_numbers.as_buffer(), np.int32), counts)
             for first, stop in bounded_ranges(counts, 2**17):
                 ids = word_ids.concatenate(documents[first:stop])
-                yield pa.record_batch({"doc_id": doc_ids.values[first:stop], "ids": ids})
+                encoded = pa.record_batch({"doc_id": doc_ids.values[first:stop], "ids": ids})
+                yield encoded.append_column("packed_ids", packed_lists(ids)) if packed else encoded

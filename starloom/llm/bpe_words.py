@@ -2,7 +2,7 @@
 
 import heapq
 import string
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,17 @@ def distinct_words(texts: pa.Array, pattern: str, ranks: Ranks) -> tuple[pa.Arra
     return words, concatenate_entries(words_of_pieces, pieces_of_texts)
 
 
+def merging_pairs(ranks: Ranks) -> Iterator[tuple[int, int, int]]:
+    """The ids of the left part, the right part and the token, for every merge that can happen in any word.
+
+    A token can often be cut into two others in several ways, but only one of them ever merges. Until the token forms,
+    no merge crosses its ends, so the merges inside it are those of its bytes alone, and end with the same two parts.
+    """
+    for token, rank in ranks.items():
+        if len(parts := _merged_parts(token, ranks, fewest=2)) == 2:
+            yield ranks[parts[0]], ranks[parts[1]], rank
+
+
 def _surely_starts_match(data: bytes) -> np.ndarray:
     """In ASCII: a space after a visible character, and a sign or digit after a letter."""
     kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
@@ -62,6 +73,11 @@ def _foldable_pieces(word: str, ranks: Ranks) -> list[str | bytes]:
     """The word itself, or the tokens of a word that is too long to fold: the same merges, in the same order."""
     if len(word) <= LONGEST_FOLDED_WORD or (data := word.encode()) in ranks:
         return [word]
+    return _merged_parts(data, ranks)
+
+
+def _merged_parts(data: bytes, ranks: Ranks, fewest: int = 1) -> list[bytes]:
+    """The parts of some bytes once no merge is possible, or only `fewest` parts are left."""
     ends, previous, merges = list(range(1, len(data) + 1)), list(range(-1, len(data))), []
 
     def offer(start: int) -> None:
@@ -71,10 +87,12 @@ def _foldable_pieces(word: str, ranks: Ranks) -> list[str | bytes]:
 
     for start in range(len(data)):
         offer(start)
-    while merges:
+    parts = len(data)
+    while merges and parts > fewest:
         _, start, middle, end = heapq.heappop(merges)
         if ends[start] == middle and ends[middle] == end:
             ends[start], ends[middle], previous[end] = end, None, start
+            parts -= 1
             offer(previous[start])
             offer(start)
     return [data[start:end] for start, end in enumerate(ends) if end is not None]

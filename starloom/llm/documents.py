@@ -29,6 +29,14 @@ def small_batches(spark: SparkSession) -> AbstractContextManager:
     return default_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "4000000")
 
 
+def brief_plans(spark: SparkSession) -> AbstractContextManager:
+    """Within this block Spark keeps only the start of each plan's description, unless the session says otherwise.
+
+    It holds those of its last thousand queries in memory, and a vocabulary in a plan is spelled out in full.
+    """
+    return default_setting(spark, "spark.sql.maxPlanStringLength", "100000")
+
+
 def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import bpe, quality
 from starloom.llm.decontamination import find_contamination
-from starloom.llm.documents import read_table, small_batches
+from starloom.llm.documents import brief_plans, read_table, small_batches
 from starloom.llm.exact_dedup import duplicate_groups
 from starloom.llm.language import fit_language_model, identify_languages
 from starloom.llm.line_dedup import apply_keep_bitmaps, keep_bitmaps
@@ -121,15 +121,14 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = True) -> DataFrame:
     """`doc_id`, `n_tokens`, the SHA-256 of the ids as little-endian 32-bit words and of their decoding, and `ids`."""
     ranks = bpe.read_ranks(_vocabulary_file(RANK_FILE, tokenizer_dir))
-    words = [number.to_bytes(4, "little") for number in range(max(ranks.values()) + 1)]
-    report = bpe.encode(docs, ranks).select(
+    report = bpe.encode(docs, ranks, packed=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(bpe.concatenate_pieces(F.col("ids"), words), 256).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"),
         *(["ids"] if with_ids else []),
     )
-    with small_batches(docs.sparkSession):
+    with small_batches(docs.sparkSession), brief_plans(docs.sparkSession):
         return materialize(report)
 
 

@@ -1,4 +1,5 @@
 import random
+import struct
 from collections import Counter
 
 import pyarrow as pa
@@ -8,7 +9,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from starloom.llm import bpe
-from starloom.llm.bpe_words import LONGEST_FOLDED_WORD, distinct_words
+from starloom.llm.bpe_words import LONGEST_FOLDED_WORD, distinct_words, merging_pairs
 from tests.llm.corpus import ODD_ROWS, documents, prose, vocabulary
 
 
@@ -56,6 +57,34 @@ def test_ties_merge_leftmost_and_a_forgetful_task_gives_the_same_ids(spark, sett
     assert {(0, (256, 97), b"aaa"), (1, (261,), b"xyz")} <= found.keys()
 
 
+def test_only_the_cut_that_merges_reach_is_listed():
+    tokens = [bytes([byte]) for byte in range(256)] + [b"bc", b"ab", b"abc", b"xyz"]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    assert list(merging_pairs(ranks)) == [(98, 99, 256), (97, 98, 257), (97, 256, 258)]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_ranks_in_any_order_give_the_ids_of_the_library(spark, seed):
+    # Unlike in a trained vocabulary, a token may here rank before its own parts, and most can be cut in several ways.
+    chance = random.Random(seed)
+    merged = dict.fromkeys(bytes(chance.choices(b"abc", k=chance.randint(2, 6))) for _ in range(300))
+    ranks = {token: rank for rank, token in enumerate([*(bytes([byte]) for byte in range(256)), *merged])}
+    records = [(doc_id, "".join(chance.choices("aaabbbccc ", k=200))) for doc_id in range(200)]
+    assert round_trip(documents(spark, records), ranks) == expected(records, ranks)
+
+
+def test_packed_ids_are_the_ids_as_little_endian_words(spark):
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"th": 70_000}
+    encoded = bpe.encode(documents(spark, [*ODD_ROWS, (10, "the")]), ranks, packed=True).collect()
+    assert len(encoded) == len(ODD_ROWS) + 1 and [70_000, 101] in [row.ids for row in encoded]
+    assert all(row.packed_ids == struct.pack(f"<{len(row.ids)}I", *row.ids) for row in encoded)
+
+
+def test_a_vocabulary_without_every_byte_is_refused(spark):
+    with pytest.raises(ValueError, match="256 bytes"):
+        bpe.encode(documents(spark, []), {b"a": 0})
+
+
 def test_a_vocabulary_with_too_many_ids_is_refused(spark):
     with pytest.raises(ValueError, match="below"):
         bpe.encode(documents(spark, []), {b"a": 2**20})
