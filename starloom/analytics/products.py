@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.analytics.terms import order_count
 from starloom.functions.dates import month_start
 from starloom.functions.measures import ratio_to_positive, total
 from starloom.functions.text import fold
 from starloom.operators.ordering import rank_in_group, running_totals
 from starloom.operators.versions import as_of_join, latest_per_key
 from starloom.sources.scratch import materialize
+from starloom.sources.sizing import hash_tasks
 
 # A product is in a class while the better-selling products make less than this percentage of all revenue.
 ABC_LIMITS = {"A": 80, "B": 95}
@@ -21,16 +21,9 @@ def product_report(lines: DataFrame, products: DataFrame) -> DataFrame:
 
     A product's fact rows are the `lines` with the same `member`, as `Layers.sales_by_member` gives them.
     """
-    selling = lines.groupBy("member").agg(
-        order_count("order_number").alias("orders"),
-        F.count_distinct("customer_key").alias("customers"),
-        F.sum("sales_quantity").alias("quantity"),
-        F.sum("sales_amount").alias("revenue"),
-        F.max("order_date").alias("last_order"),
-    )
     report = (
         products.select("member", "product_key", "product_number", "category")
-        .join(materialize(selling), "member", "left")
+        .join(materialize(_selling(lines)), "member", "left")
         .drop("member")
         .fillna(0, ["orders", "customers", "quantity", "revenue"])
         .withColumn("average_price", ratio_to_positive(F.col("revenue"), F.col("quantity")))
@@ -38,6 +31,39 @@ def product_report(lines: DataFrame, products: DataFrame) -> DataFrame:
     return rank_in_group(report, ["category"], "revenue", "category_rank")
 
 
+def _selling(lines: DataFrame) -> DataFrame:
+    """Each member's totals, and its exact numbers of different orders and customers.
+
+    Plain distinct counts hash every line twice in the task that reads it, however large that is. Here a line's order
+    and its customer are first dealt to as many tasks as the input needs, and only there told apart.
+    """
+    tasks = hash_tasks(lines)
+    # Enough slices to spread a best seller, yet few enough that a product leaves few subtotals.
+    slices = max(tasks // 8, lines.sparkSession.sparkContext.defaultParallelism)
+    order, is_order = fold("order_number"), F.col("is_order")
+    measures = {"quantity": "sales_quantity", "revenue": "sales_amount", "last_order": "order_date"}
+    order_lot = F.when(order.isNull(), F.xxhash64("customer_key", "order_date")).otherwise(F.xxhash64(order))
+    mentions = (
+        lines.withColumn("is_order", F.explode(F.lit([True, False])))
+        .where(is_order | F.isnotnull("customer_key"))
+        .select(
+            "member",
+            F.pmod(F.when(is_order, order_lot).otherwise(F.xxhash64("customer_key")), F.lit(slices)).alias("slice"),
+            F.when(is_order, order).alias("order"),
+            F.when(~is_order, F.col("customer_key")).alias("customer"),
+            *(F.when(is_order, F.col(source)).alias(name) for name, source in measures.items()),
+        )
+    )
+    totals = [*(F.sum(name).alias(name) for name in ("quantity", "revenue")), F.max("last_order").alias("last_order")]
+    return (
+        mentions.repartition(tasks, "member", "slice")
+        .groupBy("member", "slice", "order", "customer")
+        .agg(*totals)
+        .groupBy("member")
+        .agg(F.count("order").alias("orders"), F.count("customer").alias("customers"), *totals)
+    )
+
+
 def product_abc_classes(sales: DataFrame) -> DataFrame:
     """Products with positive revenue, best first, with their cumulative share of it and their class."""
     revenues = (

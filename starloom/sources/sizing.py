@@ -7,6 +7,9 @@ PARTITION_BYTES_SETTING = "spark.starloom.fileBytesPerShufflePartition"
 DEFAULT_PARTITION_BYTES = 32 * 2**20
 # Beyond this, tracking the shuffle blocks costs more than spilling does.
 MOST_SHUFFLE_PARTITIONS = 100_000
+HASH_TABLE_BYTES_SETTING = "spark.starloom.fileBytesPerHashTable"
+# About a million rows, or one to two hundred megabytes once they are in a hash table.
+DEFAULT_HASH_TABLE_BYTES = 8 * 2**20
 
 _INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
@@ -21,8 +24,32 @@ def tasks_for(df: DataFrame, bytes_per_task: int) -> int:
 
     Where Spark has no plausible estimate, as after a join, the session's number of shuffle partitions stands in.
     """
-    spark = df.sparkSession
-    needed = estimated_bytes(df) // bytes_per_task
+    return _plausible_tasks(df.sparkSession, estimated_bytes(df) // bytes_per_task)
+
+
+def hash_table_bytes(spark: SparkSession) -> int:
+    """How much of a table's files one task may hold in a hash table."""
+    return int(spark.conf.get(HASH_TABLE_BYTES_SETTING, str(DEFAULT_HASH_TABLE_BYTES)))
+
+
+def hash_tasks(df: DataFrame) -> int:
+    """The tasks that it takes to hash all rows of `df`. It goes by the tables read, so it also holds after a lookup."""
+    scans = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    read = sum(int(str(scans.apply(at).stats().sizeInBytes())) for at in range(scans.size()))
+    return _plausible_tasks(df.sparkSession, read // hash_table_bytes(df.sparkSession))
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The size up to which the session broadcasts a table; negative if it never does."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get(_INITIAL_PARTITIONS_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _plausible_tasks(spark: SparkSession, needed: int) -> int:
     if needed > 10 * MOST_SHUFFLE_PARTITIONS:
         needed = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(min(needed, MOST_SHUFFLE_PARTITIONS), spark.sparkContext.defaultParallelism)
@@ -36,6 +63,5 @@ def fit_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """
     partition_bytes = int(spark.conf.get(PARTITION_BYTES_SETTING, str(DEFAULT_PARTITION_BYTES)))
     needed = min(input_bytes // partition_bytes, MOST_SHUFFLE_PARTITIONS)
-    current = spark.conf.get(_INITIAL_PARTITIONS_SETTING, None) or spark.conf.get("spark.sql.shuffle.partitions")
-    if needed > int(current):
+    if needed > shuffle_partitions(spark):
         spark.conf.set(_INITIAL_PARTITIONS_SETTING, needed)
