@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from starloom.functions.text import fold
+from starloom.operators.hashing import hashed
 from starloom.operators.shaping import all_of
 from starloom.operators.spreading import spread_join
 from starloom.sources.scratch import materialize
@@ -61,7 +62,7 @@ def key_set(table: DataFrame, key: str) -> DataFrame:
 
 def flag_known(df: DataFrame, key: str, known: DataFrame, name: str) -> DataFrame:
     """Add a flag that says whether the row's key is in a `key_set`. No row is multiplied, and null is unknown."""
-    joined = df.join(known, comparable(df, key) == F.col("known_key"), "left")
+    joined = df.join(hashed(known), comparable(df, key) == F.col("known_key"), "left")
     return joined.withColumn(name, F.isnotnull("known_key")).drop("known_key")
 
 

@@ -1,6 +1,8 @@
 """The Spark session and the settings that the library reads from it."""
 
 import os
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
@@ -9,6 +11,7 @@ from pyspark.sql import SparkSession
 
 LOAD_TIME_SETTING = "spark.starloom.loadTime"
 LOAD_TIME_VARIABLE = "STARLOOM_LOAD_TIME"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 # No result depends on any of these; they only help the jobs to run fast and at any size.
 SQL_SETTINGS = {
@@ -23,8 +26,8 @@ SQL_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Order lines compress to about ten bytes, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
-    # Write sound and rejected lines side by side. A task sorts its rows once it has this many files open.
-    "spark.sql.maxConcurrentOutputFileWriters": "3",
+    # Write a table's folders side by side, up to ten years of months. A task with more files open sorts its rows.
+    OPEN_FILES_SETTING: "128",
 }
 # These can only be chosen before Spark starts.
 STARTUP_SETTINGS = {
@@ -36,6 +39,9 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
+_default_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by `settings`. Leave `master` out under spark-submit."""
@@ -53,14 +59,25 @@ def with_recommended_settings(spark: SparkSession) -> SparkSession:
 
 @contextmanager
 def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a setting that the session leaves unset a value for the length of a block. No result may depend on it."""
-    if was_unset := spark.conf.get(name, None) is None:
-        spark.conf.set(name, value)
+    """Give a setting that the session leaves unset a value for the length of a block. No result may depend on it.
+
+    Where blocks of several threads overlap, the value stays until the last of them ends.
+    """
+    key = (spark, name)
+    with _default_lock:
+        if was_unset := spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+        if is_default := was_unset or key in _default_users:
+            _default_users[key] += 1
     try:
         yield
     finally:
-        if was_unset:
-            spark.conf.unset(name)
+        if is_default:
+            with _default_lock:
+                _default_users[key] -= 1
+                if not _default_users[key]:
+                    del _default_users[key]
+                    spark.conf.unset(name)
 
 
 def load_time(spark: SparkSession) -> datetime:

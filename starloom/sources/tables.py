@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.schemas import SOURCES
+from starloom.session import OPEN_FILES_SETTING, SQL_SETTINGS, default_setting
 
 BATCH_SIZE_SETTING = "spark.starloom.maxBytesPerTrigger"
 DEFAULT_BATCH_BYTES = 16 * 2**30
@@ -30,10 +31,18 @@ def stream_source(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def write_observed(
     df: DataFrame, path: str, aggregates: Mapping[str, Column], partition_by: str | list[str] | None = None
 ) -> dict:
-    """Write to a new folder, and return the named aggregates, which are gathered on the way without a second pass."""
+    """Write to a new folder, and return the named aggregates, which are gathered on the way without a second pass.
+
+    Partitions are written side by side. Left to itself, Spark would hold and sort all rows of a task first.
+    """
     observation = Observation()
     observed = df.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
-    observed.write.parquet(path, partitionBy=partition_by)
+    writer = observed.write
+    if partition_by:
+        with default_setting(df.sparkSession, OPEN_FILES_SETTING, SQL_SETTINGS[OPEN_FILES_SETTING]):
+            writer.parquet(path, partitionBy=partition_by)
+    else:
+        writer.parquet(path)
     return dict(observation.get)
 
 
