@@ -8,6 +8,7 @@ from starloom.functions.dates import month_start, timestamp_to_date
 from starloom.functions.measures import measures_are_sound, total, varies
 from starloom.functions.text import fold
 from starloom.operators.checks import check_unmatched_keys, out_of_order
+from starloom.operators.hashing import hashed
 from starloom.operators.joins import comparable, flag_known, key_set
 from starloom.operators.shaping import any_of, current_rows, drop_null_keys
 from starloom.plans import rules, silver
@@ -150,7 +151,7 @@ def relink_orphan_sales(
     for side, key in keys.items():
         missing = F.isnotnull(key) & ~F.coalesce("in_snapshot", F.lit(False))
         traced = (
-            traced.join(arrivals[side], comparable(traced, key) == F.col("key"), "left")
+            traced.join(hashed(arrivals[side]), comparable(traced, key) == F.col("key"), "left")
             .withColumns({f"missing_{side}": missing, f"{side}_found_at": F.when(missing, F.col("arrived_at"))})
             .drop(*arrivals[side].columns)
         )
