@@ -90,7 +90,7 @@ def load_silver(warehouse: Warehouse, layers: Layers | None = None) -> LoadRepor
     def stage(table: str) -> TableLoad:
         rows, partition_by = stamped_silver(layers, table), None
         if table == SALES and _is_worth_months(layers):
-            rows, partition_by = by_order_month(rows, "sls_order_dt"), ORDER_MONTH
+            rows, partition_by = by_order_month(rows, "sls_order_dt", layers.sales_bytes()), ORDER_MONTH
         staged = warehouse.stage(
             f"silver.{table}",
             rows,
@@ -116,7 +116,7 @@ def publish_gold(warehouse: Warehouse, layers: Layers | None = None, by_month: b
     def stage(table: str) -> TableLoad:
         rows, partition_by = conform_schema(layers.gold(table), GOLD[table]), None
         if table == FACT_SALES and (by_month or _is_worth_months(layers)):
-            rows, partition_by = by_order_month(rows, "order_date"), ORDER_MONTH
+            rows, partition_by = by_order_month(rows, "order_date", layers.sales_bytes()), ORDER_MONTH
         nulls = {name: F.count_if(F.isnull(name)) for name in GOLD[table].names}
         return TableLoad(warehouse.stage(f"gold.{table}", rows, partition_by, **nulls))
 
