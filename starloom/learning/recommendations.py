@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.analytics.terms import purchases
+from starloom.learning.blocks import in_blocks
 from starloom.learning.tastes import taste_groups
 from starloom.operators.ordering import surrogate_key
 from starloom.operators.shaping import drop_null_keys
@@ -26,18 +27,14 @@ def recommend_products(sales: DataFrame, cutoff: date, offers: int = OFFERS, pag
     """For each buyer before `cutoff`, the best `offers` products that were sold by then, but not to them."""
     history = purchases(drop_null_keys(sales, ["sls_prd_key"]), before=cutoff)
     bought = materialize(history.select("customer_id", "product_number").distinct())
-    buyers = materialize(taste_groups(bought, TASTES))
-    bought = bought.join(buyers, "customer_id")
-    charts, products = _charts(bought)
+    with in_blocks(bought) as blocks:
+        buyers = materialize(taste_groups(blocks, TASTES))
+        bought = blocks.join(buyers, "customer_id")
+        charts, products = _charts(bought)
+        taken = materialize(_taken(bought, charts, offers, page_size))
 
     rank, page = F.col("rank"), F.col("page")
     last_rank = F.least(F.col("owned") + offers, F.lit(products)) - 1
-    taken = (
-        bought.join(charts, ["taste", "product_number"])
-        .where(rank <= last_rank)
-        .groupBy("customer_id", (rank - rank % page_size).alias("page"))
-        .agg(F.collect_list(rank).alias("taken"))
-    )
     pages = buyers.withColumn("page", F.explode(F.sequence(F.lit(0), last_rank, F.lit(page_size))))
     free = F.array_except(F.sequence(page, F.least(page + page_size - 1, last_rank)), F.coalesce("taken", F.array()))
     return (
@@ -50,6 +47,22 @@ def recommend_products(sales: DataFrame, cutoff: date, offers: int = OFFERS, pag
     )
 
 
+def _taken(bought: DataFrame, charts: DataFrame, offers: int, page_size: int) -> DataFrame:
+    """The ranks that each buyer owns on each `page` that is searched for them.
+
+    Most buyers get no further than the first page. Their purchases meet only that, a table of fixed size.
+    """
+    rank, searched, entry = F.col("rank"), F.col("owned") + offers, ["taste", "product_number"]
+    near = bought.where(searched <= page_size).join(materialize(charts.where(rank < page_size)), entry)
+    far = bought.where(searched > page_size).join(charts, entry)
+    return (
+        near.unionByName(far)
+        .where(rank < searched)
+        .groupBy("customer_id", (rank - rank % page_size).alias("page"))
+        .agg(F.collect_list(rank).alias("taken"))
+    )
+
+
 def _charts(bought: DataFrame) -> tuple[DataFrame, int]:
     """Every product's `rank`, from 0, by its buyers of each `taste` and then by all; and the number of products."""
     by_taste = F.array(*(F.count_if(F.col("taste") == taste) for taste in range(TASTES)))

@@ -12,6 +12,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.learning.blocks import Blocks, in_blocks
 from starloom.sources.scratch import materialize_observed, release
 
 # The fit has converged when a pass raises the mean log-likelihood of a purchase by less than this.
@@ -22,21 +23,24 @@ _PARTS = 10_000
 _PRIOR_VOTES = 0.2
 
 
-def taste_groups(bought: DataFrame, tastes: int, seed: int = 0) -> DataFrame:
+def taste_groups(bought: DataFrame | Blocks, tastes: int, seed: int = 0) -> DataFrame:
     """Each `customer_id` with the number of products `owned` and the likeliest `taste`, counted from 0.
 
-    `bought` holds distinct pairs of `customer_id` and `product_number`, and is read twice in every pass.
+    `bought` holds distinct pairs of `customer_id` and `product_number`. Every pass reads them twice, and none
+    shuffles them.
     """
     names = [f"taste_{number}" for number in range(tastes)]
     guesses = _each(names, lambda name: F.xxhash64(F.lit(seed), F.lit(name), "product_number") % _PARTS)
-    buyers, _ = _evidence(bought.select("customer_id", *guesses), names)
-    likelihood, gain = -inf, inf
-    while gain >= TOLERANCE:
-        votes, log_shares = _votes(bought, buyers, names)
-        release(buyers)
-        buyers, improved = _evidence(bought.join(votes.select("product_number", *log_shares), "product_number"), names)
-        release(votes)
-        likelihood, gain = improved, improved - likelihood
+    with in_blocks(bought) as blocks:
+        buyers, _ = _evidence(blocks.pairs.select("customer_id", *guesses), names)
+        likelihood, gain = -inf, inf
+        while gain >= TOLERANCE:
+            votes, log_shares = _votes(blocks, buyers, names)
+            release(buyers)
+            scored = blocks.join(votes.select("product_number", *log_shares), "product_number")
+            buyers, improved = _evidence(scored, names)
+            release(votes)
+            likelihood, gain = improved, improved - likelihood
     likeliest = F.array_position(F.array(*names), _best(names)).cast("int") - 1
     return buyers.select("customer_id", "owned", likeliest.alias("taste"))
 
@@ -50,7 +54,7 @@ def _evidence(scored: DataFrame, names: Sequence[str]) -> tuple[DataFrame, float
     return buyers, seen["likelihood"] or 0.0
 
 
-def _votes(bought: DataFrame, buyers: DataFrame, names: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+def _votes(bought: Blocks, buyers: DataFrame, names: Sequence[str]) -> tuple[DataFrame, list[Column]]:
     """Each product's buyers, each counted with their share in a taste, and from that its log share in each taste."""
     # A buyer's purchases are not independent, so n of them count for about twice the root of n.
     trust = F.least(F.lit(1), 2 / F.sqrt("owned")) / _PARTS
