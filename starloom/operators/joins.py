@@ -16,7 +16,8 @@ from starloom.functions.text import fold
 from starloom.operators.hashing import hashed
 from starloom.operators.shaping import all_of
 from starloom.operators.spreading import spread_join
-from starloom.sources.scratch import materialize
+from starloom.sources.scratch import materialize, materialized
+from starloom.sources.sizing import broadcast_bytes, estimated_bytes
 
 
 def comparable(df: DataFrame, key: str) -> Column:
@@ -32,6 +33,21 @@ def lookup(df: DataFrame, table: DataFrame, key: str, table_key: str) -> DataFra
     return spread_join(df, table, [(comparable(df, key), comparable(table, table_key))], "left")
 
 
+def most_used(df: DataFrame, table: DataFrame, key: str, table_key: str) -> DataFrame | None:
+    """All rows of `table` for the keys that `df` uses most, about as many as fill half the broadcast threshold.
+
+    There is no such part of a table that Spark broadcasts whole, or in a session that broadcasts nothing.
+    """
+    limit, size = broadcast_bytes(df.sparkSession), estimated_bytes(table)
+    if not 0 < limit < size:
+        return None
+    uses = df.groupBy(comparable(df, key).alias("_used")).agg(F.count("*").alias("_uses"))
+    counted = table.join(uses, comparable(table, table_key) == F.col("_used"), "left").drop("_used")
+    with materialized(counted.fillna(0, ["_uses"])) as counted:
+        [cut] = counted.agg(F.approx_percentile("_uses", 1 - limit / size / 2)).first()
+        return materialize(counted.where(F.col("_uses") > (cut or 0)).drop("_uses"))
+
+
 @dataclass(frozen=True)
 class KeyLookup:
     """How a fact column leads to a dimension's surrogate key."""

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.hashing import hashed
 from starloom.operators.shaping import all_of
 from starloom.sources.scratch import materialize_observed
 from starloom.sources.sizing import MOST_SHUFFLE_PARTITIONS
@@ -41,7 +42,7 @@ def spread_join(
         .where(F.col("_right_rows") > _HARMLESS_REPEATS)
     )
     if repeated.isEmpty():
-        return left.join(right, matches, how)
+        return left.join(hashed(right), matches, how)
 
     repeated = repeated.select(F.struct(*repeated.columns[:-1]).alias("_key"), "_right_rows")
     # An outer join's left row must see all its candidates in one tile, to know whether any meets the condition.

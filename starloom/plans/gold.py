@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.codes import source_precedence
 from starloom.functions.text import fold
-from starloom.operators.joins import KeyLookup, lookup, lookup_surrogate_keys
+from starloom.operators.joins import KeyLookup, lookup, lookup_surrogate_keys, most_used
 from starloom.operators.ordering import surrogate_key
 from starloom.operators.shaping import business_names, current_rows
 from starloom.schemas import (
@@ -157,6 +157,21 @@ def with_products(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def wide_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """The rows of the fact with all given dimension columns, in two joins instead of four."""
-    linked = lookup(with_products(sales, products), customers, "sls_cust_id", "customer_id")
+    """The rows of the fact with all given dimension columns, in two joins instead of four.
+
+    Of a catalogue that is too large to broadcast, the best sellers still can be. Their lines are shuffled only to meet
+    their customers, and before they have the products' columns.
+    """
+
+    def with_customers(lines: DataFrame) -> DataFrame:
+        return lookup(lines, customers, "sls_cust_id", "customer_id")
+
+    best_sellers = most_used(sales, products, "sls_prd_key", "product_number")
+    if best_sellers is None:
+        linked = with_customers(with_products(sales, products))
+    else:
+        sells_well = fold("sls_prd_key") == fold("product_number")
+        usual, rare = (sales.join(best_sellers, sells_well, how) for how in ("left_semi", "left_anti"))
+        usual = with_products(with_customers(usual), best_sellers)
+        linked = with_customers(with_products(rare, products)).unionByName(usual)
     return linked.drop("sls_prd_key", "sls_cust_id", LOAD_STAMP).withColumnsRenamed(SALES_NAMES)

@@ -39,6 +39,8 @@ def write_observed(
     observed = df.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
     writer = observed.write
     if partition_by:
+        # The partitioned tables are the large ones, which repay the stronger compression.
+        writer = writer.option("compression", "zstd")
         with default_setting(df.sparkSession, OPEN_FILES_SETTING, SQL_SETTINGS[OPEN_FILES_SETTING]):
             writer.parquet(path, partitionBy=partition_by)
     else:
