@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType
 from starloom.functions.text import fold
 from starloom.operators.hashing import hashed
 from starloom.operators.shaping import all_of
-from starloom.operators.spreading import spread_join
+from starloom.operators.spreading import crowded_keys, spread_join
 from starloom.sources.scratch import materialize, materialized
 from starloom.sources.sizing import broadcast_bytes, estimated_bytes
 
@@ -25,17 +25,19 @@ def comparable(df: DataFrame, key: str) -> Column:
     return fold(key) if isinstance(df.schema[key].dataType, StringType) else F.col(key)
 
 
-def lookup(df: DataFrame, table: DataFrame, key: str, table_key: str) -> DataFrame:
+def lookup(df: DataFrame, table: DataFrame, key: str, table_key: str, crowded: DataFrame | None = None) -> DataFrame:
     """Add the columns of `table`. Unmatched rows stay, with nulls, and a repeated table key multiplies rows.
 
-    Text keys match ignoring case and trailing spaces. Nulls never match.
+    Text keys match ignoring case and trailing spaces. Nulls never match. Pass the table's `crowded_keys` if they are
+    known already.
     """
-    return spread_join(df, table, [(comparable(df, key), comparable(table, table_key))], "left")
+    return spread_join(df, table, [(comparable(df, key), comparable(table, table_key))], "left", crowded=crowded)
 
 
-def most_used(df: DataFrame, table: DataFrame, key: str, table_key: str) -> DataFrame | None:
+def most_used(df: DataFrame, table: DataFrame, key: str, table_key: str) -> tuple[DataFrame, DataFrame] | None:
     """All rows of `table` for the keys that `df` uses most, about as many as fill half the broadcast threshold.
 
+    Also returns the table's `crowded_keys` for a lookup of the other rows of `df`, which then needn't count them again.
     There is no such part of a table that Spark broadcasts whole, or in a session that broadcasts nothing.
     """
     limit, size = broadcast_bytes(df.sparkSession), estimated_bytes(table)
@@ -45,7 +47,10 @@ def most_used(df: DataFrame, table: DataFrame, key: str, table_key: str) -> Data
     counted = table.join(uses, comparable(table, table_key) == F.col("_used"), "left").drop("_used")
     with materialized(counted.fillna(0, ["_uses"])) as counted:
         [cut] = counted.agg(F.approx_percentile("_uses", 1 - limit / size / 2)).first()
-        return materialize(counted.where(F.col("_uses") > (cut or 0)).drop("_uses"))
+        is_most_used = F.col("_uses") > (cut or 0)
+        other_uses = F.when(is_most_used, 0).otherwise(F.col("_uses"))
+        crowded = crowded_keys(counted, [comparable(table, table_key)], other_uses)
+        return materialize(counted.where(is_most_used).drop("_uses")), crowded
 
 
 @dataclass(frozen=True)

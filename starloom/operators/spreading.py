@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.hashing import hashed
 from starloom.operators.shaping import all_of
-from starloom.sources.scratch import materialize_observed
+from starloom.sources.scratch import materialize, materialize_observed
 from starloom.sources.sizing import MOST_SHUFFLE_PARTITIONS
 
 PAIRS_PER_TILE_SETTING = "spark.starloom.pairsPerTile"
@@ -21,34 +21,49 @@ DEFAULT_PAIRS_PER_TILE = 250_000
 _HARMLESS_REPEATS = 32
 
 
+def crowded_keys(right: DataFrame, keys: Sequence[Column], left_rows: Column | None = None) -> DataFrame:
+    """The keys that repeat often on the right side of a join, with their counts.
+
+    `left_rows` says for a row of `right` how many rows of the left side have its key, where that is known.
+    """
+    parts = {f"_{at}": key for at, key in enumerate(keys)}
+    known = [] if left_rows is None else [F.max(left_rows).alias("_left_rows")]
+    crowded = (
+        right.where(all_of(key.isNotNull() for key in keys))
+        .groupBy(*(key.alias(name) for name, key in parts.items()))
+        .agg(F.count("*").alias("_right_rows"), *known)
+        .where(F.col("_right_rows") > _HARMLESS_REPEATS)
+        .withColumn("_key", F.struct(*parts))
+        .drop(*parts)
+    )
+    # No later use reads `right` again. Usually there is no such key, and so nothing to store.
+    return crowded.limit(0) if crowded.isEmpty() else materialize(crowded)
+
+
 def spread_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[tuple[Column, Column]],
     how: str = "inner",
     condition: Column | None = None,
+    crowded: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join on pairs of a left and a right key, and on a further `condition` if there is one.
 
     The two sides share no column name. `right` is read once more to count its keys; only if some of them repeat often
-    is `left` counted too. `left` may be a stream.
+    is `left` counted too. Whatever the given `crowded_keys` already tell is not counted again. `left` may be a stream.
     """
     matches = all_of([*(one == other for one, other in keys), *([] if condition is None else [condition])])
     left_key, right_key = (F.struct(*(key.alias(f"_{at}") for at, key in enumerate(side))) for side in zip(*keys))
-    repeated = (
-        right.where(all_of(key.isNotNull() for _, key in keys))
-        .groupBy(*(key.alias(f"_{at}") for at, (_, key) in enumerate(keys)))
-        .agg(F.count("*").alias("_right_rows"))
-        .where(F.col("_right_rows") > _HARMLESS_REPEATS)
-    )
-    if repeated.isEmpty():
+    if crowded is None:
+        crowded = crowded_keys(right, [key for _, key in keys])
+    if crowded.isEmpty():
         return left.join(hashed(right), matches, how)
 
-    repeated = repeated.select(F.struct(*repeated.columns[:-1]).alias("_key"), "_right_rows")
     # An outer join's left row must see all its candidates in one tile, to know whether any meets the condition.
     outer_in_tiles = how == "left" and condition is not None
     grids, seen = materialize_observed(
-        _grids(left, left_key, repeated, outer_in_tiles), tiles=F.sum(F.col("_height") * F.col("_width"))
+        _grids(left, left_key, crowded, outer_in_tiles), tiles=F.sum(F.col("_height") * F.col("_width"))
     )
     if not seen["tiles"]:
         return left.join(right, matches, how)
@@ -69,14 +84,16 @@ def spread_join(
     return plain_left.join(plain_right, matches, how).union(tiled.select(*left.columns, *right.columns))
 
 
-def _grids(left: DataFrame, left_key: Column, repeated: DataFrame, one_column: bool) -> DataFrame:
+def _grids(left: DataFrame, left_key: Column, crowded: DataFrame, one_column: bool) -> DataFrame:
     """The `_height` and `_width` of the grid of each `_key` with more pairs than one tile holds."""
-    if left.isStreaming:
+    if "_left_rows" in crowded.columns:
+        counts = crowded
+    elif left.isStreaming:
         # A stream can't be counted beforehand, so it is taken to repeat a key as often as the right side does.
-        counts = repeated.withColumn("_left_rows", F.col("_right_rows"))
+        counts = crowded.withColumn("_left_rows", F.col("_right_rows"))
     else:
         keyed = left.select(left_key.alias("_key"))
-        counts = keyed.groupBy("_key").agg(F.count("*").alias("_left_rows")).join(repeated, "_key")
+        counts = keyed.groupBy("_key").agg(F.count("*").alias("_left_rows")).join(crowded, "_key")
     pairs_per_tile = int(left.sparkSession.conf.get(PAIRS_PER_TILE_SETTING, str(DEFAULT_PAIRS_PER_TILE)))
     left_rows, right_rows = F.col("_left_rows").cast("double"), F.col("_right_rows")
     tiles = F.ceil(F.least(left_rows * right_rows / pairs_per_tile, F.lit(MOST_SHUFFLE_PARTITIONS)))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from starloom.functions.codes import source_precedence
 from starloom.functions.text import fold
-from starloom.operators.joins import KeyLookup, lookup, lookup_surrogate_keys, most_used
+from starloom.operators.joins import KeyLookup, comparable, lookup, lookup_surrogate_keys, most_used
 from starloom.operators.ordering import surrogate_key
 from starloom.operators.shaping import business_names, current_rows
+from starloom.operators.spreading import crowded_keys
 from starloom.schemas import (
     CATEGORIES,
     CUSTOMERS,
@@ -151,9 +152,9 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     return fact.select(*FACT_COLUMNS, *(name for name in fact.columns if name not in FACT_COLUMNS))
 
 
-def with_products(sales: DataFrame, products: DataFrame) -> DataFrame:
+def with_products(sales: DataFrame, products: DataFrame, crowded: DataFrame | None = None) -> DataFrame:
     """Pair rows that have an `sls_prd_key` with every product dimension row of that number."""
-    return lookup(sales, products, "sls_prd_key", "product_number")
+    return lookup(sales, products, "sls_prd_key", "product_number", crowded)
 
 
 def wide_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
@@ -162,16 +163,18 @@ def wide_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
     Of a catalogue that is too large to broadcast, the best sellers still can be. Their lines are shuffled only to meet
     their customers, and before they have the products' columns.
     """
+    crowded_customers = crowded_keys(customers, [comparable(customers, "customer_id")])
 
     def with_customers(lines: DataFrame) -> DataFrame:
-        return lookup(lines, customers, "sls_cust_id", "customer_id")
+        return lookup(lines, customers, "sls_cust_id", "customer_id", crowded_customers)
 
-    best_sellers = most_used(sales, products, "sls_prd_key", "product_number")
-    if best_sellers is None:
+    usage = most_used(sales, products, "sls_prd_key", "product_number")
+    if usage is None:
         linked = with_customers(with_products(sales, products))
     else:
+        best_sellers, crowded_products = usage
         sells_well = fold("sls_prd_key") == fold("product_number")
         usual, rare = (sales.join(best_sellers, sells_well, how) for how in ("left_semi", "left_anti"))
         usual = with_products(with_customers(usual), best_sellers)
-        linked = with_customers(with_products(rare, products)).unionByName(usual)
+        linked = with_customers(with_products(rare, products, crowded_products)).unionByName(usual)
     return linked.drop("sls_prd_key", "sls_cust_id", LOAD_STAMP).withColumnsRenamed(SALES_NAMES)

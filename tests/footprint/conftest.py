@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 
 @pytest.fixture
@@ -9,6 +10,18 @@ def plain(spark):
     return session
 
 
+@pytest.fixture
+def tally(spark):
+    """Count how many values of a table's key column are read, by all the jobs that use the returned table."""
+
+    def start(table, key):
+        read = spark.sparkContext.accumulator(0)
+        counting = F.udf(lambda value: read.add(1) or value, table.schema[key].dataType, useArrow=False)
+        return table.withColumn(key, counting.asNondeterministic()(key)), read
+
+    return start
+
+
 @pytest.fixture
 def watch(monkeypatch):
     """Collect the DataFrames that a module's function is given as its first argument."""

@@ -1,8 +1,10 @@
 from collections import Counter
 
 import pyarrow.parquet
+import pytest
 
 from starloom.operators.joins import lookup
+from starloom.operators.spreading import PAIRS_PER_TILE_SETTING
 from starloom.plans import gold
 from starloom.sources.scratch import materialize
 from starloom.sources.sizing import estimated_bytes
@@ -33,6 +35,58 @@ def test_only_lines_of_rare_products_meet_the_whole_catalogue(plain, watch):
     assert [lines.count() for lines in joined] == [1000, 2]
 
 
+@pytest.fixture
+def star(plain):
+    """Lines, a catalogue that is too large to broadcast and repeats a rarely sold blank number, and customers."""
+    catalogue = [(None, 0), *[(" ", -1)] * 40, *((f"P{n}", n) for n in range(200))]
+    sold = [(f"p{n}", 7) for n in range(200) for _ in range(5 + n // 10)]
+    sold += [("", 8), ("", 8), ("  ", None), ("GONE", 9), (None, 7)]
+    products = materialize(frame(plain, "product_number string, product_cost int", catalogue))
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", estimated_bytes(products) - 1)
+    sales = frame(plain, "sls_prd_key string, sls_cust_id bigint", sold)
+    return sales, products, frame(plain, "customer_id bigint", [(7,), (8,), (8,), (None,)])
+
+
+WIDE_STAR = {
+    **{(f"P{n}", n, 7): 5 + n // 10 for n in range(200)},
+    **{(" ", -1, 8): 160, (" ", -1, None): 40, (None, None, None): 1, (None, None, 7): 1},
+}
+
+
+def test_lines_and_customers_are_counted_only_once_to_plan_their_joins(star, tally):
+    sales, products, customers = star
+    counted_sales, lines_read = tally(sales, "sls_prd_key")
+    counted_customers, customers_read = tally(customers, "customer_id")
+    wide = gold.wide_sales(counted_sales, products, counted_customers)
+    assert (lines_read.value, customers_read.value) == (sales.count(), customers.count())
+    assert rows(wide) == WIDE_STAR
+
+
+def test_a_rare_product_with_many_pairs_is_still_joined_in_tiles(plain, star):
+    plain.conf.set(PAIRS_PER_TILE_SETTING, "50")
+    wide = gold.wide_sales(*star)
+    assert "12), REPARTITION_BY_NUM" in final_plan(wide) and rows(wide) == WIDE_STAR
+
+
+def test_a_crowded_customer_is_joined_in_tiles_whatever_was_bought(plain, star):
+    sales, products, _ = star
+    plain.conf.set(PAIRS_PER_TILE_SETTING, "20000")
+    wide = gold.wide_sales(sales.where("sls_cust_id = 7"), products, frame(plain, "customer_id bigint", [(7,)] * 40))
+    assert final_plan(wide).count("REPARTITION_BY_NUM") == 4
+    assert rows(wide) == {row: 40 * copies for row, copies in WIDE_STAR.items() if row[-1] == 7}
+
+
+def test_a_catalogue_with_a_crowded_number_is_not_hashed_even_if_that_is_never_sold(plain, star):
+    sales, products, customers = star
+    plain.conf.set("spark.sql.adaptive.enabled", "false")
+    assert "SortMergeJoin" in final_plan(gold.wide_sales(sales.where("sls_cust_id = 7"), products, customers))
+
+
+def test_a_large_catalogue_without_sales_gives_no_rows(star):
+    sales, products, customers = star
+    assert not rows(gold.wide_sales(sales.limit(0), products, customers))
+
+
 def test_partitioned_tables_are_strongly_compressed(spark, warehouse, tmp_path):
     warehouse.full_refresh("mart.years", spark.range(4).selectExpr("id", "int(id % 2) AS year"), "year")
     files = [pyarrow.parquet.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
