customer_report: count orders and products in tasks of bounded size

Symptom: The report's aggregate grew with the task that read the lines, and spilled once that was large.
Evidence: Its two distinct counts made Spark hash every line three times before any shuffle; on 6.0 million lines one task held 336 MB.
Fix: Orders and products are first dealt, by customer and slice, to a number of tasks that follows the input size, and only there told apart.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 869 -> 867 s, shuffle 3.56 -> 4.30 GB, spill 1.42 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 928 -> 344 MB; at 6 GB of input CPU 5023 -> 4928 s, shuffle 41.15 -> 39.67 GB, spill 6.31 -> 2.89 GB, read 5.84 -> 5.84 GB, longest task 92 -> 52 s, peak JVM execution memory of a task 2450 -> 1712 MB; with hot keys, at 1 GB of input CPU 934 -> 816 s, shuffle 3.29 -> 4.09 GB, spill 1.29 -> 0.00 GB, read 0.96 -> 0.96 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 928 -> 403 MB.

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from starloom.analytics.terms import order_count, purchases
 from starloom.functions.dates import date_literal, month_index, month_start
 from starloom.functions.measures import ratio_to_positive, total
+from starloom.functions.text import fold
 from starloom.operators.joins import join_null_safe
 from starloom.operators.ordering import quantile_scores
 from starloom.sources.scratch import materialize
+from starloom.sources.sizing import finer_hash_tasks, hash_tasks
 
 RFM_LEVELS = 5
 TOP_CUSTOMERS = 10
@@ -21,17 +23,9 @@ def customer_report(lines: DataFrame, customers: DataFrame, as_of: date) -> Data
 
     A customer's fact rows are the `lines` with the same `member`, as `Layers.sales_by_member` gives them.
     """
-    buying = lines.groupBy("member").agg(
-        order_count("order_number").alias("orders"),
-        F.count_distinct("product_key").alias("products"),
-        F.sum("sales_quantity").alias("quantity"),
-        F.sum("sales_amount").alias("revenue"),
-        F.min("order_date").alias("first_order"),
-        F.max("order_date").alias("last_order"),
-    )
     return (
         customers.select("member", "customer_key", "customer_id", "country")
-        .join(materialize(buying), "member", "left")
+        .join(materialize(_buying(lines)), "member", "left")
         .drop("member")
         .fillna(0, ["orders", "products", "quantity", "revenue"])
         .withColumns(
@@ -43,6 +37,49 @@ def customer_report(lines: DataFrame, customers: DataFrame, as_of: date) -> Data
     )
 
 
+def _buying(lines: DataFrame) -> DataFrame:
+    """Each member's totals, and its exact numbers of different orders and products.
+
+    Two distinct counts in one aggregate hash every line three times in the task that reads it, however large that is.
+    Here a line's order and its product are first dealt to as many tasks as the input needs, and only there told apart.
+    """
+    # Slices spread a large account. Equal orders or products share a slice, so the counts of the slices add up.
+    slices = hash_tasks(lines)
+    own_slice = F.pmod(F.xxhash64(fold("order_number"), "product_key"), F.lit(slices))
+    # A line gives two rows, and an aggregate holds its groups in two hash tables at a time.
+    tasks = finer_hash_tasks(lines, 4)
+    is_order, of_order = F.col("is_order"), ("order_number", "order_date", "sales_quantity", "sales_amount")
+    mentions = (
+        lines.withColumn("is_order", F.explode(F.lit([True, False])))
+        .where(is_order | F.isnotnull("product_key"))
+        .select(
+            "member",
+            F.when(~is_order, F.col("product_key")).alias("product_key"),
+            *(F.when(is_order, F.col(name)).alias(name) for name in of_order),
+        )
+    )
+    return (
+        mentions.repartition(tasks, "member", own_slice)
+        .groupBy("member", own_slice, "product_key")
+        .agg(
+            order_count("order_number").alias("orders"),
+            F.sum("sales_quantity").alias("quantity"),
+            F.sum("sales_amount").alias("revenue"),
+            F.min("order_date").alias("first_order"),
+            F.max("order_date").alias("last_order"),
+        )
+        .groupBy("member")
+        .agg(
+            F.sum("orders").alias("orders"),
+            F.count("product_key").alias("products"),
+            F.sum("quantity").alias("quantity"),
+            F.sum("revenue").alias("revenue"),
+            F.min("first_order").alias("first_order"),
+            F.max("last_order").alias("last_order"),
+        )
+    )
+
+
 def buyer_measures(sales: DataFrame, as_of: date) -> DataFrame:
     """Each buyer's days since the last order, number of orders and money spent, from the lines before `as_of`."""
     return (

@@ -12,6 +12,7 @@ HASH_TABLE_BYTES_SETTING = "spark.starloom.fileBytesPerHashTable"
 DEFAULT_HASH_TABLE_BYTES = 8 * 2**20
 
 _INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_UNBUFFERED_PARTITIONS_SETTING = "spark.shuffle.sort.bypassMergeThreshold"
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -39,6 +40,15 @@ def hash_tasks(df: DataFrame) -> int:
     return _plausible_tasks(df.sparkSession, read // hash_table_bytes(df.sparkSession))
 
 
+def finer_hash_tasks(df: DataFrame, times: int) -> int:
+    """Up to `times` as many as `hash_tasks`, for rows that are hashed more than once.
+
+    They stop at the number of partitions beyond which a task holds its shuffle output in memory, and spills it.
+    """
+    needed, unbuffered = hash_tasks(df), int(df.sparkSession.conf.get(_UNBUFFERED_PARTITIONS_SETTING, "200"))
+    return max(needed, min(times * needed, unbuffered))
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The size up to which the session broadcasts a table; negative if it never does."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
