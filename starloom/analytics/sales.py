sales_cube: make the subtotals without shuffling their copies

Symptom: The cube shuffled 473 MB for 0.07 GB of input.
Evidence: On 6.0 million lines, 183 MB were the copies of each run of customer ids for the eight subtotals, and 85 MB the runs themselves, each carrying its own sums.
Fix: Runs now travel without the sums, which go straight to their cell, and each run meets in one task, which makes and merges its copies there. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 712 -> 724 s, shuffle 4.45 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.84 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 738 -> 235 MB; at 6 GB of input CPU 4714 -> 3850 s, shuffle 36.41 -> 19.92 GB, spill 0.00 -> 0.00 GB, read 9.04 -> 7.95 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 772 -> 407 MB; with hot keys, at 1 GB of input CPU 726 -> 624 s, shuffle 4.15 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 705 -> 235 MB.

@@ -1,7 +1,5 @@
 """Sales by category, place, time and kind of buyer. `sales` means clean order lines, `mart` the wide fact."""
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +8,7 @@ from starloom.functions.dates import completed_years, month_index, month_start
 from starloom.functions.measures import ratio_to_positive, total
 from starloom.operators.shaping import where_computed
 from starloom.plans.gold import with_products
+from starloom.sources.sizing import finer_hash_tasks
 
 
 def sales_by_category(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -31,21 +30,32 @@ def sales_cube(mart: DataFrame) -> DataFrame:
     """Sales by every subset of order year, country and category. The bits of `rolled_up` mark the columns left out.
 
     A cube copies each input row eight times, and an exact distinct count would then shuffle every customer in every
-    cell. So lines are first added up per run of 64 customer ids, with one bit for each id that occurs.
+    cell. So lines are first reduced to runs of 64 customer ids, with one bit for each id that occurs. All rows of a run
+    then meet in one task, which makes and merges their eight copies without shuffling them.
     """
-    axes = ["order_year", "country", "category"]
+    axes = {"order_year": 4, "country": 2, "category": 1}
     sums = [F.sum(name).alias(name) for name in ("line_count", "quantity", "revenue")]
-    subsets = [[*subset, "id_run"] for size in range(len(axes) + 1) for subset in combinations(axes, size)]
-    return (
-        mart.groupBy(*axes, F.shiftright("customer_id", 6).alias("id_run"))
+    # A line's measures go straight to the total of its cell, so the far more numerous runs travel without them.
+    is_measure = F.col("is_measure")
+    runs = (
+        mart.withColumn("is_measure", F.explode(F.lit([True, False])))
+        .withColumn("customer_id", F.when(~is_measure, F.col("customer_id")))
+        .groupBy(*axes, F.shiftright("customer_id", 6).alias("id_run"))
         .agg(
-            F.count("*").alias("line_count"),
             F.bit_or(F.expr("shiftleft(1L, int(customer_id & 63))")).alias("ids"),
-            total("sales_quantity").alias("quantity"),
-            total("sales_amount").alias("revenue"),
+            F.count_if(is_measure).alias("line_count"),
+            total(F.when(is_measure, F.col("sales_quantity"))).alias("quantity"),
+            total(F.when(is_measure, F.col("sales_amount"))).alias("revenue"),
         )
-        .groupingSets(subsets, "id_run", *axes)
-        .agg(F.grouping_id().cast("int").alias("rolled_up"), F.bit_or("ids").alias("ids"), *sums)
+    )
+    in_subset = {axis: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(axis)) for axis, bit in axes.items()}
+    # After grouping sets Spark no longer knows how the rows are partitioned. After an explode it does.
+    return (
+        runs.repartition(finer_hash_tasks(mart, 2), "id_run")
+        .withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(axes.values())))))
+        .withColumns(in_subset)
+        .groupBy("id_run", "rolled_up", *axes)
+        .agg(F.bit_or("ids").alias("ids"), *sums)
         .groupBy("rolled_up", *axes)
         .agg(total(F.bit_count("ids")).alias("customers"), *sums)
         .select("rolled_up", *axes, "line_count", "customers", "quantity", "revenue")
